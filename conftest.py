@@ -1,0 +1,52 @@
+"""Fixtures that all tests share."""
+
+import os
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests.support import awkward_shop
+from tests.support.tables import SMALL_LIMITS, session_settings
+from tillroll.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark() -> Iterator[SparkSession]:
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    session = build_session("tillroll-tests", "local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """The sample tables at the size that the quality thresholds are stated for."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables full of nulls, repeats, ties, hot keys and text that is hard on CSV."""
+    return awkward_shop.write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def shop_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the two sets of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def small_limits(spark: SparkSession) -> Iterator[None]:
+    """Make small data count as large, so that every operator takes the route it would take on a cluster."""
+    with session_settings(spark, SMALL_LIMITS):
+        yield
+
+
+@pytest.fixture(params=["default limits", "small limits"])
+def any_limits(request: pytest.FixtureRequest) -> None:
+    """Run a test on both routes."""
+    if request.param == "small limits":
+        request.getfixturevalue("small_limits")
