@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.plans.fashion import customer_cohorts, customer_transactions
+from tillroll.registry import job
 from tillroll.sources.storage import write_parquet
 from tillroll.sources.tables import read_table
 from tillroll.workspace import output_folder
 
 
+@job
 def age_cohorts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each customer's age band, and compare the bands' customers, buyers, units and revenue."""
     cohorts = write_parquet(customer_cohorts(spark, input_dir), f"{output_folder(spark, output_dir)}/customer_cohorts")
@@ -30,6 +32,7 @@ def age_cohorts(spark: SparkSession, input_dir: str, output_dir: str | None = No
     )
 
 
+@job
 def customer_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow each month's first-time buyers, and show how many are back and what they spend in each later month."""
     monthly = (

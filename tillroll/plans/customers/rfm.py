@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import is_finite, sum_or_zero
 from tillroll.operators.ordering import running_total
 from tillroll.plans.fashion import customer_transactions
+from tillroll.registry import job
 from tillroll.workspace import materialize
 
 N_SCORES = 5
 
 
+@job
 def customer_rfm(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every buyer recency, frequency and spend, each with a score from 1 to 5.
 

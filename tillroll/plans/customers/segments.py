@@ -11,6 +11,7 @@ from tillroll.operators.joins import lookup_join
 from tillroll.plans.customers.rfm import buyer_figures
 from tillroll.plans.fashion import customer_transactions
 from tillroll.plans.grocery import order_lines, shopper_lines
+from tillroll.registry import job
 from tillroll.sources.storage import small_table, write_json, write_parquet
 from tillroll.sources.tables import read_table
 from tillroll.workspace import map_concurrently, materialize, output_folder
@@ -19,6 +20,7 @@ FIGURES = ("recency", "frequency", "monetary")
 RESTARTS = 3
 
 
+@job
 def customer_segments(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 4) -> DataFrame:
     """Cluster fashion buyers by standardised recency, frequency and spend, and store each one's segment.
 
@@ -32,6 +34,7 @@ def customer_segments(spark: SparkSession, input_dir: str, output_dir: str | Non
     return write_parquet(segmented, f"{folder}/customer_segments")
 
 
+@job
 def choose_segment_count(spark: SparkSession, input_dir: str, fewest: int = 2, most: int = 8) -> DataFrame:
     """Compare numbers of customer segments by the variance they leave unexplained and by their silhouette."""
     points = _scaled_buyers(spark, input_dir)[0].select("features")
@@ -58,6 +61,7 @@ def _scaled_buyers(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Scal
     return figures.withColumn("features", scaling.features()), scaling
 
 
+@job
 def shopper_segments(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """Cluster grocery shoppers by the share of their lines that each department gets, and save the centres."""
     products = read_table(spark, input_dir, "grocery_products").select("product_id", "department_id").dropna()

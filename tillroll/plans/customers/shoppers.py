@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.similar_sets import similar_pairs
 from tillroll.plans.grocery import order_lines, shopper_products
+from tillroll.registry import job
 from tillroll.sources.tables import read_table
 
 
+@job
 def shopper_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise each shopper's ordering rhythm, basket size, variety and loyalty to products."""
     flag, hour = F.col("reordered"), F.col("order_hour_of_day")
@@ -39,6 +41,7 @@ def shopper_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.select(*habits.columns[:-2], "n_products", *habits.columns[-2:])
 
 
+@job
 def similar_shoppers(spark: SparkSession, input_dir: str, min_jaccard: float = 0.4) -> DataFrame:
     """Find pairs of shoppers who buy largely the same products, without comparing all shoppers with each other.
 

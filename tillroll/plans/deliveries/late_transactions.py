@@ -13,6 +13,7 @@ from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.ordering import dedupe_by_key
 from tillroll.plans.deliveries.records import delivered_files, text_records, typed_fields
 from tillroll.plans.fashion import clean_columns
+from tillroll.registry import job
 from tillroll.sources import storage
 from tillroll.sources.schemas import CLEAN_TRANSACTIONS, INT, STRING, TABLES, columns
 from tillroll.sources.tables import read_table
@@ -24,6 +25,7 @@ MONTHLY = T.StructType([*CLEAN_TRANSACTIONS, *columns(month=T.DateType(), load=I
 FIRST_LOAD = 0
 
 
+@job
 def load_late_transactions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add delivered transaction files to the monthly table exactly once, and total each month's rows and revenue.
 

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators.ordering import superseding
 from tillroll.plans.deliveries.records import any_misfit, delivered_files, text_records, typed_fields
+from tillroll.registry import job
 from tillroll.sources.schemas import INT, STRING, TABLES, columns
 from tillroll.sources.storage import write_parquet
 from tillroll.sources.tables import read_table
@@ -17,6 +18,7 @@ PRODUCTS = TABLES["grocery_products"]
 ORIGIN = columns(delivered_at=T.TimestampNTZType(), file_path=STRING, place=INT)
 
 
+@job
 def upsert_product_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered product files into the stored catalogue, and say which products are inserted, updated or kept.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, parse_date, split_fields
 from tillroll.plans.deliveries.records import any_misfit, typed_fields
+from tillroll.registry import job
 from tillroll.sources import storage
 from tillroll.sources.csv import read_csv
 from tillroll.sources.files import first_line, list_files
@@ -15,6 +16,7 @@ DELIVERIES = "csv_deliveries"
 LEADING_ZERO_PATTERN = r"^0\d+\z"
 
 
+@job
 def csv_scan_typed(
     spark: SparkSession, input_dir: str, folder: str = "orders", table: str = "grocery_orders"
 ) -> DataFrame:
@@ -33,6 +35,7 @@ def csv_scan_typed(
     )
 
 
+@job
 def csv_scan_inferred(spark: SparkSession, input_dir: str) -> DataFrame:
     """Work out the column names and types of each delivered folder from all of its values.
 

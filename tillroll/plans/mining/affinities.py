@@ -9,9 +9,11 @@ from tillroll.operators.joins import lookup_join
 from tillroll.plans.fashion import CUSTOMER_DAY, article_labels, purchases
 from tillroll.plans.grocery import order_baskets, order_lines
 from tillroll.plans.mining.rules import MIN_BASKETS
+from tillroll.registry import job
 from tillroll.sources.tables import read_table
 
 
+@job
 def aisle_affinity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how often each two grocery aisles are shopped in one order, and the lift over chance."""
     shelves = read_table(spark, input_dir, "grocery_products").select("product_id", "aisle_id")
@@ -25,6 +27,7 @@ def aisle_affinity(spark: SparkSession, input_dir: str) -> DataFrame:
     return pairs.select("aisle_a", "aisle_b", "name_a", "name_b", "n", lift(baskets.count).alias("lift"))
 
 
+@job
 def approx_frequent_pairs(
     spark: SparkSession, input_dir: str, min_support: float = 0.003, sample_baskets: int = 20_000_000
 ) -> DataFrame:
@@ -49,6 +52,7 @@ def approx_frequent_pairs(
     )
 
 
+@job
 def next_purchase_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find which product types customers buy on their next shopping day after buying a given type.
 

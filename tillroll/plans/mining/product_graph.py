@@ -7,6 +7,7 @@ from tillroll.operators import graph
 from tillroll.operators.baskets import PAIR, lift, pair_counts
 from tillroll.plans.fashion import day_baskets
 from tillroll.plans.grocery import order_baskets, order_lines
+from tillroll.registry import job
 from tillroll.sources.storage import write_parquet
 from tillroll.workspace import output_folder
 
@@ -14,6 +15,7 @@ MIN_SHARED_BASKETS = 5
 MIN_STRONG_LIFT = 2
 
 
+@job
 def copurchase_edges(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, min_baskets: int = MIN_SHARED_BASKETS
 ) -> DataFrame:
@@ -23,6 +25,7 @@ def copurchase_edges(
     return write_parquet(edges, f"{output_folder(spark, output_dir)}/copurchase_edges")
 
 
+@job
 def copurchase_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split the fashion articles into families that are connected by strong bought-together links."""
     components = graph.connected_components(_strong_links(spark, input_dir))
@@ -30,6 +33,7 @@ def copurchase_components(spark: SparkSession, input_dir: str) -> DataFrame:
     return named.toDF("article_id", "component_id", "component_size", "degree")
 
 
+@job
 def product_communities(spark: SparkSession, input_dir: str, resolution: float = 1.0) -> DataFrame:
     """Group the fashion articles into densely co-purchased communities. A higher resolution gives smaller ones."""
     communities = graph.modularity_communities(_strong_links(spark, input_dir), resolution)
@@ -37,6 +41,7 @@ def product_communities(spark: SparkSession, input_dir: str, resolution: float =
     return named.toDF("article_id", "strength", "community_id", "community_size")
 
 
+@job
 def product_centrality(spark: SparkSession, input_dir: str, iterations: int = 20) -> DataFrame:
     """Rank the grocery products by their weighted PageRank in the bought-together graph."""
     links = pair_counts(order_baskets(order_lines(spark, input_dir)), MIN_SHARED_BASKETS).select(*PAIR, "n")

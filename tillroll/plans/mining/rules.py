@@ -9,6 +9,7 @@ from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import top_k
 from tillroll.plans.fashion import day_baskets
 from tillroll.plans.grocery import order_baskets, order_lines
+from tillroll.registry import job
 from tillroll.sources.storage import write_parquet
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize, output_folder, run_concurrently
@@ -19,6 +20,7 @@ MIN_BASKETS = 10
 MIN_CONFIDENCE = 0.1
 
 
+@job
 def frequent_itemsets(spark: SparkSession, input_dir: str, min_support: float = GROCERY_SUPPORT) -> DataFrame:
     """Find every set of grocery products, of any size, that is often bought in one order."""
     baskets = order_baskets(order_lines(spark, input_dir))
@@ -27,6 +29,7 @@ def frequent_itemsets(spark: SparkSession, input_dir: str, min_support: float =
     )
 
 
+@job
 def association_rules(
     spark: SparkSession,
     input_dir: str,
@@ -39,6 +42,7 @@ def association_rules(
     return write_parquet(rules, f"{output_folder(spark, output_dir)}/grocery_rules")
 
 
+@job
 def fashion_association_rules(
     spark: SparkSession,
     input_dir: str,
@@ -52,6 +56,7 @@ def fashion_association_rules(
     return write_parquet(itemsets.association_rules(frequent, baskets.count, min_confidence), f"{folder}/fashion_rules")
 
 
+@job
 def maximal_bundles(spark: SparkSession, input_dir: str, min_support: float = FASHION_SUPPORT) -> DataFrame:
     """Reduce the frequent article sets to the largest ones, as outfits to sell together, and count their buyers."""
     baskets = day_baskets(spark, input_dir)
@@ -63,6 +68,7 @@ def maximal_bundles(spark: SparkSession, input_dir: str, min_support: float = FA
     )
 
 
+@job
 def cart_suggestions(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
     """Suggest products to add to each held-out cart, by the most confident rules of the earlier orders that fire."""
     lines = read_table(spark, input_dir, "order_products_train")
@@ -77,6 +83,7 @@ def cart_suggestions(spark: SparkSession, input_dir: str, k: int = 5) -> DataFra
     return ranked.select("order_id", "rank", "product_id", "confidence")
 
 
+@job
 def validate_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test each rule of the earlier orders on the held-out ones: how often it fires, and how often it is right."""
     lines = read_table(spark, input_dir, "order_products_train")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.photos.store import stored_files
+from tillroll.registry import job
 from tillroll.sources.pictures import Picture, map_pictures
 from tillroll.sources.storage import write_parquet
 from tillroll.workspace import output_folder
 
 
+@job
 def image_decode_rgb(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode every file, whatever its name, to give its size and mean colour, and quarantine those that are bad."""
     files = stored_files(spark, input_dir)

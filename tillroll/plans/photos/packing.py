@@ -7,6 +7,7 @@ from tillroll.functions.text import zero_pad_id
 from tillroll.plans.fashion import article_labels
 from tillroll.plans.photos.resizing import resize_photos
 from tillroll.plans.photos.store import article_of_file, is_photo, stored_files
+from tillroll.registry import job
 from tillroll.sources.storage import write_parquet
 from tillroll.sources.tables import read_table
 from tillroll.workspace import output_folder
@@ -14,12 +15,14 @@ from tillroll.workspace import output_folder
 PACKED = "images_data"
 
 
+@job
 def pack_images(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pack every non-empty file of the photo store, undecoded, into one Parquet table of article id and bytes."""
     files = stored_files(spark, input_dir).where("n_bytes > 0")
     return write_parquet(files.select(article_of_file(), "content"), f"{output_folder(spark, output_dir)}/{PACKED}")
 
 
+@job
 def resize_and_pack_images(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resize the photos that are not resized yet, then pack all resized photos into one Parquet table."""
     folder = output_folder(spark, output_dir)
@@ -28,6 +31,7 @@ def resize_and_pack_images(spark: SparkSession, input_dir: str, output_dir: str
     return write_parquet(packed, f"{folder}/{PACKED}")
 
 
+@job
 def article_image_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each sold article with its units and its first photo, and show which selling articles have no photo.
 

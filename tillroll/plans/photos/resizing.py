@@ -14,6 +14,7 @@ from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import dedupe_by_key
 from tillroll.operators.pixels import resize
 from tillroll.plans.photos.store import MODEL_SIDE, PHOTO_SUFFIX, is_photo, stored_files
+from tillroll.registry import job
 from tillroll.sources import storage
 from tillroll.sources.files import file_content, list_files, write_files
 from tillroll.sources.jpeg import encode_jpeg, read_header
@@ -29,6 +30,7 @@ JPEG_HEADER = columns(height=INT, width=INT, channels=INT, comment=STRING)
 BRIGHTNESS_OF_RGB = np.array([0.299, 0.587, 0.114])
 
 
+@job
 def resize_image_set(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resize every photo to a 224 by 224 RGB JPEG in one flat folder, and return each name's outcome and file."""
     outcomes = resize_photos(stored_files(spark, input_dir), output_folder(spark, output_dir))
@@ -36,6 +38,7 @@ def resize_image_set(spark: SparkSession, input_dir: str, output_dir: str | None
     return outcomes.select("filename", "source_path", ok, "height", "width", "content")
 
 
+@job
 def resume_image_resize(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Carry on a stopped resize, and say of each name whether it was skipped, resized or failed."""
     return resize_photos(stored_files(spark, input_dir), output_dir).select("filename", "status", "source_path")
@@ -98,6 +101,7 @@ def _jpeg_header(content: str) -> Column:
     return headers(content)
 
 
+@job
 def image_resize_pixels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each photo as uncompressed 224 by 224 RGB pixels, row by row, ready for an image model.
 

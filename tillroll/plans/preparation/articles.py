@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.text import empty_to_null, or_unknown, zero_pad_id
 from tillroll.plans.preparation.transactions import read_sold_articles
+from tillroll.registry import job
 from tillroll.sources.storage import write_parquet
 from tillroll.sources.tables import read_table
 
@@ -11,6 +12,7 @@ ARTICLES = "articles_processed"
 TEXT_COLUMNS = ("prod_name", "product_type_name", "product_group_name", "colour_group_name", "detail_desc")
 
 
+@job
 def prepare_articles(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store the catalogue rows of sold articles, with ids that match photo names and no missing text.
 

@@ -9,9 +9,11 @@ from tillroll.functions.demographics import plausible_age
 from tillroll.functions.numbers import fails, is_finite, sum_or_zero
 from tillroll.functions.parsing import parse_date
 from tillroll.plans.grocery import order_lines
+from tillroll.registry import job
 from tillroll.sources.tables import read_table
 
 
+@job
 def audit_grocery_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count, for ten checks on the grocery lines and orders, the rows checked and the rows that fail."""
     lines, orders = order_lines(spark, input_dir), read_table(spark, input_dir, "grocery_orders")
@@ -45,6 +47,7 @@ def audit_grocery_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def audit_fashion_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count, for ten checks on the fashion transactions, customers and articles, the rows checked and failing."""
     transactions = read_table(spark, input_dir, "fashion_transactions")

@@ -8,6 +8,7 @@ from tillroll.plans.preparation import transactions
 from tillroll.plans.preparation.articles import ARTICLES, prepare_articles
 from tillroll.plans.preparation.customers import CUSTOMERS, prepare_customers
 from tillroll.plans.preparation.transactions import BASKETS, CLEAN_TRANSACTIONS, SOLD_ARTICLES
+from tillroll.registry import job
 from tillroll.sources import storage
 from tillroll.workspace import map_concurrently, output_folder
 
@@ -17,6 +18,7 @@ log = logging.getLogger(__name__)
 CHAINS = ([BASKETS], [SOLD_ARTICLES, ARTICLES], [CUSTOMERS])
 
 
+@job
 def prepare_fashion_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the transaction, article and customer jobs, and count the rows stored under each of their five outputs.
 

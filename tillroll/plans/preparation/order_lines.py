@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.grocery import describe_lines, multi_item_orders, order_lines
+from tillroll.registry import job
 from tillroll.sources.csv import write_csv
 from tillroll.sources.tables import read_table
 from tillroll.workspace import output_folder
 
 
+@job
 def clean_order_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the lines of multi-item orders as CSV, with shopper, product name and order time.
 

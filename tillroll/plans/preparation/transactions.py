@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.text import empty_to_null
 from tillroll.operators.baskets import gather_bags
 from tillroll.plans.fashion import CUSTOMER_DAY, clean_columns
+from tillroll.registry import job
 from tillroll.sources import schemas, storage
 from tillroll.sources.csv import read_csv, write_csv
 from tillroll.sources.tables import read_table
@@ -17,6 +18,7 @@ log = logging.getLogger(__name__)
 CLEAN_TRANSACTIONS, BASKETS, SOLD_ARTICLES = "cleaned_transactions", "market_baskets", "valid_articles"
 
 
+@job
 def prepare_transactions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean transactions, the baskets and the sold articles, and return the clean transactions.
 
@@ -28,11 +30,13 @@ def prepare_transactions(spark: SparkSession, input_dir: str, output_dir: str |
     return clean
 
 
+@job
 def build_baskets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each customer's purchases of one day as a basket, straight from the raw transactions."""
     return write_baskets(_cleaned(spark, input_dir), output_folder(spark, output_dir))
 
 
+@job
 def list_sold_articles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the padded ids of all articles ever sold as CSV, straight from the raw transactions."""
     return write_sold_articles(_cleaned(spark, input_dir), output_folder(spark, output_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.vectors import dot
 from tillroll.operators.joins import lookup_join
 from tillroll.plans.grocery import shopper_lines
+from tillroll.registry import job
 from tillroll.sources.tables import read_table
 from tillroll.workspace import map_concurrently, materialize
 
@@ -25,6 +26,7 @@ FEATURES = (
 )
 
 
+@job
 def predict_reorders(spark: SparkSession, input_dir: str, n_folds: int = 4) -> DataFrame:
     """Learn how likely each shopper is to buy each of their past products in their next order.
 

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import is_finite, sum_or_zero
 from tillroll.operators.ordering import top_k
 from tillroll.plans.fashion import article_labels, customer_transactions, dated_transactions, week_start, with_label
+from tillroll.registry import job
 
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
+@job
 def sales_trend(
     spark: SparkSession, input_dir: str, attribute: str = "colour_group_name", label: str = "colour"
 ) -> DataFrame:
@@ -37,6 +39,7 @@ def sales_trend(
     )
 
 
+@job
 def trending_articles(spark: SparkSession, input_dir: str, k: int = 10, baseline_weeks: int = 4) -> DataFrame:
     """Find each week's articles that rose most above their mean of the weeks before."""
     sales = dated_transactions(spark, input_dir).where("article_id IS NOT NULL")
@@ -47,6 +50,7 @@ def trending_articles(spark: SparkSession, input_dir: str, k: int = 10, baseline
     return ranked.select("week_start", "rank", "article_id", "units", "baseline", "rise")
 
 
+@job
 def approx_distinct_buyers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each product group's distinct buyers per week, and over the four weeks that end with it.
 
@@ -68,6 +72,7 @@ def approx_distinct_buyers(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_price_quantiles(spark: SparkSession, input_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate the low, middle and high prices paid per product type and month, to follow markdowns."""
     paid = dated_transactions(spark, input_dir).where((F.col("price") > 0) & is_finite("price")).drop("customer_id")

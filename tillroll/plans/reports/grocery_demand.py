@@ -7,11 +7,13 @@ from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import running_total
 from tillroll.plans.grocery import MIN_ORDER_LINES, multi_item_orders, order_lines, order_sizes
 from tillroll.plans.reports.order_report import product_demand, top_products
+from tillroll.registry import job
 from tillroll.sources.tables import read_table
 
 DAYS_PER_WEEK, HOURS_PER_DAY = 7, 24
 
 
+@job
 def top_products_multi_item(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
     """Name the products that appear most often in orders of two or more lines."""
     lines = order_lines(spark, input_dir).select("order_id", "product_id")
@@ -20,6 +22,7 @@ def top_products_multi_item(spark: SparkSession, input_dir: str, k: int = 10) ->
     return top_products(demand, read_table(spark, input_dir, "grocery_products"), k)
 
 
+@job
 def product_reorder_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every product, sold or catalogued, its demand, repeat-purchase rate and usual place in the cart."""
     demand = product_demand(order_lines(spark, input_dir).where("product_id IS NOT NULL"))
@@ -37,6 +40,7 @@ def product_reorder_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def category_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total all lines and their orders by aisle, by department and overall, ranked within each level.
 
@@ -67,6 +71,7 @@ def category_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def weekday_hour_demand(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count orders, shoppers and lines for each of the 168 hours of the week, with weekday 0 for Sunday."""
     slot = ["order_dow", "order_hour_of_day"]
@@ -82,6 +87,7 @@ def weekday_hour_demand(spark: SparkSession, input_dir: str) -> DataFrame:
     return filled.withColumn("order_share", F.try_divide("n_orders", F.sum("n_orders").over(Window.partitionBy())))
 
 
+@job
 def order_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every order its reorder gap (0 if missing), its size and the days since the shopper's first order.
 
@@ -100,6 +106,7 @@ def order_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def order_size_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the orders of each size, with the shares of orders and lines that a minimum size above it would remove."""
     sizes = order_sizes(order_lines(spark, input_dir)).groupBy("num_items").agg(F.count("*").alias("n_orders"))

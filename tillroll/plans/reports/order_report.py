@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.ordering import top_k
 from tillroll.plans.grocery import order_lines
+from tillroll.registry import job
 from tillroll.sources.schemas import BIGINT, DOUBLE, STRING, columns
 from tillroll.sources.storage import write_parquet
 from tillroll.sources.tables import read_table
@@ -25,6 +26,7 @@ COMBINED_NAMES = {
 }
 
 
+@job
 def order_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store best sellers, order hours, weekdays, reorder gaps, leading aisles and reorder share as six tables.
 

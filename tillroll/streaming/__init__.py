@@ -1,8 +1,8 @@
 """Jobs that keep tables current while files arrive.
 
 A job watches the folder ``<table>.parquet`` under its input folder, and keeps its tables and its checkpoint in its
-output folder. It works through what has arrived, ``files_per_batch`` files at a time, and returns the current result;
-with ``every``, such as ``"1 minute"``, it keeps watching instead. Started again, it carries on where it stopped.
+output folder. It works through what has arrived and returns the current result, or keeps watching if its ``Pace``
+says so. Started again, it carries on where it stopped.
 
 No row is ever too late, so nothing can be forgotten by a watermark. Where the state would be as large as the data,
 the stored table is itself the state, and a batch's number is the version that it writes.

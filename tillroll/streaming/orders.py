@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join, tiled_join
 from tillroll.plans.grocery import MIN_ORDER_LINES, describe_lines
+from tillroll.registry import job
 from tillroll.sources.schemas import BIGINT, INT, STRING, columns
 from tillroll.sources.tables import read_table
 from tillroll.sources.versioned import AppendTable, UpsertTable
-from tillroll.streaming.runner import FILES_PER_BATCH, read_stream, run_batches
+from tillroll.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
 from tillroll.workspace import run_concurrently
 
 LINES = columns(order_id=BIGINT, product_id=BIGINT)
@@ -27,9 +28,8 @@ ORDER_PROGRESS = columns(
 PAIR_COUNTS = columns(product_a=BIGINT, product_b=BIGINT, n_orders=BIGINT)
 
 
-def stream_clean_order_lines(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
-) -> DataFrame:
+@job
+def stream_clean_order_lines(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Release each order's cleaned lines, exactly once, as soon as its order row and a second line have arrived.
 
     Only counts are kept per order. Lines that come too early wait as plain rows, so no task gathers a large order.
@@ -50,11 +50,11 @@ def stream_clean_order_lines(
             lambda: waiting.append(lookup_join(lines, ready, "order_id", "left_anti"), version),
         )
 
-    orders = read_stream(spark, input_dir, "grocery_orders", files_per_batch).select("order_id", *ORDER_DETAILS)
+    orders = read_stream(spark, input_dir, "grocery_orders", pace).select("order_id", *ORDER_DETAILS)
     arrivals = orders.withColumn("n_order_rows", F.lit(1)).unionByName(
-        _line_stream(spark, input_dir, files_per_batch).withColumn("n_lines", F.lit(1)), allowMissingColumns=True
+        _line_stream(spark, input_dir, pace).withColumn("n_lines", F.lit(1)), allowMissingColumns=True
     )
-    run_batches(arrivals.where("order_id IS NOT NULL"), release, "released_lines", output_dir, every)
+    run_batches(arrivals.where("order_id IS NOT NULL"), release, "released_lines", output_dir, pace)
     return released.read()
 
 
@@ -74,13 +74,9 @@ def _progress_after(batch: DataFrame, progress: UpsertTable, version: int) -> Da
     )
 
 
+@job
 def stream_pair_counts(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    files_per_batch: int = FILES_PER_BATCH,
-    every: str | None = None,
-    min_orders: int = 5,
+    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP, min_orders: int = 5
 ) -> DataFrame:
     """Keep the number of orders that hold each pair of products current, and return the pairs with ``min_orders``.
 
@@ -104,10 +100,10 @@ def stream_pair_counts(
         raised = gained.join(counts.read(before=version), counts.keys, "left")
         counts.upsert(raised.withColumn("n_orders", F.col("gained") + F.zeroifnull("n_orders")), version)
 
-    run_batches(_line_stream(spark, input_dir, files_per_batch).dropna(), add, "pair_counts", output_dir, every)
+    run_batches(_line_stream(spark, input_dir, pace).dropna(), add, "pair_counts", output_dir, pace)
     return counts.read().where(F.col("n_orders") >= min_orders)
 
 
-def _line_stream(spark: SparkSession, input_dir: str, files_per_batch: int) -> DataFrame:
-    earlier = read_stream(spark, input_dir, "order_products_prior", files_per_batch)
-    return earlier.union(read_stream(spark, input_dir, "order_products_train", files_per_batch)).select(*LINES.names)
+def _line_stream(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:
+    earlier = read_stream(spark, input_dir, "order_products_prior", pace)
+    return earlier.union(read_stream(spark, input_dir, "order_products_train", pace)).select(*LINES.names)

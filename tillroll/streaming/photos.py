@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import superseding
 from tillroll.plans.photos.store import article_of_file, is_photo
+from tillroll.registry import job
 from tillroll.sources.versioned import UpsertTable
-from tillroll.streaming.runner import FILES_PER_BATCH, read_stream, run_batches
+from tillroll.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
 
 
-def stream_pack_images(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
-) -> DataFrame:
+@job
+def stream_pack_images(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the newest photo of each article in the packed table. An older photo that arrives late changes nothing.
 
     Arrivals are compared with the times and paths of the stored photos, whose bytes are not read.
     """
-    files = read_stream(spark, input_dir, "article_images", files_per_batch).where(is_photo())
+    files = read_stream(spark, input_dir, "article_images", pace).where(is_photo())
     photos = files.select(article_of_file(), "*", F.length("content").cast("bigint").alias("n_bytes"))
     table = UpsertTable(spark, f"{output_dir}/packed_images", photos.schema, ["article_id"])
 
@@ -24,5 +24,5 @@ def stream_pack_images(
         stored = table.read(before=version, only=batch.select("article_id").distinct()).drop("content")
         table.upsert(superseding(batch, stored, table.keys, [F.desc("modified_at"), "file_path"]), version)
 
-    run_batches(photos.where("n_bytes > 0"), keep_newest, "packed_images", output_dir, every)
+    run_batches(photos.where("n_bytes > 0"), keep_newest, "packed_images", output_dir, pace)
     return table.read().select("article_id", "file_path", "n_bytes", "content")

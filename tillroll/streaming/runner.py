@@ -1,6 +1,7 @@
 """Reading the shop tables as streams, and running queries on them."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,21 +9,30 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillroll.sources.schemas import TABLES
 from tillroll.sources.storage import require
 
-FILES_PER_BATCH = 1000
 
+@dataclass(frozen=True)
+class Pace:
+    """How many files of a table make a batch, and how often to look for more, such as ``1 minute``.
 
-def read_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    Without ``every``, a job works through what has arrived and then returns.
+    """
+
+    files_per_batch: int = 1000
+    every: str | None = None
+
+
+CATCH_UP = Pace()
+
+
+def read_stream(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> DataFrame:
     """The Parquet files that arrive for a table, with its declared schema."""
     folder = require(spark, f"{input_dir}/{name}.parquet")
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(folder)
 
 
-def run_queries(writers: dict[str, DataStreamWriter], output_dir: str, every: str | None) -> None:
-    """Run named queries side by side until their input is used up, or for good if they trigger ``every`` so often.
-
-    If one fails, all stop and its error is raised.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+def run_queries(writers: dict[str, DataStreamWriter], output_dir: str, pace: Pace) -> None:
+    """Run named queries side by side at the given pace. If one fails, all stop and its error is raised."""
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     queries = []
     try:
         for name, writer in writers.items():
@@ -36,7 +46,7 @@ def run_queries(writers: dict[str, DataStreamWriter], output_dir: str, every: st
 
 
 def run_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, int], object], name: str, output_dir: str, every: str | None
+    stream: DataFrame, apply: Callable[[DataFrame, int], object], name: str, output_dir: str, pace: Pace
 ) -> None:
-    """Call ``apply`` with each batch and its number. After a stop, the last batch may come again with the same number."""
-    run_queries({name: stream.writeStream.outputMode("update").foreachBatch(apply)}, output_dir, every)
+    """Call ``apply`` with each batch and its number. After a stop, the last one may come a second time."""
+    run_queries({name: stream.writeStream.outputMode("update").foreachBatch(apply)}, output_dir, pace)

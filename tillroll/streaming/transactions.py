@@ -8,10 +8,11 @@ from tillroll.functions.numbers import sum_or_zero
 from tillroll.functions.parsing import parse_date
 from tillroll.operators.baskets import gather_bags
 from tillroll.plans.fashion import CUSTOMER_DAY, article_labels, clean_columns, with_dates, with_label
+from tillroll.registry import job
 from tillroll.sources.schemas import BIGINT, DOUBLE, STRING, columns
 from tillroll.sources.storage import read_parquet
 from tillroll.sources.versioned import UpsertTable
-from tillroll.streaming.runner import FILES_PER_BATCH, read_stream, run_batches, run_queries
+from tillroll.streaming.runner import CATCH_UP, Pace, read_stream, run_batches, run_queries
 from tillroll.workspace import materialize
 
 BASKETS = columns(customer_id=STRING, t_dat_date=T.DateType(), items=T.ArrayType(STRING))
@@ -19,9 +20,8 @@ SALES_WINDOWS = columns(window_start=T.DateType(), product_group=STRING, units=B
 WINDOW_DAYS = 7
 
 
-def stream_clean_transactions(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
-) -> DataFrame:
+@job
+def stream_clean_transactions(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append usable transactions to a clean table, and the others with their raw values to a quarantine.
 
     The rows returned are those of both tables in clean form, each with its ``status``.
@@ -32,21 +32,20 @@ def stream_clean_transactions(
         .when(F.isnull("article_id"), "no_article")
         .otherwise("clean")
     )
-    judged = read_stream(spark, input_dir, "fashion_transactions", files_per_batch).withColumn("status", status)
+    judged = read_stream(spark, input_dir, "fashion_transactions", pace).withColumn("status", status)
     tables = {
         "clean_transactions": judged.where("status = 'clean'").select(*clean_columns()),
         "quarantined_transactions": judged.where("status != 'clean'"),
     }
     sinks = {name: rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}") for name, rows in tables.items()}
-    run_queries(sinks, output_dir, every)
+    run_queries(sinks, output_dir, pace)
 
     clean, quarantined = (read_parquet(spark, f"{output_dir}/{name}", rows.schema) for name, rows in tables.items())
     return clean.withColumn("status", F.lit("clean")).union(quarantined.select(*clean_columns(), "status"))
 
 
-def stream_baskets(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
-) -> DataFrame:
+@job
+def stream_baskets(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the customer-day baskets current, reopening an old basket when a late row belongs to it.
 
     Single purchases are stored too, since a second may follow, but only baskets of two or more are returned.
@@ -60,14 +59,13 @@ def stream_baskets(
         units = arrived.union(reopened.select(*CUSTOMER_DAY, F.explode("items"), F.lit(1)))
         table.upsert(gather_bags(units, CUSTOMER_DAY, "article_id", "count"), version)
 
-    stream = read_stream(spark, input_dir, "fashion_transactions", files_per_batch)
-    run_batches(stream.select(*clean_columns()).drop("price").dropna(), reopen, "baskets", output_dir, every)
+    stream = read_stream(spark, input_dir, "fashion_transactions", pace)
+    run_batches(stream.select(*clean_columns()).drop("price").dropna(), reopen, "baskets", output_dir, pace)
     return table.read().where(F.size("items") >= 2)
 
 
-def stream_sales_trend(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
-) -> DataFrame:
+@job
+def stream_sales_trend(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep units and revenue per product group current, in seven-day windows that start on every day.
 
     A batch is totalled per article and day before it meets the catalogue, and per group before it fans out to windows.
@@ -84,21 +82,20 @@ def stream_sales_trend(
         gained = materialize(totals(daily.withColumn("window_start", F.explode(starts)), *table.keys))
         table.upsert(totals(gained.union(table.read(before=version, only=gained)), *table.keys), version)
 
-    sales = with_dates(read_stream(spark, input_dir, "fashion_transactions", files_per_batch))
+    sales = with_dates(read_stream(spark, input_dir, "fashion_transactions", pace))
     units = sales.select("t_dat_date", "article_id", F.lit(1).alias("units"), F.col("price").alias("revenue"))
-    run_batches(units, add, "sales_windows", output_dir, every)
+    run_batches(units, add, "sales_windows", output_dir, pace)
     return table.read()
 
 
-def stream_customer_totals(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
-) -> DataFrame:
+@job
+def stream_customer_totals(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each buyer's first and last day, shopping days, units and spend current, as fresh input for segmentation.
 
     Spark's state holds one row per customer. Its largest part is the set of their days, which the calendar bounds.
     """
     totals = (
-        with_dates(read_stream(spark, input_dir, "fashion_transactions", files_per_batch))
+        with_dates(read_stream(spark, input_dir, "fashion_transactions", pace))
         .where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(
@@ -110,5 +107,5 @@ def stream_customer_totals(
         )
     )
     table = UpsertTable(spark, f"{output_dir}/customer_totals", totals.schema, ["customer_id"])
-    run_batches(totals, table.upsert, "customer_totals", output_dir, every)
+    run_batches(totals, table.upsert, "customer_totals", output_dir, pace)
     return table.read()
