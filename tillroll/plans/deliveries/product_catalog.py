@@ -10,12 +10,13 @@ from tillroll.registry import job
 from tillroll.sources.schemas import INT, STRING, TABLES, columns
 from tillroll.sources.storage import write_parquet
 from tillroll.sources.tables import read_table
-from tillroll.sources.versioned import UpsertTable
+from tillroll.sources.versioned import AppendTable, UpsertTable
 from tillroll.workspace import materialize, output_folder, run_concurrently
 
 PRODUCTS = TABLES["grocery_products"]
 # Where a row came from, in the order that decides which is the later one. All null for a row of the first catalogue.
 ORIGIN = columns(delivered_at=T.TimestampNTZType(), file_path=STRING, place=INT)
+REJECTED = columns(file_path=STRING, place=INT, record=STRING)
 
 
 @job
@@ -24,22 +25,23 @@ def upsert_product_catalog(spark: SparkSession, input_dir: str, output_dir: str
 
     A product's last record replaces its whole row. The stored row remembers its delivery, so files can be merged in
     any order and any number of times. The result is also published as ``grocery_products.parquet``, which the other
-    grocery jobs read, and the records that were rejected as ``rejected_products``.
+    grocery jobs read. Rejected records are added, once each, to ``rejected_products``.
     """
     folder = output_folder(spark, output_dir)
     original = read_table(spark, input_dir, "grocery_products")
     catalogue = UpsertTable(spark, f"{folder}/product_catalog", T.StructType([*PRODUCTS, *ORIGIN]), ["product_id"])
+    quarantine = AppendTable(spark, f"{folder}/rejected_products", REJECTED)
 
     is_sound = (F.col("n_fields") == len(PRODUCTS)) & F.isnotnull("product_id") & ~any_misfit(PRODUCTS)
     records = materialize(text_records(delivered_files(spark, input_dir, "products"), PRODUCTS))
     accepted = records.where(is_sound).select(*typed_fields(PRODUCTS), *ORIGIN.names)
-    rejected = records.where(~is_sound).select("file_path", "place", "record")
+    rejected = records.where(~is_sound).join(quarantine.read(), REJECTED.names, "left_anti")
     offered = accepted.unionByName(original, allowMissingColumns=True)
     changes = superseding(offered, catalogue.read(), catalogue.keys, [F.desc(name) for name in ORIGIN.names])
     run_concurrently(
         spark,
         lambda: catalogue.upsert(changes, catalogue.next_version()),
-        lambda: write_parquet(rejected, f"{folder}/rejected_products"),
+        lambda: quarantine.append(rejected, quarantine.next_version()),
     )
 
     published = write_parquet(catalogue.read(), f"{folder}/grocery_products.parquet")
