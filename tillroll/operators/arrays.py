@@ -1,12 +1,19 @@
 """Between Arrow list columns and NumPy matrices, for the few steps that run in Python tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+Batches = Iterable[pa.RecordBatch]
+
+
+def in_steps(batches: Batches, n_rows: int) -> Batches:
+    """The same rows in non-empty batches of at most ``n_rows``, which bounds the memory that one step takes."""
+    return (batch.slice(start, n_rows) for batch in batches for start in range(0, batch.num_rows, n_rows))
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long vectors as a matrix of doubles, one row each."""
@@ -22,8 +29,8 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 def sum_arrays(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of ``term`` over all batches of ``rows``. Only the finished array of the fixed ``shape`` is collected."""
 
-    def partition_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(term, batches), np.zeros(shape)).ravel()
+    def partition_total(batches: Batches) -> Batches:
+        total = sum(map(term, in_steps(batches, 1024)), np.zeros(shape)).ravel()
         filled = np.flatnonzero(total)
         yield pa.record_batch({"place": filled, "value": total[filled]})
 

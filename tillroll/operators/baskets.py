@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.limits import BASKET_ROWS
-from tillroll.operators.joins import fits_broadcast, lookup_join, tiled_join
+from tillroll.operators.joins import by_heat, fits_broadcast, lookup_join, tiled_join
 from tillroll.workspace import materialize, spread
 
 PAIR = ["item_a", "item_b"]
@@ -18,7 +18,7 @@ PAIR = ["item_a", "item_b"]
 class Baskets:
     """Stored baskets in two forms, so that no row and no task has to hold a basket of unbounded length.
 
-    ``short`` has a row per basket: ``keys`` and the ascending array ``items``.
+    ``short`` has a row per basket: ``keys``, the ascending array ``items``, and a ``number`` as a compact key.
     ``long`` has a row per basket and item: ``keys`` and ``item``. It is None if all baskets are short.
     """
 
@@ -59,17 +59,26 @@ def gather_baskets(rows: DataFrame, keys: Sequence[str], item: str, min_items: i
         rows = lookup_join(digested, oversized, "_digest", "left_anti")
 
     short = rows.groupBy(*keys).agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return Baskets(keys, materialize(short.where(F.size("items") >= min_items)), long)
+    numbered = short.where(F.size("items") >= min_items).withColumn("number", F.monotonically_increasing_id())
+    return Baskets(keys, materialize(numbered), long)
 
 
-def gather_bags(counts: DataFrame, keys: Sequence[str], item: str, count: str) -> DataFrame:
-    """``keys`` and ``items``: each group's items in ascending order, each repeated ``count`` times.
+def gather_bags(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    """``keys`` and ``items``: each group's non-null items in ascending order, repeats included.
 
-    Taking counts means that repeats are merged before the shuffle and written out only in the finished row.
+    The result holds a group in one row. For a hot group, repeats are counted all over the cluster first, so that its
+    task receives and sorts each item once.
     """
-    entries = F.sort_array(F.collect_list(F.struct(item, count)))
-    repeated = F.transform(entries, lambda entry: F.array_repeat(entry[item], entry[count].cast("int")))
-    return counts.groupBy(*keys).agg(F.flatten(repeated).alias("items"))
+
+    def listed(units: DataFrame) -> DataFrame:
+        return units.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("items"))
+
+    def counted_first(units: DataFrame) -> DataFrame:
+        entries = F.sort_array(F.collect_list(F.struct(item, "count")))
+        repeated = F.transform(entries, lambda entry: F.array_repeat(entry[item], entry["count"].cast("int")))
+        return units.groupBy(*keys, item).count().groupBy(*keys).agg(F.flatten(repeated).alias("items"))
+
+    return by_heat(rows.select(*keys, item).where(F.isnotnull(item)), keys, ordinary=listed, hot=counted_first)
 
 
 def items_after(array: str, place: str) -> Column:

@@ -1,12 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.limits import BASKET_ROWS, HOT_KEY_ROWS
-from tillroll.workspace import materialize, rereadable
+from tillroll.sources.storage import small_table
+from tillroll.workspace import materialize, rereadable, spread_by
+
+Transform = Callable[[DataFrame], DataFrame]
 
 # A key that is not among this many hottest ones holds under 0.01% of the rows, and is simply shuffled.
 MAX_HOT_KEYS = 10_000
@@ -34,26 +38,45 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str],
         return facts.join(F.broadcast(dimension), keys, how)
 
     facts = rereadable(facts)
-    digest = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    hot = _hot_values(facts.select(digest.alias("_hot")))
-    if hot.isEmpty():
+    hot = _HotKeys.of(facts, keys)
+    if hot is None:
         return facts.join(dimension, keys, how)
+    in_place = hot.rows_of(facts).join(F.broadcast(hot.rows_of(dimension)), keys, how)
+    return hot.other_rows_of(facts).join(dimension, keys, how).union(in_place)
+
+
+def by_heat(rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
+    """Apply ``ordinary`` to the groups that fit one task and ``hot`` to any others, and unite the results."""
+    rows = rereadable(rows)
+    hot_keys = _HotKeys.of(rows, keys)
+    if hot_keys is None:
+        return ordinary(rows)
+    return ordinary(hot_keys.other_rows_of(rows)).unionByName(hot(hot_keys.rows_of(rows)))
+
+
+@dataclass(frozen=True)
+class _HotKeys:
+    """At most ``MAX_HOT_KEYS`` keys with too many rows for one task, by their digest so that null is a key too."""
 
-    def sifted(frame: DataFrame, keep: str) -> DataFrame:
-        return frame.join(F.broadcast(hot), digest == F.col("_hot"), keep)
+    digest: Column
+    digests: DataFrame
 
-    shuffled = sifted(facts, "left_anti").join(dimension, keys, how)
-    in_place = sifted(facts, "left_semi").join(F.broadcast(sifted(dimension, "left_semi")), keys, how)
-    return shuffled.union(in_place)
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "_HotKeys | None":
+        """Find them in a sample. A key that it misjudges costs time, never rows."""
+        limit = HOT_KEY_ROWS.of(rows)
+        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
+        digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        counts = rows.sample(fraction, seed=0).groupBy(digest.alias("_hot")).count()
+        hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).select("_hot")
+        found = hottest.take(MAX_HOT_KEYS)
+        return cls(digest, small_table(rows.sparkSession, found, "_hot bigint")) if found else None
 
+    def rows_of(self, frame: DataFrame) -> DataFrame:
+        return frame.join(F.broadcast(self.digests), self.digest == F.col("_hot"), "left_semi")
 
-def _hot_values(values: DataFrame) -> DataFrame:
-    """The values of a one-column table that are too frequent for one task. A miss costs time, never rows."""
-    limit = HOT_KEY_ROWS.of(values)
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = values.sample(fraction, seed=0).groupBy(*values.columns).count()
-    hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return materialize(hottest.drop("count"))
+    def other_rows_of(self, frame: DataFrame) -> DataFrame:
+        return frame.join(F.broadcast(self.digests), self.digest == F.col("_hot"), "left_anti")
 
 
 def tile_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> tuple[DataFrame, DataFrame]:
@@ -84,9 +107,6 @@ def tile_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], side: in
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join with many rows per key on both sides, in which a large group is shared among many tasks."""
-    spark = left.sparkSession
     tile = [*keys, *TILE_COLUMNS]
-    # The output is far larger than the input, so the input's size must not decide the number of tasks.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     left_tiles, right_tiles = tile_groups(left, right, keys, BASKET_ROWS.of(left))
-    return left_tiles.repartition(tasks, *tile).join(right_tiles.repartition(tasks, *tile), tile).drop(*TILE_COLUMNS)
+    return spread_by(left_tiles, *tile).join(spread_by(right_tiles, *tile), tile).drop(*TILE_COLUMNS)

@@ -56,8 +56,7 @@ def write_clean_transactions(spark: SparkSession, input_dir: str, output_dir: st
 
 def write_baskets(clean: DataFrame, output_dir: str) -> DataFrame:
     """Store the customer-days of two or more units. A null customer or day forms baskets like any other value."""
-    units = clean.where("article_id IS NOT NULL").groupBy(*CUSTOMER_DAY, "article_id").count()
-    baskets = gather_bags(units, CUSTOMER_DAY, "article_id", "count").where("size(items) >= 2")
+    baskets = gather_bags(clean, CUSTOMER_DAY, "article_id").where("size(items) >= 2")
     return storage.write_parquet(baskets, f"{output_dir}/{BASKETS}")
 
 

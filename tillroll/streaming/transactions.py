@@ -53,11 +53,12 @@ def stream_baskets(spark: SparkSession, input_dir: str, output_dir: str, pace: P
     table = UpsertTable(spark, f"{output_dir}/baskets", BASKETS, ["t_dat_date", "customer_id"])
 
     def reopen(batch: DataFrame, version: int) -> None:
-        arrived = materialize(batch.groupBy(*CUSTOMER_DAY, "article_id").count())
+        arrived = materialize(gather_bags(batch, CUSTOMER_DAY, "article_id"))
         first_day = arrived.agg(F.min("t_dat_date")).first()[0]
         reopened = table.read(before=version, only=arrived).where(F.col("t_dat_date") >= F.lit(first_day))
-        units = arrived.union(reopened.select(*CUSTOMER_DAY, F.explode("items"), F.lit(1)))
-        table.upsert(gather_bags(units, CUSTOMER_DAY, "article_id", "count"), version)
+        both = arrived.join(reopened.withColumnRenamed("items", "earlier"), table.keys, "left")
+        items = F.sort_array(F.concat("items", F.coalesce("earlier", F.array())))
+        table.upsert(both.withColumn("items", items), version)
 
     stream = read_stream(spark, input_dir, "fashion_transactions", pace)
     run_batches(stream.select(*clean_columns()).drop("price").dropna(), reopen, "baskets", output_dir, pace)

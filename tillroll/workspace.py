@@ -81,6 +81,13 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if len(table.inputFiles()) < cores else table
 
 
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of a step whose output far exceeds its input, so the input's size must not decide."""
+    spark = frame.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return frame.repartition(tasks, *keys)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an independent Spark action for each item at the same time, and return the results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
