@@ -1,10 +1,11 @@
 """Streaming jobs with late rows, restarts, and a batch that comes a second time."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support.tables import add_rows, assert_rows
+from tests.support.tables import add_files, add_rows, assert_rows
 from tillroll.streaming import orders, photos, transactions
 from tillroll.streaming.runner import Pace
 
@@ -91,3 +92,22 @@ def test_an_older_photo_never_replaces_a_newer_one(deliver):
     ]
     expected = [("1", "b/1.jpg", 3, b"new"), ("2", "c/2.jpg", 5, b"newer"), ("3", "a/3.jpg", 5, b"first")]
     assert_rows(deliver(photos.stream_pack_images, deliveries), expected)
+
+
+def test_photos_can_arrive_as_plain_files_with_old_time_stamps(spark, tmp_path):
+    tree = tmp_path / "in box" / "article_images"
+    add_files(tree, {"a b/1.jpg": b"new"})
+    photos.stream_pack_images(spark, str(tree.parent), f"{tmp_path}/out")
+    add_files(tree, {"a/1.jpg": b"old", "a/2.jpg": b"old"})
+    for path in (tree / "a").iterdir():
+        os.utime(path, (1e9, 1e9))
+    packed = photos.stream_pack_images(spark, str(tree.parent), f"{tmp_path}/out")
+    assert_rows(packed, [("1", "a b/1.jpg", 3, b"new"), ("2", "a/2.jpg", 3, b"old")])
+
+
+def test_transactions_can_arrive_as_csv(spark, tmp_path):
+    header = "t_dat,customer_id,article_id,price\n"
+    files = {"1.csv": header + "2024-01-10,a,007,x\n", "2.csv": header + "2024-01-10,a,7,1.5\r\n"}
+    add_files(tmp_path / "fashion_transactions.csv", files)
+    baskets = transactions.stream_baskets(spark, str(tmp_path), f"{tmp_path}/out", Pace(1))
+    assert_rows(baskets, [("a", DAY, ["0000000007"] * 2)])

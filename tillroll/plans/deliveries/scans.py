@@ -74,6 +74,5 @@ def _folder_of(file_path: Column) -> Column:
 
 def _path_under(spark: SparkSession, root: str) -> Column:
     """The path, relative to ``root``, of the file that a row was read from."""
-    filesystem, location = storage.locate(spark, root)
     decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(filesystem.makeQualified(location).toString()) + 2))
+    return F.substr(decoded, F.lit(len(storage.full_path(spark, root)) + 2))

@@ -18,7 +18,7 @@ from tillroll.registry import job
 from tillroll.sources import storage
 from tillroll.sources.files import file_content, list_files, write_files
 from tillroll.sources.jpeg import encode_jpeg, read_header
-from tillroll.sources.pictures import Picture, in_waves, map_pictures, map_wave
+from tillroll.sources.pictures import Picture, in_waves, map_pictures
 from tillroll.sources.schemas import INT, STRING, columns
 from tillroll.workspace import materialize, output_folder
 
@@ -64,7 +64,7 @@ def resize_photos(files: DataFrame, output_dir: str, side: int = MODEL_SIDE, qua
     pending = lookup_join(photos, done, "filename", "left_anti")
     decoded = []
     for wave in in_waves(pending):
-        resized = map_wave(wave, to_jpeg, "content binary").withColumn("filename", path_basename("file_path"))
+        resized = map_pictures(wave, to_jpeg, "content binary").withColumn("filename", path_basename("file_path"))
         chosen = dedupe_by_key(resized, ["filename"], ["file_path"])
         write_files(chosen.withColumn("file_path", F.col("filename")), folder)
         decoded.append(resized.select("file_path", F.lit("resized").alias("status")))

@@ -11,7 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Iterative jobs come back to the same generated code, which then need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Describing each plan in full, and noting where each expression was written, both slow planning down.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -15,12 +15,13 @@ from pyspark.sql.types import StructType
 from tillroll.functions.text import path_basename
 from tillroll.limits import WAVE_PHOTOS
 from tillroll.sources.files import write_files
-from tillroll.workspace import materialize, short_lived_folder
+from tillroll.sources.storage import read_parquet
+from tillroll.workspace import scratch_folder, scratch_scope
 
 JPEG_START, JPEG_END, PNG_START = b"\xff\xd8\xff", b"\xff\xd9", b"\x89PNG\r\n\x1a\n"
-FILES_PER_FOLDER = 5_000
+SCRATCH_FOLDERS = 32
 PICTURES_PER_TASK = 256
-PICTURES_PER_BATCH = 64
+PICTURES_PER_BATCH = 16
 
 
 @dataclass(frozen=True)
@@ -32,34 +33,27 @@ class Picture:
     channels: int
 
 
-def in_waves(files: DataFrame) -> Iterator[DataFrame]:
-    """Split a table of files into parts of bounded size. Files with the same name stay together."""
+Describe = Callable[[Picture], tuple]
+
+
+def in_waves(files: DataFrame) -> list[DataFrame]:
+    """A table of files in parts of bounded size. Files with the same name stay together."""
     n_waves = math.ceil(files.count() / WAVE_PHOTOS.of(files))
     if n_waves <= 1:
-        yield files
-        return
+        return [files]
     wave = F.pmod(F.xxhash64(path_basename("file_path")), F.lit(n_waves))
-    for number in range(n_waves):
-        yield files.where(wave == number)
+    return [files.where(wave == number) for number in range(n_waves)]
 
 
-def map_pictures(files: DataFrame, describe: Callable[[Picture], tuple], columns: str) -> DataFrame:
-    """A stored table with ``file_path`` and the ``columns`` that ``describe`` returns, for each file that decodes.
+def map_pictures(files: DataFrame, describe: Describe, columns: str, path: str | None = None) -> DataFrame:
+    """Store ``file_path`` and the ``columns`` that ``describe`` returns, for each file that decodes.
 
     ``files`` has ``file_path`` and ``content``. The bytes decide the format, never the name. Grey is replicated and
     alpha is dropped without blending. The pixels go straight from the decoder to ``describe`` in the same task.
+    The table replaces the one at ``path``, or is a scratch table.
     """
-    return reduce(DataFrame.union, (map_wave(wave, describe, columns) for wave in in_waves(files)))
-
-
-def map_wave(files: DataFrame, describe: Callable[[Picture], tuple], columns: str) -> DataFrame:
-    """``map_pictures`` for one of the parts that ``in_waves`` gives.
-
-    Spark's image source decodes only whole folders, so just these files are laid out in a scratch folder. Each is
-    named by the hexadecimal form of its path, which is safe on any file system and needs no join to be undone.
-    """
-    spark = files.sparkSession
-    schema = StructType.fromDDL(f"file_path string, {columns}")
+    spark, schema = files.sparkSession, StructType.fromDDL(f"file_path string, {columns}")
+    path = path or scratch_folder(spark)
     arrow_schema = to_arrow_schema(schema)
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,17 +63,28 @@ def map_wave(files: DataFrame, describe: Callable[[Picture], tuple], columns: st
                 rows = [(picture.file_path, *describe(picture)) for picture in pictures]
                 yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
-    folder = F.pmod(F.hash("file_path"), F.lit(files.count() // FILES_PER_FOLDER + 1))
+    for number, wave in enumerate(in_waves(files)):
+        with scratch_scope(spark):
+            _decoded(wave).mapInArrow(describe_all, schema).write.parquet(path, "append" if number else "overwrite")
+    return read_parquet(spark, path, schema)
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    """``file_path``, ``height``, ``width`` and ``data`` of the files that Spark's image source can read.
+
+    That source takes only whole folders, so just these files are laid out in a scratch folder. Each is named by the
+    hexadecimal form of its path, which is safe on any file system and needs no join to be undone.
+    """
+    spark, scratch = files.sparkSession, scratch_folder(files.sparkSession, "pictures")
+    folder = F.pmod(F.hash("file_path"), F.lit(SCRATCH_FOLDERS))
     copy_path = F.format_string("n%d/%s.img", folder, F.regexp_replace(F.hex("file_path"), "(.{200})(?=.)", "$1/"))
+    n_files = write_files(files.where(_looks_whole()).withColumn("file_path", copy_path), scratch)
+
     hexadecimal = F.replace(F.regexp_extract("image.origin", r"/n\d+/([0-9A-F/]+)\.img$", 1), F.lit("/"))
     file_path = F.unhex(hexadecimal).cast("string").alias("file_path")
-
-    with short_lived_folder(spark, "pictures") as scratch:
-        n_files = write_files(files.where(_looks_whole()).withColumn("file_path", copy_path), f"{scratch}/files")
-        images = spark.read.load(f"{scratch}/files", "image", recursiveFileLookup=True, dropInvalid=True)
-        decoded = images.select(file_path, "image.height", "image.width", "image.data")
-        n_tasks = max(spark.sparkContext.defaultParallelism, n_files // PICTURES_PER_TASK)
-        return materialize(decoded.coalesce(n_tasks).mapInArrow(describe_all, schema))
+    images = spark.read.load(scratch, "image", recursiveFileLookup=True, dropInvalid=True)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_files // PICTURES_PER_TASK)
+    return images.select(file_path, "image.height", "image.width", "image.data").coalesce(n_tasks)
 
 
 def _looks_whole() -> Column:

@@ -22,8 +22,14 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, as Spark's file sources write it."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, which means the same on every machine."""
+    """``path`` as an absolute, percent-encoded URI, which means the same on every machine."""
     filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toUri().toASCIIString()
 

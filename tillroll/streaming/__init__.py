@@ -1,6 +1,6 @@
 """Jobs that keep tables current while files arrive.
 
-A job watches the folder ``<table>.parquet`` under its input folder, and keeps its tables and its checkpoint in its
+A job watches the folders of its tables under its input folder, and keeps its results and its checkpoint in its
 output folder. It works through what has arrived and returns the current result, or keeps watching if its ``Pace``
 says so. Started again, it carries on where it stopped.
 

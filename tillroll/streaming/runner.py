@@ -4,10 +4,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillroll.sources import storage
+from tillroll.sources.csv import DIALECT
 from tillroll.sources.schemas import TABLES
-from tillroll.sources.storage import require
+from tillroll.workspace import scratch_scope
+
+BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark would otherwise ignore a file that arrives with a time stamp a week older than the newest.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -25,9 +32,23 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> DataFrame:
-    """The Parquet files that arrive for a table, with its declared schema."""
-    folder = require(spark, f"{input_dir}/{name}.parquet")
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(folder)
+    """The files that arrive for a table, with its declared schema.
+
+    They arrive in ``<name>.parquet``, or else in ``<name>.csv`` with exactly the declared columns. Photos may also
+    arrive as plain files in the tree ``article_images``.
+    """
+    folder = f"{input_dir}/{name}"
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=MAX_FILE_AGE)
+    if storage.exists(spark, f"{folder}.parquet"):
+        return reader.schema(TABLES[name]).parquet(f"{folder}.parquet")
+    if storage.exists(spark, f"{folder}.csv"):
+        return reader.options(**DIALECT, multiLine=True, enforceSchema=False).csv(f"{folder}.csv", TABLES[name])
+    if name == "article_images" and storage.exists(spark, folder):
+        files = reader.load(folder, "binaryFile", BINARY_FILE_COLUMNS, recursiveFileLookup=True)
+        file_path = F.substr("path", F.lit(len(storage.full_path(spark, folder)) + 2))
+        modified_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+        return files.select(file_path, modified_at, "content").toDF(*TABLES[name].names)
+    raise storage.MissingInputError(f"Input stream {name} not found: there is no folder for it in {input_dir}")
 
 
 def run_queries(writers: dict[str, DataStreamWriter], output_dir: str, pace: Pace) -> None:
@@ -49,4 +70,9 @@ def run_batches(
     stream: DataFrame, apply: Callable[[DataFrame, int], object], name: str, output_dir: str, pace: Pace
 ) -> None:
     """Call ``apply`` with each batch and its number. After a stop, the last one may come a second time."""
-    run_queries({name: stream.writeStream.outputMode("update").foreachBatch(apply)}, output_dir, pace)
+
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, number)
+
+    run_queries({name: stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)}, output_dir, pace)

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +19,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_run_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -30,29 +33,33 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
-@cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    """Make this run's own folder inside ``parent``. It is removed when the application ends."""
-    filesystem, folder = storage.locate(spark, f"{parent}/tillroll-{uuid.uuid4().hex}")
-    filesystem.mkdirs(folder)
-    filesystem.deleteOnExit(folder)
-    return filesystem.makeQualified(folder).toString()
+def _run_folder(spark: SparkSession) -> str:
+    """This application's own new folder inside the shared one. It is removed when the application ends."""
+    parent, application = shared_folder(spark), spark.sparkContext.applicationId
+    if (parent, application) not in _run_folders:
+        filesystem, folder = storage.locate(spark, f"{parent}/tillroll-{uuid.uuid4().hex}")
+        filesystem.mkdirs(folder)
+        filesystem.deleteOnExit(folder)
+        _run_folders[parent, application] = filesystem.makeQualified(folder).toString()
+    return _run_folders[parent, application]
 
 
 def scratch_folder(spark: SparkSession, label: str = "table") -> str:
-    """An unused path on shared storage that lasts as long as the application."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path on shared storage. It lasts as long as the application, or the ``scratch_scope`` that it is in."""
+    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
-def short_lived_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new scratch folder that is removed again when the block ends."""
-    path = scratch_folder(spark, label)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch data of a block in a new folder, and remove that folder when the block ends."""
+    path = scratch_folder(spark, "scope")
     filesystem, folder = storage.locate(spark, path)
     filesystem.mkdirs(folder)
+    outer = _scope.set(path)
     try:
-        yield path
+        yield
     finally:
+        _scope.reset(outer)
         filesystem.delete(folder, True)
 
 
@@ -91,7 +98,7 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an independent Spark action for each item at the same time, and return the results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
 
