@@ -10,11 +10,18 @@ from tests.support import awkward_shop
 from tests.support.tables import SMALL_LIMITS, session_settings
 from tillroll.session import build_session
 
+SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "8",
+    # Any join without a condition fails its test, and so does any result that depends on the time zone.
+    "spark.sql.crossJoin.enabled": "false",
+    "spark.sql.session.timeZone": "America/Santiago",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("tillroll-tests", "local[*]", settings)
+    session = build_session("tillroll-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

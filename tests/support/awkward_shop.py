@@ -38,14 +38,16 @@ def _grocery(random: Random) -> dict[str, list]:
         recipe = [2 + user % 5 * 4 + place for place in range(4)]
         n_orders = 70 if user == 0 else random.randint(1, 8)
         for number in range(1, n_orders + 1):
-            order, kind = 2**33 + len(orders), "prior" if number < n_orders else random.choice(["train", "train", "test"])
+            order = 2**33 + len(orders)
+            kind = "prior" if number < n_orders else random.choice(["train", "train", "test"])
             usual = [user, kind, number, random.randrange(7), random.randrange(24), float(random.randrange(36))]
             odd = [[None], [None, "Train"], [None, 1, -3], [None, 7], [None, 24, -1], [None, 0.5]]
             orders.append((order, *(_mostly(random, *choices) for choices in zip(usual, odd))))
             products = [product for product in [HOT_PRODUCT, *recipe, random.randrange(130)] if random.random() < 0.7]
             for place, product in enumerate(products * _mostly(random, 1, [0, 2])):
                 usual, odd = [order, product, place, number % 2], [[None, -1], [None, 999], [None], [None, 2]]
-                lines[_mostly(random, kind, ["train"])].append([_mostly(random, *choices) for choices in zip(usual, odd)])
+                table = lines[_mostly(random, kind, ["train"])]
+                table.append([_mostly(random, *choices) for choices in zip(usual, odd)])
     for kind, order in [("prior", orders[0][0]), ("train", orders[1][0])]:
         lines[kind] += [(order, place % 130, place, 0) for place in range(600)]
 

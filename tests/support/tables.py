@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,11 +10,14 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll import limits
+from tillroll.registry import Job
 from tillroll.sources.schemas import TABLES
+from tillroll.workspace import materialize
 
 SMALL_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -25,6 +29,11 @@ SMALL_LIMITS = {
     limits.BLOCK_RATINGS.setting: "50",
     limits.WAVE_PHOTOS.setting: "5",
 }
+SCENARIOS = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "awkward with small limits": ("awkward_dir", SMALL_LIMITS),
+}
 
 
 @contextmanager
@@ -43,6 +52,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession) -> tuple[str, dict[Job, Future]]:
+    """Run the ``job`` of each selected test of a module in one scenario, side by side since small jobs mostly wait."""
+    tables, settings = SCENARIOS[request.param]
+    input_dir = request.getfixturevalue(tables)
+    jobs = {test.callspec.params["job"] for test in request.session.items if test.module is request.module}
+
+    def run(job: Job) -> DataFrame:
+        return materialize(job(spark, input_dir))
+
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return input_dir, {job: pool.submit(run, job) for job in jobs}
+
+
 def add_rows(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Add a Parquet file of rows to each named shop table under ``folder``. Short rows are filled up with nulls."""
     for name, rows in tables.items():

@@ -14,8 +14,8 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_report_is_stored_under_its_name(spark, tmp_path, capsys):
-    lines = [(1, 10), (1, 10), (1, 11)]
-    shop = add_rows(tmp_path, order_products_prior=lines, order_products_train=[], grocery_products=[(10, "tea"), (11,)])
+    lines, products = [(1, 10), (1, 10), (1, 11)], [(10, "tea"), (11,)]
+    shop = add_rows(tmp_path, order_products_prior=lines, order_products_train=[], grocery_products=products)
     assert cli.main(["top_products_multi_item", "--input", shop, "--output", f"{tmp_path}/out", "--k", "1"]) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/out/top_products_multi_item"), [(1, 10, "tea", 2)])
     assert "tea" in capsys.readouterr().out

@@ -15,7 +15,8 @@ PRODUCT_HEADER = "product_id,product_name,aisle_id,department_id\n"
 def test_a_malformed_record_keeps_its_good_fields(spark, tmp_path):
     # The broken records are made up for the test.
     records = '1,2,"a ""b""",08,1,1,1.5\r\n\r\n2,,x,3.5,1,noon,\r\n3,4\r\n4,1,x,1,1,1,1,extra\r\n,,,,,,'
-    add_files(tmp_path / "csv_deliveries", {"orders/a b.csv": f"a,b,c,d,e,f,g\r\n{records}", "orders/none.csv": "a,b\n"})
+    files = {"orders/a b.csv": f"a,b,c,d,e,f,g\r\n{records}", "orders/none.csv": "a,b\n"}
+    add_files(tmp_path / "csv_deliveries", files)
     scanned = csv_scan_typed(spark, str(tmp_path))
     expected = [
         (1, 2, 'a "b"', 8, 1, 1, 1.5, False),
@@ -29,8 +30,8 @@ def test_a_malformed_record_keeps_its_good_fields(spark, tmp_path):
 
 
 def test_one_misfit_changes_the_inferred_type(spark, tmp_path):
-    files = {"s/1.csv": "id,n,day,note\n007,1,2024-02-29\n", "s/2.csv": "other,names\n12,1e3,,,surplus\n", "t/1.csv": "x"}
-    add_files(tmp_path / "csv_deliveries", files)
+    files = {"s/1.csv": "id,n,day,note\n007,1,2024-02-29\n", "s/2.csv": "other,names\n12,1e3,,,surplus\n"}
+    add_files(tmp_path / "csv_deliveries", files | {"t/1.csv": "x"})
     expected = [
         ("s", 1, "id", "integer", 2, 0, 1),
         ("s", 2, "n", "double", 2, 0, 0),

@@ -97,12 +97,16 @@ def test_ranking_scores_equal_those_of_spark_mllib(spark):
         F.avg(ranking.ndcg_at(hits, n_relevant, 12)),
     )
     mllib = RankingMetrics(spark.sparkContext.parallelize(cases[::-1], 1))
-    assert means.first() == pytest.approx((mllib.meanAveragePrecision, mllib.meanAveragePrecisionAt(12), mllib.ndcgAt(12)))
+    expected = mllib.meanAveragePrecision, mllib.meanAveragePrecisionAt(12), mllib.ndcgAt(12)
+    assert means.first() == pytest.approx(expected)
 
 
 def test_vector_arithmetic(spark):
     pairs = small_table(spark, [([3.0, 4.0], [0.0, 0.0])], "a array<float>, zero array<double>")
     found = pairs.select(
-        vectors.dot("a", "a"), vectors.squared_distance("a", "zero"), vectors.unit_vector("a"), vectors.unit_vector("zero")
+        vectors.dot("a", "a"),
+        vectors.squared_distance("a", "zero"),
+        vectors.unit_vector("a"),
+        vectors.unit_vector("zero"),
     )
     assert found.first() == (25.0, 25.0, [0.6, 0.8], [0.0, 0.0])

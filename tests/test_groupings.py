@@ -26,7 +26,8 @@ def assert_compact(points, segments, k, unexplained):
     assert sorted(set(segments)) == list(range(k))
     distances = squared_distances(points, points.groupby(segments).mean())
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
-    assert distances[np.arange(len(points)), segments].sum() <= unexplained * squared_distances(points, [points.mean()]).sum()
+    within_segments = distances[np.arange(len(points)), segments].sum()
+    assert within_segments <= unexplained * squared_distances(points, [points.mean()]).sum()
 
 
 def plain_silhouette(distances, segments):
@@ -68,7 +69,8 @@ def test_segment_counts_are_measured_on_their_own_centres(spark, sample_dir, fig
 
 
 def test_shopper_segments_are_compact(spark, sample_dir):
-    counts = sql_frame(sample_dir, DEPARTMENT_LINES_SQL).pivot_table("n_lines", "user_id", "department_id", fill_value=0)
+    lines = sql_frame(sample_dir, DEPARTMENT_LINES_SQL)
+    counts = lines.pivot_table("n_lines", "user_id", "department_id", fill_value=0)
     found = shopper_segments(spark, sample_dir).toPandas().set_index("user_id").sort_index()
     assert found.n_lines.to_dict() == counts.sum(axis=1).to_dict()
     assert found.top_department_id.to_dict() == counts.idxmax(axis=1).to_dict()

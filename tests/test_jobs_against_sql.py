@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.tables import assert_matches_sql
+from tests.support.tables import SCENARIOS, assert_matches_sql, run_selected_jobs
 from tillroll.plans.customers import cohorts, rfm, shoppers
 from tillroll.plans.customers import sql as customers_sql
 from tillroll.plans.deliveries import late_transactions, product_catalog
@@ -60,14 +60,14 @@ STATED_IN_SQL = {
     neighbours.product_neighbours: recommend_sql.PRODUCT_NEIGHBOURS_SQL,
     neighbours.neighbour_recommendations: recommend_sql.NEIGHBOUR_RECOMMENDATIONS_SQL,
 }
-each_job = pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
 
 
-@each_job
-def test_job_matches_its_sql(spark, shop_dir, job):
-    assert_matches_sql(job(spark, shop_dir), shop_dir, STATED_IN_SQL[job])
+@pytest.fixture(scope="module", params=SCENARIOS)
+def runs(request, spark):
+    return run_selected_jobs(request, spark)
 
 
-@each_job
-def test_routes_for_large_data_give_the_same_rows(spark, awkward_dir, small_limits, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATED_IN_SQL[job])
+@pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(runs, job):
+    input_dir, results = runs
+    assert_matches_sql(results[job].result(), input_dir, STATED_IN_SQL[job])

@@ -81,7 +81,8 @@ def test_each_name_is_resized_from_its_first_file_that_decodes(spark, any_limits
         _, _, *described, content = rows.pop(name)
         assert described == [True, 224, 224] and content == (tmp_path / "images_resized" / name).read_bytes()
         assert np.abs(decode_colour_jpeg(spark, content).astype(int) - colour).max() <= 3
-    assert sorted(rows.values()) == [(f"{name}.jpg", None, False, None, None, None) for name in ("cut", "empty", "page")]
+    failed = [(name, None, False, None, None, None) for name in ("cut.jpg", "empty.jpg", "page.jpg")]
+    assert sorted(rows.values()) == failed
 
 
 def test_a_restart_does_only_what_is_missing(spark, store, tmp_path):
@@ -139,7 +140,8 @@ def test_sample_photos_come_close_to_the_ideal_resize(spark, sample_dir):
 def test_fitted_embeddings_put_like_photos_together(spark, tmp_path):
     random = np.random.default_rng(1)
     designs = [resize(random.integers(0, 256, (3, 3, 3), dtype=np.uint8), 40, 30) for _ in range(4)]
-    shots = {f"{shot:02}.jpg": png((designs[shot % 4] + random.normal(0, 20, (40, 30, 3))).clip(0, 255)) for shot in range(16)}
+    grain = random.normal(0, 20, (16, 40, 30, 3))
+    shots = {f"{shot:02}.jpg": png((designs[shot % 4] + grain[shot]).clip(0, 255)) for shot in range(16)}
     add_files(tmp_path / "article_images", shots | {"bad.jpg": b"x"})
     vectors = np.array([row["embedding"] for row in sorted(article_image_embeddings(spark, str(tmp_path)).collect())])
     np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), np.ones(16), atol=1e-5)

@@ -11,6 +11,7 @@ from tests.support.pictures import solid
 from tests.support.tables import add_rows, assert_matches_sql, run_sql, sql_frame
 from tillroll.operators.recommender import Recommender
 from tillroll.plans.recommend import datasets, serving, training
+from tillroll.plans.recommend.comparison import compare_recommenders
 from tillroll.plans.recommend.multimodal import multimodal_recommender
 from tillroll.plans.recommend.reorders import predict_reorders
 from tillroll.plans.recommend.sql import PURCHASES_SQL, REORDER_LABELS_SQL
@@ -54,7 +55,7 @@ def returning_truths(bought):
 
 
 def bestseller_map(bought):
-    bestsellers = bought[~bought.held_out].article_id.value_counts().index[:12]
+    bestsellers = dict(Counter(sorted(bought[~bought.held_out].article_id)).most_common(12))
     return np.mean([plain_metrics(bestsellers, truth)[1] for truth in returning_truths(bought)])
 
 
@@ -84,7 +85,8 @@ def test_evaluation_equals_plain_metrics_and_nears_the_bestsellers(spark, traine
     unrated = datasets.read_set(spark, folder, "val").select("user_id_int", "item_id_int")
     unrated.write.parquet(f"{tmp_path}/{datasets.SET_FOLDERS['val']}")
 
-    n_users, n_dropped, *means = training.evaluate_saved_model(spark, str(tmp_path), f"{folder}/{training.MODEL}").first()
+    metrics = training.evaluate_saved_model(spark, str(tmp_path), f"{folder}/{training.MODEL}")
+    n_users, n_dropped, *means = metrics.first()
     expected = [plain_metrics(scores.loc[user].nlargest(12).index, truth) for user, truth in truths.items()]
     assert (n_users, n_users + n_dropped) == (len(truths), bought[bought.held_out].customer_id.nunique())
     assert means == pytest.approx(np.mean(expected, axis=0))
@@ -143,7 +145,7 @@ def test_exported_factors_favour_what_was_bought(spark, sample_dir, bought):
 
 def test_the_published_lists_are_each_customers_best(spark, shop_dir, tmp_path):
     table = serving.recommendation_table(spark, shop_dir, str(tmp_path)).toPandas()
-    names = dict(run_sql(shop_dir, "SELECT article_id, prod_name FROM fashion_articles WHERE prod_name NOTNULL").fetchall())
+    names = dict(run_sql(shop_dir, "SELECT article_id, ifnull(prod_name, 'Unknown') FROM fashion_articles").fetchall())
     assert set(table.customer_id) == set(sql_frame(shop_dir, PURCHASES_SQL).customer_id)
     assert table.pop("prod_name").tolist() == [names.get(article, "Unknown") for article in table.article_id]
     assert_best_lists(table, all_scores(spark, f"{tmp_path}/{serving.SERVING_MODEL}"), 12)
@@ -167,7 +169,9 @@ def test_similar_articles_are_the_nearest_by_cosine(spark, sample_dir, tmp_path)
 
 def test_grocery_lists_find_the_held_out_lines(spark, sample_dir, tmp_path):
     lists = serving.grocery_recommender(spark, sample_dir, str(tmp_path)).toPandas()
-    owned_lines = "SELECT user_id, product_id FROM {} JOIN grocery_orders USING (order_id) WHERE user_id + product_id NOTNULL"
+    owned_lines = """
+        SELECT user_id, product_id FROM {} JOIN grocery_orders USING (order_id)
+        WHERE user_id IS NOT NULL AND product_id IS NOT NULL"""
     history = run_sql(sample_dir, owned_lines.format("order_products_prior")).fetchall()
     held_out = set(run_sql(sample_dir, owned_lines.format("order_products_train")).fetchall())
     bestsellers = dict(Counter(product for _, product in history).most_common(12))
@@ -191,7 +195,8 @@ def test_reorder_probabilities_rank_well_and_are_calibrated(spark, sample_dir):
 def test_a_shoppers_own_next_order_does_not_move_their_probabilities(spark, awkward_dir, tmp_path):
     before = predict_reorders(spark, awkward_dir).toPandas().set_index(["user_id", "product_id"]).sort_index()
     user, _ = before.label.idxmax()
-    tables = {name: run_sql(awkward_dir, f"FROM {name}").fetchall() for name in ("grocery_orders", "order_products_prior")}
+    unchanged = ("grocery_orders", "order_products_prior")
+    tables = {name: run_sql(awkward_dir, f"FROM {name}").fetchall() for name in unchanged}
     others = f"FROM order_products_train ANTI JOIN (FROM grocery_orders WHERE user_id = {user}) USING (order_id)"
     shop = add_rows(tmp_path, **tables, order_products_train=run_sql(awkward_dir, others).fetchall())
 
@@ -204,7 +209,8 @@ def test_a_shoppers_own_next_order_does_not_move_their_probabilities(spark, awkw
 def test_new_articles_and_customers_are_matched_by_what_they_are_like(spark, tmp_path, clue):
     """The young buy even articles and the old odd ones. Articles 20 and 21 and customers 60 and 61 are new."""
     random, looks = Random(0), [("neon party top", solid(250, 20, 200)), ("wool cardigan", solid(60, 70, 20))]
-    sales = [("2024-01-01", str(key), article) for key in range(60) for article in random.sample(range(key % 2, 20, 2), 6)]
+    bought = {str(key): random.sample(range(key % 2, 20, 2), 6) for key in range(60)}
+    sales = [("2024-01-01", customer, article) for customer in bought for article in bought[customer]]
     shop = add_rows(
         tmp_path,
         fashion_transactions=[*sales, ("2024-01-01", "62", 0), (None, None, None)],
@@ -214,5 +220,18 @@ def test_new_articles_and_customers_are_matched_by_what_they_are_like(spark, tmp
     )
     lists = multimodal_recommender(spark, shop, k=4, new_article_slots=1).toPandas()
     assert len(lists) == 63 * 4
-    assert (lists.is_new_article == (lists["rank"] == 4)).all() and (lists.is_new_article == (lists.article_id >= 20)).all()
+    assert (lists.is_new_article == (lists["rank"] == 4)).all()
+    assert (lists.is_new_article == (lists.article_id >= 20)).all()
     assert (lists.article_id % 2 == lists.customer_id.astype(int) % 2).all()
+
+
+def test_the_comparison_scores_every_method_on_all_held_out_customers(spark, sample_dir, bought):
+    table = compare_recommenders(spark, sample_dir).toPandas()
+    returning, new = (table[table.customer_known == known].set_index("method") for known in (True, False))
+    n_returning = len(returning_truths(bought))
+    assert returning.n_users.tolist() == [n_returning] * 6
+    assert new.n_users.tolist() == [bought[bought.held_out].customer_id.nunique() - n_returning] * 6
+    assert returning.map_at_12["bestsellers"] == pytest.approx(bestseller_map(bought))
+    assert new.map_at_12["factors"] == 0
+    for scores in (returning.map_at_12, new.map_at_12):
+        assert scores["multimodal"] >= 0.8 * scores["bestsellers"]

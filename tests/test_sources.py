@@ -12,7 +12,7 @@ from tillroll import workspace
 from tillroll.sources import csv, files, storage
 from tillroll.sources.schemas import BIGINT, STRING, columns
 from tillroll.sources.storage import small_table
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_file_table, read_table
 from tillroll.sources.versioned import AppendTable, UpsertTable
 
 KEYED = columns(key=BIGINT, value=STRING)
@@ -42,7 +42,8 @@ def test_only_large_files_of_one_line_records_are_split(spark, tmp_path):
 
 
 def test_fashion_files_bind_by_header_name(spark, tmp_path):
-    folder = add_files(tmp_path, {"fashion_transactions.csv": "Price,channel,article_id,customer_id,t_dat\nx,2,007,c,d\n"})
+    export = "Price,channel,article_id,customer_id,t_dat\nx,2,007,c,d\n"
+    folder = add_files(tmp_path, {"fashion_transactions.csv": export})
     assert_rows(read_table(spark, folder, "fashion_transactions"), [("d", "c", 7, None)])
 
 
@@ -56,10 +57,10 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
 
 def test_a_written_tree_reads_back_with_its_empty_and_hidden_files(spark, tmp_path):
     tree = [("a/b c/d/é+%20.jpg", b"\0\1"), ("_raw/.hidden", b"x"), ("empty.gz", b""), ("a/x:y", b"z")]
-    root = f"{tmp_path}/shop 1"
-    assert files.write_files(small_table(spark, tree, "file_path string, content binary"), f"{root}/article_images") == 4
-    stored = read_table(spark, root, "article_images").select("file_path", "content", "n_bytes")
-    assert_rows(stored, [(path, content, len(content)) for path, content in tree])
+    root, rows = f"{tmp_path}/shop 1", small_table(spark, tree, "file_path string, content binary")
+    assert files.write_files(rows, f"{root}/article_images") == 4
+    stored = files.with_content(read_file_table(spark, root, "article_images"))
+    assert_rows(stored.select("file_path", "content", "n_bytes"), [(*file, len(file[1])) for file in tree])
 
 
 def test_a_file_path_cannot_leave_its_folder(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Non-negative matrix factorisation of implicit feedback by alternating least squares (Hu, Koren and Volinsky, 2008)."""
+"""Non-negative factors of implicit feedback by alternating least squares (Hu, Koren and Volinsky, 2008)."""
 
 import math
 from dataclasses import dataclass
@@ -37,6 +37,9 @@ class AlsSettings:
     seed: int = 42
 
 
+DEFAULT_SETTINGS = AlsSettings()
+
+
 def fit_factors(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
     """The ``id`` and ``features`` of the users and of the items in ``ratings``, whose repeated rows all count.
 

@@ -15,13 +15,19 @@ Transform = Callable[[DataFrame], DataFrame]
 # A key that is not among this many hottest ones holds under 0.01% of the rows, and is simply shuffled.
 MAX_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
+# Beyond this size, the dimension rows of the hot keys are left to Spark's adaptive skew join.
+MAX_HOT_BYTES = 64 * 1024 * 1024
 TILE_COLUMNS = ("_tile_row", "_tile_column")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's broadcast threshold. The size of a stored table is exact."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether ``frame`` is within the session's broadcast threshold."""
+    return _size_in_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _size_in_bytes(frame: DataFrame) -> int:
+    """The planner's figure, which for a stored table is the true size of its files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,8 +47,10 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str],
     hot = _HotKeys.of(facts, keys)
     if hot is None:
         return facts.join(dimension, keys, how)
-    in_place = hot.rows_of(facts).join(F.broadcast(hot.rows_of(dimension)), keys, how)
-    return hot.other_rows_of(facts).join(dimension, keys, how).union(in_place)
+    wanted = materialize(hot.rows_of(dimension))
+    if _size_in_bytes(wanted) <= MAX_HOT_BYTES:
+        wanted = F.broadcast(wanted)
+    return hot.other_rows_of(facts).join(dimension, keys, how).union(hot.rows_of(facts).join(wanted, keys, how))
 
 
 def by_heat(rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:

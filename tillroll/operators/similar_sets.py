@@ -13,7 +13,9 @@ from tillroll.operators.baskets import gather_baskets, pair_counts
 from tillroll.operators.joins import lookup_join, tiled_join
 from tillroll.workspace import materialize, spread
 
-HASHES_PER_BAND = 4
+MIN_HASHES_PER_BAND = 3
+# The Jaccard index to expect of two unrelated sets. It decides only the cost of a search, not what is found.
+UNRELATED_JACCARD = 0.06
 
 
 def similar_pairs(sets: DataFrame, min_jaccard: float, miss_rate: float = 0.01) -> DataFrame:
@@ -24,9 +26,8 @@ def similar_pairs(sets: DataFrame, min_jaccard: float, miss_rate: float = 0.01)
     Equal sets are searched as one, so copies cannot crowd a bucket.
     """
     distinct = materialize(sets.groupBy("items").agg(F.min("id").alias("set"), F.count("*").alias("copies")))
-    meets_in_band = min(min_jaccard**HASHES_PER_BAND, 1 - miss_rate)
-    n_bands = math.ceil(math.log(miss_rate) / math.log1p(-meets_in_band))
-    buckets = materialize(spread(distinct).select("set", F.explode(_band_keys(n_bands)).alias("bucket")))
+    keys = _band_keys(*band_shape(distinct.count(), min_jaccard, miss_rate))
+    buckets = materialize(spread(distinct).select("set", F.explode(keys).alias("bucket")))
     candidates = pair_counts(gather_baskets(buckets, ["bucket"], "set"), min_count=1)
 
     pairs = candidates.select("item_a", "item_b").toDF("id_a", "id_b")
@@ -49,10 +50,20 @@ def _for_every_copy(similar: DataFrame, sets: DataFrame, distinct: DataFrame) ->
     return once.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "n_shared", "jaccard")
 
 
-def _band_keys(n_bands: int) -> Column:
+def band_shape(n_sets: int, min_jaccard: float, miss_rate: float) -> tuple[int, int]:
+    """The number of bands and of hashes in each.
+
+    Bands get longer as the sets get more, so that a set meets about one unrelated set per band however many there are.
+    """
+    n_hashes = max(MIN_HASHES_PER_BAND, math.ceil(math.log(n_sets + 1, 1 / UNRELATED_JACCARD)))
+    meets_in_band = min(min_jaccard**n_hashes, 1 - miss_rate)
+    return math.ceil(math.log(miss_rate) / math.log1p(-meets_in_band)), n_hashes
+
+
+def _band_keys(n_bands: int, n_hashes: int) -> Column:
     """One key per band for a row's ``items``. Two sets share a key if they agree in all of that band's hashes."""
     draw = np.random.default_rng(0).integers
-    multipliers, mixers = (draw(2**64, size=(n_bands, HASHES_PER_BAND, 1), dtype=np.uint64) | 1 for _ in range(2))
+    multipliers, mixers = (draw(2**64, size=(n_bands, n_hashes, 1), dtype=np.uint64) | 1 for _ in range(2))
 
     @F.arrow_udf("array<bigint>")
     def band_keys(digests: pa.Array) -> pa.Array:

@@ -17,18 +17,19 @@ from tillroll.sources.tables import read_table
 from tillroll.workspace import map_concurrently, materialize, output_folder
 
 FIGURES = ("recency", "frequency", "monetary")
-RESTARTS = 3
 
 
 @job
-def customer_segments(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 4) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 4, restarts: int = 1
+) -> DataFrame:
     """Cluster fashion buyers by standardised recency, frequency and spend, and store each one's segment.
 
     The scaling and the centres are saved too, so that later customers can be placed without a new fit.
     """
     folder = output_folder(spark, output_dir)
     buyers, scaling = _scaled_buyers(spark, input_dir)
-    centres = fit_centres(buyers, k, restarts=RESTARTS)
+    centres = fit_centres(buyers, k, restarts=restarts)
     write_json(spark, {"scaling": asdict(scaling), "centres": centres}, f"{folder}/customer_segment_model.json")
     segmented = assign_segments(buyers, centres).select("customer_id", *FIGURES, "segment")
     return write_parquet(segmented, f"{folder}/customer_segments")
@@ -62,7 +63,9 @@ def _scaled_buyers(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Scal
 
 
 @job
-def shopper_segments(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
+def shopper_segments(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 5, restarts: int = 3
+) -> DataFrame:
     """Cluster grocery shoppers by the share of their lines that each department gets, and save the centres."""
     products = read_table(spark, input_dir, "grocery_products").select("product_id", "department_id").dropna()
     departments = products.agg(F.sort_array(F.collect_set("department_id"))).first()[0]
@@ -78,7 +81,7 @@ def shopper_segments(spark: SparkSession, input_dir: str, output_dir: str | None
             F.array(*shares).cast("array<double>").alias("features"),
         )
     )
-    centres = fit_centres(profiles, k, restarts=RESTARTS)
+    centres = fit_centres(profiles, k, restarts=restarts)
     model = {"departments": departments, "centres": centres}
     write_json(spark, model, f"{output_folder(spark, output_dir)}/shopper_segment_model.json")
     return assign_segments(profiles, centres).select("user_id", "n_lines", "top_department_id", "segment")

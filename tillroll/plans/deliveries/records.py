@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.parsing import parse_field, split_fields, split_records
-from tillroll.sources.tables import read_table
+from tillroll.sources.files import with_content
+from tillroll.sources.tables import read_file_table
+
+DELIVERIES = "csv_deliveries"
 
 
 def delivered_files(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:
     """``file_path``, ``delivered_at`` and ``content`` of the files delivered to one folder."""
-    return read_table(spark, input_dir, "csv_deliveries").where(F.col("file_path").startswith(f"{folder}/"))
+    files = read_file_table(spark, input_dir, DELIVERIES).where(F.col("file_path").startswith(f"{folder}/"))
+    return with_content(files).select("file_path", "delivered_at", F.col("content").cast("string"))
 
 
 def text_records(files: DataFrame, schema: StructType) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, parse_date, split_fields
-from tillroll.plans.deliveries.records import any_misfit, typed_fields
+from tillroll.plans.deliveries.records import DELIVERIES, any_misfit, typed_fields
 from tillroll.registry import job
 from tillroll.sources import storage
 from tillroll.sources.csv import read_csv
@@ -12,7 +12,6 @@ from tillroll.sources.files import first_line, list_files
 from tillroll.sources.schemas import STRING, TABLES, columns
 from tillroll.workspace import materialize
 
-DELIVERIES = "csv_deliveries"
 LEADING_ZERO_PATTERN = r"^0\d+\z"
 
 
@@ -42,10 +41,10 @@ def csv_scan_inferred(spark: SparkSession, input_dir: str) -> DataFrame:
     ``n_leading_zero`` warns of ids that a numeric type would change. A folder's first file names its columns.
     """
     root = f"{input_dir}/{DELIVERIES}"
-    first_files = list_files(spark, root).where("n_bytes > 0").groupBy(_folder_of(F.col("file_path")))
+    first_files = list_files(spark, root).where("n_bytes > 0").groupBy("root", _folder_of(F.col("file_path")))
     headers = materialize(
         first_files.agg(F.min("file_path").alias("file_path"))
-        .select("folder", first_line(spark, root).alias("header"))
+        .select("folder", first_line().alias("header"))
         .select("folder", F.posexplode(split_fields("header")).alias("place", "column_name"))
     )
     names = [f"field_{place}" for place in range(1 + (headers.agg(F.max("place")).first()[0] or 0))]

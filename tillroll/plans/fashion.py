@@ -11,6 +11,7 @@ from tillroll.operators.joins import lookup_join
 from tillroll.sources.tables import read_table
 
 CUSTOMER_DAY = ["customer_id", "t_dat_date"]
+CUSTOMER_ARTICLE = ["customer_id", "article_id"]
 HOLDOUT_DAYS = 28
 
 
@@ -45,9 +46,9 @@ def purchases(spark: SparkSession, input_dir: str) -> DataFrame:
     return complete.select("customer_id", "article_id", "t_dat_date")
 
 
-def day_baskets(spark: SparkSession, input_dir: str) -> Baskets:
+def day_baskets(bought: DataFrame) -> Baskets:
     """The distinct articles that a customer bought on one day, where those are two or more."""
-    return gather_baskets(purchases(spark, input_dir), CUSTOMER_DAY, "article_id")
+    return gather_baskets(bought, CUSTOMER_DAY, "article_id")
 
 
 def is_recent(rows: DataFrame, days: int = HOLDOUT_DAYS) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import graph
 from tillroll.operators.baskets import PAIR, lift, pair_counts
-from tillroll.plans.fashion import day_baskets
+from tillroll.plans.fashion import day_baskets, purchases
 from tillroll.plans.grocery import order_baskets, order_lines
 from tillroll.registry import job
 from tillroll.sources.storage import write_parquet
@@ -20,7 +20,7 @@ def copurchase_edges(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, min_baskets: int = MIN_SHARED_BASKETS
 ) -> DataFrame:
     """Store the pairs of fashion articles that are bought together, with their shared baskets and their lift."""
-    baskets = day_baskets(spark, input_dir)
+    baskets = day_baskets(purchases(spark, input_dir))
     edges = pair_counts(baskets, min_baskets).select(*PAIR, "n", lift(baskets.count).alias("lift"))
     return write_parquet(edges, f"{output_folder(spark, output_dir)}/copurchase_edges")
 
@@ -49,8 +49,8 @@ def product_centrality(spark: SparkSession, input_dir: str, iterations: int = 20
 
 
 def _strong_links(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The graph of pairs with enough baskets and lift. Lift is compared in whole numbers, so that the bound is exact."""
-    baskets = day_baskets(spark, input_dir)
+    """The graph of pairs with enough baskets and lift. Lift is compared in whole numbers, which is exact."""
+    baskets = day_baskets(purchases(spark, input_dir))
     n, n_a, n_b = (F.col(name).cast("decimal(18, 0)") for name in ("n", "n_a", "n_b"))
     strong = pair_counts(baskets, MIN_SHARED_BASKETS).where(n * baskets.count >= n_a * n_b * MIN_STRONG_LIFT)
     return graph.undirected(strong.select(*PAIR, "n"))

@@ -7,7 +7,7 @@ from tillroll.operators import itemsets
 from tillroll.operators.baskets import Baskets, baskets_holding
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import top_k
-from tillroll.plans.fashion import day_baskets
+from tillroll.plans.fashion import day_baskets, purchases
 from tillroll.plans.grocery import order_baskets, order_lines
 from tillroll.registry import job
 from tillroll.sources.storage import write_parquet
@@ -51,7 +51,7 @@ def fashion_association_rules(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Store the frequent article sets of the customer-day baskets and the rules among them, and return the rules."""
-    folder, baskets = output_folder(spark, output_dir), day_baskets(spark, input_dir)
+    folder, baskets = output_folder(spark, output_dir), day_baskets(purchases(spark, input_dir))
     frequent = write_parquet(_frequent_sets(baskets, min_support), f"{folder}/fashion_itemsets")
     return write_parquet(itemsets.association_rules(frequent, baskets.count, min_confidence), f"{folder}/fashion_rules")
 
@@ -59,7 +59,7 @@ def fashion_association_rules(
 @job
 def maximal_bundles(spark: SparkSession, input_dir: str, min_support: float = FASHION_SUPPORT) -> DataFrame:
     """Reduce the frequent article sets to the largest ones, as outfits to sell together, and count their buyers."""
-    baskets = day_baskets(spark, input_dir)
+    baskets = day_baskets(purchases(spark, input_dir))
     bundles = materialize(itemsets.maximal_itemsets(_frequent_sets(baskets, min_support)).where("size(items) >= 2"))
     return (
         baskets_holding(baskets, bundles)

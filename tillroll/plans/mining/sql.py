@@ -27,7 +27,8 @@ def _fired(min_items: int) -> str:
     return f"""{order_members("order_products_prior")}, {_mined(500)},
 {order_members("order_products_train", "cart_members", min_items)},
 carts AS (SELECT basket AS order_id, list(item) AS cart FROM cart_members GROUP BY basket),
-fired AS (SELECT *, list_contains(cart, consequent) AS confirmed FROM rules JOIN carts ON list_has_all(cart, antecedent))"""
+fired AS (
+    SELECT *, list_contains(cart, consequent) AS confirmed FROM rules JOIN carts ON list_has_all(cart, antecedent))"""
 
 
 _ORDER_MEMBERS = f"{LINES}, {order_members('lines')}"

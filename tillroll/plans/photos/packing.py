@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import zero_pad_id
 from tillroll.plans.fashion import article_labels
-from tillroll.plans.photos.resizing import resize_photos
+from tillroll.plans.photos.resizing import read_resized, resize_photos
 from tillroll.plans.photos.store import article_of_file, is_photo, stored_files
 from tillroll.registry import job
+from tillroll.sources.files import with_content
 from tillroll.sources.storage import write_parquet
 from tillroll.sources.tables import read_table
 from tillroll.workspace import output_folder
@@ -18,7 +19,7 @@ PACKED = "images_data"
 @job
 def pack_images(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pack every non-empty file of the photo store, undecoded, into one Parquet table of article id and bytes."""
-    files = stored_files(spark, input_dir).where("n_bytes > 0")
+    files = with_content(stored_files(spark, input_dir).where("n_bytes > 0"))
     return write_parquet(files.select(article_of_file(), "content"), f"{output_folder(spark, output_dir)}/{PACKED}")
 
 
@@ -26,8 +27,8 @@ def pack_images(spark: SparkSession, input_dir: str, output_dir: str | None = No
 def resize_and_pack_images(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resize the photos that are not resized yet, then pack all resized photos into one Parquet table."""
     folder = output_folder(spark, output_dir)
-    resized = resize_photos(stored_files(spark, input_dir), folder).where("status != 'failed'")
-    packed = resized.select(article_of_file("filename"), "height", "width", "channels", "content")
+    resize_photos(stored_files(spark, input_dir), folder)
+    packed = read_resized(spark, folder).select(article_of_file(), "height", "width", "channels", "content")
     return write_parquet(packed, f"{folder}/{PACKED}")
 
 
@@ -46,7 +47,7 @@ def article_image_catalog(spark: SparkSession, input_dir: str, output_dir: str |
 
     chosen = firsts.join(photos, "file_path")
     joined = sold.withColumn("image_key", zero_pad_id("article_id")).join(chosen, "image_key", "left")
-    catalogue = joined.fillna({"n_photos": 0}).select(
+    catalogue = with_content(joined).fillna({"n_photos": 0}).select(
         "article_id", "image_key", "prod_name", "units", "n_photos", "file_path", "n_bytes", "content"
     )
     return write_parquet(catalogue, f"{output_folder(spark, output_dir)}/article_image_catalog").drop("content")

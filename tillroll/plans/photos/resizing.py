@@ -5,7 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -16,11 +16,11 @@ from tillroll.operators.pixels import resize
 from tillroll.plans.photos.store import MODEL_SIDE, PHOTO_SUFFIX, is_photo, stored_files
 from tillroll.registry import job
 from tillroll.sources import storage
-from tillroll.sources.files import file_content, list_files, write_files
+from tillroll.sources.files import list_files, with_content, write_files
 from tillroll.sources.jpeg import encode_jpeg, read_header
 from tillroll.sources.pictures import Picture, in_waves, map_pictures
 from tillroll.sources.schemas import INT, STRING, columns
-from tillroll.workspace import materialize, output_folder
+from tillroll.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,23 +33,26 @@ BRIGHTNESS_OF_RGB = np.array([0.299, 0.587, 0.114])
 @job
 def resize_image_set(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resize every photo to a 224 by 224 RGB JPEG in one flat folder, and return each name's outcome and file."""
-    outcomes = resize_photos(stored_files(spark, input_dir), output_folder(spark, output_dir))
-    ok = (F.col("status") != "failed").alias("ok")
-    return outcomes.select("filename", "source_path", ok, "height", "width", "content")
+    folder = output_folder(spark, output_dir)
+    names = resize_photos(stored_files(spark, input_dir), folder)
+    ok = F.isnotnull("file_path").alias("ok")
+    return read_resized(spark, folder, names).select("filename", "source_path", ok, "height", "width", "content")
 
 
 @job
 def resume_image_resize(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Carry on a stopped resize, and say of each name whether it was skipped, resized or failed."""
-    return resize_photos(stored_files(spark, input_dir), output_dir).select("filename", "status", "source_path")
+    names = resize_photos(stored_files(spark, input_dir), output_dir)
+    status = F.when(F.col("was_done"), "skipped").when(F.isnotnull("file_path"), "resized").otherwise("failed")
+    return read_resized(spark, output_dir, names).select("filename", status.alias("status"), "source_path")
 
 
 def resize_photos(files: DataFrame, output_dir: str, side: int = MODEL_SIDE, quality: int = JPEG_QUALITY) -> DataFrame:
     """Write a resized JPEG for each photo name that has none yet, from the smallest of its paths that decodes.
 
     The output folder alone records what is done, and each file names its source in a JPEG comment. Files that do not
-    decode are listed in ``bad_photos`` and tried again by the next run. The result has a row per ``filename``, with
-    its ``status`` and the stored file's ``source_path``, ``height``, ``width``, ``channels`` and ``content``.
+    decode are listed in ``bad_photos`` and tried again by the next run.
+    Returns each photo's ``filename`` once, and whether it ``was_done`` before this run.
     """
     spark, folder = files.sparkSession, f"{output_dir}/{RESIZED}"
     photos = files.where(is_photo()).withColumn("filename", path_basename("file_path"))
@@ -67,38 +70,38 @@ def resize_photos(files: DataFrame, output_dir: str, side: int = MODEL_SIDE, qua
         resized = map_pictures(wave, to_jpeg, "content binary").withColumn("filename", path_basename("file_path"))
         chosen = dedupe_by_key(resized, ["filename"], ["file_path"])
         write_files(chosen.withColumn("file_path", F.col("filename")), folder)
-        decoded.append(resized.select("file_path", F.lit("resized").alias("status")))
+        decoded.append(resized.select("file_path"))
 
-    tried = pending.select("filename", "file_path").join(reduce(DataFrame.union, decoded), "file_path", "left")
-    bad = storage.write_parquet(tried.where("status IS NULL").select("file_path"), f"{output_dir}/bad_photos")
-    log.info("%d of %d photos are resized; any others are listed in bad_photos", n_found - bad.count(), n_found)
+    undecoded = pending.select("file_path").join(reduce(DataFrame.union, decoded), "file_path", "left_anti")
+    n_bad = storage.write_parquet(undecoded, f"{output_dir}/bad_photos").count()
+    log.info("%d of %d photos are resized; any others are listed in bad_photos", n_found - n_bad, n_found)
 
-    skipped = done.join(photos.select("filename").distinct(), "filename").withColumn("status", F.lit("skipped"))
-    return _with_stored_files(skipped.union(tried.groupBy("filename").agg(F.max("status"))), folder)
+    names = photos.select("filename").distinct()
+    return names.join(done.withColumn("was_done", F.lit(True)), "filename", "left").fillna(False)
 
 
 def _stored_names(spark: SparkSession, folder: str) -> DataFrame:
     if not storage.exists(spark, folder):
         return storage.no_rows(spark, columns(filename=STRING))
-    return materialize(list_files(spark, folder).select(F.col("file_path").alias("filename")))
+    return list_files(spark, folder).select(F.col("file_path").alias("filename"))
 
 
-def _with_stored_files(outcomes: DataFrame, folder: str) -> DataFrame:
-    """Add the stored file of each name that has a ``status``, and what its header says. The others have failed."""
-    located = outcomes.withColumn("file_path", F.when(F.isnotnull("status"), F.col("filename")))
-    stored = located.withColumn("content", file_content(outcomes.sparkSession, folder))
-    described = stored.withColumn("header", _jpeg_header("content")).select("filename", "status", "header.*", "content")
-    return described.withColumnRenamed("comment", "source_path").fillna({"status": "failed"})
+def read_resized(spark: SparkSession, output_dir: str, names: DataFrame | None = None) -> DataFrame:
+    """The resized files with their ``content``, ``source_path``, ``height``, ``width`` and ``channels``.
 
-
-def _jpeg_header(content: str) -> Column:
-    arrow_type = to_arrow_type(JPEG_HEADER)
+    Given ``names``, the result has the rows and columns of that table instead, with nulls where there is no file.
+    """
+    header_type = to_arrow_type(JPEG_HEADER)
 
     @F.arrow_udf(JPEG_HEADER)
-    def headers(contents: pa.Array) -> pa.Array:
-        return pa.array([read_header(content or b"") for content in contents.to_pylist()], arrow_type)
+    def header(contents: pa.Array) -> pa.Array:
+        return pa.array([read_header(content or b"") for content in contents.to_pylist()], header_type)
 
-    return headers(content)
+    files = list_files(spark, f"{output_dir}/{RESIZED}")
+    if names is not None:
+        files = names.join(files, F.col("filename") == F.col("file_path"), "left")
+    described = with_content(files).withColumn("header", header("content")).select("*", "header.*")
+    return described.drop("header").withColumnRenamed("comment", "source_path")
 
 
 @job
@@ -112,9 +115,9 @@ def image_resize_pixels(spark: SparkSession, input_dir: str, output_dir: str | N
         pixels = resize(picture.rgb, MODEL_SIDE, MODEL_SIDE)
         return *picture.rgb.shape[:2], pixels.size, BRIGHTNESS_OF_RGB @ pixels.diagonal(), pixels.tobytes()
 
-    resized = map_pictures(
+    return map_pictures(
         stored_files(spark, input_dir).where(is_photo()),
         to_pixels,
         "source_height int, source_width int, n_bytes int, diagonal array<double>, pixels binary",
-    )
-    return storage.write_parquet(resized, f"{output_folder(spark, output_dir)}/image_pixels").drop("pixels")
+        f"{output_folder(spark, output_dir)}/image_pixels",
+    ).drop("pixels")

@@ -39,7 +39,8 @@ def predict_reorders(spark: SparkSession, input_dir: str, n_folds: int = 4) -> D
     bought_next = shopper_lines(read_table(spark, input_dir, "order_products_train"), next_orders)
 
     labelled = histories.join(bought_next.select(*PAIR, F.lit(1).alias("bought")).distinct(), PAIR, "left")
-    labelled = lookup_join(labelled, next_orders.select("user_id", F.lit(0).alias("passed")).distinct(), "user_id", "left")
+    returning = next_orders.select("user_id", F.lit(0).alias("passed")).distinct()
+    labelled = lookup_join(labelled, returning, "user_id", "left")
     examples = materialize(
         labelled.select(
             *PAIR,

@@ -132,7 +132,8 @@ FROM votes ANTI JOIN owned USING (customer_id, article_id) QUALIFY rank <= 12
 
 REORDER_LABELS_SQL = """
 WITH next_orders AS (FROM grocery_orders WHERE eval_set = 'train'),
-bought_next AS (SELECT DISTINCT user_id, product_id, 1 AS label FROM order_products_train JOIN next_orders USING (order_id))
+bought_next AS (
+    SELECT DISTINCT user_id, product_id, 1 AS label FROM order_products_train JOIN next_orders USING (order_id))
 SELECT user_id, product_id, count(DISTINCT order_id) AS n_orders,
     CASE WHEN user_id IN (SELECT user_id FROM next_orders) THEN coalesce(max(label), 0) END AS label
 FROM order_products_prior JOIN grocery_orders USING (order_id) LEFT JOIN bought_next USING (user_id, product_id)

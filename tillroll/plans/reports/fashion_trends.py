@@ -57,8 +57,9 @@ def approx_distinct_buyers(spark: SparkSession, input_dir: str) -> DataFrame:
     Customers are folded into HyperLogLog sketches where they are read, and four weeks are a union of four sketches.
     """
     groups = article_labels(spark, input_dir, "product_group_name", "product_group")
+    sales = customer_transactions(spark, input_dir).withColumn("customer_id", F.xxhash64("customer_id")).drop("price")
     weekly = (
-        with_label(customer_transactions(spark, input_dir).drop("price"), groups)
+        with_label(sales, groups)
         .groupBy(week_start(), "product_group")
         .agg(F.count("*").alias("units"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
     )

@@ -1,16 +1,19 @@
 """Grocery demand by product, category, time and order."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import by_heat, lookup_join
 from tillroll.operators.ordering import running_total
 from tillroll.plans.grocery import MIN_ORDER_LINES, multi_item_orders, order_lines, order_sizes
 from tillroll.plans.reports.order_report import product_demand, top_products
 from tillroll.registry import job
+from tillroll.sources.storage import small_table
 from tillroll.sources.tables import read_table
 
-DAYS_PER_WEEK, HOURS_PER_DAY = 7, 24
+WEEKDAYS, HOURS = range(7), range(24)
 
 
 @job
@@ -54,6 +57,9 @@ def category_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
         F.count("*").alias("n_lines"),
         F.count_distinct("order_id").alias("n_orders"),
     )
+    # A rollup of no lines has no total row.
+    total_row = small_table(spark, [("total",)], "level string")
+    totals = totals.join(total_row, "level", "full").fillna(0, ["n_lines", "n_orders"])
 
     named = totals.join(read_table(spark, input_dir, "grocery_departments"), "department_id", "left")
     named = named.join(read_table(spark, input_dir, "grocery_aisles"), "aisle_id", "left")
@@ -66,7 +72,7 @@ def category_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
         "aisle",
         "n_lines",
         "n_orders",
-        (F.col("n_lines") / F.sum("n_lines").over(same_level)).alias("share"),
+        F.try_divide("n_lines", F.sum("n_lines").over(same_level)).alias("share"),
         F.rank().over(same_level.orderBy(F.desc("n_lines"))).alias("rank"),
     )
 
@@ -75,14 +81,13 @@ def category_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 def weekday_hour_demand(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count orders, shoppers and lines for each of the 168 hours of the week, with weekday 0 for Sunday."""
     slot = ["order_dow", "order_hour_of_day"]
-    orders = _sized_orders(spark, input_dir)
+    orders = _with_sizes(read_table(spark, input_dir, "grocery_orders"), order_lines(spark, input_dir))
     demand = orders.groupBy(*slot).agg(
         F.count("*").alias("n_orders"),
         F.count_distinct("user_id").alias("n_users"),
         F.sum("num_items").alias("n_lines"),
     )
-    days = spark.range(DAYS_PER_WEEK, numPartitions=1).select(F.col("id").cast("int"))
-    week = days.select("id", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))).toDF(*slot)
+    week = small_table(spark, product(WEEKDAYS, HOURS), "order_dow int, order_hour_of_day int")
     filled = week.join(demand, slot, "left").fillna(0)
     return filled.withColumn("order_share", F.try_divide("n_orders", F.sum("n_orders").over(Window.partitionBy())))
 
@@ -93,17 +98,22 @@ def order_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Orders that share a number share their place in time. One without a shopper or a number has none.
     """
-    step, gap = ["user_id", "order_number"], F.coalesce("days_since_prior_order", F.lit(0.0))
-    steps = read_table(spark, input_dir, "grocery_orders").dropna(subset=step).groupBy(*step).agg(F.sum(gap).alias("gap"))
-    elapsed = running_total(steps, "gap", "order_number", "days_since_first", per=["user_id"])
-    return lookup_join(_sized_orders(spark, input_dir), elapsed, step, "left").select(
-        "order_id",
-        *step,
-        gap.alias("days_since_prior_order"),
-        "days_since_first",
-        "num_items",
-        (F.col("num_items") >= MIN_ORDER_LINES).alias("multi_item"),
-    )
+    step, gap, elapsed = ["user_id", "order_number"], "days_since_prior_order", "days_since_first"
+
+    def within_one_task(orders: DataFrame) -> DataFrame:
+        so_far = F.sum(gap).over(Window.partitionBy("user_id").orderBy(F.asc_nulls_last("order_number")))
+        return orders.withColumn(elapsed, F.when(F.isnotnull("user_id") & F.isnotnull("order_number"), so_far))
+
+    def range_by_range(orders: DataFrame) -> DataFrame:
+        steps = orders.dropna(subset=step).groupBy(*step).agg(F.sum(gap).alias(gap))
+        totals = running_total(steps, gap, "order_number", elapsed, per=["user_id"])
+        return lookup_join(orders, totals.drop(gap), step, "left")
+
+    filled = F.coalesce(gap, F.lit(0.0)).alias(gap)
+    orders = read_table(spark, input_dir, "grocery_orders").select("order_id", *step, filled)
+    timed = by_heat(orders, ["user_id"], ordinary=within_one_task, hot=range_by_range)
+    sized = _with_sizes(timed, order_lines(spark, input_dir))
+    return sized.withColumn("multi_item", F.col("num_items") >= MIN_ORDER_LINES)
 
 
 @job
@@ -122,6 +132,5 @@ def order_size_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _sized_orders(spark: SparkSession, input_dir: str) -> DataFrame:
-    sizes = order_sizes(order_lines(spark, input_dir))
-    return read_table(spark, input_dir, "grocery_orders").join(sizes, "order_id", "left").fillna({"num_items": 0})
+def _with_sizes(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    return orders.join(order_sizes(lines), "order_id", "left").fillna({"num_items": 0})

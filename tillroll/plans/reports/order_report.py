@@ -35,8 +35,8 @@ def order_report(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """
     folder = output_folder(spark, output_dir)
     products = read_table(spark, input_dir, "grocery_products")
-    summaries = product_demand(order_lines(spark, input_dir)), order_times(read_table(spark, input_dir, "grocery_orders"))
-    demand, times = map_concurrently(spark, materialize, summaries)
+    lines, orders = order_lines(spark, input_dir), read_table(spark, input_dir, "grocery_orders")
+    demand, times = map_concurrently(spark, materialize, [product_demand(lines), order_times(orders)])
     log.info("Read %d order lines", demand.agg(sum_or_zero("n_lines")).first()[0])
 
     sections = {

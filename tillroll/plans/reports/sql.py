@@ -73,7 +73,8 @@ weekly AS (
     FROM dated LEFT JOIN catalogue USING (article_id) GROUP BY ALL)
 SELECT this.*, this.units / sum(this.units) OVER (PARTITION BY this.week_start) AS unit_share,
     this.units - coalesce(previous.units, 0) AS units_change
-FROM weekly this LEFT JOIN weekly previous ON previous.colour = this.colour AND previous.week_start = this.week_start - 7
+FROM weekly this LEFT JOIN weekly previous
+    ON previous.colour = this.colour AND previous.week_start = this.week_start - 7
 """
 
 TRENDING_ARTICLES_SQL = f"""

@@ -1,7 +1,7 @@
 """Folder trees as tables with one row per file.
 
 Executors do the listing, reading and writing. Unlike Spark's own file sources, this also sees empty files and
-names that start with ``_`` or ``.``, and the list of files is never gathered on one machine.
+names that start with ``_`` or ``.``, and no index of all files has to fit one machine.
 """
 
 import codecs
@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import storage
+from tillroll.workspace import materialize, rereadable
 
 Batches = Iterator[pa.RecordBatch]
 
 ENTRY_COLUMNS = "file_path string, is_folder boolean, n_bytes bigint, modified_at timestamp_ntz"
+BYTES_PER_TASK = 128 * 1024 * 1024
+FILES_PER_TASK = 5000
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -28,16 +31,27 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
-def _expand_folders(entries: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
-    """Replace every folder among ``entries`` by what it holds."""
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """A stored list of the files at any depth: ``root``, relative ``file_path``, ``n_bytes`` and ``modified_at`` (UTC).
+
+    The folders directly under the root are shared among the executors.
+    """
+    uri = storage.full_uri(spark, storage.require(spark, root))
+    top_level = _expand_folders(storage.small_table(spark, [("", True)], ENTRY_COLUMNS), uri, descend=False)
+    entries = _expand_folders(top_level.repartition(spark.sparkContext.defaultParallelism), uri, descend=True)
+    return materialize(entries.where("NOT is_folder").drop("is_folder")).withColumn("root", F.lit(uri))
+
+
+def _expand_folders(entries: DataFrame, root_uri: str, descend: bool) -> DataFrame:
+    """Replace every folder among ``entries`` by what it holds. A task lists one folder at a time."""
 
     def expand(batches: Batches) -> Batches:
         filesystem, root = _open(root_uri)
         for batch in batches:
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
             yield batch.filter(~is_folder)
-            for folder in batch["file_path"].filter(is_folder).to_pylist():
-                selector = fs.FileSelector(posixpath.join(root, folder), recursive=recursive)
+            folders = batch["file_path"].filter(is_folder).to_pylist()
+            while folders:
                 found = [
                     {
                         "file_path": entry.path[len(root) :].lstrip("/"),
@@ -45,57 +59,53 @@ def _expand_folders(entries: DataFrame, root_uri: str, recursive: bool) -> DataF
                         "n_bytes": entry.size,
                         "modified_at": entry.mtime,
                     }
-                    for entry in filesystem.get_file_info(selector)
+                    for entry in filesystem.get_file_info(fs.FileSelector(posixpath.join(root, folders.pop())))
                 ]
+                folders += [entry["file_path"] for entry in found if descend and entry["is_folder"]]
                 yield pa.RecordBatch.from_pylist(found, schema=batch.schema)
 
     return entries.mapInArrow(expand, ENTRY_COLUMNS)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` (relative to ``root``), ``n_bytes`` and ``modified_at`` (UTC) of the files at any depth.
+def with_content(files: DataFrame) -> DataFrame:
+    """Add each file's bytes as ``content`` to rows of ``list_files``. A table that has them already stays as it is.
 
-    The folders directly under the root are shared among the executors.
+    The rows are dealt out by the size of their files first, so only names are shuffled. A null path gives null.
     """
-    uri = storage.full_uri(spark, storage.require(spark, root))
-    start = spark.sql(
-        "SELECT '' file_path, true is_folder, bigint(null) n_bytes, cast(null AS timestamp_ntz) modified_at"
-    )
-    top_level = _expand_folders(start, uri, recursive=False)
-    shared = top_level.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return _expand_folders(shared, uri, recursive=True).where("NOT is_folder").drop("is_folder")
+    if "content" in files.columns:
+        return files
+    files = rereadable(files)
+    n_files, n_bytes = files.agg(F.count("*"), F.sum("n_bytes")).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, n_files // FILES_PER_TASK, (n_bytes or 0) // BYTES_PER_TASK)
+    return files.repartition(n_tasks).withColumn("content", _read_each(lambda stream: stream.read()))
 
 
-def _read_each(spark: SparkSession, root: str, read: Callable[[pa.NativeFile], bytes]) -> Column:
-    """Apply ``read`` to the file under ``root`` that a row's ``file_path`` names. A null path gives null."""
-    uri = storage.full_uri(spark, root)
-
-    @F.arrow_udf("binary")
-    def read_files(paths: pa.Array) -> pa.Array:
-        filesystem, folder = _open(uri)
+def first_line() -> Column:
+    """For a row of ``list_files``: the first line of the UTF-8 file that is not blank."""
 
-        def read_file(path: str) -> bytes:
-            with filesystem.open_input_file(posixpath.join(folder, path)) as stream:
-                return read(stream)
-
-        return pa.array([path and read_file(path) for path in paths.to_pylist()], pa.binary())
-
-    return read_files("file_path")
+    def read(stream: pa.NativeFile) -> bytes:
+        lines = (line.rstrip(b"\r\n") for line in io.BufferedReader(stream))
+        return next(filter(None, lines), b"").removeprefix(codecs.BOM_UTF8)
 
+    return _read_each(read).cast("string")
 
-def file_content(spark: SparkSession, root: str) -> Column:
-    """The bytes of each row's file. As a column, it is read only for the rows and queries that need it."""
-    return _read_each(spark, root, lambda stream: stream.read())
 
+def _read_each(read: Callable[[pa.NativeFile], bytes]) -> Column:
+    @F.arrow_udf("binary")
+    def read_files(roots: pa.Array, paths: pa.Array) -> pa.Array:
+        opened = {root: _open(root) for root in roots.drop_null().unique().to_pylist()}
 
-def first_line(spark: SparkSession, root: str) -> Column:
-    """The first line of each row's UTF-8 file that is not blank."""
+        def read_file(root: str, path: str) -> bytes:
+            filesystem, folder = opened[root]
+            with filesystem.open_input_file(posixpath.join(folder, path)) as stream:
+                return read(stream)
 
-    def read(stream: pa.NativeFile) -> bytes:
-        lines = (line.rstrip(b"\r\n") for line in io.BufferedReader(stream))
-        return next(filter(None, lines), b"").removeprefix(codecs.BOM_UTF8)
+        files = zip(roots.to_pylist(), paths.to_pylist())
+        return pa.array([path and read_file(root, path) for root, path in files], pa.binary())
 
-    return _read_each(spark, root, read).cast("string")
+    # Otherwise Spark would copy the call into every filter on its result, and read each file again.
+    return read_files.asNondeterministic()("root", "file_path")
 
 
 def write_files(files: DataFrame, root: str) -> int:

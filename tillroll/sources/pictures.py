@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +13,13 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.text import path_basename
 from tillroll.limits import WAVE_PHOTOS
-from tillroll.sources.files import write_files
-from tillroll.sources.storage import read_parquet
+from tillroll.sources.files import with_content, write_files
+from tillroll.sources.storage import read_parquet, write_parquet
 from tillroll.workspace import scratch_folder, scratch_scope
 
 JPEG_START, JPEG_END, PNG_START = b"\xff\xd8\xff", b"\xff\xd9", b"\x89PNG\r\n\x1a\n"
+# Waves are dealt by hash, so they are planned a little below their limit.
+WAVE_FILL = 0.9
 SCRATCH_FOLDERS = 32
 PICTURES_PER_TASK = 256
 PICTURES_PER_BATCH = 16
@@ -38,19 +39,20 @@ Describe = Callable[[Picture], tuple]
 
 def in_waves(files: DataFrame) -> list[DataFrame]:
     """A table of files in parts of bounded size. Files with the same name stay together."""
-    n_waves = math.ceil(files.count() / WAVE_PHOTOS.of(files))
-    if n_waves <= 1:
+    n_files, limit = files.count(), WAVE_PHOTOS.of(files)
+    if n_files <= limit:
         return [files]
-    wave = F.pmod(F.xxhash64(path_basename("file_path")), F.lit(n_waves))
-    return [files.where(wave == number) for number in range(n_waves)]
+    n_waves = math.ceil(n_files / (limit * WAVE_FILL))
+    numbered = files.withColumn("_wave", F.pmod(F.xxhash64(path_basename("file_path")), F.lit(n_waves)))
+    stored = write_parquet(numbered.hint("rebalance", "_wave"), scratch_folder(files.sparkSession), ["_wave"])
+    return [stored.where(F.col("_wave") == number).drop("_wave") for number in range(n_waves)]
 
 
 def map_pictures(files: DataFrame, describe: Describe, columns: str, path: str | None = None) -> DataFrame:
     """Store ``file_path`` and the ``columns`` that ``describe`` returns, for each file that decodes.
 
-    ``files`` has ``file_path`` and ``content``. The bytes decide the format, never the name. Grey is replicated and
-    alpha is dropped without blending. The pixels go straight from the decoder to ``describe`` in the same task.
-    The table replaces the one at ``path``, or is a scratch table.
+    The bytes decide the format, never the name. Grey is replicated and alpha is dropped without blending. The pixels
+    go straight from the decoder to ``describe`` in the same task. The table replaces the one at ``path``, if given.
     """
     spark, schema = files.sparkSession, StructType.fromDDL(f"file_path string, {columns}")
     path = path or scratch_folder(spark)
@@ -78,7 +80,7 @@ def _decoded(files: DataFrame) -> DataFrame:
     spark, scratch = files.sparkSession, scratch_folder(files.sparkSession, "pictures")
     folder = F.pmod(F.hash("file_path"), F.lit(SCRATCH_FOLDERS))
     copy_path = F.format_string("n%d/%s.img", folder, F.regexp_replace(F.hex("file_path"), "(.{200})(?=.)", "$1/"))
-    n_files = write_files(files.where(_looks_whole()).withColumn("file_path", copy_path), scratch)
+    n_files = write_files(with_content(files).where(_looks_whole()).withColumn("file_path", copy_path), scratch)
 
     hexadecimal = F.replace(F.regexp_extract("image.origin", r"/n\d+/([0-9A-F/]+)\.img$", 1), F.lit("/"))
     file_path = F.unhex(hexadecimal).cast("string").alias("file_path")

@@ -1,32 +1,41 @@
-"""The shop tables of an input folder, by name, in whichever form they were delivered."""
+"""The tables of an input folder, by name, in whichever form they were delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import storage
 from tillroll.sources.csv import read_csv, read_csv_by_name
-from tillroll.sources.files import file_content, list_files
-from tillroll.sources.schemas import FILE_TABLES, GROCERY_TABLES, TABLES
-from tillroll.workspace import materialize
+from tillroll.sources.files import list_files
+from tillroll.sources.schemas import GROCERY_TABLES, TABLES
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` or, failing that, the table's raw form. Each may be a file or a folder.
+    """Read ``<name>.parquet`` or, failing that, ``<name>.csv``. Either may be a file or a folder.
 
-    A shop table's raw form is ``<name>.csv``. Grocery files have a fixed layout and bind by position; fashion exports
-    vary and bind by header name. The raw form of a table of files is the folder tree ``<name>``; in either form it
-    also has ``n_bytes``, which a tree gives without any file being read.
+    Grocery files have a fixed layout and bind by position; fashion exports vary and bind by header name.
     """
-    schema, parquet = TABLES[name], f"{input_dir}/{name}.parquet"
-    if storage.exists(spark, parquet):
-        table = storage.read_parquet(spark, parquet, schema)
-        return table.withColumn("n_bytes", F.octet_length("content").cast("bigint")) if name in FILE_TABLES else table
-
-    raw = f"{input_dir}/{name}" if name in FILE_TABLES else f"{input_dir}/{name}.csv"
-    if not storage.exists(spark, raw):
-        raise storage.MissingInputError(f"Input table {name} not found: there is neither {parquet} nor {raw}")
-    if name in FILE_TABLES:
-        content = file_content(spark, raw).cast(schema["content"].dataType)
-        files = materialize(list_files(spark, raw)).select("file_path", "modified_at", content, "n_bytes")
-        return files.toDF(*schema.names, "n_bytes")
-    return read_csv(spark, raw, schema) if name in GROCERY_TABLES else read_csv_by_name(spark, raw, schema)
+    path, schema = find_table(spark, input_dir, name, ".parquet", ".csv"), TABLES[name]
+    if path.endswith(".parquet"):
+        return storage.read_parquet(spark, path, schema)
+    return read_csv(spark, path, schema) if name in GROCERY_TABLES else read_csv_by_name(spark, path, schema)
+
+
+def read_file_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """A row per file of ``<name>.parquet`` or of the folder tree ``<name>``: ``file_path``, its time and ``n_bytes``.
+
+    Choose rows first and then apply ``files.with_content``, so that only those files of a tree are read.
+    """
+    path, schema = find_table(spark, input_dir, name, ".parquet", ""), TABLES[name]
+    if path.endswith(".parquet"):
+        return storage.read_parquet(spark, path, schema).withColumn("n_bytes", F.octet_length("content").cast("bigint"))
+    _, time_column, _ = schema.names
+    return list_files(spark, path).withColumnRenamed("modified_at", time_column)
+
+
+def find_table(spark: SparkSession, input_dir: str, name: str, *endings: str) -> str:
+    """The path of a table, with the first of the ``endings`` that exists."""
+    paths = [f"{input_dir}/{name}{ending}" for ending in endings]
+    for path in paths:
+        if storage.exists(spark, path):
+            return path
+    raise storage.MissingInputError(f"Input table {name} not found; looked for {' and '.join(paths)}")

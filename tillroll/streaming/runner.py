@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.sources import storage
 from tillroll.sources.csv import DIALECT
-from tillroll.sources.schemas import TABLES
+from tillroll.sources.schemas import FILE_TABLES, TABLES
+from tillroll.sources.storage import full_path
+from tillroll.sources.tables import find_table
 from tillroll.workspace import scratch_scope
 
 BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -37,18 +38,17 @@ def read_stream(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> D
     They arrive in ``<name>.parquet``, or else in ``<name>.csv`` with exactly the declared columns. Photos may also
     arrive as plain files in the tree ``article_images``.
     """
-    folder = f"{input_dir}/{name}"
+    folder = find_table(spark, input_dir, name, ".parquet", "" if name in FILE_TABLES else ".csv")
     reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=MAX_FILE_AGE)
-    if storage.exists(spark, f"{folder}.parquet"):
-        return reader.schema(TABLES[name]).parquet(f"{folder}.parquet")
-    if storage.exists(spark, f"{folder}.csv"):
-        return reader.options(**DIALECT, multiLine=True, enforceSchema=False).csv(f"{folder}.csv", TABLES[name])
-    if name == "article_images" and storage.exists(spark, folder):
-        files = reader.load(folder, "binaryFile", BINARY_FILE_COLUMNS, recursiveFileLookup=True)
-        file_path = F.substr("path", F.lit(len(storage.full_path(spark, folder)) + 2))
-        modified_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-        return files.select(file_path, modified_at, "content").toDF(*TABLES[name].names)
-    raise storage.MissingInputError(f"Input stream {name} not found: there is no folder for it in {input_dir}")
+    if folder.endswith(".parquet"):
+        return reader.schema(TABLES[name]).parquet(folder)
+    if folder.endswith(".csv"):
+        return reader.options(**DIALECT, multiLine=True, enforceSchema=False).csv(folder, TABLES[name])
+
+    files = reader.load(folder, "binaryFile", BINARY_FILE_COLUMNS, recursiveFileLookup=True)
+    file_path = F.substr("path", F.lit(len(full_path(spark, folder)) + 2))
+    modified_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+    return files.select(file_path, modified_at, "content").toDF(*TABLES[name].names)
 
 
 def run_queries(writers: dict[str, DataStreamWriter], output_dir: str, pace: Pace) -> None:

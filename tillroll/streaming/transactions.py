@@ -37,7 +37,9 @@ def stream_clean_transactions(spark: SparkSession, input_dir: str, output_dir: s
         "clean_transactions": judged.where("status = 'clean'").select(*clean_columns()),
         "quarantined_transactions": judged.where("status != 'clean'"),
     }
-    sinks = {name: rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}") for name, rows in tables.items()}
+    sinks = {
+        name: rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}") for name, rows in tables.items()
+    }
     run_queries(sinks, output_dir, pace)
 
     clean, quarantined = (read_parquet(spark, f"{output_dir}/{name}", rows.schema) for name, rows in tables.items())
