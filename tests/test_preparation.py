@@ -36,8 +36,9 @@ FASHION_FILES = {
 def test_order_size_is_counted_before_the_lookups_and_a_rerun_replaces_the_export(spark, tmp_path):
     raw, pan = add_files(tmp_path / "raw", GROCERY_FILES), ' 9" pan, \\ '
     expected = [(2, 7, pan, 0, 24), (2, 7, pan, 0, 24), (3, None, pan, 6, None), (4, 8, pan, 6, 8), (4, 8, None, 6, 8)]
-    for _ in range(2):
-        assert_rows(clean_order_lines(spark, raw, f"{tmp_path}/out"), expected)
+    for n_files in (None, 1):
+        assert_rows(clean_order_lines(spark, raw, f"{tmp_path}/out", n_files), expected)
+    assert len(list(tmp_path.glob("out/cleaned_order_lines/*.csv"))) == 1
 
 
 def test_order_report_stores_six_sections(spark, tmp_path, caplog):

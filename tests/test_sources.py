@@ -86,7 +86,7 @@ def test_upserts_replace_by_key_across_snapshots_and_replays(spark, tmp_path):
     assert_rows(table.read(), [(1, None), (2, "a"), (3, "c"), (4, "c")])
     assert_rows(table.read(before=1), [(1, "a"), (2, "a"), (3, "a")])
     assert_rows(table.read(only=keyed(spark, (3, None), (9, None))), [(3, "c")])
-    assert not any("changes-0" in name for name in table.read().inputFiles())
+    assert not any("version=0" in name for name in table.read().inputFiles())
 
 
 def test_a_half_written_version_is_not_read(spark, tmp_path):

@@ -1,6 +1,6 @@
 """The sizes at which operators change method, as session settings.
 
-None of them changes a result: beyond a limit an operator takes another exact route that spreads the work.
+No limit drops a row: beyond it, an operator takes another exact route that spreads the work.
 """
 
 from dataclasses import dataclass
@@ -25,7 +25,7 @@ HOT_KEY_ROWS = Limit("spark.tillroll.hotKeyRows", 1_000_000)
 # Rows of one basket that may be held as an array, and the side of the tiles that longer baskets are cut into.
 BASKET_ROWS = Limit("spark.tillroll.basketRows", 512)
 # Vectors that a nearest-neighbour search may broadcast or give to one task.
-SEARCH_VECTORS = Limit("spark.tillroll.searchVectors", 65_536)
+SEARCH_VECTORS = Limit("spark.tillroll.searchVectors", 250_000)
 # Ratings in one block of the matrix factorisation.
 BLOCK_RATINGS = Limit("spark.tillroll.blockRatings", 20_000_000)
 # Photos decoded in one wave, which bounds scratch space, the file index and the work lost to a stop.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import fits_broadcast, lookup_join
 from tillroll.workspace import materialize
 
-HOPS_PER_JUMP = 3
+HOPS_PER_JUMP = 4
 ITERATIONS_PER_PLAN = 5
 
 
@@ -101,9 +101,10 @@ def _redirect(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
 
 def _to_final_targets(moves: DataFrame) -> DataFrame:
     """Follow chains of targets to their ends. Each jump multiplies the distance covered, so long chains take few."""
-    while not moves.select("target").intersect(moves.select("node")).isEmpty():
+    while True:
         jumped = moves
         for _ in range(HOPS_PER_JUMP):
-            jumped = _redirect(jumped, "target", moves)
+            jumped = _redirect(jumped.withColumn("previous", F.col("target")), "target", moves)
         moves = materialize(jumped)
-    return moves
+        if moves.where("target != previous").isEmpty():
+            return moves

@@ -10,13 +10,17 @@ from tillroll.workspace import output_folder
 
 
 @job
-def clean_order_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_order_lines(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, n_files: int | None = None
+) -> DataFrame:
     """Export the lines of multi-item orders as CSV, with shopper, product name and order time.
 
     An order's size is counted before any lookup, so an order keeps its one catalogued line if it had a second line of
-    any kind. The rows returned are read back from the export.
+    any kind. The export is a folder of files, or of exactly ``n_files`` even ones, and its rows are returned.
     """
     lines = order_lines(spark, input_dir)
     orders = read_table(spark, input_dir, "grocery_orders").join(multi_item_orders(lines), "order_id", "left_semi")
     described = describe_lines(lines, orders, read_table(spark, input_dir, "grocery_products"))
+    if n_files:
+        described = described.repartition(n_files)
     return write_csv(described, f"{output_folder(spark, output_dir)}/cleaned_order_lines")

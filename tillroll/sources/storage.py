@@ -45,14 +45,11 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def finished_numbers(spark: SparkSession, folder: str, prefix: str, below: int | None = None) -> list[int]:
-    """The ascending numbers ``n`` for which the table ``<folder>/<prefix><n>`` was written to its end."""
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in ``folder``; none if there is no such folder."""
     filesystem, location = locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in filesystem.listStatus(location))
-    numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-    return [n for n in numbers if (below is None or n < below) and is_finished(spark, f"{folder}/{prefix}{n}")]
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
 
 
 def require(spark: SparkSession, path: str) -> str:

@@ -1,7 +1,7 @@
-"""Parquet tables that change in numbered versions, at a cost that follows the change and not the table.
+"""Parquet tables that change in numbered versions, each of which writes only what changed.
 
-Each version is a folder. It counts only once it is written to its end, and writing it again replaces it. So readers
-never see half an update, and a writer that repeats its last version after a stop applies it exactly once.
+A version is a folder. It counts only once it is written to its end, and writing it again replaces it. So readers never
+see half an update, and a single writer that repeats its last version after a stop applies it exactly once.
 """
 
 from collections.abc import Sequence
@@ -13,80 +13,89 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources import storage
+from tillroll.sources.schemas import BIGINT, columns
 
-ADDED, CHANGES, SNAPSHOT = "version=", "changes-", "snapshot-"
+VERSION, SNAPSHOT = "version=", "snapshot="
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table to which each version adds rows."""
-
+class _VersionedTable:
     spark: SparkSession
     path: str
     schema: StructType
 
     def next_version(self) -> int:
         """The number that follows the newest finished version; 0 for a new table."""
-        return max(storage.finished_numbers(self.spark, self.path, ADDED), default=-1) + 1
+        names = (name for name in storage.child_names(self.spark, self.path) if name.startswith(VERSION))
+        newest_first = sorted((int(name.removeprefix(VERSION)) for name in names), reverse=True)
+        return next((number + 1 for number in newest_first if self._has(VERSION, number)), 0)
+
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}{version}"
+
+    def _has(self, kind: str, version: int) -> bool:
+        return storage.is_finished(self.spark, self._folder(kind, version))
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
+        return storage.write_parquet(rows.select(*self.schema.names), self._folder(kind, version))
+
+
+@dataclass(frozen=True)
+class AppendTable(_VersionedTable):
+    """A table to which each version adds rows."""
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished versions, or of those ``before`` a version."""
-        versions = storage.finished_numbers(self.spark, self.path, ADDED, before)
-        if not versions:
+        before = self.next_version() if before is None else before
+        if not before:
             return storage.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{ADDED}{version}" for version in versions))
+        versions = storage.read_parquet(self.spark, self.path, StructType([*self.schema, *columns(version=BIGINT)]))
+        return versions.where(F.col("version") < before).drop("version")
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Store ``rows`` as the given version, and return them as stored."""
-        return storage.write_parquet(rows.select(*self.schema.names), f"{self.path}/{ADDED}{version}")
+        return self._write(rows, VERSION, version)
 
 
 @dataclass(frozen=True)
-class UpsertTable:
+class UpsertTable(_VersionedTable):
     """A table in which each version replaces or adds rows by their non-null ``keys``.
 
-    Every ``snapshot_every``-th version is also stored whole, which bounds the folders that a reader merges. Older
-    folders are then no longer read, and are left to the storage's retention rules.
+    Every ``snapshot_every``-th version is also stored whole and in key order, which bounds the folders that a reader
+    merges and lets filters on the first key skip files. Older folders are then left to the storage's retention rules.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
     keys: Sequence[str]
     snapshot_every: int = 32
 
-    def next_version(self) -> int:
-        """The number that follows the newest finished version; 0 for a new table."""
-        return max(self._folders(before=None), default=-1) + 1
-
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they stood ``before`` a version; all, or those whose key is in ``only``."""
-        versions = [
-            storage.read_parquet(self.spark, folder, self.schema).withColumn("_version", F.lit(version))
-            for version, folder in self._folders(before).items()
-        ]
-        if not versions:
+        layers = self._layers(self.next_version() if before is None else before)
+        if not layers:
             return storage.no_rows(self.spark, self.schema)
-        rows = reduce(DataFrame.union, versions)
+        rows = reduce(DataFrame.union, layers)
         if only is not None:
             rows = rows.join(only.select(*self.keys), list(self.keys), "left_semi")
-        if len(versions) > 1:
+        if len(layers) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.select(*self.schema.names)
 
     def upsert(self, changes: DataFrame, version: int) -> DataFrame:
         """Store ``changes``, which hold at most one row per key, as the given version, and return them as stored."""
-        stored = storage.write_parquet(changes.select(*self.schema.names), f"{self.path}/{CHANGES}{version}")
+        stored = self._write(changes, VERSION, version)
         if (version + 1) % self.snapshot_every == 0:
             unchanged = self.read(before=version).join(stored, list(self.keys), "left_anti")
-            storage.write_parquet(stored.unionByName(unchanged), f"{self.path}/{SNAPSHOT}{version}")
+            self._write(stored.unionByName(unchanged).orderBy(*self.keys), SNAPSHOT, version)
         return stored
 
-    def _folders(self, before: int | None) -> dict[int, str]:
-        """The newest snapshot and the changes after it, by version."""
-        snapshots = storage.finished_numbers(self.spark, self.path, SNAPSHOT, before)[-1:]
-        changes = storage.finished_numbers(self.spark, self.path, CHANGES, before)
-        prefixes = dict.fromkeys(snapshots, SNAPSHOT)
-        prefixes |= {version: CHANGES for version in changes if version > max(snapshots, default=-1)}
-        return {version: f"{self.path}/{prefix}{version}" for version, prefix in prefixes.items()}
+    def _layers(self, before: int) -> list[DataFrame]:
+        """The versions back to the newest snapshot, each marked with its number."""
+        layers = []
+        for version in reversed(range(before)):
+            kind = SNAPSHOT if self._has(SNAPSHOT, version) else VERSION
+            stored = storage.read_parquet(self.spark, self._folder(kind, version), self.schema)
+            layers.append(stored.withColumn("_version", F.lit(version)))
+            if kind == SNAPSHOT:
+                break
+        return layers
