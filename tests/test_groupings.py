@@ -7,7 +7,13 @@ import pandas as pd
 import pytest
 
 from tests.support.tables import add_rows, sql_frame
-from tillroll.plans.customers.segments import FIGURES, choose_segment_count, customer_segments, shopper_segments
+from tillroll.plans.customers.segments import (
+    FIGURES,
+    choose_segment_count,
+    customer_segments,
+    place_in_saved_segments,
+    shopper_segments,
+)
 from tillroll.plans.customers.sql import CUSTOMER_RFM_SQL, DEPARTMENT_LINES_SQL
 from tillroll.plans.mining.product_graph import product_communities
 from tillroll.plans.mining.sql import STRONG_LINKS_SQL
@@ -49,6 +55,14 @@ def test_customer_segments_are_compact_and_follow_from_the_saved_model(spark, sa
     assert (squared_distances(scaled, model["centres"]).argmin(axis=1) == found.segment).all()
 
 
+def test_a_later_customer_joins_the_segment_of_those_like_them(spark, tmp_path):
+    shop = add_rows(tmp_path, fashion_transactions=[("2024-01-01", "small", 1, 5.0), ("2024-01-01", "big", 1, 900.0)])
+    before = dict(customer_segments(spark, shop, f"{tmp_path}/out", k=2).select("customer_id", "segment").collect())
+    add_rows(tmp_path, fashion_transactions=[("2024-01-02", "later", 1, 700.0)])
+    after = dict(place_in_saved_segments(spark, shop, f"{tmp_path}/out").select("customer_id", "segment").collect())
+    assert before["small"] != before["big"] and after == before | {"later": before["big"]}
+
+
 def test_customers_who_are_all_alike_share_one_segment(spark, tmp_path):
     shop = add_rows(tmp_path, fashion_transactions=[("2024-01-01", name, None, None) for name in ("a", "b", "c", None)])
     assert sorted(customer_segments(spark, shop).collect()) == [(name, 0, 1, 0.0, 0) for name in "abc"]

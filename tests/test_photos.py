@@ -9,7 +9,7 @@ from tests.support.networks import channel_means_network
 from tests.support.pictures import decode_colour_jpeg, plain_lanczos, png, solid
 from tests.support.tables import add_files, add_rows, assert_rows, file_stamps, run_sql
 from tillroll.operators.pixels import resize
-from tillroll.plans.photos.embeddings import IMAGENET_DEVIATIONS, IMAGENET_MEANS, article_image_embeddings
+from tillroll.plans.photos.embeddings import article_image_embeddings, lookalike_articles
 from tillroll.plans.photos.inspection import image_decode_rgb
 from tillroll.plans.photos.packing import pack_images, resize_and_pack_images
 from tillroll.plans.photos.resizing import image_resize_pixels, resize_image_set, resume_image_resize
@@ -147,10 +147,13 @@ def test_fitted_embeddings_put_like_photos_together(spark, tmp_path):
     np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), np.ones(16), atol=1e-5)
     assert (np.argsort(-vectors @ vectors.T)[:, :4] % 4 == np.arange(16)[:, None] % 4).all()
 
+    listed = lookalike_articles(spark, str(tmp_path), k=3).select("article_id", "similar_article_id")
+    assert_rows(listed, [(f"{a:02}", f"{b:02}") for a in range(16) for b in range(a % 4, 16, 4) if a != b])
+
 
 def test_a_given_network_gets_normalised_images(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     add_files(tmp_path, {"article_images/7.jpg": solid(255, 0, 51), "means.onnx": channel_means_network()})
     article, _, embedding = article_image_embeddings(spark, str(tmp_path), network=f"{tmp_path}/means.onnx").first()
-    expected = ([1.0, 0.0, 0.2] - IMAGENET_MEANS) / IMAGENET_DEVIATIONS
+    expected = np.array([(1 - 0.485) / 0.229, (0 - 0.456) / 0.224, (0.2 - 0.406) / 0.225])
     assert (article, embedding) == ("7", pytest.approx(expected / np.linalg.norm(expected), abs=1e-3))

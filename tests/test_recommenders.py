@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.support.pictures import solid
-from tests.support.tables import add_rows, assert_matches_sql, run_sql, sql_frame
+from tests.support.tables import add_rows, assert_matches_sql, file_stamps, run_sql, sql_frame
 from tillroll.operators.recommender import Recommender
 from tillroll.plans.recommend import datasets, serving, training
 from tillroll.plans.recommend.comparison import compare_recommenders
@@ -167,6 +167,23 @@ def test_similar_articles_are_the_nearest_by_cosine(spark, sample_dir, tmp_path)
     assert_best_lists(lists, directions @ directions.T - 2 * np.eye(len(vectors)), 10)
 
 
+def test_a_refresh_serves_new_buyers_from_the_saved_model(spark, tmp_path):
+    """Customers 0 to 19 buy either even or odd articles. "twin" comes later and buys just what customer 3 did."""
+    random, output = Random(1), tmp_path / "out"
+    baskets = {str(key): random.choices(range(key % 2, 16, 2), k=5) for key in range(20)}
+    sales = [("2024-01-01", customer, article) for customer in baskets for article in baskets[customer]]
+    shop = add_rows(tmp_path, fashion_transactions=sales, fashion_articles=[])
+    published = serving.recommendation_table(spark, shop, str(output), k=3).where("customer_id = '3'").toPandas()
+    saved = file_stamps(output / serving.SERVING_MODEL)
+
+    later = [("2024-02-01", "twin", article) for article in [*baskets["3"], 99, None]] + [("2024-02-01", "lost", 99)]
+    add_rows(tmp_path, fashion_transactions=later)
+    fresh = serving.refresh_recommendations(spark, shop, str(output), k=3).toPandas()
+    assert fresh.customer_id.tolist() == ["twin"] * 3
+    assert dict(zip(fresh.article_id, fresh.score)) == pytest.approx(dict(published.values[:, [2, 4]]), abs=0.01)
+    assert file_stamps(output / serving.SERVING_MODEL) == saved
+
+
 def test_grocery_lists_find_the_held_out_lines(spark, sample_dir, tmp_path):
     lists = serving.grocery_recommender(spark, sample_dir, str(tmp_path)).toPandas()
     owned_lines = """

@@ -1,7 +1,9 @@
 """Streaming jobs with late rows, restarts, and a batch that comes a second time."""
 
 import os
+from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import combinations
 
 import pytest
 
@@ -83,6 +85,20 @@ def test_an_order_counts_once_per_pair(deliver):
     assert_rows(deliver(orders.stream_pair_counts, deliveries, min_orders=2), [(10, 11, 2), (10, 12, 2), (11, 12, 2)])
 
 
+def test_orders_that_grow_long_still_count_once_per_pair(deliver, small_limits):
+    arrivals = [
+        {1: range(4), 2: range(9), 3: range(2)},
+        {1: range(3, 7), 2: range(8, 12), 3: [6], 4: [6, 11]},
+        {1: [11], 3: range(2, 8)},
+    ]
+    lines = [[(order, product) for order in arrival for product in arrival[order]] for arrival in arrivals]
+    products = [{product for arrival in arrivals for product in arrival.get(order, [])} for order in range(1, 5)]
+    counts = Counter(pair for basket in products for pair in combinations(sorted(basket), 2))
+    deliveries = [{"order_products_prior": rows, "order_products_train": []} for rows in lines]
+    found = deliver(orders.stream_pair_counts, deliveries, min_orders=2)
+    assert_rows(found, [(*pair, n) for pair, n in counts.items() if n >= 2])
+
+
 def test_an_older_photo_never_replaces_a_newer_one(deliver):
     old, new = datetime(2023, 1, 1), datetime(2024, 1, 1)
     deliveries = [

@@ -91,7 +91,7 @@ def pair_counts(baskets: Baskets, min_count: int) -> DataFrame:
 
     Columns: ``item_a`` below ``item_b``, their shared baskets ``n``, and their own baskets ``n_a`` and ``n_b``.
     A short basket is paired where it lies and the counts are merged before the shuffle. Its length is bounded, so
-    that work is linear in the input. Long baskets are mostly not paired at all; see ``_add_long_baskets``.
+    that work is linear in the input. Long baskets are mostly not paired at all; see ``add_long_baskets``.
     """
     frequent = baskets.item_counts.where(F.col("n") >= min_count)
     can_prune = min_count > 1 and fits_broadcast(frequent)
@@ -103,7 +103,7 @@ def pair_counts(baskets: Baskets, min_count: int) -> DataFrame:
     pairs = pruned(firsts, "item_a").select("item_a", F.explode(items_after("items", "place")).alias("item_b"))
     counts = pruned(pairs, "item_b").groupBy(*PAIR).agg(F.count("*").alias("n"))
     if baskets.long is not None:
-        counts = _add_long_baskets(materialize(counts), baskets, min_count)
+        counts = add_long_baskets(materialize(counts), baskets.long, min_count)
 
     counts = counts.where(F.col("n") >= min_count)
     return _with_both_ends(counts, frequent, "n").select(*PAIR, "n", "n_a", "n_b")
@@ -116,14 +116,14 @@ def _with_both_ends(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame
     return pairs
 
 
-def _add_long_baskets(short_counts: DataFrame, baskets: Baskets, min_count: int) -> DataFrame:
-    """Complete the count of every pair that can reach ``min_count``.
+def add_long_baskets(short_counts: DataFrame, long: DataFrame, min_count: int) -> DataFrame:
+    """Add the ``long`` baskets to the counts ``n`` from short ones, for every pair that can reach ``min_count``.
 
     An item in fewer than ``min_count`` long baskets gets there only with a partner it has met in a short basket, so
     those pairs are looked up in its few long baskets. Only items that are frequent among the long baskets themselves
     are paired there, tile by tile. A few huge baskets therefore cost no more than their rows.
     """
-    keys, long = list(baskets.keys), baskets.long
+    keys = long.drop("item").columns
     reach = materialize(long.groupBy("item").agg(F.count("*").alias("reach")))
 
     a_is_rarer, fewer = F.col("reach_a") <= F.col("reach_b"), F.least("reach_a", "reach_b")

@@ -8,17 +8,14 @@ import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.limits import BLOCK_RATINGS
 from tillroll.operators.arrays import to_lists, to_matrix
 from tillroll.operators.joins import lookup_join
-from tillroll.sources.schemas import INT, columns
-from tillroll.sources.storage import no_rows
+from tillroll.sources.storage import small_table
 from tillroll.workspace import materialize
 
 USER, ITEM = "user_id_int", "item_id_int"
-FACTORS = columns(id=INT, features=T.ArrayType(T.FloatType()))
 
 # The starting factors depend on the blocks, so these follow from the data alone and not from the cluster.
 MIN_BLOCKS = 8
@@ -41,14 +38,15 @@ DEFAULT_SETTINGS = AlsSettings()
 
 
 def fit_factors(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    """The ``id`` and ``features`` of the users and of the items in ``ratings``, whose repeated rows all count.
+    """The ``features`` of the numbered users and items in ``ratings``, whose repeated rows all count.
 
     Spark ML does the fitting, unless one user or item has more ratings than fit a block: it keeps all ratings of an
     id in one task. The same equations are then solved from partial sums.
     """
     n_ratings, block = ratings.count(), BLOCK_RATINGS.of(ratings)
     if not n_ratings:
-        return no_rows(ratings.sparkSession, FACTORS), no_rows(ratings.sparkSession, FACTORS)
+        none = small_table(ratings.sparkSession, [], "id int, features array<float>")
+        return none.toDF(USER, "features"), none.toDF(ITEM, "features")
     if n_ratings > block and any(_most_ratings(ratings, side) > block for side in (ITEM, USER)):
         return _fit_from_partial_sums(ratings, settings)
 
@@ -66,7 +64,7 @@ def fit_factors(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, D
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
     ).fit(ratings)
-    return model.userFactors, model.itemFactors
+    return model.userFactors.toDF(USER, "features"), model.itemFactors.toDF(ITEM, "features")
 
 
 def _most_ratings(ratings: DataFrame, side: str) -> int:
@@ -74,21 +72,25 @@ def _most_ratings(ratings: DataFrame, side: str) -> int:
 
 
 def _fit_from_partial_sums(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    pairs = materialize(ratings.groupBy(USER, ITEM).agg(F.count("*").alias("n"), F.sum("rating").alias("rating")))
+    totals = materialize(rating_totals(ratings, USER, ITEM))
+    # Starting vectors of about unit length, drawn from the id so that a repeated task draws the same.
     scale = 2.0**31 * math.sqrt(settings.n_factors / 3)
-    drawn = (F.hash("id", F.lit(place), F.lit(settings.seed)) / scale for place in range(settings.n_factors))
-    users = materialize(pairs.select(F.col(USER).alias("id")).distinct().withColumn("features", F.array(*drawn)))
-    items = no_rows(ratings.sparkSession, FACTORS)
-    for _ in range(settings.iterations):
-        items = solve_side(pairs.withColumnsRenamed({ITEM: "solved", USER: "id"}), users, settings)
-        users = solve_side(pairs.withColumnsRenamed({USER: "solved", ITEM: "id"}), items, settings)
+    drawn = (F.hash(USER, F.lit(place), F.lit(settings.seed)) / scale for place in range(settings.n_factors))
+    users = materialize(totals.select(USER).distinct().withColumn("features", F.array(*drawn)))
+    for _ in range(max(settings.iterations, 1)):
+        items = solve_side(totals, ITEM, users, settings)
+        users = solve_side(totals, USER, items, settings)
     return users, items
 
 
-def solve_side(pairs: DataFrame, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The best factors of one side while those of the other are ``fixed``.
+def rating_totals(ratings: DataFrame, user: str, item: str) -> DataFrame:
+    """Each pair once, with its number of ratings ``n`` and their total ``rating``."""
+    return ratings.groupBy(user, item).agg(F.count("*").alias("n"), F.sum("rating").alias("rating"))
+
+
+def solve_side(totals: DataFrame, side: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The best ``features`` for the ids in column ``side`` of ``rating_totals``, given the other side's ``fixed`` ones.
 
-    ``pairs`` has ``solved``, the fixed side's ``id``, their number of ratings ``n`` and their total ``rating``.
     The normal equations are plain sums, which Spark adds up in every partition before it shuffles.
     """
     size = settings.n_factors
@@ -109,15 +111,15 @@ def solve_side(pairs: DataFrame, fixed: DataFrame, settings: AlsSettings) -> Dat
 
     confidence = settings.alpha * F.col("rating")
     equations = (
-        lookup_join(pairs, fixed, "id")
-        .groupBy("solved")
+        lookup_join(totals, fixed, fixed.columns[0])
+        .groupBy(side)
         .agg(
             outer_products(confidence).alias("rated"),
             F.array(*(F.sum((F.col("n") + confidence) * value) for value in factor)).alias("target"),
             F.sum("n").alias("n"),
         )
     )
-    return materialize(equations.select(F.col("solved").alias("id"), solve("rated", "target", "n").alias("features")))
+    return materialize(equations.select(side, solve("rated", "target", "n").alias("features")))
 
 
 def _non_negative_solutions(systems: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -5,18 +5,19 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.vectors import dot
+from tillroll.functions.vectors import Matrix, dot
 from tillroll.operators.clustering import Scaling, assign_segments, fit_centres, silhouette
 from tillroll.operators.joins import lookup_join
 from tillroll.plans.customers.rfm import buyer_figures
 from tillroll.plans.fashion import customer_transactions
 from tillroll.plans.grocery import order_lines, shopper_lines
 from tillroll.registry import job
-from tillroll.sources.storage import small_table, write_json, write_parquet
+from tillroll.sources.storage import read_json, small_table, write_json, write_parquet
 from tillroll.sources.tables import read_table
 from tillroll.workspace import map_concurrently, materialize, output_folder
 
 FIGURES = ("recency", "frequency", "monetary")
+CUSTOMER_MODEL = "customer_segment_model.json"
 
 
 @job
@@ -25,12 +26,24 @@ def customer_segments(
 ) -> DataFrame:
     """Cluster fashion buyers by standardised recency, frequency and spend, and store each one's segment.
 
-    The scaling and the centres are saved too, so that later customers can be placed without a new fit.
+    The scaling and the centres are saved too, for ``place_in_saved_segments``.
     """
     folder = output_folder(spark, output_dir)
     buyers, scaling = _scaled_buyers(spark, input_dir)
     centres = fit_centres(buyers, k, restarts=restarts)
-    write_json(spark, {"scaling": asdict(scaling), "centres": centres}, f"{folder}/customer_segment_model.json")
+    write_json(spark, {"scaling": asdict(scaling), "centres": centres}, f"{folder}/{CUSTOMER_MODEL}")
+    return _store_segments(buyers, centres, folder)
+
+
+@job
+def place_in_saved_segments(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Bring the stored segment table up to date without a new fit, so that the segment numbers keep their meaning."""
+    model = read_json(spark, f"{output_dir}/{CUSTOMER_MODEL}")
+    buyers, _ = _scaled_buyers(spark, input_dir, Scaling(**model["scaling"]))
+    return _store_segments(buyers, model["centres"], output_dir)
+
+
+def _store_segments(buyers: DataFrame, centres: Matrix, folder: str) -> DataFrame:
     segmented = assign_segments(buyers, centres).select("customer_id", *FIGURES, "segment")
     return write_parquet(segmented, f"{folder}/customer_segments")
 
@@ -40,7 +53,7 @@ def choose_segment_count(spark: SparkSession, input_dir: str, fewest: int = 2, m
     """Compare numbers of customer segments by the variance they leave unexplained and by their silhouette."""
     points = _scaled_buyers(spark, input_dir)[0].select("features")
 
-    def measure(k: int) -> tuple[int, int, list[list[float]], float, float]:
+    def measure(k: int) -> tuple[int, int, Matrix, float, float]:
         centres = fit_centres(points, k)
         assigned = assign_segments(points, centres)
         unexplained = F.try_divide(F.sum("squared_distance"), F.sum(dot("features", "features")))
@@ -56,9 +69,9 @@ def choose_segment_count(spark: SparkSession, input_dir: str, fewest: int = 2, m
     )
 
 
-def _scaled_buyers(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Scaling]:
+def _scaled_buyers(spark: SparkSession, input_dir: str, scaling: Scaling | None = None) -> tuple[DataFrame, Scaling]:
     figures = buyer_figures(customer_transactions(spark, input_dir), F.col("price"))
-    scaling = Scaling.fit(figures, FIGURES)
+    scaling = scaling or Scaling.fit(figures, FIGURES)
     return figures.withColumn("features", scaling.features()), scaling
 
 

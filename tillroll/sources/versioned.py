@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources import storage
 from tillroll.sources.schemas import BIGINT, columns
+from tillroll.workspace import rereadable
 
 VERSION, SNAPSHOT = "version=", "snapshot="
 
@@ -44,13 +45,13 @@ class _VersionedTable:
 class AppendTable(_VersionedTable):
     """A table to which each version adds rows."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished versions, or of those ``before`` a version."""
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows of all finished versions, or of those ``before`` one; all, or those with a key in ``only``."""
         before = self.next_version() if before is None else before
         if not before:
             return storage.no_rows(self.spark, self.schema)
         versions = storage.read_parquet(self.spark, self.path, StructType([*self.schema, *columns(version=BIGINT)]))
-        return versions.where(F.col("version") < before).drop("version")
+        return _narrowed(versions.where(F.col("version") < before), only).select(*self.schema.names)
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Store ``rows`` as the given version, and return them as stored."""
@@ -69,13 +70,11 @@ class UpsertTable(_VersionedTable):
     snapshot_every: int = 32
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as they stood ``before`` a version; all, or those whose key is in ``only``."""
+        """The current rows, or those as they stood ``before`` a version; all, or those with a key in ``only``."""
         layers = self._layers(self.next_version() if before is None else before)
         if not layers:
             return storage.no_rows(self.spark, self.schema)
-        rows = reduce(DataFrame.union, layers)
-        if only is not None:
-            rows = rows.join(only.select(*self.keys), list(self.keys), "left_semi")
+        rows = _narrowed(reduce(DataFrame.union, layers), only)
         if len(layers) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -99,3 +98,15 @@ class UpsertTable(_VersionedTable):
             if kind == SNAPSHOT:
                 break
         return layers
+
+
+def _narrowed(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows that match a table of distinct keys.
+
+    Days and order ids grow with time, so the range of the first key column lets Parquet skip most old files.
+    """
+    if keys is None:
+        return rows
+    keys, first = rereadable(keys), keys.columns[0]
+    lowest, highest = keys.agg(F.min(first), F.max(first)).first()
+    return rows.where(F.col(first).between(F.lit(lowest), F.lit(highest))).join(keys, keys.columns, "left_semi")

@@ -56,8 +56,7 @@ def stream_baskets(spark: SparkSession, input_dir: str, output_dir: str, pace: P
 
     def reopen(batch: DataFrame, version: int) -> None:
         arrived = materialize(gather_bags(batch, CUSTOMER_DAY, "article_id"))
-        first_day = arrived.agg(F.min("t_dat_date")).first()[0]
-        reopened = table.read(before=version, only=arrived).where(F.col("t_dat_date") >= F.lit(first_day))
+        reopened = table.read(before=version, only=arrived.select(*table.keys))
         both = arrived.join(reopened.withColumnRenamed("items", "earlier"), table.keys, "left")
         items = F.sort_array(F.concat("items", F.coalesce("earlier", F.array())))
         table.upsert(both.withColumn("items", items), version)
@@ -83,7 +82,8 @@ def stream_sales_trend(spark: SparkSession, input_dir: str, output_dir: str, pac
         daily = totals(with_label(totals(batch, "t_dat_date", "article_id"), groups), "t_dat_date", "product_group")
         starts = F.array(*(F.date_sub("t_dat_date", back) for back in range(WINDOW_DAYS)))
         gained = materialize(totals(daily.withColumn("window_start", F.explode(starts)), *table.keys))
-        table.upsert(totals(gained.union(table.read(before=version, only=gained)), *table.keys), version)
+        earlier = table.read(before=version, only=gained.select(*table.keys))
+        table.upsert(totals(gained.union(earlier), *table.keys), version)
 
     sales = with_dates(read_stream(spark, input_dir, "fashion_transactions", pace))
     units = sales.select("t_dat_date", "article_id", F.lit(1).alias("units"), F.col("price").alias("revenue"))
