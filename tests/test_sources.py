@@ -83,7 +83,7 @@ def test_upserts_replace_by_key_across_snapshots_and_replays(spark, tmp_path):
     table.upsert(keyed(spark, (1, None)), 1)
     table.upsert(keyed(spark, (3, "c"), (4, "c")), table.next_version())
 
-    assert_rows(table.read(), [(1, None), (2, "a"), (3, "c"), (4, "c")])
+    assert_rows(UpsertTable.open(spark, str(tmp_path)).read(), [(1, None), (2, "a"), (3, "c"), (4, "c")])
     assert_rows(table.read(before=1), [(1, "a"), (2, "a"), (3, "a")])
     assert_rows(table.read(only=keyed(spark, (3, None), (9, None)).select("key")), [(3, "c")])
     assert not any("version=0" in name for name in table.read().inputFiles())

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.support.tables import add_files, add_rows, assert_rows
-from tillroll.streaming import orders, photos, transactions
+from tillroll.streaming import orders, pairs, photos, transactions
 from tillroll.streaming.runner import Pace
 
 DAY = date(2024, 1, 10)
@@ -82,7 +82,7 @@ def test_an_order_counts_once_per_pair(deliver):
         {"order_products_train": [(1, 10), (2, 10), (2, 12), (2, None)]},
         {"order_products_prior": [(1, 12), (3, 10), (3, 13)]},
     ]
-    assert_rows(deliver(orders.stream_pair_counts, deliveries, min_orders=2), [(10, 11, 2), (10, 12, 2), (11, 12, 2)])
+    assert_rows(deliver(pairs.stream_pair_counts, deliveries, min_orders=2), [(10, 11, 2), (10, 12, 2), (11, 12, 2)])
 
 
 def test_orders_that_grow_long_still_count_once_per_pair(deliver, small_limits):
@@ -95,7 +95,7 @@ def test_orders_that_grow_long_still_count_once_per_pair(deliver, small_limits):
     products = [{product for arrival in arrivals for product in arrival.get(order, [])} for order in range(1, 5)]
     counts = Counter(pair for basket in products for pair in combinations(sorted(basket), 2))
     deliveries = [{"order_products_prior": rows, "order_products_train": []} for rows in lines]
-    found = deliver(orders.stream_pair_counts, deliveries, min_orders=2)
+    found = deliver(pairs.stream_pair_counts, deliveries, min_orders=2)
     assert_rows(found, [(*pair, n) for pair, n in counts.items() if n >= 2])
 
 

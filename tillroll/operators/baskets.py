@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.limits import BASKET_ROWS
-from tillroll.operators.joins import by_heat, fits_broadcast, lookup_join, tiled_join
-from tillroll.workspace import materialize, spread
+from tillroll.operators.joins import by_heat, lookup_join, tiled_join
+from tillroll.workspace import fits_broadcast, materialize, spread
 
 PAIR = ["item_a", "item_b"]
 

@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import fits_broadcast, lookup_join
-from tillroll.workspace import materialize
+from tillroll.operators.joins import lookup_join
+from tillroll.workspace import fits_broadcast, materialize
 
 HOPS_PER_JUMP = 4
 ITERATIONS_PER_PLAN = 5

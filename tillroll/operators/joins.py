@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.limits import BASKET_ROWS, HOT_KEY_ROWS
 from tillroll.sources.storage import small_table
-from tillroll.workspace import materialize, rereadable, spread_by
+from tillroll.workspace import fits_broadcast, materialize, rereadable, size_in_bytes, spread_by
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -20,16 +20,6 @@ MAX_HOT_BYTES = 64 * 1024 * 1024
 TILE_COLUMNS = ("_tile_row", "_tile_column")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's broadcast threshold."""
-    return _size_in_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _size_in_bytes(frame: DataFrame) -> int:
-    """The planner's figure, which for a stored table is the true size of its files."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``facts`` per key with a ``dimension`` that has one row, or a few, per key.
 
@@ -48,7 +38,7 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str],
     if hot is None:
         return facts.join(dimension, keys, how)
     wanted = materialize(hot.rows_of(dimension))
-    if _size_in_bytes(wanted) <= MAX_HOT_BYTES:
+    if size_in_bytes(wanted) <= MAX_HOT_BYTES:
         wanted = F.broadcast(wanted)
     return hot.other_rows_of(facts).join(dimension, keys, how).union(hot.rows_of(facts).join(wanted, keys, how))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.photos.store import stored_files
 from tillroll.registry import job
-from tillroll.sources.pictures import Picture, map_pictures
+from tillroll.sources.pictures import Picture, map_pictures, to_rgb
 from tillroll.sources.storage import write_parquet
 from tillroll.workspace import output_folder
 
@@ -27,5 +27,4 @@ def image_decode_rgb(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def _measure(picture: Picture) -> tuple:
-    height, width, _ = picture.rgb.shape
-    return height, width, picture.channels, *(picture.rgb[:, :, channel].mean() for channel in range(3))
+    return *picture.pixels.shape, *to_rgb(picture.pixels.mean(axis=0).mean(axis=0))

@@ -12,8 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tillroll.functions.text import path_basename
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import dedupe_by_key
-from tillroll.operators.pixels import resize
-from tillroll.plans.photos.store import MODEL_SIDE, PHOTO_SUFFIX, is_photo, stored_files
+from tillroll.plans.photos.store import MODEL_SIDE, PHOTO_SUFFIX, is_photo, square_rgb, stored_files
 from tillroll.registry import job
 from tillroll.sources import storage
 from tillroll.sources.files import list_files, with_content, write_files
@@ -61,7 +60,7 @@ def resize_photos(files: DataFrame, output_dir: str, side: int = MODEL_SIDE, qua
         raise storage.MissingInputError(f"There is no file ending in {PHOTO_SUFFIX} to resize.")
 
     def to_jpeg(picture: Picture) -> tuple[bytes]:
-        return (encode_jpeg(resize(picture.rgb, side, side), quality, comment=picture.file_path),)
+        return (encode_jpeg(square_rgb(picture, side), quality, comment=picture.file_path),)
 
     done = _stored_names(spark, folder)
     pending = lookup_join(photos, done, "filename", "left_anti")
@@ -112,8 +111,8 @@ def image_resize_pixels(spark: SparkSession, input_dir: str, output_dir: str | N
     """
 
     def to_pixels(picture: Picture) -> tuple[int, int, int, np.ndarray, bytes]:
-        pixels = resize(picture.rgb, MODEL_SIDE, MODEL_SIDE)
-        return *picture.rgb.shape[:2], pixels.size, BRIGHTNESS_OF_RGB @ pixels.diagonal(), pixels.tobytes()
+        pixels = square_rgb(picture)
+        return *picture.pixels.shape[:2], pixels.size, BRIGHTNESS_OF_RGB @ pixels.diagonal(), pixels.tobytes()
 
     return map_pictures(
         stored_files(spark, input_dir).where(is_photo()),

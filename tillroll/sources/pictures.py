@@ -27,16 +27,20 @@ PICTURES_PER_BATCH = 16
 
 @dataclass(frozen=True)
 class Picture:
-    """A decoded file: its pixels as height x width x RGB bytes, and the number of channels it was stored with."""
+    """A decoded file. ``pixels`` are height x width x channel bytes as Spark stores them: grey, BGR or BGRA."""
 
     file_path: str
-    rgb: np.ndarray
-    channels: int
+    pixels: np.ndarray
 
 
 Describe = Callable[[Picture], tuple]
 
 
+def to_rgb(pixels: np.ndarray) -> np.ndarray:
+    """Stored channels as red, green and blue. Grey is replicated, and alpha is dropped without blending."""
+    return pixels[..., [0, 0, 0] if pixels.shape[-1] == 1 else [2, 1, 0]]
+
+
 def in_waves(files: DataFrame) -> list[DataFrame]:
     """A table of files in parts of bounded size. Files with the same name stay together."""
     n_files, limit = files.count(), WAVE_PHOTOS.of(files)
@@ -51,8 +55,8 @@ def in_waves(files: DataFrame) -> list[DataFrame]:
 def map_pictures(files: DataFrame, describe: Describe, columns: str, path: str | None = None) -> DataFrame:
     """Store ``file_path`` and the ``columns`` that ``describe`` returns, for each file that decodes.
 
-    The bytes decide the format, never the name. Grey is replicated and alpha is dropped without blending. The pixels
-    go straight from the decoder to ``describe`` in the same task. The table replaces the one at ``path``, if given.
+    The bytes decide the format, never the name. The pixels go straight from the decoder to ``describe`` in the same
+    task. The table replaces the one at ``path``, if given.
     """
     spark, schema = files.sparkSession, StructType.fromDDL(f"file_path string, {columns}")
     path = path or scratch_folder(spark)
@@ -61,7 +65,7 @@ def map_pictures(files: DataFrame, describe: Describe, columns: str, path: str |
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, PICTURES_PER_BATCH):
-                pictures = (_to_picture(**image) for image in batch.slice(start, PICTURES_PER_BATCH).to_pylist())
+                pictures = _pictures(batch.slice(start, PICTURES_PER_BATCH))
                 rows = [(picture.file_path, *describe(picture)) for picture in pictures]
                 yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
@@ -96,8 +100,7 @@ def _looks_whole() -> Column:
     return is_jpeg | F.startswith(content, F.lit(PNG_START))
 
 
-def _to_picture(file_path: str, height: int, width: int, data: bytes) -> Picture:
-    """Spark stores pixels as grey, BGR or BGRA."""
-    stored = np.frombuffer(data, np.uint8).reshape(height, width, -1)
-    channels = stored.shape[2]
-    return Picture(file_path, stored[:, :, [0, 0, 0]] if channels == 1 else stored[:, :, 2::-1], channels)
+def _pictures(decoded: pa.RecordBatch) -> Iterator[Picture]:
+    for file_path, height, width, data in zip(*decoded.columns):
+        pixels = np.frombuffer(data.as_buffer(), np.uint8)
+        yield Picture(file_path.as_py(), pixels.reshape(height.as_py(), width.as_py(), -1))

@@ -16,7 +16,7 @@ from tillroll.sources import storage
 from tillroll.sources.schemas import BIGINT, columns
 from tillroll.workspace import rereadable
 
-VERSION, SNAPSHOT = "version=", "snapshot="
+VERSION, SNAPSHOT, LAYOUT = "version=", "snapshot=", "_layout.json"
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,12 @@ class UpsertTable(_VersionedTable):
     keys: Sequence[str]
     snapshot_every: int = 32
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "UpsertTable":
+        """The table at ``path``, for a reader who knows neither its columns nor its keys."""
+        layout = storage.read_json(spark, f"{path}/{LAYOUT}")
+        return cls(spark, path, StructType.fromJson(layout["schema"]), layout["keys"])
+
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they stood ``before`` a version; all, or those with a key in ``only``."""
         layers = self._layers(self.next_version() if before is None else before)
@@ -82,6 +88,9 @@ class UpsertTable(_VersionedTable):
 
     def upsert(self, changes: DataFrame, version: int) -> DataFrame:
         """Store ``changes``, which hold at most one row per key, as the given version, and return them as stored."""
+        if version == 0:
+            layout = {"schema": self.schema.jsonValue(), "keys": list(self.keys)}
+            storage.write_json(self.spark, layout, f"{self.path}/{LAYOUT}")
         stored = self._write(changes, VERSION, version)
         if (version + 1) % self.snapshot_every == 0:
             unchanged = self.read(before=version).join(stored, list(self.keys), "left_anti")

@@ -1,10 +1,8 @@
-"""Tables that follow the grocery orders and their lines as they arrive."""
+"""The cleaned order lines, following the grocery orders and their lines as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.limits import BASKET_ROWS
-from tillroll.operators.baskets import PAIR, add_long_baskets, items_after
 from tillroll.operators.joins import lookup_join
 from tillroll.plans.grocery import MIN_ORDER_LINES, describe_lines
 from tillroll.registry import job
@@ -12,7 +10,7 @@ from tillroll.sources.schemas import BIGINT, INT, STRING, columns
 from tillroll.sources.tables import read_table
 from tillroll.sources.versioned import AppendTable, UpsertTable
 from tillroll.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
-from tillroll.workspace import materialize, run_concurrently, spread_by
+from tillroll.workspace import run_concurrently
 
 LINES = columns(order_id=BIGINT, product_id=BIGINT)
 CLEAN_LINES = columns(order_id=BIGINT, user_id=BIGINT, product_name=STRING, order_dow=INT, order_hour_of_day=INT)
@@ -27,7 +25,6 @@ ORDER_PROGRESS = columns(
     n_lines=BIGINT,
     released_in=BIGINT,
 )
-PAIR_COUNTS = columns(product_a=BIGINT, product_b=BIGINT, n_orders=BIGINT)
 
 
 @job
@@ -53,7 +50,7 @@ def stream_clean_order_lines(spark: SparkSession, input_dir: str, output_dir: st
 
     orders = read_stream(spark, input_dir, "grocery_orders", pace).select("order_id", *ORDER_DETAILS)
     arrivals = orders.withColumn("n_order_rows", F.lit(1)).unionByName(
-        _line_stream(spark, input_dir, pace).withColumn("n_lines", F.lit(1)), allowMissingColumns=True
+        line_stream(spark, input_dir, pace).withColumn("n_lines", F.lit(1)), allowMissingColumns=True
     )
     run_batches(arrivals.where("order_id IS NOT NULL"), release, "released_lines", output_dir, pace)
     return released.read()
@@ -75,59 +72,7 @@ def _progress_after(batch: DataFrame, progress: UpsertTable, version: int) -> Da
     )
 
 
-@job
-def stream_pair_counts(
-    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP, min_orders: int = 5
-) -> DataFrame:
-    """Keep the number of orders that hold each pair of products current, and return the pairs with ``min_orders``.
-
-    A product is paired once, when it first enters an order. All counts are stored, as a rare pair may yet become
-    common. An order that outgrows a short basket has its pairs taken back out, and is counted in again by lookup
-    when the result is read, so the pairs of a huge order are never listed.
-    """
-    seen = AppendTable(spark, f"{output_dir}/seen_lines", LINES)
-    long_orders = AppendTable(spark, f"{output_dir}/long_orders", columns(order_id=BIGINT))
-    counts = UpsertTable(spark, f"{output_dir}/pair_counts", PAIR_COUNTS, ["product_a", "product_b"])
-
-    def add(batch: DataFrame, version: int) -> None:
-        known = seen.read(before=version, only=batch.select("order_id").distinct())
-        entering = seen.append(batch.distinct().join(known, LINES.names, "left_anti"), version)
-        touched = entering.withColumn("enters", F.lit(True)).union(known.withColumn("enters", F.lit(False)))
-        members = lookup_join(touched, long_orders.read(before=version), "order_id", "left_anti")
-        sizes = members.groupBy("order_id").count()
-        outgrown = long_orders.append(sizes.where(F.col("count") > BASKET_ROWS.of(batch)), version)
-
-        changes = _pair_changes(members, outgrown).toDF(*counts.keys, "change")
-        changed = changes.join(counts.read(before=version), counts.keys, "left")
-        counts.upsert(changed.withColumn("n_orders", F.zeroifnull("n_orders") + F.col("change")), version)
-
-    run_batches(_line_stream(spark, input_dir, pace).dropna(), add, "pair_counts", output_dir, pace)
-
-    finished = counts.next_version()
-    totals, set_aside = counts.read(finished).toDF(*PAIR, "n"), long_orders.read(finished)
-    if not set_aside.isEmpty():
-        long = materialize(seen.read(finished, only=set_aside).toDF("order_id", "item"))
-        totals = add_long_baskets(materialize(totals), long, min_orders)
-    return totals.where(F.col("n") >= min_orders).toDF(*PAIR_COUNTS.names)
-
-
-def _pair_changes(members: DataFrame, outgrown: DataFrame) -> DataFrame:
-    """Per pair: +1 for each short order that it is new to, and -1 for each ``outgrown`` order that had it before."""
-    signed = lookup_join(members, outgrown.withColumn("sign", F.lit(-1)), "order_id", "left").fillna({"sign": 1})
-    moves = F.col("enters") | (F.col("sign") < 0)
-    orders = (
-        spread_by(signed.where("sign > 0 OR NOT enters"), "order_id")
-        .groupBy("order_id", "sign")
-        .agg(
-            F.collect_list(F.when(moves, F.col("product_id"))).alias("moving"),
-            F.collect_list(F.when(~moves, F.col("product_id"))).alias("staying"),
-        )
-    )
-    movers = orders.select("*", F.posexplode("moving").alias("place", "product"))
-    pairs = movers.withColumn("partner", F.explode(F.concat(items_after("moving", "place"), "staying")))
-    return pairs.groupBy(F.least("product", "partner"), F.greatest("product", "partner")).sum("sign")
-
-
-def _line_stream(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:
+def line_stream(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:
+    """The order and product of each arriving line, from both line tables."""
     earlier = read_stream(spark, input_dir, "order_products_prior", pace)
     return earlier.union(read_stream(spark, input_dir, "order_products_train", pace)).select(*LINES.names)

@@ -1,4 +1,4 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate results: keeping them on shared storage where they outlive any executor, sizing and spreading them."""
 
 import re
 import tempfile
@@ -82,6 +82,16 @@ def rereadable(frame: DataFrame) -> DataFrame:
     return materialize(frame) if re.search(r"\bExchange\b", plan) else frame
 
 
+def size_in_bytes(frame: DataFrame) -> int:
+    """The size that Spark plans with. For a stored table it is the true size of the files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether ``frame`` is within the session's broadcast threshold."""
+    return size_in_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Give every core a share of a stored table whose rows are few but costly to process."""
     cores = table.sparkSession.sparkContext.defaultParallelism
