@@ -18,9 +18,9 @@ ODD_ARTICLES = [None, -5, 0, 12345678901, 12345678902, 2**62]
 HOT_PRODUCT, HOT_ARTICLE = 1, 108775015
 
 
-def write(folder: Path) -> str:
+def write(folder: Path, seed: int = 7) -> str:
     """Write all tables, each of the larger ones as several files."""
-    random = Random(7)
+    random = Random(seed)
     for name, rows in (_grocery(random) | _fashion(random) | _files(random)).items():
         random.shuffle(rows)
         for part in range(3):

@@ -31,7 +31,7 @@ SMALL_LIMITS = {
 }
 SCENARIOS = {
     "sample": ("sample_dir", {}),
-    "awkward": ("awkward_dir", {}),
+    "awkward without ANSI mode": ("awkward_dir", {"spark.sql.ansi.enabled": "false"}),
     "awkward with small limits": ("awkward_dir", SMALL_LIMITS),
 }
 

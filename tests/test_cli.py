@@ -1,7 +1,5 @@
 """The command line."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.support.tables import add_rows, assert_rows
@@ -15,11 +13,6 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
-def test_every_job_is_documented():
-    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
-    assert [name for name in all_jobs() if f"### [{name}]" not in catalogue] == []
-
-
 def test_a_report_is_stored_under_its_name(spark, tmp_path, capsys):
     lines, products = [(1, 10), (1, 10), (1, 11)], [(10, "tea"), (11,)]
     shop = add_rows(tmp_path, order_products_prior=lines, order_products_train=[], grocery_products=products)

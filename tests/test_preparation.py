@@ -45,9 +45,10 @@ def test_order_report_stores_six_sections(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "tillroll"):
         report = order_report(spark, add_files(tmp_path / "raw", GROCERY_FILES), str(tmp_path))
     counts = [("hours", 8, 2), ("hours", 24, 1), ("weekdays", 0, 2), ("weekdays", 6, 2)]
-    counts += [("top_aisles", 1, 6), ("top_aisles", 2, 1), ("top_products", 11, 1)]
+    counts += [("top_aisles", 1, 6), ("top_aisles", 2, 1)]
     others = [
         ("top_products", 10, None, ' 9" pan, \\ ', 6, None),
+        ("top_products", 11, None, "", 1, None),
         ("gaps", None, 3.0, None, 2, None),
         ("gaps", None, 30.0, None, 1, None),
         ("reordered", 0, None, None, 0, 0.0),

@@ -41,6 +41,13 @@ def test_only_large_files_of_one_line_records_are_split(spark, tmp_path):
     assert not csv.worth_splitting(spark, f"{tmp_path}/plain.csv")
 
 
+@pytest.mark.parametrize("name", ["grocery_products", "grocery_orders", "fashion_transactions", "fashion_customers"])
+def test_a_table_reads_the_same_from_csv_as_from_parquet(spark, awkward_dir, tmp_path, name):
+    table = read_table(spark, awkward_dir, name)
+    csv.write_csv(table, f"{tmp_path}/{name}.csv")
+    assert_rows(read_table(spark, str(tmp_path), name), table.collect())
+
+
 def test_fashion_files_bind_by_header_name(spark, tmp_path):
     export = "Price,channel,article_id,customer_id,t_dat\nx,2,007,c,d\n"
     folder = add_files(tmp_path, {"fashion_transactions.csv": export})

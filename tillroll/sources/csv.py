@@ -13,6 +13,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Reader options under which only an unquoted empty field is null, and "" stays empty text.
+KEEP_EMPTY_TEXT = {"nullValue": "\0"}
 SPLIT_BYTES = 32 * 1024 * 1024
 
 
@@ -50,7 +52,7 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> Data
 
     Other columns are ignored, and a value that does not fit its type becomes null.
     """
-    text = read_csv(spark, path, enforceSchema=False)
+    text = read_csv(spark, path, enforceSchema=False, **KEEP_EMPTY_TEXT)
     header = {name.lower(): name for name in text.columns}
     absent = [name for name in schema.names if name not in header]
     if absent:

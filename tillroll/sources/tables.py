@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import storage
-from tillroll.sources.csv import read_csv, read_csv_by_name
+from tillroll.sources.csv import KEEP_EMPTY_TEXT, read_csv, read_csv_by_name
 from tillroll.sources.files import list_files
 from tillroll.sources.schemas import GROCERY_TABLES, TABLES
 
@@ -17,7 +17,9 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     path, schema = find_table(spark, input_dir, name, ".parquet", ".csv"), TABLES[name]
     if path.endswith(".parquet"):
         return storage.read_parquet(spark, path, schema)
-    return read_csv(spark, path, schema) if name in GROCERY_TABLES else read_csv_by_name(spark, path, schema)
+    if name in GROCERY_TABLES:
+        return read_csv(spark, path, schema, **KEEP_EMPTY_TEXT)
+    return read_csv_by_name(spark, path, schema)
 
 
 def read_file_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.sources.csv import DIALECT
+from tillroll.sources.csv import DIALECT, KEEP_EMPTY_TEXT
 from tillroll.sources.schemas import FILE_TABLES, TABLES
 from tillroll.sources.storage import full_path
 from tillroll.sources.tables import find_table
@@ -43,7 +43,7 @@ def read_stream(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> D
     if folder.endswith(".parquet"):
         return reader.schema(TABLES[name]).parquet(folder)
     if folder.endswith(".csv"):
-        return reader.options(**DIALECT, multiLine=True, enforceSchema=False).csv(folder, TABLES[name])
+        return reader.csv(folder, TABLES[name], multiLine=True, enforceSchema=False, **DIALECT, **KEEP_EMPTY_TEXT)
 
     files = reader.load(folder, "binaryFile", BINARY_FILE_COLUMNS, recursiveFileLookup=True)
     file_path = F.substr("path", F.lit(len(full_path(spark, folder)) + 2))
