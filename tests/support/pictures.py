@@ -10,16 +10,24 @@ from pyspark.sql import SparkSession
 PNG_COLOUR_TYPES = {1: 0, 2: 4, 3: 2, 4: 6}
 
 
-def png(pixels: np.ndarray) -> bytes:
-    """A PNG file of height x width x channel bytes: grey, grey with alpha, RGB or RGBA."""
+def raw_png(rows: list[bytes], width: int, depth: int, colour_type: int, palette: bytes = b"") -> bytes:
+    """A PNG file of any layout, from the bytes of its rows."""
+    chunks = {
+        b"IHDR": struct.pack(">2I5B", width, len(rows), depth, colour_type, 0, 0, 0),
+        **({b"PLTE": palette} if palette else {}),
+        b"IDAT": zlib.compress(b"".join(b"\0" + row for row in rows)),
+        b"IEND": b"",
+    }
+    return b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+        for kind, body in chunks.items()
+    )
 
-    def chunk(kind: bytes, body: bytes) -> bytes:
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
 
-    height, width, channels = pixels.shape
-    header = struct.pack(">2I5B", width, height, 8, PNG_COLOUR_TYPES[channels], 0, 0, 0)
-    rows = zlib.compress(b"".join(b"\0" + row.tobytes() for row in pixels.astype(np.uint8)))
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", rows) + chunk(b"IEND", b"")
+def png(pixels: np.ndarray) -> bytes:
+    """A PNG file of height x width x channel bytes: grey, grey with alpha, RGB or RGBA."""
+    _, width, channels = pixels.shape
+    return raw_png([row.tobytes() for row in pixels.astype(np.uint8)], width, 8, PNG_COLOUR_TYPES[channels])
 
 
 def solid(*colour: int, height: int = 6, width: int = 9) -> bytes:

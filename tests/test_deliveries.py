@@ -76,3 +76,10 @@ def test_an_older_delivery_never_replaces_a_newer_product(spark, tmp_path):
     assert_rows(read_table(spark, output, "grocery_products"), [row[:4] for row in expected])
     rejected = spark.read.parquet(f"{output}/rejected_products").select("file_path", "record")
     assert_rows(rejected, [("products/b.csv", "2,bad,tbd,1")])
+
+
+def test_the_catalogue_can_be_updated_where_the_other_jobs_read_it(spark, tmp_path):
+    delivery = ("products/a.csv", datetime(2024, 1, 1), PRODUCT_HEADER + "2,new,1,1\n")
+    shop = add_rows(tmp_path, grocery_products=[(1, "old", 1, 1)], csv_deliveries=[delivery])
+    assert_rows(upsert_product_catalog(spark, shop, shop), [(1, "old", 1, 1, "kept"), (2, "new", 1, 1, "inserted")])
+    assert_rows(read_table(spark, shop, "grocery_products"), [(1, "old", 1, 1), (2, "new", 1, 1)])

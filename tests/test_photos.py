@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 
 from tests.support.networks import channel_means_network
-from tests.support.pictures import decode_colour_jpeg, plain_lanczos, png, solid
+from tests.support.pictures import decode_colour_jpeg, plain_lanczos, png, raw_png, solid
 from tests.support.tables import add_files, add_rows, assert_rows, file_stamps, run_sql
 from tillroll.operators.pixels import resize
 from tillroll.plans.photos.embeddings import article_image_embeddings, lookalike_articles
 from tillroll.plans.photos.inspection import image_decode_rgb
-from tillroll.plans.photos.packing import pack_images, resize_and_pack_images
+from tillroll.plans.photos.packing import article_image_catalog, pack_images, resize_and_pack_images
 from tillroll.plans.photos.resizing import image_resize_pixels, resize_image_set, resume_image_resize
 from tillroll.sources.jpeg import encode_jpeg, read_header
 from tillroll.sources.storage import MissingInputError
@@ -72,6 +72,21 @@ def test_every_file_is_measured_or_quarantined(spark, any_limits, store, tmp_pat
     assert_rows(spark.read.parquet(f"{tmp_path}/out/image_quarantine"), bad)
 
 
+def test_every_png_layout_gives_its_true_colour(spark, tmp_path):
+    layouts = {
+        "1-bit grey": (raw_png([b"\x80"], 1, 1, 0), (1, 255, 255, 255)),
+        "16-bit grey": (raw_png([b"\xc8\x05"], 1, 16, 0), (1, 200, 200, 200)),
+        "grey with alpha": (solid(90, 7), (4, 90, 90, 90)),
+        "16-bit grey with alpha": (raw_png([b"\xc8\x05\x10\x20"], 1, 16, 4), (4, 200, 200, 200)),
+        "16-bit colour": (raw_png([b"\xc8\xc8\x1e\x1e\x28\x28"], 1, 16, 2), (3, 200, 30, 40)),
+        "palette": (raw_png([b"\0"], 1, 8, 3, palette=b"\xc8\x1e\x28"), (3, 200, 30, 40)),
+        "signature only": (solid(0)[:8], (None,) * 4),
+    }
+    add_files(tmp_path / "article_images", {name: content for name, (content, _) in layouts.items()})
+    found = {row["file_path"]: row[4:] for row in image_decode_rgb(spark, str(tmp_path)).collect()}
+    assert found == {name: measures for name, (_, measures) in layouts.items()}
+
+
 def test_each_name_is_resized_from_its_first_file_that_decodes(spark, any_limits, store, tmp_path):
     rows = {row["filename"]: row for row in resize_image_set(spark, store, str(tmp_path)).collect()}
     colours = {"01.jpg": (200, 30, 40), "_grey.jpg": (90, 90, 90), "clear é.jpg.jpg": (10, 200, 30)}
@@ -116,6 +131,15 @@ def test_packing_keeps_every_file_that_has_bytes(spark, store):
     assert_rows(pack_images(spark, store), expected)
 
 
+def test_the_catalogue_stores_the_bytes_of_each_first_photo(spark, tmp_path):
+    photos = {"a/0000000001.jpg": b"", "b/0000000001.jpg": b"bb", "c/0000000001.jpg": b"c"}
+    add_files(tmp_path / "article_images", photos)
+    shop = add_rows(tmp_path, fashion_articles=[(1,), (2,)], fashion_transactions=[(None, None, 1), (None, None, 2)])
+    article_image_catalog(spark, shop, shop)
+    stored = spark.read.parquet(f"{shop}/article_image_catalog").select("article_id", "n_photos", "content")
+    assert_rows(stored, [(1, 2, b"bb"), (2, 0, None)])
+
+
 def test_pixels_are_stored_row_by_row_in_rgb_order(spark, tmp_path):
     path = "long/" * 60 + "n.jpg"
     shop = add_rows(tmp_path, article_images=[(path, datetime(2024, 1, 1), png(NOISE))])

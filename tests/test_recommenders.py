@@ -1,5 +1,6 @@
 """The fitted recommenders, against NumPy on their saved factors and by their held-out quality."""
 
+import shutil
 from collections import Counter
 from random import Random
 
@@ -15,7 +16,7 @@ from tillroll.plans.recommend.comparison import compare_recommenders
 from tillroll.plans.recommend.multimodal import multimodal_recommender
 from tillroll.plans.recommend.reorders import predict_reorders
 from tillroll.plans.recommend.sql import PURCHASES_SQL, REORDER_LABELS_SQL
-from tillroll.sources.storage import MissingInputError, write_json
+from tillroll.sources.storage import MissingInputError, written_together
 
 
 @pytest.fixture(scope="module")
@@ -93,14 +94,22 @@ def test_evaluation_equals_plain_metrics_and_nears_the_bestsellers(spark, traine
     assert means[1] >= bestseller_map(bought) / 2
 
 
-def test_evaluation_needs_a_whole_model_and_a_validation_set(spark, trained, tmp_path):
+def test_evaluation_needs_a_model_and_a_validation_set(spark, trained, tmp_path):
     with pytest.raises(MissingInputError, match="run temporal_split first"):
         training.evaluate_saved_model(spark, str(tmp_path))
     with pytest.raises(MissingInputError, match="model.json"):
         training.evaluate_saved_model(spark, trained[0], str(tmp_path))
-    write_json(spark, {"finished": False}, f"{tmp_path}/model.json")
-    with pytest.raises(MissingInputError, match="not saved to its end"):
-        training.evaluate_saved_model(spark, trained[0], str(tmp_path))
+
+
+def test_tables_that_a_stopped_run_was_replacing_are_refused(spark, trained, tmp_path):
+    folder = str(shutil.copytree(trained[0], tmp_path / "copy"))
+    for manifest in ("split.json", f"{training.MODEL}/model.json"):
+        with pytest.raises(InterruptedError), written_together(spark, f"{folder}/{manifest}"):
+            raise InterruptedError
+    with pytest.raises(MissingInputError, match="split.json is missing or unfinished"):
+        training.train_on_stored_sets(spark, folder, folder)
+    with pytest.raises(MissingInputError, match="model.json is missing or unfinished"):
+        training.evaluate_saved_model(spark, folder)
 
 
 def test_evaluation_without_training_purchases_drops_everyone(spark, tmp_path):

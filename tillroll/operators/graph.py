@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join
-from tillroll.workspace import fits_broadcast, materialize
+from tillroll.workspace import fits_broadcast, materialize, spread
 
 HOPS_PER_JUMP = 4
 ITERATIONS_PER_PLAN = 5
@@ -31,13 +31,14 @@ def pagerank(graph: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     nodes = materialize(node_totals(graph))
     n_nodes = max(nodes.count(), 1)
     share = (F.col("weight") / F.col("strength")).alias("share")
-    shares = materialize(lookup_join(graph, nodes, "node").select("node", "neighbour", share))
-    small_graph = fits_broadcast(shares)
+    shares = materialize(lookup_join(spread(graph), nodes, "node").select("node", "neighbour", share))
+    # The scores are never larger than the nodes, so one check of their size serves all iterations.
+    few_nodes = fits_broadcast(nodes)
 
     scores = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
     next_score = (1 - damping) / n_nodes + damping * F.sum(F.col("score") * F.col("share"))
     for done in range(1, iterations + 1):
-        passed = scores.join(F.broadcast(shares), "node") if small_graph else lookup_join(shares, scores, "node")
+        passed = shares.join(F.broadcast(scores), "node") if few_nodes else lookup_join(shares, scores, "node")
         scores = passed.groupBy("neighbour").agg(next_score).toDF("node", "score")
         if done % ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)

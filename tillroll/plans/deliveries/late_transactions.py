@@ -2,7 +2,7 @@
 
 The table is partitioned by month and by numbered load. A load writes its rows and its quarantine first and the list
 of its files last, and only that list makes it count. After a stop, the next run takes the same number and replaces
-whatever the stopped one had written.
+whatever the stopped one had written. A delivered file must therefore stay in place until it is loaded.
 """
 
 from pyspark.sql import DataFrame, SparkSession

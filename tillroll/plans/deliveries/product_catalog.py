@@ -24,11 +24,11 @@ def upsert_product_catalog(spark: SparkSession, input_dir: str, output_dir: str
     """Merge delivered product files into the stored catalogue, and say which products are inserted, updated or kept.
 
     A product's last record replaces its whole row. The stored row remembers its delivery, so files can be merged in
-    any order and any number of times. The result is also published as ``grocery_products.parquet``, which the other
-    grocery jobs read. Rejected records are added, once each, to ``rejected_products``.
+    any order and any number of times. The result is also published as ``grocery_products.parquet``, so with the input
+    folder as output the other grocery jobs see it. Rejected records are added, once each, to ``rejected_products``.
     """
     folder = output_folder(spark, output_dir)
-    original = read_table(spark, input_dir, "grocery_products")
+    original = materialize(read_table(spark, input_dir, "grocery_products"))
     catalogue = UpsertTable(spark, f"{folder}/product_catalog", T.StructType([*PRODUCTS, *ORIGIN]), ["product_id"])
     quarantine = AppendTable(spark, f"{folder}/rejected_products", REJECTED)
 

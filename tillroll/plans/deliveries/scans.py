@@ -1,4 +1,4 @@
-"""Reading delivered CSV folders, with a declared schema or to find one."""
+"""Reading the folders of the tree ``csv_deliveries``, with a declared schema or to find one."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -18,6 +18,12 @@ from tillroll.sources.storage import read_parquet, write_parquet
 from tillroll.workspace import scratch_folder, scratch_scope
 
 JPEG_START, JPEG_END, PNG_START = b"\xff\xd8\xff", b"\xff\xd9", b"\x89PNG\r\n\x1a\n"
+# A PNG's layout is its bit depth and colour type, in hexadecimal. Spark keeps the low byte of 16-bit grey, so such a
+# file is given the 8-bit layout of the same width, whose first channel is the high byte.
+PNG_LAYOUT_AT = 25
+EIGHT_BIT_LAYOUTS = {"1000": "0804", "1004": "0806"}
+# The channels that the grey colour types count as, without and with alpha.
+GREY_PNG_CHANNELS = {"00": 1, "04": 4}
 # Waves are dealt by hash, so they are planned a little below their limit.
 WAVE_FILL = 0.9
 SCRATCH_FOLDERS = 32
@@ -76,21 +82,34 @@ def map_pictures(files: DataFrame, describe: Describe, columns: str, path: str |
 
 
 def _decoded(files: DataFrame) -> DataFrame:
-    """``file_path``, ``height``, ``width`` and ``data`` of the files that Spark's image source can read.
+    """``file_path``, ``layout``, ``height``, ``width`` and ``data`` of the files that Spark's image source can read.
 
     That source takes only whole folders, so just these files are laid out in a scratch folder. Each is named by the
     hexadecimal form of its path, which is safe on any file system and needs no join to be undone.
     """
     spark, scratch = files.sparkSession, scratch_folder(files.sparkSession, "pictures")
-    folder = F.pmod(F.hash("file_path"), F.lit(SCRATCH_FOLDERS))
-    copy_path = F.format_string("n%d/%s.img", folder, F.regexp_replace(F.hex("file_path"), "(.{200})(?=.)", "$1/"))
-    n_files = write_files(with_content(files).where(_looks_whole()).withColumn("file_path", copy_path), scratch)
+    n_files = write_files(_scratch_copies(with_content(files).where(_looks_whole())), scratch)
 
-    hexadecimal = F.replace(F.regexp_extract("image.origin", r"/n\d+/([0-9A-F/]+)\.img$", 1), F.lit("/"))
-    file_path = F.unhex(hexadecimal).cast("string").alias("file_path")
+    name, layout = (F.regexp_extract("image.origin", r"/n\d+/([0-9A-F/]+)\.(\w+)$", group) for group in (1, 2))
+    file_path = F.unhex(F.replace(name, F.lit("/"))).cast("string")
     images = spark.read.load(scratch, "image", recursiveFileLookup=True, dropInvalid=True)
+    decoded = images.select(file_path, layout, "image.height", "image.width", "image.data")
     n_tasks = max(spark.sparkContext.defaultParallelism, n_files // PICTURES_PER_TASK)
-    return images.select(file_path, "image.height", "image.width", "image.data").coalesce(n_tasks)
+    return decoded.toDF("file_path", "layout", "height", "width", "data").coalesce(n_tasks)
+
+
+def _scratch_copies(files: DataFrame) -> DataFrame:
+    content = F.col("content")
+    is_png = F.startswith(content, F.lit(PNG_START))
+    layout = F.when(is_png, F.hex(F.substring(content, PNG_LAYOUT_AT, 2))).otherwise("jpeg")
+    relabelled = (
+        F.when(layout == wide, F.overlay(content, F.lit(bytes.fromhex(narrow)), PNG_LAYOUT_AT))
+        for wide, narrow in EIGHT_BIT_LAYOUTS.items()
+    )
+    folder = F.pmod(F.hash("file_path"), F.lit(SCRATCH_FOLDERS))
+    name = F.regexp_replace(F.hex("file_path"), "(.{200})(?=.)", "$1/")
+    copy_path = F.format_string("n%d/%s.%s", folder, name, layout)
+    return files.select(copy_path.alias("file_path"), F.coalesce(*relabelled, content).alias("content"))
 
 
 def _looks_whole() -> Column:
@@ -101,6 +120,8 @@ def _looks_whole() -> Column:
 
 
 def _pictures(decoded: pa.RecordBatch) -> Iterator[Picture]:
-    for file_path, height, width, data in zip(*decoded.columns):
-        pixels = np.frombuffer(data.as_buffer(), np.uint8)
-        yield Picture(file_path.as_py(), pixels.reshape(height.as_py(), width.as_py(), -1))
+    for file_path, layout, height, width, data in zip(*decoded.columns):
+        pixels = np.frombuffer(data.as_buffer(), np.uint8).reshape(height.as_py(), width.as_py(), -1)
+        if channels := GREY_PNG_CHANNELS.get(layout.as_py()[2:]):
+            pixels = to_rgb(pixels)[..., [0] * channels]
+        yield Picture(file_path.as_py(), pixels)

@@ -1,8 +1,8 @@
 """Paths and Parquet tables on any file system that Spark can reach."""
 
 import json
-from collections.abc import Iterable, Sequence
-from contextlib import closing
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -94,6 +94,22 @@ def read_json(spark: SparkSession, path: str) -> dict:
         return json.loads(stream.readAllBytes())
 
 
+@contextmanager
+def written_together(spark: SparkSession, manifest: str, **details: object) -> Iterator[None]:
+    """Mark tables that belong together as unfinished while a block replaces them, so no mix of old and new is read."""
+    write_json(spark, {"finished": False}, manifest)
+    yield
+    write_json(spark, {"finished": True, **details}, manifest)
+
+
+def read_manifest(spark: SparkSession, manifest: str, written_by: str) -> dict:
+    """The details of tables that were ``written_together``. Stops, naming the job to run, unless they all were."""
+    details = read_json(spark, manifest) if exists(spark, manifest) else {}
+    if not details.get("finished"):
+        raise MissingInputError(f"{manifest} is missing or unfinished; run {written_by} first.")
+    return details
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet whose columns are known, which saves looking into the files first."""
     return spark.read.schema(schema).parquet(path)
