@@ -45,6 +45,7 @@ def customer_retention(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("first_month", "month")
         .agg(F.count("*").alias("n_active"), sum_or_zero("spend").alias("revenue"))
     )
+    # Everyone is active in their first month, so a cohort's busiest month gives its size.
     cohort_size = F.max("n_active").over(Window.partitionBy("first_month"))
     return active.select(
         "first_month",

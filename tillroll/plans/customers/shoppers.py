@@ -12,7 +12,10 @@ from tillroll.sources.tables import read_table
 
 @job
 def shopper_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Summarise each shopper's ordering rhythm, basket size, variety and loyalty to products."""
+    """Summarise each shopper's ordering rhythm, basket size, variety and loyalty to products.
+
+    Missing gaps, impossible hours and unknown flags are left out, and a figure with nothing to go on is null.
+    """
     flag, hour = F.col("reordered"), F.col("order_hour_of_day")
     by_order = (
         order_lines(spark, input_dir)

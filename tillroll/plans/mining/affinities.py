@@ -56,6 +56,8 @@ def approx_frequent_pairs(
 def next_purchase_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find which product types customers buy on their next shopping day after buying a given type.
 
+    ``probability`` is a share of all steps that start with ``from_type``. As a step can end in several types, these
+    may add up to more than 1.
     A visit holds each type once and a customer has one visit a day, so neither grows with the units bought.
     """
     types = article_labels(spark, input_dir, "product_type_name", "type")

@@ -27,7 +27,10 @@ def copurchase_edges(
 
 @job
 def copurchase_components(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Split the fashion articles into families that are connected by strong bought-together links."""
+    """Split the fashion articles into families that are connected by strong bought-together links.
+
+    A link is strong if five baskets share it and its lift is at least 2. A family is named after its smallest article.
+    """
     components = graph.connected_components(_strong_links(spark, input_dir))
     named = components.select("node", "group", "group_size", "degree")
     return named.toDF("article_id", "component_id", "component_size", "degree")
@@ -43,7 +46,10 @@ def product_communities(spark: SparkSession, input_dir: str, resolution: float =
 
 @job
 def product_centrality(spark: SparkSession, input_dir: str, iterations: int = 20) -> DataFrame:
-    """Rank the grocery products by their weighted PageRank in the bought-together graph."""
+    """Rank the grocery products by their weighted PageRank in the bought-together graph.
+
+    Two products are linked if five orders hold both, and the number of such orders is the link's weight.
+    """
     links = pair_counts(order_baskets(order_lines(spark, input_dir)), MIN_SHARED_BASKETS).select(*PAIR, "n")
     return graph.pagerank(graph.undirected(links), iterations).withColumnRenamed("node", "product_id")
 

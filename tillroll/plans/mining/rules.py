@@ -70,7 +70,10 @@ def maximal_bundles(spark: SparkSession, input_dir: str, min_support: float = FA
 
 @job
 def cart_suggestions(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
-    """Suggest products to add to each held-out cart, by the most confident rules of the earlier orders that fire."""
+    """Suggest products to add to each held-out cart, by the most confident rules of the earlier orders that fire.
+
+    A rule fires on a cart that holds its whole antecedent but not its consequent. Carts of one product count too.
+    """
     lines = read_table(spark, input_dir, "order_products_train")
     rules, carts = _earlier_rules_and_baskets(spark, input_dir, lines, min_items=1)
     held = baskets_holding(carts, rules.select(F.col("antecedent").alias("items")).distinct())
@@ -85,7 +88,10 @@ def cart_suggestions(spark: SparkSession, input_dir: str, k: int = 5) -> DataFra
 
 @job
 def validate_rules(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Test each rule of the earlier orders on the held-out ones: how often it fires, and how often it is right."""
+    """Test each rule of the earlier orders on the held-out ones: how often it fires, and how often it is right.
+
+    A rule whose held-out confidence falls far below the mined one was chance, or has gone out of date.
+    """
     lines = read_table(spark, input_dir, "order_products_train")
     rules, held_out = _earlier_rules_and_baskets(spark, input_dir, lines, min_items=2)
     rules = rules.withColumn("whole", F.sort_array(F.array_append("antecedent", F.col("consequent"))))

@@ -15,7 +15,10 @@ from tillroll.sources.tables import read_table
 
 @job
 def audit_grocery_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count, for ten checks on the grocery lines and orders, the rows checked and the rows that fail."""
+    """Count, for ten checks on the grocery lines and orders, the rows checked and the rows that fail.
+
+    A row may fail several checks. Orders of the ``test`` set are meant to have no lines.
+    """
     lines, orders = order_lines(spark, input_dir), read_table(spark, input_dir, "grocery_orders")
     products = read_table(spark, input_dir, "grocery_products")
     by_order = _rows_per(lines, "order_id").join(orders.withColumn("listed", F.lit(1)), "order_id", "full")

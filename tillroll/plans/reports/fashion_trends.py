@@ -41,7 +41,10 @@ def sales_trend(
 
 @job
 def trending_articles(spark: SparkSession, input_dir: str, k: int = 10, baseline_weeks: int = 4) -> DataFrame:
-    """Find each week's articles that rose most above their mean of the weeks before."""
+    """Find each week's articles that rose most above their mean of the weeks before.
+
+    A week without sales counts as 0 in that mean, so a new article rises by all of its units.
+    """
     sales = dated_transactions(spark, input_dir).where("article_id IS NOT NULL")
     weekly = sales.groupBy(week_start(), "article_id").agg(F.count("*").alias("units"))
     compared = weekly.withColumn("baseline", _earlier_units("article_id", baseline_weeks) / baseline_weeks)
