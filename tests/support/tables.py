@@ -25,6 +25,7 @@ SMALL_LIMITS = {
     "spark.sql.shuffle.partitions": "3",
     limits.HOT_KEY_ROWS.setting: "20",
     limits.BASKET_ROWS.setting: "5",
+    limits.SET_ITEMS.setting: "10",
     limits.SEARCH_VALUES.setting: "64",
     limits.BLOCK_RATINGS.setting: "50",
     limits.WAVE_PHOTOS.setting: "5",

@@ -24,6 +24,8 @@ class Limit:
 HOT_KEY_ROWS = Limit("spark.tillroll.hotKeyRows", 1_000_000)
 # Rows of one basket that may be held as an array, and the side of the tiles that longer baskets are cut into.
 BASKET_ROWS = Limit("spark.tillroll.basketRows", 512)
+# Items of one set that a similarity search may hold as an array.
+SET_ITEMS = Limit("spark.tillroll.setItems", 2_000)
 # Numbers, over all vectors together, that a nearest-neighbour search may broadcast or give to one task.
 SEARCH_VALUES = Limit("spark.tillroll.searchValues", 2_500_000)
 # Ratings in one block of the matrix factorisation.

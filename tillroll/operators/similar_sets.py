@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.limits import SET_ITEMS
 from tillroll.operators.arrays import to_lists
 from tillroll.operators.baskets import gather_baskets, pair_counts
 from tillroll.operators.joins import lookup_join, tiled_join
@@ -18,13 +19,34 @@ MIN_HASHES_PER_BAND = 3
 UNRELATED_JACCARD = 0.06
 
 
-def similar_pairs(sets: DataFrame, min_jaccard: float, miss_rate: float = 0.01) -> DataFrame:
-    """Pairs of ``sets`` (``id`` and non-empty ascending ``items``) with a Jaccard index of at least ``min_jaccard``.
+def similar_pairs(members: DataFrame, min_jaccard: float, miss_rate: float = 0.01) -> DataFrame:
+    """The pairs of sets with a Jaccard index of at least ``min_jaccard``, from distinct rows of set id and item.
 
     Columns: ``id_a`` below ``id_b``, ``n_shared`` and ``jaccard``, both exact. A pair right at the threshold is
     missed with a chance of ``miss_rate``, a closer one far less often, and a pair of equal sets never.
-    Equal sets are searched as one, so copies cannot crowd a bucket.
     """
+    members, limit = materialize(members.toDF("id", "item")), SET_ITEMS.of(members)
+    sizes = members.groupBy("id").agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > min_jaccard * limit))
+    oversized = large.where(F.col("size") > limit)
+    if oversized.isEmpty():
+        return _hashed_pairs(members, min_jaccard, miss_rate)
+    ordinary = _hashed_pairs(lookup_join(members, oversized, "id", "left_anti"), min_jaccard, miss_rate)
+    return ordinary.union(_oversized_pairs(lookup_join(members, large, "id"), limit, min_jaccard))
+
+
+def _oversized_pairs(large: DataFrame, limit: int, min_jaccard: float) -> DataFrame:
+    """A set too big for an array can resemble only the few others that are large, and meets them as rows."""
+    ours = large.where(F.col("size") > limit).toDF("a", "item", "size_a")
+    met = tiled_join(ours, large.toDF("b", "item", "size_b"), ["item"]).where(f"a < b OR size_b <= {limit}")
+    shared = met.groupBy("a", "b", "size_a", "size_b").count()
+    pairs = shared.selectExpr("least(a, b)", "greatest(a, b)", "count", "count / (size_a + size_b - count) AS jaccard")
+    return pairs.where(F.col("jaccard") >= min_jaccard)
+
+
+def _hashed_pairs(members: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
+    """Measure the sets that share a band's bucket. Equal sets are searched as one, so copies cannot crowd a bucket."""
+    sets = members.groupBy("id").agg(F.sort_array(F.collect_list("item")).alias("items"))
     distinct = materialize(sets.groupBy("items").agg(F.min("id").alias("set"), F.count("*").alias("copies")))
     keys = _band_keys(*band_shape(distinct.count(), min_jaccard, miss_rate))
     buckets = materialize(spread(distinct).select("set", F.explode(keys).alias("bucket")))

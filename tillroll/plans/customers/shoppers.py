@@ -50,6 +50,5 @@ def similar_shoppers(spark: SparkSession, input_dir: str, min_jaccard: float = 0
 
     Every pair returned is measured exactly. Of the pairs right at ``min_jaccard``, about one in a hundred is missed.
     """
-    # However much a shopper orders, their set is no larger than the grocery's range.
-    sets = shopper_products(spark, input_dir).groupBy("user_id").agg(F.sort_array(F.collect_list("product_id")))
-    return similar_pairs(sets.toDF("id", "items"), min_jaccard).toDF("user_a", "user_b", "n_shared", "jaccard")
+    pairs = similar_pairs(shopper_products(spark, input_dir), min_jaccard)
+    return pairs.toDF("user_a", "user_b", "n_shared", "jaccard")
