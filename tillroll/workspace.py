@@ -18,6 +18,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+# Spark splits larger files among the cores by itself.
+SMALL_BYTES_PER_CORE = 128 * 1024 * 1024
 
 _run_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
@@ -95,7 +97,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def spread(table: DataFrame) -> DataFrame:
     """Give every core a share of a stored table whose rows are few but costly to process."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+    is_small = len(table.inputFiles()) < cores and size_in_bytes(table) < cores * SMALL_BYTES_PER_CORE
+    return table.repartition(cores) if is_small else table
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
