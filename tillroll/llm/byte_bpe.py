@@ -1,15 +1,14 @@
 """Byte-level byte-pair encoding and decoding, as folds over arrays inside Spark.
 
-Texts are split into words by a pattern, and gathered into blocks where they lie. Each distinct word of a block is
-merged once, against a rank map that is a literal of the plan, and the texts then look their words up by position.
-Nothing is shuffled, so neither frequent words nor copies can unbalance the work.
+Texts are split into words by a pattern, and gathered into blocks where they lie. The merges are folded over each
+distinct word of a block once, in the order of their ranks and from a literal of the plan, and the texts then look their
+words up by position. Nothing is shuffled, so neither frequent words nor copies can unbalance the work.
 """
 
 import base64
-import heapq
+import math
 import os
-import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -20,32 +19,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.limits import Limit
-from tillroll.llm.blocks import Words, in_blocks, offsets_of
+from tillroll.llm.blocks import Words, in_blocks, offsets_of, owners_of
 from tillroll.llm.corpus import texts_of
 from tillroll.llm.expressions import constant, let
 from tillroll.operators.arrays import Batches
 
 # Bytes of text whose distinct words are merged together. Larger blocks repeat less work and take more memory.
-BLOCK_BYTES = Limit("spark.tillroll.encodingBlockBytes", 16_000_000)
+BLOCK_BYTES = Limit("spark.tillroll.encodingBlockBytes", 8_000_000)
 BYTES_PER_EMPTY_ROW = 64
+WORDS_PER_STEP = 8192
 # The split pattern that the public byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# The fold copies a word at every merge, so its cost grows with the square of the word's length.
-LONGEST_FOLDED_WORD = 256
-N_RANK_BUCKETS = 1 << 15
+# While a word is merged, each of its parts is one character: a byte is that of its value, and a longer piece is that
+# of its rank plus this offset. A merge is then a plain replacement of two characters by one.
+MERGED_OFFSET = 0x10000
 
 
-@dataclass(frozen=True)
 class BytePairCode:
-    """A vocabulary: the rank, which is also the id, of each piece. Every single byte must be a piece."""
+    """A vocabulary: the rank, which is also the id, of each piece.
 
-    ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
+    As after any training, every byte must be a piece and every longer piece a merge of two with lower ranks.
+    """
 
-    def __post_init__(self) -> None:
-        if not all(bytes([byte]) in self.ranks for byte in range(256)):
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+        if not all(bytes([byte]) in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
+        self.ranks, self.pattern = ranks, pattern
+        self.merges = {rank: _halves(piece, ranks) for piece, rank in ranks.items() if len(piece) > 1}
 
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "BytePairCode":
@@ -59,12 +60,6 @@ class BytePairCode:
         Null and empty texts have no tokens. Every input row gives one row, also if its id is null or repeated.
         """
 
-        def word_ids(buckets: Column) -> Column:
-            def rank_of(piece: Column) -> Column:
-                return buckets[F.crc32(piece).bitwiseAND(N_RANK_BUCKETS - 1)][piece]
-
-            return F.zip_with("words", "long_word_ids", lambda word, ids: F.coalesce(ids, _merged(word, rank_of)))
-
         def encoded_texts(ids_by_word: Column) -> Column:
             def encoded(doc_id: Column, codes: Column) -> Column:
                 token_ids = F.flatten(F.transform(codes, lambda code: ids_by_word[code]))
@@ -72,46 +67,56 @@ class BytePairCode:
 
             return F.zip_with("doc_ids", "codes", encoded)
 
-        texts = let(let(self._rank_buckets(), word_ids), encoded_texts)
-        return self._blocks(docs).select(F.inline_outer(texts))
+        ids_by_word = F.zip_with("words", "merge_ranks", self._merged)
+        return self._blocks(docs).select(F.inline_outer(let(ids_by_word, encoded_texts)))
 
     def decode(self, token_ids: Column) -> Column:
         """The bytes that an array of ids stands for: null for null, and an error for an id outside the vocabulary."""
-        by_id = {rank: base64.b64encode(piece).decode() for piece, rank in self.ranks.items()}
-        pieces = constant([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
+        encoded = {rank: base64.b64encode(piece).decode() for piece, rank in self.ranks.items()}
         # Casts between bytes and strings leave the bytes alone, and strings can be joined in linear time.
-        pieces = pieces.cast("array<string>")
+        pieces = _by_rank(encoded, "binary").cast("array<string>")
 
         def piece_of(token_id: Column) -> Column:
             return F.coalesce(F.get(pieces, token_id), F.raise_error(F.format_string("Unknown token id %d", token_id)))
 
         return F.array_join(F.transform(token_ids, piece_of), "").cast("binary")
 
-    def _rank_buckets(self) -> Column:
-        """The rank map in buckets by checksum, because Spark searches a map from its first key to its last."""
-        buckets = [[] for _ in range(N_RANK_BUCKETS)]
-        for piece, rank in self.ranks.items():
-            entry = {"piece": base64.b64encode(piece).decode(), "rank": rank}
-            buckets[zlib.crc32(piece) % N_RANK_BUCKETS].append(entry)
-        return F.transform(constant(buckets, "array<array<struct<piece binary, rank int>>>"), F.map_from_entries)
+    def _merged(self, word: Column, merge_ranks: Column) -> Column:
+        """The ids that are left of a word's bytes after applying the merges with the given ascending ranks."""
+
+        def character(piece: bytes) -> str:
+            return chr(piece[0] if len(piece) == 1 else MERGED_OFFSET + self.ranks[piece])
+
+        pairs = _by_rank({rank: "".join(map(character, halves)) for rank, halves in self.merges.items()}, "string")
+        results = _by_rank({rank: chr(MERGED_OFFSET + rank) for rank in self.merges}, "string")
+        byte_ranks = constant([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+
+        def id_of(number: Column) -> Column:
+            return F.coalesce(F.get(byte_ranks, number), number - MERGED_OFFSET)
+
+        return F.aggregate(
+            merge_ranks,
+            F.decode(word, "ISO-8859-1"),
+            lambda parts, rank: F.replace(parts, pairs[rank], results[rank]),
+            lambda parts: F.transform(F.transform(F.split(parts, ""), F.ascii), id_of),
+        )
 
     def _blocks(self, docs: DataFrame) -> DataFrame:
-        """A row per block: its distinct ``words``, and for each of its ``doc_ids`` the ``codes`` of the text's words."""
-        ranks, limit = self.ranks, BLOCK_BYTES.of(docs)
+        """A row per block: its distinct ``words`` and their ``merge_ranks``, and for its ``doc_ids`` their ``codes``."""
+        index, limit = _PieceIndex.of(self.ranks), BLOCK_BYTES.of(docs)
 
         def as_one_row(block: pa.Table) -> pa.RecordBatch:
             words = Words.of_lists(block["words"])
             distinct = words.distinct.cast(pa.binary())
-            long_word_ids = [None] * len(distinct)
-            for code in np.flatnonzero(pc.binary_length(distinct).to_numpy() > LONGEST_FOLDED_WORD):
-                long_word_ids[code] = merge_long_word(distinct[code].as_py(), ranks)
-            lists = {
+            steps = (distinct.slice(start, WORDS_PER_STEP) for start in range(0, len(distinct) + 1, WORDS_PER_STEP))
+            columns = {
                 "words": distinct,
-                "long_word_ids": pa.array(long_word_ids, pa.list_(pa.int32())),
+                "merge_ranks": pa.concat_arrays([index.ranks_within(step) for step in steps]),
                 "doc_ids": block["doc_id"].combine_chunks(),
                 "codes": pa.ListArray.from_arrays(offsets_of(words.n_per_text), words.codes),
             }
-            return pa.record_batch({name: pa.ListArray.from_arrays([0, len(lists[name])], lists[name]) for name in lists})
+            row = [pa.ListArray.from_arrays([0, len(values)], values) for values in columns.values()]
+            return pa.record_batch(row, list(columns))
 
         def gather(batches: Batches) -> Batches:
             return map(as_one_row, in_blocks(batches, "n_bytes", limit))
@@ -121,69 +126,55 @@ class BytePairCode:
             F.regexp_extract_all("text", F.lit(f"(?U){self.pattern}"), 0).alias("words"),
             (F.octet_length("text") + BYTES_PER_EMPTY_ROW).alias("n_bytes"),
         )
-        columns = "words array<binary>, long_word_ids array<array<int>>, doc_ids array<long>, codes array<array<int>>"
-        return split.mapInArrow(gather, columns)
+        schema = "words array<binary>, merge_ranks array<array<int>>, doc_ids array<long>, codes array<array<int>>"
+        return split.mapInArrow(gather, schema)
+
+
+def _by_rank(values: Mapping[int, str], value_type: str) -> Column:
+    """A literal map from rank to value. It is an array, because Spark would search a map key by key."""
+    return constant([values.get(rank) for rank in range(max(values, default=0) + 1)], f"array<{value_type}>")
+
 
+def _halves(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
+    """The two pieces that the merges of lower rank make of ``piece``."""
+    parts = [bytes([byte]) for byte in piece]
+    while len(parts) > 2:
+        rank, place = min((ranks.get(parts[at] + parts[at + 1], math.inf), at) for at in range(len(parts) - 1))
+        if rank > ranks[piece]:
+            raise ValueError(f"The piece {piece!r} is no merge of two pieces with lower ranks.")
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts
 
-def _merged(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The ids of a word: its own if it is a piece, or else those left after joining the best pair again and again.
 
-    The best pair has the lowest rank, and is the leftmost of those. The fold's state is the word's ``parts`` and the
-    ``ranks`` of the pairs of neighbours, of which only two change in a step.
+@dataclass(frozen=True)
+class _PieceIndex:
+    """A trie of the pieces, which spares the fold the tens of thousands of merges that cannot touch a word.
+
+    Nodes 0 to 255 are the bytes. Node 256 + i is reached by ``edges[i]``, its parent's number times 256 plus a byte,
+    and has the rank ``ranks[i]``, or -1 if it only begins a piece. The edges ascend, up to one that nothing takes.
     """
 
-    def pair_rank(left: Column, right: Column) -> Column:
-        return rank_of(F.concat(left, right))
-
-    def start(parts: Column) -> Column:
-        """``ranks[i]`` belongs to the pair of the parts i - 1 and i, so it is null at both ends."""
-        gaps = F.sequence(F.lit(0), F.size(parts))
-        ranks = F.transform(gaps, lambda gap: pair_rank(F.get(parts, gap - 1), F.get(parts, gap)))
-        return F.struct(parts.alias("parts"), ranks.alias("ranks"))
-
-    def join_at(state: Column, gap: Column) -> Column:
-        parts, ranks = state["parts"], state["ranks"]
-
-        def with_part(joined: Column) -> Column:
-            changed = F.array(pair_rank(F.get(parts, gap - 2), joined), pair_rank(joined, F.get(parts, gap + 1)))
-            return F.struct(
-                _spliced(parts, gap - 1, F.array(joined), gap + 1).alias("parts"),
-                _spliced(ranks, gap - 1, changed, gap + 2).alias("ranks"),
-            )
-
-        return F.when(gap.isNull(), state).otherwise(let(F.concat(parts[gap - 1], parts[gap]), with_part))
-
-    def step(state: Column, _: Column) -> Column:
-        best_gap = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int") - 1
-        return let(best_gap, lambda gap: join_at(state, gap))
-
-    places = F.sequence(F.lit(1), F.length(word))
-    single_bytes = F.transform(places, lambda place: F.substring(word, place, 1))
-    folded = F.aggregate(places, let(single_bytes, start), step, lambda state: F.transform(state["parts"], rank_of))
-    return F.when(rank_of(word).isNotNull(), F.array(rank_of(word))).otherwise(folded)
-
-
-def _spliced(values: Column, start: Column, replacement: Column, stop: Column) -> Column:
-    """``values`` with ``replacement`` in place of the elements from ``start`` up to ``stop``, counted from 0."""
-    return F.concat(F.slice(values, 1, start), replacement, F.slice(values, stop + 1, LONGEST_FOLDED_WORD))
-
-
-def merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids that the fold would give, found with a heap so that a text without any spaces stays affordable."""
-    if word in ranks:
-        return [ranks[word]]
-    ends, previous_starts, waiting = list(range(1, len(word) + 1)), list(range(-1, len(word))), []
-
-    def offer(start: int) -> None:
-        if start >= 0 and ends[start] < len(word) and (pair := word[start : ends[ends[start]]]) in ranks:
-            heapq.heappush(waiting, (ranks[pair], start, ends[start], start + len(pair)))
-
-    for start in range(len(word)):
-        offer(start)
-    while waiting:
-        _, start, middle, end = heapq.heappop(waiting)
-        if ends[start] == middle and ends[middle] == end:
-            ends[start], ends[middle], previous_starts[end] = end, None, start
-            offer(previous_starts[start])
-            offer(start)
-    return [ranks[word[start:end]] for start, end in enumerate(ends) if end is not None]
+    edges: np.ndarray
+    ranks: np.ndarray
+
+    @classmethod
+    def of(cls, ranks: Mapping[bytes, int]) -> "_PieceIndex":
+        prefixes = {piece[:length] for piece in ranks for length in range(2, len(piece) + 1)}
+        prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
+        nodes = {prefix: node for node, prefix in enumerate([*(bytes([byte]) for byte in range(256)), *prefixes])}
+        edges = np.array([*(nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes), len(nodes) * 256])
+        return cls(edges, np.array([ranks.get(prefix, -1) for prefix in prefixes], np.int32))
+
+    def ranks_within(self, words: pa.BinaryArray) -> pa.ListArray:
+        """For each word, the ascending ranks of the pieces of two or more bytes that occur in it."""
+        data = np.frombuffer(b"".join([*words.to_numpy(zero_copy_only=False), b"\0"]), np.uint8)
+        owners = np.append(owners_of(pc.binary_length(words).to_numpy()), -1)
+        places, nodes, found = np.arange(len(data) - 1), data[:-1].astype(np.int64), [np.empty(0, np.int64)]
+        while len(places):
+            wanted = nodes * 256 + data[places + 1]
+            taken = np.searchsorted(self.edges, wanted)
+            goes_on = (self.edges[taken] == wanted) & (owners[places + 1] == owners[places])
+            places, nodes, ranks = places[goes_on] + 1, taken[goes_on] + 256, self.ranks[taken[goes_on]]
+            found.append((owners[places] << 32 | ranks)[ranks >= 0])
+        pairs, _ = np.unique(np.concatenate(found), return_counts=True)
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(pairs >> 32, None, len(words))), pairs.astype(np.int32))
