@@ -40,7 +40,7 @@ FUNCTION_WORDS = frozenset(
 class SpotRule:
     """A chain takes every ``spot_distance``-th content word after an anchor, ``chain_length`` times or to the end.
 
-    A text with fewer than ``min_spots`` anchors has too little prose to be told apart by it, so all its words anchor.
+    A text with fewer than ``min_spots`` distinct chains has too little prose to go by, so all its words anchor.
     """
 
     anchors: frozenset[str] = ANCHORS
@@ -73,7 +73,7 @@ class SpotRule:
             found = F.transform(
                 places, lambda place, n: F.when(words[place].isin(anchors), chain(words[place], content, place - n))
             )
-            return F.filter(found, F.isnotnull)
+            return F.array_distinct(F.filter(found, F.isnotnull))
 
         from_anchors = let(F.filter(words, lambda word: ~word.isin(common)), spots)
         from_all_words = F.transform(words, lambda word, place: chain(word, words, place + 1))
