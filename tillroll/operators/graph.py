@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join
-from tillroll.workspace import fits_broadcast, materialize, spread
+from tillroll.workspace import fits_broadcast, materialize, release, spread
 
 HOPS_PER_JUMP = 4
 ITERATIONS_PER_PLAN = 5
@@ -35,13 +35,15 @@ def pagerank(graph: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     # The scores are never larger than the nodes, so one check of their size serves all iterations.
     few_nodes = fits_broadcast(nodes)
 
-    scores = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
+    scores = stored = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
     next_score = (1 - damping) / n_nodes + damping * F.sum(F.col("score") * F.col("share"))
     for done in range(1, iterations + 1):
         passed = shares.join(F.broadcast(scores), "node") if few_nodes else lookup_join(shares, scores, "node")
         scores = passed.groupBy("neighbour").agg(next_score).toDF("node", "score")
         if done % ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
+            superseded, scores = stored, materialize(scores)
+            stored = scores
+            release(superseded)
     return nodes.join(scores, "node")
 
 
@@ -84,12 +86,16 @@ def _merge_until_stable(graph: DataFrame, choose: Callable[[DataFrame], DataFram
     while not (moves := materialize(choose(current))).isEmpty():
         merges.append(_to_final_targets(moves))
         moved = _redirect(_redirect(current, "node", merges[-1]), "neighbour", merges[-1])
-        current = materialize(moved.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        merged = materialize(moved.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        if current is not graph:
+            release(current)
+        current = merged
 
     nodes = node_totals(graph).withColumn("root", F.col("node"))
-    for moves in merges:
-        nodes = _redirect(nodes, "root", moves)
+    for merge in merges:
+        nodes = _redirect(nodes, "root", merge)
     nodes = materialize(nodes)
+    release(moves, *merges, *([current] if merges else []))
     groups = nodes.groupBy("root").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
     return lookup_join(nodes, groups, "root").drop("root")
 
@@ -106,6 +112,7 @@ def _to_final_targets(moves: DataFrame) -> DataFrame:
         jumped = moves
         for _ in range(HOPS_PER_JUMP):
             jumped = _redirect(jumped.withColumn("previous", F.col("target")), "target", moves)
-        moves = materialize(jumped)
+        superseded, moves = moves, materialize(jumped)
+        release(superseded)
         if moves.where("target != previous").isEmpty():
             return moves

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import Baskets, items_after, pair_counts
 from tillroll.operators.joins import lookup_join
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, release
 
 
 def support_threshold(n_baskets: int, min_support: float, min_count: int) -> int:
@@ -29,14 +29,16 @@ def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
 
     branches = _first_branches(baskets, pairs)
     while True:
-        branches = _branch_out(branches)
-        candidates = branches.select("prefix", F.explode("tail").alias("item"), "weight")
+        grown = _branch_out(branches)
+        candidates = grown.select("prefix", F.explode("tail").alias("item"), "weight")
         counts = candidates.groupBy("prefix", "item").agg(F.sum("weight").alias("n"))
         frequent = materialize(counts.where(F.col("n") >= min_count))
         levels.append(frequent.select(F.sort_array(F.array_append("prefix", F.col("item"))), "n"))
         if len(frequent.take(2)) < 2:
+            release(branches)
             return reduce(DataFrame.union, levels).toDF("items", "freq")
-        branches = _keep_frequent(branches, frequent)
+        superseded, branches = branches, _keep_frequent(grown, frequent)
+        release(superseded)
 
 
 def _first_branches(baskets: Baskets, pairs: DataFrame) -> DataFrame:

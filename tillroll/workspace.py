@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ MAX_CONCURRENT_ACTIONS = 8
 SMALL_BYTES_PER_CORE = 128 * 1024 * 1024
 
 _run_folders: dict[tuple[str, str], str] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
@@ -75,7 +77,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and gives the planner the true size of the result.
     """
-    return storage.write_parquet(frame, scratch_folder(frame.sparkSession))
+    path = scratch_folder(frame.sparkSession)
+    table = storage.write_parquet(frame, path)
+    _scratch_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned and nothing will read again. Others are left alone."""
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            filesystem, folder = storage.locate(table.sparkSession, path)
+            filesystem.delete(folder, True)
 
 
 def rereadable(frame: DataFrame) -> DataFrame:
