@@ -27,7 +27,7 @@ SMALL_LIMITS = {
     limits.BASKET_ROWS.setting: "5",
     limits.SET_ITEMS.setting: "10",
     limits.SEARCH_VALUES.setting: "64",
-    limits.BLOCK_RATINGS.setting: "50",
+    limits.FACTOR_VALUES.setting: "50",
     limits.WAVE_PHOTOS.setting: "5",
 }
 SCENARIOS = {

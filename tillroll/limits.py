@@ -1,6 +1,6 @@
-"""The sizes at which operators change method, as session settings.
+"""The sizes beyond which operators spread their work differently, as session settings.
 
-No limit drops a row: beyond it, an operator takes another exact route that spreads the work.
+A limit chooses a plan and never a result.
 """
 
 from dataclasses import dataclass
@@ -28,7 +28,7 @@ BASKET_ROWS = Limit("spark.tillroll.basketRows", 512)
 SET_ITEMS = Limit("spark.tillroll.setItems", 2_000)
 # Numbers, over all vectors together, that a nearest-neighbour search may broadcast or give to one task.
 SEARCH_VALUES = Limit("spark.tillroll.searchValues", 2_500_000)
-# Ratings in one block of the matrix factorisation.
-BLOCK_RATINGS = Limit("spark.tillroll.blockRatings", 20_000_000)
+# Numbers, over all vectors of one side together, that the matrix factorisation may broadcast.
+FACTOR_VALUES = Limit("spark.tillroll.factorValues", 2_500_000)
 # Photos decoded in one wave, which bounds scratch space, the file index and the work lost to a stop.
 WAVE_PHOTOS = Limit("spark.tillroll.wavePhotos", 1_000_000)

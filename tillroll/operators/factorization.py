@@ -1,26 +1,35 @@
-"""Non-negative factors of implicit feedback by alternating least squares (Hu, Koren and Volinsky, 2008)."""
+"""Non-negative factors of implicit feedback by alternating least squares (Hu, Koren and Volinsky, 2008).
+
+The ratings are dealt into blocks once for each side. An id's normal equations are plain sums over its ratings, so the
+ratings of a hot id are spread over all blocks and their sums added up afterwards. How the work is cut up, and whether
+the other side's factors are broadcast or joined, changes nothing but the order of those additions.
+"""
 
 import math
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.limits import BLOCK_RATINGS
-from tillroll.operators.arrays import to_lists, to_matrix
-from tillroll.operators.joins import lookup_join
-from tillroll.sources.storage import small_table
-from tillroll.workspace import materialize
+from tillroll.limits import FACTOR_VALUES
+from tillroll.operators.arrays import Batches, sum_arrays, to_lists, to_matrix
+from tillroll.operators.joins import by_heat, lookup_join
+from tillroll.workspace import map_concurrently, materialize, release
 
 USER, ITEM = "user_id_int", "item_id_int"
 
-# The starting factors depend on the blocks, so these follow from the data alone and not from the cluster.
-MIN_BLOCKS = 8
-MAX_DESCENT_SWEEPS = 500
-DESCENT_TOLERANCE = 1e-7
+PAIRS_PER_BLOCK = 200_000
+IDS_PER_STEP = 4096
+# Exchanging all wrong places at once nearly always settles within this many steps. One at a time always does.
+FULL_EXCHANGES = 8
+TOLERANCE = 1e-10
+
+# Rows of ``id`` and ``features``: in memory while they are few enough to broadcast, and otherwise a stored table.
+Factors = pa.Table | DataFrame
 
 
 @dataclass(frozen=True)
@@ -38,49 +47,19 @@ DEFAULT_SETTINGS = AlsSettings()
 
 
 def fit_factors(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    """The ``features`` of the numbered users and items in ``ratings``, whose repeated rows all count.
-
-    Spark ML does the fitting, unless one user or item has more ratings than fit a block: it keeps all ratings of an
-    id in one task. The same equations are then solved from partial sums.
-    """
-    n_ratings, block = ratings.count(), BLOCK_RATINGS.of(ratings)
-    if not n_ratings:
-        none = small_table(ratings.sparkSession, [], "id int, features array<float>")
-        return none.toDF(USER, "features"), none.toDF(ITEM, "features")
-    if n_ratings > block and any(_most_ratings(ratings, side) > block for side in (ITEM, USER)):
-        return _fit_from_partial_sums(ratings, settings)
-
-    n_blocks = max(MIN_BLOCKS, math.ceil(n_ratings / block))
-    model = ALS(
-        userCol=USER,
-        itemCol=ITEM,
-        implicitPrefs=True,
-        nonnegative=True,
-        rank=settings.n_factors,
-        regParam=settings.regularisation,
-        alpha=settings.alpha,
-        maxIter=settings.iterations,
-        seed=settings.seed,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-    ).fit(ratings)
-    return model.userFactors.toDF(USER, "features"), model.itemFactors.toDF(ITEM, "features")
-
-
-def _most_ratings(ratings: DataFrame, side: str) -> int:
-    return ratings.groupBy(side).count().agg(F.max("count")).first()[0]
-
-
-def _fit_from_partial_sums(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    totals = materialize(rating_totals(ratings, USER, ITEM))
-    # Starting vectors of about unit length, drawn from the id so that a repeated task draws the same.
-    scale = 2.0**31 * math.sqrt(settings.n_factors / 3)
-    drawn = (F.hash(USER, F.lit(place), F.lit(settings.seed)) / scale for place in range(settings.n_factors))
-    users = materialize(totals.select(USER).distinct().withColumn("features", F.array(*drawn)))
+    """The ``features`` of the numbered users and items in ``ratings``, whose repeated rows all count."""
+    spark, totals = ratings.sparkSession, materialize(rating_totals(ratings, USER, ITEM))
+    by_user, by_item = map_concurrently(spark, lambda ids: _Side.of(totals, *ids, settings), [(USER, ITEM), (ITEM, USER)])
+    release(totals)
+
+    users, items = by_user.drawn(), None
     for _ in range(max(settings.iterations, 1)):
-        items = solve_side(totals, ITEM, users, settings)
-        users = solve_side(totals, USER, items, settings)
-    return users, items
+        superseded = [factors for factors in (users, items) if isinstance(factors, DataFrame)]
+        items = by_item.solved(users)
+        users = by_user.solved(items)
+        release(*superseded)
+    release(by_user.blocks, by_item.blocks)
+    return by_user.as_table(users, USER), by_item.as_table(items, ITEM)
 
 
 def rating_totals(ratings: DataFrame, user: str, item: str) -> DataFrame:
@@ -89,48 +68,144 @@ def rating_totals(ratings: DataFrame, user: str, item: str) -> DataFrame:
 
 
 def solve_side(totals: DataFrame, side: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The best ``features`` for the ids in column ``side`` of ``rating_totals``, given the other side's ``fixed`` ones.
-
-    The normal equations are plain sums, which Spark adds up in every partition before it shuffles.
-    """
-    size = settings.n_factors
-    rows, cols = np.triu_indices(size)
-    factor = [F.col("features")[place].cast("double") for place in range(size)]
-
-    def outer_products(weight: Column) -> Column:
-        return F.array(*(F.sum(weight * factor[row] * factor[col]) for row, col in zip(rows, cols)))
-
-    unrated = np.array(fixed.agg(outer_products(F.lit(1.0))).first()[0])
-
-    @F.arrow_udf("array<float>")
-    def solve(rated: pa.Array, targets: pa.Array, counts: pa.Array) -> pa.Array:
-        systems = np.empty((len(rated), size, size))
-        systems[:, rows, cols] = systems[:, cols, rows] = to_matrix(rated) + unrated
-        systems += settings.regularisation * counts.to_numpy()[:, None, None] * np.eye(size)
-        return to_lists(_non_negative_solutions(systems, to_matrix(targets)).astype(np.float32))
-
-    confidence = settings.alpha * F.col("rating")
-    equations = (
-        lookup_join(totals, fixed, fixed.columns[0])
-        .groupBy(side)
-        .agg(
-            outer_products(confidence).alias("rated"),
-            F.array(*(F.sum((F.col("n") + confidence) * value) for value in factor)).alias("target"),
-            F.sum("n").alias("n"),
-        )
-    )
-    return materialize(equations.select(side, solve("rated", "target", "n").alias("features")))
+    """The best ``features`` for the ids in column ``side`` of ``rating_totals``, given the other side's ``fixed``."""
+    other = fixed.columns[0]
+    unknown = _Side.of(materialize(lookup_join(totals, fixed, other, "left_semi")), side, other, settings)
+    return unknown.as_table(unknown.solved(_kept(fixed.toDF("id", "features"), fixed.count(), settings)), side)
+
+
+def _kept(factors: DataFrame, n_ids: int, settings: AlsSettings) -> Factors:
+    return factors.toArrow() if n_ids * settings.n_factors <= FACTOR_VALUES.of(factors) else materialize(factors)
+
+
+@dataclass(frozen=True)
+class _Side:
+    """The users or the items, with a row per ``block`` of their ``ratings``, in which they are sorted by ``id``."""
+
+    blocks: DataFrame
+    n_ids: int
+    has_hot_ids: bool
+    settings: AlsSettings
+
+    @classmethod
+    def of(cls, totals: DataFrame, own: str, other: str, settings: AlsSettings) -> "_Side":
+        n_pairs, n_ids = totals.agg(F.count("*"), F.count_distinct(own)).first()
+        n_blocks = max(math.ceil(n_pairs / PAIRS_PER_BLOCK), totals.sparkSession.sparkContext.defaultParallelism)
+
+        def dealt(rows: DataFrame, is_hot: bool) -> DataFrame:
+            block = F.pmod(F.xxhash64(own, other) if is_hot else F.xxhash64(own), F.lit(n_blocks))
+            ids = F.col(own).alias("id"), F.col(other).alias("other")
+            rating = F.struct(*ids, "n", "rating", F.lit(is_hot).alias("is_hot"))
+            return rows.select(block.cast("int").alias("block"), rating.alias("rating"))
+
+        ratings = by_heat(totals, [own], ordinary=lambda rows: dealt(rows, False), hot=lambda rows: dealt(rows, True))
+        by_block = ratings.repartitionById(n_blocks, "block").groupBy("block")
+        blocks = materialize(by_block.agg(F.sort_array(F.collect_list("rating")).alias("ratings")))
+        return cls(blocks, n_ids, not blocks.where(F.array_contains("ratings.is_hot", True)).isEmpty(), settings)
+
+    def drawn(self) -> Factors:
+        """Starting vectors of about unit length, which depend on nothing but the id and the seed."""
+        size, seed = self.settings.n_factors, self.settings.seed
+        values = (F.hash("id", F.lit(place), F.lit(seed)) / (2.0**31 * math.sqrt(size / 3)) for place in range(size))
+        ids = self.blocks.select(F.explode("ratings.id").alias("id")).distinct()
+        return _kept(ids.withColumn("features", F.array(*values)), self.n_ids, self.settings)
+
+    def solved(self, fixed: Factors) -> Factors:
+        """The best vectors of this side, given those of the other."""
+        size, spark = self.settings.n_factors, self.blocks.sparkSession
+        if isinstance(fixed, pa.Table):
+            equations = _Equations(_gram(fixed, size), self.settings)
+            everyone, blocks = spark.sparkContext.broadcast(fixed), self.blocks
+        else:
+            equations = _Equations(sum_arrays(fixed, lambda rows: _gram(rows, size), (size, size)), self.settings)
+            wanted = self.blocks.select("block", F.explode(F.array_distinct("ratings.other")).alias("id"))
+            served = wanted.join(fixed, "id").groupBy("block")
+            served = served.agg(F.collect_list(F.struct("id", "features")).alias("fixed"))
+            everyone, blocks = None, self.blocks.join(served, "block")
+
+        def solve_blocks(batches: Batches) -> Batches:
+            for batch in batches:
+                for row, ratings in enumerate(batch["ratings"]):
+                    others = everyone.value if everyone else pa.Table.from_struct_array(batch["fixed"][row].values)
+                    yield from equations.solve_block(pa.RecordBatch.from_struct_array(ratings.values), others)
+
+        def solve_hot_id(parts: pa.Table) -> pa.Table:
+            sums = to_matrix(parts["features"]).sum(axis=0, keepdims=True)
+            return pa.table({"id": parts["id"][:1], "is_hot": [True], "features": to_lists(equations.solve(sums))})
+
+        id_type = self.blocks.schema["ratings"].dataType.elementType["id"].dataType.simpleString()
+        schema = f"id {id_type}, is_hot boolean, features array<double>"
+        parts = results = blocks.mapInArrow(solve_blocks, schema)
+        if self.has_hot_ids:
+            parts = materialize(parts)
+            added_up = parts.where("is_hot").groupBy("id").applyInArrow(solve_hot_id, schema)
+            results = parts.where("NOT is_hot").union(added_up)
+        factors = _kept(results.select("id", F.col("features").cast("array<float>")), self.n_ids, self.settings)
+        release(parts)
+        return factors
+
+    def as_table(self, factors: Factors, id_column: str) -> DataFrame:
+        if isinstance(factors, pa.Table):
+            factors = self.blocks.sparkSession.createDataFrame(factors)
+        return factors.toDF(id_column, "features")
+
+
+def _gram(factors: pa.Table | pa.RecordBatch, size: int) -> np.ndarray:
+    vectors = to_matrix(factors["features"]) if factors.num_rows else np.zeros((0, size))
+    return vectors.T @ vectors
+
+
+@dataclass(frozen=True)
+class _Equations:
+    """The normal equations of one side. ``unrated`` is the part that all its ids have in common."""
+
+    unrated: np.ndarray
+    settings: AlsSettings
+
+    def solve_block(self, ratings: pa.RecordBatch, fixed: pa.Table) -> Batches:
+        """A row for each id of a block: its vector, or if it ``is_hot`` the sums that this block adds to its equations."""
+        vectors, partners = to_matrix(fixed["features"]), pc.index_in(ratings["other"], value_set=fixed["id"])
+        edges = np.append(0, pc.run_end_encode(ratings["id"]).run_ends)
+        for first in range(0, len(edges) - 1, IDS_PER_STEP):
+            *starts, stop = edges[first : first + IDS_PER_STEP + 1]
+            step, starts = slice(starts[0], stop), np.subtract(starts, starts[0])
+            sums = self._sums(ratings[step], vectors[partners[step].to_numpy()], starts)
+            ids = ratings[step].take(starts).select(["id", "is_hot"])
+            is_hot = ids["is_hot"].to_numpy(zero_copy_only=False)
+            yield ids.filter(is_hot).append_column("features", to_lists(sums[is_hot]))
+            yield ids.filter(~is_hot).append_column("features", to_lists(self.solve(sums[~is_hot])))
+
+    def solve(self, sums: np.ndarray) -> np.ndarray:
+        """The vectors that rows of ``_sums`` ask for."""
+        size = self.settings.n_factors
+        rows, columns = np.triu_indices(size)
+        n_ratings, targets, rated = np.split(sums, [1, 1 + size], axis=1)
+        systems = np.empty((len(sums), size, size))
+        systems[:, rows, columns] = systems[:, columns, rows] = rated
+        systems += self.unrated + (self.settings.regularisation * n_ratings[:, :, None] + TOLERANCE) * np.eye(size)
+        return _non_negative_solutions(systems, targets)
+
+    def _sums(self, ratings: pa.RecordBatch, partners: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each id: its number of ratings, the right-hand side, and the upper triangle of its rated part."""
+        n, confidence = ratings["n"].to_numpy(), self.settings.alpha * ratings["rating"].to_numpy()
+        factors = np.ascontiguousarray(partners.T)
+        sums = [np.add.reduceat(terms, starts, axis=1) for terms in (n[None], (n + confidence) * factors)]
+        sums += [np.add.reduceat(confidence * row * factors[at:], starts, axis=1) for at, row in enumerate(factors)]
+        return np.vstack(sums).T
 
 
 def _non_negative_solutions(systems: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Minimise ``x'Ax / 2 - b'x`` over ``x >= 0`` for many ``A`` and ``b`` at once, by coordinate descent."""
-    solutions = np.zeros_like(targets)
-    diagonals = np.einsum("nii->ni", systems).clip(1e-12)
-    for _ in range(MAX_DESCENT_SWEEPS):
-        before = solutions.copy()
-        for place in range(targets.shape[1]):
-            slope = np.einsum("ni,ni->n", systems[:, place], solutions) - targets[:, place]
-            solutions[:, place] = (solutions[:, place] - slope / diagonals[:, place]).clip(0)
-        if np.abs(solutions - before).max() < DESCENT_TOLERANCE:
-            break
-    return solutions
+    """Minimise ``x'Ax / 2 - b'x`` over ``x >= 0`` for many ``A`` and ``b``, by block principal pivoting."""
+    solutions, is_free, unsettled = np.zeros_like(targets), targets > 0, np.arange(len(targets))
+    for step in count():
+        system, target, free = systems[unsettled], targets[unsettled], is_free[unsettled]
+        restricted = np.where(free[:, :, None] & free[:, None, :], system, np.eye(targets.shape[1]))
+        solution = np.linalg.solve(restricted, (target * free)[:, :, None])
+        slopes = (system @ solution)[:, :, 0] - target
+        is_wrong = np.where(free, solution[:, :, 0], slopes / np.einsum("nii->ni", system)) < -TOLERANCE
+        if step >= FULL_EXCHANGES:
+            is_wrong &= is_wrong.cumsum(axis=1) == 1
+        solutions[unsettled], is_free[unsettled] = solution[:, :, 0].clip(0), free ^ is_wrong
+        unsettled = unsettled[is_wrong.any(axis=1)]
+        if not len(unsettled) or step > FULL_EXCHANGES + targets.shape[1] ** 2:
+            return solutions
