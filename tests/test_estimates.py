@@ -41,17 +41,17 @@ def test_price_quantiles(spark, shop_dir):
             assert bisect_right(prices, price) >= math.floor((share - 0.01) * n)
 
 
-def test_frequent_pairs_are_exact_below_the_sample_size(spark, shop_dir):
+def test_frequent_pairs_are_exact(spark, shop_dir):
     exact = by_key(run_sql(shop_dir, EXACT_PAIR_COUNTS_SQL).fetchall())
     expected = {pair: [n, total] for pair, (n, total) in exact.items() if n >= max(10, 0.003 * total)}
     assert by_key(approx_frequent_pairs(spark, shop_dir).collect()) == expected
 
 
-def test_frequent_pairs_are_scaled_up_from_a_sample(spark, tmp_path):
+def test_frequent_pairs_count_every_basket(spark, tmp_path):
     lines = [(order, product) for order in range(40_000) for product in (0, 1 + (order % 4 == 0))]
     shop = add_rows(tmp_path, order_products_prior=lines, order_products_train=[(-1, 5), (-1, 5), (None, 1)])
-    found = by_key(approx_frequent_pairs(spark, shop, sample_baskets=10_000).collect())
-    assert found == {(0, 1): [pytest.approx(30_000, abs=600), 40_000], (0, 2): [pytest.approx(10_000, abs=600), 40_000]}
+    found = by_key(approx_frequent_pairs(spark, shop).collect())
+    assert found == {(0, 1): [30_000, 40_000], (0, 2): [10_000, 40_000]}
 
 
 def test_similar_shoppers_are_exact_and_nearly_complete(spark, shop_dir):

@@ -28,28 +28,15 @@ def aisle_affinity(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 @job
-def approx_frequent_pairs(
-    spark: SparkSession, input_dir: str, min_support: float = 0.003, sample_baskets: int = 20_000_000
-) -> DataFrame:
-    """Estimate the counts of the most common grocery product pairs, as a quick look before full rule mining.
+def approx_frequent_pairs(spark: SparkSession, input_dir: str, min_support: float = 0.003) -> DataFrame:
+    """Count the most common grocery product pairs, as a quick look before full rule mining.
 
-    Up to ``sample_baskets`` baskets the counts are exact. Of more, about that many are drawn as whole orders, so that
-    the cost of pairing stops growing. By Hoeffding's bound, an estimate from 20 million baskets is off by more than
-    0.1% of all baskets with a chance below 1e-17.
+    Every basket is counted, so ``n_estimate`` is exact. The look is quick because only frequent products are paired.
     """
-    lines = order_lines(spark, input_dir).select("order_id", "product_id").dropna()
-    is_mixed = F.min("product_id") < F.max("product_id")
-    n_baskets = lines.groupBy("order_id").agg(is_mixed.alias("is_mixed")).where("is_mixed").count()
-    if n_baskets > sample_baskets:
-        lines = lines.where(F.xxhash64("order_id") / 2.0**64 + 0.5 < sample_baskets / n_baskets)
-
-    sample = order_baskets(lines)
-    return pair_counts(sample, support_threshold(sample.count, min_support, MIN_BASKETS)).select(
-        F.col("item_a").alias("product_a"),
-        F.col("item_b").alias("product_b"),
-        F.rint(F.col("n") * (n_baskets / (sample.count or 1))).cast("bigint").alias("n_estimate"),
-        F.lit(n_baskets).cast("bigint").alias("n_baskets"),
-    )
+    baskets = order_baskets(order_lines(spark, input_dir))
+    pairs = pair_counts(baskets, support_threshold(baskets.count, min_support, MIN_BASKETS))
+    counted = pairs.select("item_a", "item_b", "n", F.lit(baskets.count).cast("bigint"))
+    return counted.toDF("product_a", "product_b", "n_estimate", "n_baskets")
 
 
 @job
