@@ -35,6 +35,11 @@ def solid(*colour: int, height: int = 6, width: int = 9) -> bytes:
     return png(np.full((height, width, len(colour)), colour))
 
 
+def with_thumbnail(jpeg: bytes, thumbnail: bytes) -> bytes:
+    """A JPEG file with another in its EXIF segment."""
+    return jpeg[:2] + b"\xff\xe1" + struct.pack(">H", len(thumbnail) + 8) + b"Exif\0\0" + thumbnail + jpeg[2:]
+
+
 def decode_colour_jpeg(spark: SparkSession, content: bytes) -> np.ndarray:
     """The RGB pixels that Java's own decoder finds in a file."""
     java = spark.sparkContext._jvm

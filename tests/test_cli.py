@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.tables import add_rows, assert_rows
+from tests.support.tables import add_files, add_rows, assert_rows
 from tillroll import cli
 from tillroll.registry import all_jobs
 
@@ -38,3 +38,10 @@ def test_a_missing_input_ends_with_a_message_and_a_failure(spark, tmp_path, caps
 def test_a_jobs_parameters_are_its_options(arguments, name, value):
     options = cli.build_parser().parse_args([*arguments.split(), "--input", "in", "--output", "out"])
     assert getattr(options, name) == value
+
+
+def test_a_table_can_be_given_its_own_path_and_escape(spark, tmp_path):
+    add_files(tmp_path, {"export.txt": 't_dat,customer_id,article_id,price\n2024-01-01,"a\\"b",7,1\n'})
+    table = ["--table", f"fashion_transactions={tmp_path}/export.txt", "--escape", "fashion_transactions=\\"]
+    assert cli.main(["prepare_transactions", "--input", "nowhere", "--output", f"{tmp_path}/out", *table]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/cleaned_transactions").first()["customer_id"] == 'a"b'

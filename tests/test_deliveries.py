@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from tests.support.tables import add_files, add_rows, assert_rows, file_stamps
 from tillroll.plans.deliveries.late_transactions import load_late_transactions, read_monthly_transactions
 from tillroll.plans.deliveries.product_catalog import upsert_product_catalog
@@ -42,6 +44,18 @@ def test_one_misfit_changes_the_inferred_type(spark, tmp_path):
     assert_rows(csv_scan_inferred(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("form", ["tree", "parquet"])
+def test_the_scans_see_every_file_and_every_line_end(spark, tmp_path, form):
+    files = {"orders/_b.csv": "\ufeffid\nx\n", "orders/a.csv": "h\r\n1,2,e,3,4,5,6\n1,2,e,3,4,5,7\r\n1,2,e,3,4,5,8\n"}
+    if form == "tree":
+        add_files(tmp_path / "csv_deliveries", files)
+    else:
+        add_rows(tmp_path, csv_deliveries=[(path, None, content) for path, content in files.items()])
+    typed = csv_scan_typed(spark, str(tmp_path)).select("days_since_prior_order", "malformed")
+    assert_rows(typed, [(6.0, False), (7.0, False), (8.0, False), (None, True)])
+    assert_rows(csv_scan_inferred(spark, str(tmp_path)), [("orders", 1, "id", "string", 4, 0, 0)])
+
+
 def test_late_files_load_once_and_leave_stored_files_alone(spark, tmp_path):
     shop, output = tmp_path / "shop", tmp_path / "out"
     add_rows(shop, fashion_transactions=[("2024-01-05", "a", 1, 1.0), ("2024-02-05", "a", 1, 2.0)])
@@ -83,3 +97,8 @@ def test_the_catalogue_can_be_updated_where_the_other_jobs_read_it(spark, tmp_pa
     shop = add_rows(tmp_path, grocery_products=[(1, "old", 1, 1)], csv_deliveries=[delivery])
     assert_rows(upsert_product_catalog(spark, shop, shop), [(1, "old", 1, 1, "kept"), (2, "new", 1, 1, "inserted")])
     assert_rows(read_table(spark, shop, "grocery_products"), [(1, "old", 1, 1), (2, "new", 1, 1)])
+    assert_rows(spark.read.parquet(f"{shop}/grocery_products.parquet.old-0"), [(1, "old", 1, 1)])
+
+    # As if the run had stopped between moving the old table aside and the new one in.
+    (tmp_path / "grocery_products.parquet").rename(tmp_path / "grocery_products.parquet.next")
+    assert upsert_product_catalog(spark, shop, shop).count() == 2

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support.networks import channel_means_network
-from tests.support.pictures import decode_colour_jpeg, plain_lanczos, png, raw_png, solid
+from tests.support.pictures import decode_colour_jpeg, plain_lanczos, png, raw_png, solid, with_thumbnail
 from tests.support.tables import add_files, add_rows, assert_rows, file_stamps, run_sql
 from tillroll.operators.pixels import resize
 from tillroll.plans.photos.embeddings import article_image_embeddings, lookalike_articles
@@ -15,17 +15,18 @@ from tillroll.plans.photos.packing import article_image_catalog, pack_images, re
 from tillroll.plans.photos.resizing import image_resize_pixels, resize_image_set, resume_image_resize
 from tillroll.sources.jpeg import encode_jpeg, read_header
 from tillroll.sources.storage import MissingInputError
+from tillroll.sources.tables import Inputs
 
 NOISE = np.random.default_rng(0).integers(0, 256, (45, 83, 3), dtype=np.uint8)
 RED_JPEG = encode_jpeg(np.full((20, 10, 3), (200, 30, 40), np.uint8), 95)
 # The broken files are made up for the tests.
 TREE = {
     "a/01.jpg": RED_JPEG[:60],
-    "b/deep er/01.jpg": RED_JPEG,
+    "b/deep er/01.jpg": with_thumbnail(RED_JPEG, RED_JPEG) + b"trailer",
     "c/01.jpg": solid(0, 0, 255),
     "a/_grey.jpg": solid(90),
     "a/clear é.jpg.jpg": solid(10, 200, 30, 0),
-    "a/cut.jpg": encode_jpeg(NOISE, 85)[:900],
+    "a/cut.jpg": with_thumbnail(encode_jpeg(NOISE, 85), RED_JPEG)[:-2000],
     "a/empty.jpg": b"",
     "a/page.jpg": b"<html>",
     "a/UP.JPG": solid(1, 2, 3),
@@ -87,7 +88,8 @@ def test_every_png_layout_gives_its_true_colour(spark, tmp_path):
     assert found == {name: measures for name, (_, measures) in layouts.items()}
 
 
-def test_each_name_is_resized_from_its_first_file_that_decodes(spark, any_limits, store, tmp_path):
+def test_each_name_is_resized_from_its_first_file_that_decodes(spark, any_limits, store, tmp_path, caplog):
+    caplog.set_level("INFO", "tillroll")
     rows = {row["filename"]: row for row in resize_image_set(spark, store, str(tmp_path)).collect()}
     colours = {"01.jpg": (200, 30, 40), "_grey.jpg": (90, 90, 90), "clear é.jpg.jpg": (10, 200, 30)}
     assert rows["01.jpg"]["source_path"] == "b/deep er/01.jpg"
@@ -98,6 +100,10 @@ def test_each_name_is_resized_from_its_first_file_that_decodes(spark, any_limits
         assert np.abs(decode_colour_jpeg(spark, content).astype(int) - colour).max() <= 3
     failed = [(name, None, False, None, None, None) for name in ("cut.jpg", "empty.jpg", "page.jpg")]
     assert sorted(rows.values()) == failed
+    bad = ["a/01.jpg", "a/cut.jpg", "a/empty.jpg", "a/page.jpg"]
+    assert_rows(spark.read.parquet(f"{tmp_path}/bad_photos"), zip(bad))
+    assert "4 of 8 photos are resized" in caplog.text
+    assert {path.name for path in tmp_path.iterdir()} == {"shop", "images_resized", "bad_photos"}
 
 
 def test_a_restart_does_only_what_is_missing(spark, store, tmp_path):
@@ -131,6 +137,11 @@ def test_packing_keeps_every_file_that_has_bytes(spark, store):
     assert_rows(pack_images(spark, store), expected)
 
 
+def test_any_folder_can_be_packed(spark, tmp_path):
+    elsewhere = add_files(tmp_path / "images_resized", {"7.jpg": b"x"})
+    assert_rows(pack_images(spark, Inputs(str(tmp_path), {"article_images": elsewhere})), [("7", b"x")])
+
+
 def test_the_catalogue_stores_the_bytes_of_each_first_photo(spark, tmp_path):
     photos = {"a/0000000001.jpg": b"", "b/0000000001.jpg": b"bb", "c/0000000001.jpg": b"c"}
     add_files(tmp_path / "article_images", photos)
@@ -161,7 +172,7 @@ def test_sample_photos_come_close_to_the_ideal_resize(spark, sample_dir):
         assert np.abs(decode_colour_jpeg(spark, row["content"]) - ideal).mean() <= 4
 
 
-def test_fitted_embeddings_put_like_photos_together(spark, tmp_path):
+def test_embeddings_without_a_network_put_like_photos_together(spark, tmp_path):
     random = np.random.default_rng(1)
     designs = [resize(random.integers(0, 256, (3, 3, 3), dtype=np.uint8), 40, 30) for _ in range(4)]
     grain = random.normal(0, 20, (16, 40, 30, 3))
@@ -178,6 +189,22 @@ def test_fitted_embeddings_put_like_photos_together(spark, tmp_path):
 def test_a_given_network_gets_normalised_images(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     add_files(tmp_path, {"article_images/7.jpg": solid(255, 0, 51), "means.onnx": channel_means_network()})
-    article, _, embedding = article_image_embeddings(spark, str(tmp_path), network=f"{tmp_path}/means.onnx").first()
+    found = article_image_embeddings(spark, str(tmp_path), network=f"{tmp_path}/means.onnx")
+    article, _, embedding, method = found.first()
+    assert method == "network means.onnx"
     expected = np.array([(1 - 0.485) / 0.229, (0 - 0.456) / 0.224, (0.2 - 0.406) / 0.225])
     assert (article, embedding) == ("7", pytest.approx(expected / np.linalg.norm(expected), abs=1e-3))
+
+
+def test_the_shops_own_network_gets_the_full_sized_pixels(spark, sample_dir, tmp_path):
+    onnxruntime = pytest.importorskip("onnxruntime")
+    (network,) = run_sql(sample_dir, "FROM image_networks").fetchall()
+    photos = [np.roll(NOISE, shift, axis=1) // (1 + shift % 3) for shift in range(40)]
+    files = [(f"{number:02}.jpg", None, png(photo)) for number, photo in enumerate(photos)]
+    rows = sorted(article_image_embeddings(spark, add_rows(tmp_path, article_images=files, image_networks=[network])).collect())
+
+    pixels = np.float32([resize(photo, 224, 224) for photo in photos]).transpose(0, 3, 1, 2) / 255
+    (expected,) = onnxruntime.InferenceSession(network[2]).run(None, {"pixels": pixels})
+    expected /= np.linalg.norm(expected, axis=1, keepdims=True)
+    np.testing.assert_allclose([row["embedding"] for row in rows], expected, atol=1e-4)
+    assert {row["method"] for row in rows} == {f"network {network[1]}"}

@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.support.awkward_shop import TEXTS
-from tests.support.tables import add_files, assert_rows
+from tests.support.tables import add_files, assert_rows, session_settings
 from tillroll import workspace
 from tillroll.sources import csv, files, storage
 from tillroll.sources.schemas import BIGINT, STRING, columns
 from tillroll.sources.storage import small_table
-from tillroll.sources.tables import read_file_table, read_table
+from tillroll.sources.tables import Inputs, read_file_table, read_table
 from tillroll.sources.versioned import AppendTable, UpsertTable
 
 KEYED = columns(key=BIGINT, value=STRING)
@@ -24,7 +24,8 @@ def keyed(spark, *rows):
 
 def test_csv_keeps_all_text_but_the_empty(spark, tmp_path):
     rows = list(enumerate([*TEXTS, "x" * 20_000, "\ttab", '"', "a\r\nb", "a\rb"]))
-    assert_rows(csv.write_csv(keyed(spark, *rows), f"{tmp_path}/out"), [(key, value or None) for key, value in rows])
+    stored = csv.write_csv(keyed(spark, *rows), f"{tmp_path}/out", multiline=True)
+    assert_rows(stored, [(key, value or None) for key, value in rows])
     assert '"9"" pan"' in "".join(part.read_text() for part in (tmp_path / "out").glob("*.csv"))
 
 
@@ -34,18 +35,41 @@ def test_csv_types_can_be_inferred_and_the_escape_changed(spark, tmp_path):
     assert csv.read_csv(spark, folder).first()["id"] == "0108"
 
 
-def test_only_large_files_of_one_line_records_are_split(spark, tmp_path):
-    add_files(tmp_path, {"plain.csv": 'a,b\n1,"x, ""y"""\n', "wrapped.csv": 'a,b\n1,"x\ny"\n'})
-    assert csv.worth_splitting(spark, f"{tmp_path}/plain.csv", split_bytes=4)
-    assert not csv.worth_splitting(spark, f"{tmp_path}/wrapped.csv", split_bytes=4)
-    assert not csv.worth_splitting(spark, f"{tmp_path}/plain.csv")
+def test_a_stray_quote_neither_stops_a_file_from_splitting_nor_spoils_other_lines(spark, tmp_path):
+    lines = [f"2024-01-01,c{number},{number},1.5\n" for number in range(4000)]
+    lines[10], lines[20] = '2024-01-01,9" x,10,1.5\n', '2024-01-01,"unclosed,20,1.5\n'
+    shop = add_files(tmp_path, {"fashion_transactions.csv": "t_dat,customer_id,article_id,price\n" + "".join(lines)})
+    whole = read_table(spark, shop, "fashion_transactions").collect()
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        split = read_table(spark, shop, "fashion_transactions")
+        assert split.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert_rows(split, whole)
+    assert [row["article_id"] for row in whole] == [*range(20), None, *range(21, 4000)]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_line_ends_may_be_mixed_and_blank_lines_are_skipped(spark, tmp_path, multiline, header_end):
+    folder = add_files(tmp_path, {"a.csv": f'key,value{header_end}1,a\n2,"b"\r\n\r\n   \n3,c \r\n4,\r\n  \r\n\n5,"e"'})
+    expected = [(1, "a"), (2, "b"), (3, "c "), (4, None), (5, "e")]
+    assert_rows(csv.read_csv(spark, folder, KEYED, multiline), expected)
+    assert_rows(csv.read_csv_by_name(spark, folder, KEYED, multiline), expected)
+
+
+def test_each_table_may_have_its_own_path_and_escape(spark, tmp_path):
+    add_files(tmp_path, {"elsewhere/export": 'id,name\n1,"9\\" \\\\"\n', "grocery_departments.csv": 'a,b\n1,"9"" \\"\n'})
+    inputs = Inputs(str(tmp_path), {"grocery_aisles": f"{tmp_path}/elsewhere"}, {"grocery_aisles": "\\"})
+    for name in ("grocery_aisles", "grocery_departments"):
+        assert_rows(read_table(spark, inputs, name), [(1, '9" \\')])
+    with pytest.raises(ValueError, match="no table named aisles"):
+        Inputs(str(tmp_path), {"aisles": "x"})
 
 
 @pytest.mark.parametrize("name", ["grocery_products", "grocery_orders", "fashion_transactions", "fashion_customers"])
 def test_a_table_reads_the_same_from_csv_as_from_parquet(spark, awkward_dir, tmp_path, name):
     table = read_table(spark, awkward_dir, name)
     csv.write_csv(table, f"{tmp_path}/{name}.csv")
-    assert_rows(read_table(spark, str(tmp_path), name), table.collect())
+    assert_rows(read_table(spark, Inputs(str(tmp_path), multiline=["fashion_transactions"]), name), table.collect())
 
 
 def test_fashion_files_bind_by_header_name(spark, tmp_path):
@@ -68,6 +92,16 @@ def test_a_written_tree_reads_back_with_its_empty_and_hidden_files(spark, tmp_pa
     assert files.write_files(rows, f"{root}/article_images") == 4
     stored = files.with_content(read_file_table(spark, root, "article_images"))
     assert_rows(stored.select("file_path", "content", "n_bytes"), [(*file, len(file[1])) for file in tree])
+    assert [path.name for path in Path(root).iterdir()] == ["article_images"]
+
+
+def test_files_are_listed_in_bounded_batches_and_found_without_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "FILES_PER_TASK", 3)
+    names = [f"only/{folder}/{number}" for folder in "ab" for number in range(8)]
+    root = add_files(tmp_path, dict.fromkeys(names, b"x"))
+    assert_rows(files.list_files(spark, root).select("file_path"), zip(names))
+    wanted = small_table(spark, zip(["only/a/1", "only/a/9", "only/b"]), "file_path string")
+    assert_rows(files.find_files(wanted, root).select("file_path", "n_bytes"), [("only/a/1", 1)])
 
 
 def test_a_file_path_cannot_leave_its_folder(spark, tmp_path):
@@ -110,6 +144,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(Path(workspace.shared_folder(spark)).name in name for name in stored.inputFiles())
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch, own = workspace.materialize(spark.range(3)), storage.write_parquet(spark.range(3), f"{tmp_path}/own")
+    (scratch_file, *_), derived = scratch.inputFiles(), scratch.select("id")
+    workspace.release(own, derived)
+    assert own.count() == scratch.count() == 3
+    workspace.release(scratch)
+    assert not storage.exists(spark, scratch_file)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

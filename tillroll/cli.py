@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.registry import Job, all_jobs
 from tillroll.session import build_session
 from tillroll.sources.storage import MissingInputError, write_parquet
+from tillroll.sources.tables import Inputs
 
 FIXED_PARAMETERS = ("spark", "input_dir", "output_dir")
+NAMED_VALUES = {
+    "--table": "the path of a table that does not lie in the input folder",
+    "--escape": "the character before inner quotes in a CSV table, if they are not doubled",
+    "--conf": "a Spark setting",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -36,9 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the chosen job. One that stores nothing itself has its rows stored under its name."""
     values = {parameter.name: _value_of(parameter, options) for parameter in _own_parameters(options.job)}
+    inputs = Inputs(options.input, dict(options.table), dict(options.escape), options.multiline)
     if "output_dir" in inspect.signature(options.job).parameters:
-        return options.job(spark, options.input, options.output, **values)
-    return write_parquet(options.job(spark, options.input, **values), f"{options.output}/{options.job.__name__}")
+        return options.job(spark, inputs, options.output, **values)
+    return write_parquet(options.job(spark, inputs, **values), f"{options.output}/{options.job.__name__}")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -53,7 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder for the job's tables and models")
         command.add_argument("--show", type=int, default=5, metavar="ROWS", help="result rows to print (default: 5)")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument("--conf", type=_setting, action="append", default=[], help="Spark setting as NAME=VALUE")
+        for option, meaning in NAMED_VALUES.items():
+            command.add_argument(option, type=_setting, action="append", default=[], metavar="NAME=VALUE", help=meaning)
+        command.add_argument("--multiline", nargs="+", default=[], metavar="NAME", help="CSV tables with line breaks")
         for parameter in _own_parameters(job):
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser

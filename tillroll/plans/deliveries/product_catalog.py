@@ -8,7 +8,7 @@ from tillroll.operators.ordering import superseding
 from tillroll.plans.deliveries.records import any_misfit, delivered_files, text_records, typed_fields
 from tillroll.registry import job
 from tillroll.sources.schemas import INT, STRING, TABLES, columns
-from tillroll.sources.storage import write_parquet
+from tillroll.sources.storage import finish_swap, swap_in_parquet
 from tillroll.sources.tables import read_table
 from tillroll.sources.versioned import AppendTable, UpsertTable
 from tillroll.workspace import materialize, output_folder, run_concurrently
@@ -25,9 +25,12 @@ def upsert_product_catalog(spark: SparkSession, input_dir: str, output_dir: str
 
     A product's last record replaces its whole row. The stored row remembers its delivery, so files can be merged in
     any order and any number of times. The result is also published as ``grocery_products.parquet``, so with the input
-    folder as output the other grocery jobs see it. Rejected records are added, once each, to ``rejected_products``.
+    folder as output the other grocery jobs see it; the table that was there is kept beside it. Rejected records are
+    added, once each, to ``rejected_products``.
     """
     folder = output_folder(spark, output_dir)
+    published_path = f"{folder}/grocery_products.parquet"
+    finish_swap(spark, published_path)
     original = materialize(read_table(spark, input_dir, "grocery_products"))
     catalogue = UpsertTable(spark, f"{folder}/product_catalog", T.StructType([*PRODUCTS, *ORIGIN]), ["product_id"])
     quarantine = AppendTable(spark, f"{folder}/rejected_products", REJECTED)
@@ -44,7 +47,7 @@ def upsert_product_catalog(spark: SparkSession, input_dir: str, output_dir: str
         lambda: quarantine.append(rejected, quarantine.next_version()),
     )
 
-    published = write_parquet(catalogue.read(), f"{folder}/grocery_products.parquet")
+    published = swap_in_parquet(catalogue.read(), published_path)
     compared = published.join(original.select("product_id", F.lit(True).alias("was_listed")), "product_id", "left")
     action = F.when(F.isnull("file_path"), "kept").when(F.col("was_listed"), "updated").otherwise("inserted")
     return compared.select(*PRODUCTS.names, action.alias("action"))

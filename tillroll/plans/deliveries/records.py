@@ -9,24 +9,31 @@ from tillroll.sources.files import with_content
 from tillroll.sources.tables import read_file_table
 
 DELIVERIES = "csv_deliveries"
+BYTE_ORDER_MARK = "\ufeff"
 
 
-def delivered_files(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:
-    """``file_path``, ``delivered_at`` and ``content`` of the files delivered to one folder."""
-    files = read_file_table(spark, input_dir, DELIVERIES).where(F.col("file_path").startswith(f"{folder}/"))
+def delivered_files(spark: SparkSession, input_dir: str, folder: str | None = None) -> DataFrame:
+    """``file_path``, ``delivered_at`` and ``content`` of the delivered files, whatever their names; all or one folder's."""
+    files = read_file_table(spark, input_dir, DELIVERIES)
+    if folder:
+        files = files.where(F.col("file_path").startswith(f"{folder}/"))
     return with_content(files).select("file_path", "delivered_at", F.col("content").cast("string"))
 
 
+def split_files(files: DataFrame) -> DataFrame:
+    """A row per ``record`` in place of each ``content``, with its ``fields`` and its ``place``, 0 for the header."""
+    kept = [name for name in files.columns if name != "content"]
+    records = split_records(F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", ""))
+    return files.select(*kept, F.posexplode(records).alias("place", "record")).withColumn("fields", split_fields("record"))
+
+
 def text_records(files: DataFrame, schema: StructType) -> DataFrame:
     """A row per record after the header: its file's columns, its ``place``, the ``record`` itself and ``n_fields``.
 
     The fields follow as text, bound to the names of ``schema`` by position.
     """
-    kept = [name for name in files.columns if name != "content"]
-    records = files.select(*kept, F.posexplode(split_records("content")).alias("place", "record")).where("place > 0")
     fields = {name: F.get("fields", place) for place, name in enumerate(schema.names)}
-    split = records.withColumn("fields", split_fields("record"))
-    return split.withColumns({"n_fields": F.size("fields"), **fields}).drop("fields")
+    return split_files(files).where("place > 0").withColumns({"n_fields": F.size("fields"), **fields}).drop("fields")
 
 
 def typed_fields(schema: StructType) -> list[Column]:

@@ -1,15 +1,12 @@
-"""Reading the folders of the tree ``csv_deliveries``, with a declared schema or to find one."""
+"""Reading the folders of delivered CSV files, with a declared schema or to find one."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, parse_date, split_fields
-from tillroll.plans.deliveries.records import DELIVERIES, any_misfit, typed_fields
+from tillroll.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, parse_date
+from tillroll.plans.deliveries.records import any_misfit, delivered_files, split_files, text_records, typed_fields
 from tillroll.registry import job
-from tillroll.sources import storage
-from tillroll.sources.csv import read_csv
-from tillroll.sources.files import first_line, list_files
-from tillroll.sources.schemas import STRING, TABLES, columns
+from tillroll.sources.schemas import TABLES
 from tillroll.workspace import materialize
 
 LEADING_ZERO_PATTERN = r"^0\d+\z"
@@ -17,21 +14,17 @@ LEADING_ZERO_PATTERN = r"^0\d+\z"
 
 @job
 def csv_scan_typed(
-    spark: SparkSession, input_dir: str, folder: str = "orders", table: str = "grocery_orders"
+    spark: SparkSession, input_dir: str, folder: str = "orders", layout: str = "grocery_orders"
 ) -> DataFrame:
     """Read a folder of delivered files with a table's schema, keeping every record and marking the malformed ones.
 
-    A field that does not fit its type is null while the record's other fields stay. A record is malformed if it has
-    such a field, or too few or too many fields.
+    ``layout`` names that table. A field that does not fit its type is null while the record's other fields stay. A
+    record is malformed if it has such a field, or too few or too many fields.
     """
-    root, schema = f"{input_dir}/{DELIVERIES}", TABLES[table]
-    as_text = columns(**dict.fromkeys([*schema.names, "_misshapen"], STRING))
-    records = read_csv(spark, f"{root}/{folder}", as_text, columnNameOfCorruptRecord="_misshapen", columnPruning=False)
-    return records.select(
-        _path_under(spark, root).alias("file_path"),
-        *typed_fields(schema),
-        (F.isnotnull("_misshapen") | any_misfit(schema)).alias("malformed"),
-    )
+    schema = TABLES[layout]
+    is_malformed = (F.col("n_fields") != len(schema)) | any_misfit(schema)
+    records = text_records(delivered_files(spark, input_dir, folder), schema)
+    return records.select("file_path", *typed_fields(schema), is_malformed.alias("malformed"))
 
 
 @job
@@ -40,38 +33,35 @@ def csv_scan_inferred(spark: SparkSession, input_dir: str) -> DataFrame:
 
     ``n_leading_zero`` warns of ids that a numeric type would change. A folder's first file names its columns.
     """
-    root = f"{input_dir}/{DELIVERIES}"
-    first_files = list_files(spark, root).where("n_bytes > 0").groupBy("root", _folder_of(F.col("file_path")))
-    headers = materialize(
-        first_files.agg(F.min("file_path").alias("file_path"))
-        .select("folder", first_line().alias("header"))
-        .select("folder", F.posexplode(split_fields("header")).alias("place", "column_name"))
-    )
-    names = [f"field_{place}" for place in range(1 + (headers.agg(F.max("place")).first()[0] or 0))]
-    records = read_csv(spark, root, columns(**dict.fromkeys(names, STRING)))
-    values = records.select(_folder_of(_path_under(spark, root)), F.posexplode(F.array(*names)).alias("place", "value"))
-
-    value = F.col("value")
+    records = split_files(delivered_files(spark, input_dir)).withColumn("folder", F.substring_index("file_path", "/", 1))
+    fields = records.select("folder", "file_path", "place", F.posexplode("fields").alias("position", "field"))
+    is_header = F.col("place") == 0
+    value = F.when(~is_header, F.col("field"))
     fits = {
         "integer": value.rlike(INTEGER_PATTERN),
         "double": value.rlike(DECIMAL_PATTERN),
         "date": F.when(value.isNotNull(), parse_date(value).isNotNull()),
     }
-    profiles = values.groupBy("folder", "place").agg(
-        F.coalesce(*(F.when(F.every(test), name) for name, test in fits.items())).alias("inferred_type"),
+    profiles = fields.groupBy("folder", "position").agg(
+        F.min(F.when(is_header, F.struct("file_path", "field"))).alias("header"),
+        F.coalesce(*(F.when(F.every(test), name) for name, test in fits.items()), F.lit("string")).alias("inferred_type"),
         F.count(value).alias("n_values"),
-        F.count_if(value.isNull()).alias("n_missing"),
+        F.count_if(~is_header).alias("n_fields"),
         F.count_if(value.rlike(LEADING_ZERO_PATTERN)).alias("n_leading_zero"),
     )
-    described = headers.join(profiles, ["folder", "place"], "left").fillna(0).fillna({"inferred_type": "string"})
-    return described.withColumn("place", F.col("place") + 1).withColumnRenamed("place", "position")
-
-
-def _folder_of(file_path: Column) -> Column:
-    return F.substring_index(file_path, "/", 1).alias("folder")
-
-
-def _path_under(spark: SparkSession, root: str) -> Column:
-    """The path, relative to ``root``, of the file that a row was read from."""
-    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(storage.full_path(spark, root)) + 2))
+    profiles = materialize(profiles)
+    # Every header and every record has a first field.
+    folders = profiles.where("position = 0").selectExpr("folder", "header.file_path AS first_file", "n_fields AS n_records")
+    return (
+        profiles.join(folders, "folder")
+        .where("header.file_path = first_file")
+        .selectExpr(
+            "folder",
+            "position + 1 AS position",
+            "header.field AS column_name",
+            "inferred_type",
+            "n_values",
+            "n_records - n_values AS n_missing",
+            "n_leading_zero",
+        )
+    )

@@ -11,15 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tillroll.functions.text import path_basename
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.ordering import dedupe_by_key
 from tillroll.plans.photos.store import MODEL_SIDE, PHOTO_SUFFIX, is_photo, square_rgb, stored_files
 from tillroll.registry import job
 from tillroll.sources import storage
-from tillroll.sources.files import list_files, with_content, write_files
+from tillroll.sources.files import find_files, list_files, with_content, write_files
 from tillroll.sources.jpeg import encode_jpeg, read_header
 from tillroll.sources.pictures import Picture, in_waves, map_pictures
 from tillroll.sources.schemas import INT, STRING, columns
-from tillroll.workspace import output_folder
+from tillroll.workspace import materialize, output_folder, release
 
 log = logging.getLogger(__name__)
 
@@ -62,27 +61,29 @@ def resize_photos(files: DataFrame, output_dir: str, side: int = MODEL_SIDE, qua
     def to_jpeg(picture: Picture) -> tuple[bytes]:
         return (encode_jpeg(square_rgb(picture, side), quality, comment=picture.file_path),)
 
-    done = _stored_names(spark, folder)
+    names = photos.select("filename").distinct()
+    done = _stored_names(names, folder)
     pending = lookup_join(photos, done, "filename", "left_anti")
     decoded = []
     for wave in in_waves(pending):
         resized = map_pictures(wave, to_jpeg, "content binary").withColumn("filename", path_basename("file_path"))
-        chosen = dedupe_by_key(resized, ["filename"], ["file_path"])
+        sources = resized.groupBy("filename").agg(F.min("file_path").alias("first"), F.count("*").alias("n_sources"))
+        contested = lookup_join(resized, materialize(sources.where("n_sources > 1")), "filename", "left")
+        chosen = contested.where("first IS NULL OR file_path = first")
         write_files(chosen.withColumn("file_path", F.col("filename")), folder)
-        decoded.append(resized.select("file_path"))
+        decoded.append(materialize(resized.select("file_path")))
+        release(resized)
 
     undecoded = pending.select("file_path").join(reduce(DataFrame.union, decoded), "file_path", "left_anti")
     n_bad = storage.write_parquet(undecoded, f"{output_dir}/bad_photos").count()
     log.info("%d of %d photos are resized; any others are listed in bad_photos", n_found - n_bad, n_found)
-
-    names = photos.select("filename").distinct()
     return names.join(done.withColumn("was_done", F.lit(True)), "filename", "left").fillna(False)
 
 
-def _stored_names(spark: SparkSession, folder: str) -> DataFrame:
-    if not storage.exists(spark, folder):
-        return storage.no_rows(spark, columns(filename=STRING))
-    return list_files(spark, folder).select(F.col("file_path").alias("filename"))
+def _stored_names(names: DataFrame, folder: str) -> DataFrame:
+    if not storage.exists(names.sparkSession, folder):
+        return storage.no_rows(names.sparkSession, names.schema)
+    return find_files(names.toDF("file_path"), folder).select(F.col("file_path").alias("filename"))
 
 
 def read_resized(spark: SparkSession, output_dir: str, names: DataFrame | None = None) -> DataFrame:
@@ -96,9 +97,11 @@ def read_resized(spark: SparkSession, output_dir: str, names: DataFrame | None =
     def header(contents: pa.Array) -> pa.Array:
         return pa.array([read_header(content or b"") for content in contents.to_pylist()], header_type)
 
-    files = list_files(spark, f"{output_dir}/{RESIZED}")
-    if names is not None:
-        files = names.join(files, F.col("filename") == F.col("file_path"), "left")
+    if names is None:
+        files = list_files(spark, f"{output_dir}/{RESIZED}")
+    else:
+        found = find_files(names.selectExpr("filename AS file_path"), f"{output_dir}/{RESIZED}")
+        files = names.join(found, F.col("filename") == F.col("file_path"), "left")
     described = with_content(files).withColumn("header", header("content")).select("*", "header.*")
     return described.drop("header").withColumnRenamed("comment", "source_path")
 

@@ -1,6 +1,7 @@
 """The grocery export that basket analysis starts from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans.grocery import describe_lines, multi_item_orders, order_lines
 from tillroll.registry import job
@@ -20,7 +21,9 @@ def clean_order_lines(
     """
     lines = order_lines(spark, input_dir)
     orders = read_table(spark, input_dir, "grocery_orders").join(multi_item_orders(lines), "order_id", "left_semi")
-    described = describe_lines(lines, orders, read_table(spark, input_dir, "grocery_products"))
+    products = read_table(spark, input_dir, "grocery_products")
+    described = describe_lines(lines, orders, products)
     if n_files:
         described = described.repartition(n_files)
-    return write_csv(described, f"{output_folder(spark, output_dir)}/cleaned_order_lines")
+    has_line_breaks = not products.where(F.col("product_name").rlike(r"[\r\n]")).isEmpty()
+    return write_csv(described, f"{output_folder(spark, output_dir)}/cleaned_order_lines", has_line_breaks)

@@ -1,66 +1,71 @@
-"""Headed UTF-8 CSV in which inner quotes are doubled, backslashes are literal and spaces are kept."""
+"""Headed UTF-8 CSV in which spaces are kept and, by default, inner quotes are doubled and backslashes are literal.
+
+Lines may end in LF or CRLF, also within one file, and lines that are empty or hold only spaces are skipped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.sources.schemas import STRING, columns
 from tillroll.sources.storage import require
 
+DOUBLED_QUOTE = '"'
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
+    "escape": DOUBLED_QUOTE,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 # Reader options under which only an unquoted empty field is null, and "" stays empty text.
 KEEP_EMPTY_TEXT = {"nullValue": "\0"}
-SPLIT_BYTES = 32 * 1024 * 1024
-
-
-def worth_splitting(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> bool:
-    """Whether ``path`` has a file large enough to share among tasks, and no record that spans several lines."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
-    if lines.where(F.col("_metadata.file_size") > split_bytes).isEmpty():
-        return False
-    quoted = lines.where(F.col("value").contains('"'))
-    return quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    multiline: bool | None = None,
-    **options: str | bool,
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False, **options: str | bool
 ) -> DataFrame:
     """Read a CSV file or folder. Fields bind to ``schema`` by position; without one, all columns are text.
 
-    A quoted field can hold a line break only if each file is parsed by one task. ``multiline`` says whether
-    that is needed, and left out it is found out from the files. ``options`` go to Spark's reader, for example
-    ``inferSchema=True`` or another ``escape``.
+    Every line is a record, so a file of any size is shared among tasks and a stray quote spoils only its own line.
+    With ``multiline`` a quoted field may hold line breaks, at the price that each file is parsed by one task.
+    ``options`` go to Spark's reader, for example ``inferSchema=True`` or another ``escape``.
     """
-    require(spark, path)
-    if multiline is None:
-        multiline = not worth_splitting(spark, path)
-    settings = {**DIALECT, "multiLine": multiline, "recursiveFileLookup": True, **options}
-    return spark.read.options(**settings).csv(path, schema=schema)
+    reader = spark.read.options(**{**DIALECT, "recursiveFileLookup": True, **options})
+    if not multiline:
+        return reader.csv(require(spark, path), schema)
+
+    # Left to itself, Spark would take the header's line end for that of all lines.
+    as_text = schema and columns(**dict.fromkeys(schema.names, STRING))
+    text = reader.csv(require(spark, path), as_text, multiLine=True, lineSep="\n")
+    names = [name.removesuffix("\r") for name in text.columns]
+    *others, last = fields = [f"field_{place}" for place in range(len(names))]
+    is_blank = F.col(fields[0]).rlike(r"^ *\r?\z") & (F.size(F.array_compact(F.array(*fields))) == 1)
+    unended = F.when(F.col(last) != "\r", F.regexp_replace(last, r"\r\z", ""))
+    records = text.toDF(*fields).where(~is_blank.eqNullSafe(True)).select(*others, unended).toDF(*names)
+    return _typed(records, schema) if schema else records
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_by_name(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False, **options: str | bool
+) -> DataFrame:
     """Take the columns of ``schema`` from CSV by their header names, in any order or case.
 
     Other columns are ignored, and a value that does not fit its type becomes null.
     """
-    text = read_csv(spark, path, enforceSchema=False, **KEEP_EMPTY_TEXT)
+    text = read_csv(spark, path, None, multiline, enforceSchema=False, **options)
     header = {name.lower(): name for name in text.columns}
     absent = [name for name in schema.names if name not in header]
     if absent:
         raise ValueError(f"{path} has no column named {', '.join(absent)}")
-    return text.select(*(text[header[field.name]].try_cast(field.dataType).alias(field.name) for field in schema))
+    return _typed(text.select(*(text[header[name]].alias(name) for name in schema.names)), schema)
 
 
-def write_csv(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the folder of CSV files at ``path`` and return its rows as read back."""
+def write_csv(frame: DataFrame, path: str, multiline: bool = False) -> DataFrame:
+    """Replace the folder of CSV files at ``path`` and return its rows as ``read_csv`` reads them back."""
     frame.write.options(**DIALECT).csv(path, mode="overwrite")
-    return read_csv(frame.sparkSession, path, frame.schema, multiline=True)
+    return read_csv(frame.sparkSession, path, frame.schema, multiline)
+
+
+def _typed(text: DataFrame, schema: StructType) -> DataFrame:
+    return text.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))

@@ -4,19 +4,19 @@ Executors do the listing, reading and writing. Unlike Spark's own file sources,
 names that start with ``_`` or ``.``, and no index of all files has to fit one machine.
 """
 
-import codecs
-import io
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillroll.sources import storage
-from tillroll.workspace import materialize, rereadable
+from tillroll.workspace import materialize, rereadable, spread_by
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,7 +34,7 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """A stored list of the files at any depth: ``root``, relative ``file_path``, ``n_bytes`` and ``modified_at`` (UTC).
 
-    The folders directly under the root are shared among the executors.
+    The folders into which the tree first branches are shared among the executors.
     """
     uri = storage.full_uri(spark, storage.require(spark, root))
     top_level = _expand_folders(storage.small_table(spark, [("", True)], ENTRY_COLUMNS), uri, descend=False)
@@ -42,31 +42,49 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return materialize(entries.where("NOT is_folder").drop("is_folder")).withColumn("root", F.lit(uri))
 
 
+def find_files(paths: DataFrame, root: str) -> DataFrame:
+    """The rows of ``list_files`` for those values of ``file_path`` that exist, without listing any folder."""
+    spark = paths.sparkSession
+    uri, schema = storage.full_uri(spark, root), to_arrow_schema(StructType.fromDDL(ENTRY_COLUMNS))
+
+    def look_up(batches: Batches) -> Batches:
+        filesystem, folder = _open(uri)
+        for batch in batches:
+            entries = filesystem.get_file_info([_inside(folder, path) for path in batch["file_path"].to_pylist()])
+            yield from _entry_batches([entry for entry in entries if entry.is_file], folder, schema)
+
+    wanted = spread_by(paths.select("file_path"), "file_path")
+    return materialize(wanted.mapInArrow(look_up, ENTRY_COLUMNS).drop("is_folder")).withColumn("root", F.lit(uri))
+
+
 def _expand_folders(entries: DataFrame, root_uri: str, descend: bool) -> DataFrame:
-    """Replace every folder among ``entries`` by what it holds. A task lists one folder at a time."""
+    """Replace the folders among ``entries`` by what they hold: all of them, or until there are several to share."""
 
     def expand(batches: Batches) -> Batches:
         filesystem, root = _open(root_uri)
         for batch in batches:
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
             yield batch.filter(~is_folder)
-            folders = batch["file_path"].filter(is_folder).to_pylist()
-            while folders:
-                found = [
-                    {
-                        "file_path": entry.path[len(root) :].lstrip("/"),
-                        "is_folder": entry.type == fs.FileType.Directory,
-                        "n_bytes": entry.size,
-                        "modified_at": entry.mtime,
-                    }
-                    for entry in filesystem.get_file_info(fs.FileSelector(posixpath.join(root, folders.pop())))
-                ]
-                folders += [entry["file_path"] for entry in found if descend and entry["is_folder"]]
-                yield pa.RecordBatch.from_pylist(found, schema=batch.schema)
+            paths = batch["file_path"].filter(is_folder).to_pylist()
+            folders = [fs.FileInfo(posixpath.join(root, path), fs.FileType.Directory) for path in paths]
+            while folders and (descend or len(folders) == 1):
+                found = filesystem.get_file_info(fs.FileSelector(folders.pop().path))
+                folders += [entry for entry in found if entry.type == fs.FileType.Directory]
+                yield from _entry_batches([entry for entry in found if entry.is_file], root, batch.schema)
+            yield from _entry_batches(folders, root, batch.schema)
 
     return entries.mapInArrow(expand, ENTRY_COLUMNS)
 
 
+def _entry_batches(entries: list[fs.FileInfo], root: str, schema: pa.Schema) -> Batches:
+    for start in range(0, len(entries), FILES_PER_TASK):
+        rows = [
+            (entry.path[len(root) :].lstrip("/"), not entry.is_file, entry.size, entry.mtime)
+            for entry in entries[start : start + FILES_PER_TASK]
+        ]
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+
+
 def with_content(files: DataFrame) -> DataFrame:
     """Add each file's bytes as ``content`` to rows of ``list_files``. A table that has them already stays as it is.
 
@@ -78,20 +96,10 @@ def with_content(files: DataFrame) -> DataFrame:
     n_files, n_bytes = files.agg(F.count("*"), F.sum("n_bytes")).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(cores, n_files // FILES_PER_TASK, (n_bytes or 0) // BYTES_PER_TASK)
-    return files.repartition(n_tasks).withColumn("content", _read_each(lambda stream: stream.read()))
-
-
-def first_line() -> Column:
-    """For a row of ``list_files``: the first line of the UTF-8 file that is not blank."""
-
-    def read(stream: pa.NativeFile) -> bytes:
-        lines = (line.rstrip(b"\r\n") for line in io.BufferedReader(stream))
-        return next(filter(None, lines), b"").removeprefix(codecs.BOM_UTF8)
-
-    return _read_each(read).cast("string")
+    return files.repartition(n_tasks).withColumn("content", _content())
 
 
-def _read_each(read: Callable[[pa.NativeFile], bytes]) -> Column:
+def _content() -> Column:
     @F.arrow_udf("binary")
     def read_files(roots: pa.Array, paths: pa.Array) -> pa.Array:
         opened = {root: _open(root) for root in roots.drop_null().unique().to_pylist()}
@@ -99,7 +107,7 @@ def _read_each(read: Callable[[pa.NativeFile], bytes]) -> Column:
         def read_file(root: str, path: str) -> bytes:
             filesystem, folder = opened[root]
             with filesystem.open_input_file(posixpath.join(folder, path)) as stream:
-                return read(stream)
+                return stream.read()
 
         files = zip(roots.to_pylist(), paths.to_pylist())
         return pa.array([path and read_file(root, path) for root, path in files], pa.binary())
@@ -114,12 +122,11 @@ def write_files(files: DataFrame, root: str) -> int:
     A file is moved into place only when it is complete, so a lost executor or a stopped job leaves no part files.
     """
     spark = files.sparkSession
-    uri = storage.full_uri(spark, root)
+    uri, staging = storage.full_uri(spark, root), f".unfinished-{uuid.uuid4().hex}"
 
     def write(batches: Batches) -> Batches:
         filesystem, folder = _open(uri)
-        unfinished = f"{folder}.unfinished/{uuid.uuid4().hex}"
-        filesystem.create_dir(posixpath.dirname(unfinished))
+        unfinished = f"{folder}{staging}/{uuid.uuid4().hex}"
         for batch in batches:
             targets = [_inside(folder, path) for path in batch["file_path"].to_pylist()]
             for parent in {posixpath.dirname(target) for target in targets}:
@@ -132,8 +139,12 @@ def write_files(files: DataFrame, root: str) -> int:
 
     hadoop_filesystem, location = storage.locate(spark, root)
     hadoop_filesystem.mkdirs(location)
-    written = files.select("file_path", "content").mapInArrow(write, "n_files bigint")
-    return written.agg(F.sum("n_files")).first()[0] or 0
+    hadoop_filesystem.mkdirs(location.suffix(staging))
+    try:
+        written = files.select("file_path", "content").mapInArrow(write, "n_files bigint")
+        return written.agg(F.sum("n_files")).first()[0] or 0
+    finally:
+        hadoop_filesystem.delete(location.suffix(staging), True)
 
 
 def _inside(folder: str, path: str) -> str:

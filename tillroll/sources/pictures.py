@@ -1,12 +1,12 @@
 """Decoding JPEG and PNG files on the executors, with the codecs that come with Spark."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 from tillroll.functions.text import path_basename
 from tillroll.limits import WAVE_PHOTOS
 from tillroll.sources.files import with_content, write_files
+from tillroll.sources.jpeg import reaches_its_end
 from tillroll.sources.storage import read_parquet, write_parquet
 from tillroll.workspace import scratch_folder, scratch_scope
 
-JPEG_START, JPEG_END, PNG_START = b"\xff\xd8\xff", b"\xff\xd9", b"\x89PNG\r\n\x1a\n"
+JPEG_START, PNG_START = b"\xff\xd8\xff", b"\x89PNG\r\n\x1a\n"
 # A PNG's layout is its bit depth and colour type, in hexadecimal. Spark keeps the low byte of 16-bit grey, so such a
 # file is given the 8-bit layout of the same width, whose first channel is the high byte.
 PNG_LAYOUT_AT = 25
@@ -40,6 +41,7 @@ class Picture:
 
 
 Describe = Callable[[Picture], tuple]
+DescribeBatch = Callable[[Iterable[Picture]], Iterable[tuple]]
 
 
 def to_rgb(pixels: np.ndarray) -> np.ndarray:
@@ -64,6 +66,11 @@ def map_pictures(files: DataFrame, describe: Describe, columns: str, path: str |
     The bytes decide the format, never the name. The pixels go straight from the decoder to ``describe`` in the same
     task. The table replaces the one at ``path``, if given.
     """
+    return map_picture_batches(files, lambda pictures: map(describe, pictures), columns, path)
+
+
+def map_picture_batches(files: DataFrame, describe: DescribeBatch, columns: str, path: str | None = None) -> DataFrame:
+    """``map_pictures`` with a function that describes a few pictures at a time."""
     spark, schema = files.sparkSession, StructType.fromDDL(f"file_path string, {columns}")
     path = path or scratch_folder(spark)
     arrow_schema = to_arrow_schema(schema)
@@ -71,8 +78,8 @@ def map_pictures(files: DataFrame, describe: Describe, columns: str, path: str |
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, PICTURES_PER_BATCH):
-                pictures = _pictures(batch.slice(start, PICTURES_PER_BATCH))
-                rows = [(picture.file_path, *describe(picture)) for picture in pictures]
+                pictures = list(_pictures(batch.slice(start, PICTURES_PER_BATCH)))
+                rows = [(picture.file_path, *values) for picture, values in zip(pictures, describe(pictures))]
                 yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
     for number, wave in enumerate(in_waves(files)):
@@ -88,7 +95,7 @@ def _decoded(files: DataFrame) -> DataFrame:
     hexadecimal form of its path, which is safe on any file system and needs no join to be undone.
     """
     spark, scratch = files.sparkSession, scratch_folder(files.sparkSession, "pictures")
-    n_files = write_files(_scratch_copies(with_content(files).where(_looks_whole())), scratch)
+    n_files = write_files(_scratch_copies(_whole_pictures(with_content(files))), scratch)
 
     name, layout = (F.regexp_extract("image.origin", r"/n\d+/([0-9A-F/]+)\.(\w+)$", group) for group in (1, 2))
     file_path = F.unhex(F.replace(name, F.lit("/"))).cast("string")
@@ -112,11 +119,16 @@ def _scratch_copies(files: DataFrame) -> DataFrame:
     return files.select(copy_path.alias("file_path"), F.coalesce(*relabelled, content).alias("content"))
 
 
-def _looks_whole() -> Column:
-    """Whether ``content`` is a PNG, or a JPEG that has its end. The decoder would fill a cut-off JPEG with grey."""
-    content = F.col("content")
-    is_jpeg = F.startswith(content, F.lit(JPEG_START)) & F.contains(content, F.lit(JPEG_END))
-    return is_jpeg | F.startswith(content, F.lit(PNG_START))
+def _whole_pictures(files: DataFrame) -> DataFrame:
+    """The PNG files, and the JPEG files that have their end. The decoder would fill a cut-off JPEG with grey."""
+
+    def is_whole(content: bytes) -> bool:
+        return content.startswith(PNG_START) or (content.startswith(JPEG_START) and reaches_its_end(content))
+
+    def keep_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter([is_whole(content.as_py() or b"") for content in batch["content"]]) for batch in batches)
+
+    return files.select("file_path", "content").mapInArrow(keep_whole, "file_path string, content binary")
 
 
 def _pictures(decoded: pa.RecordBatch) -> Iterator[Picture]:

@@ -56,6 +56,11 @@ FILE_TABLES = {
     "csv_deliveries": columns(file_path=STRING, delivered_at=T.TimestampNTZType(), content=STRING),
 }
 
-TABLES = GROCERY_TABLES | FASHION_TABLES | FILE_TABLES
+IMAGE_NETWORKS = columns(network_id=BIGINT, network_name=STRING, content=T.BinaryType())
+
+TABLES = GROCERY_TABLES | FASHION_TABLES | FILE_TABLES | {"image_networks": IMAGE_NETWORKS}
+
+# The catalogues, whose texts may hold line breaks. In other CSV tables every line is a record, unless declared.
+FREE_TEXT_TABLES = {"grocery_products", "grocery_aisles", "grocery_departments", "fashion_articles"}
 
 CLEAN_TRANSACTIONS = columns(t_dat_date=T.DateType(), customer_id=STRING, article_id=STRING, price=DOUBLE)

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
+from itertools import count
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -87,11 +88,16 @@ def write_json(spark: SparkSession, document: dict, path: str) -> None:
         stream.write(json.dumps(document, indent=2).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
-    """The content of a small JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     filesystem, location = locate(spark, require(spark, path))
     with closing(filesystem.open(location)) as stream:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes()
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The content of a small JSON file."""
+    return json.loads(read_bytes(spark, path))
 
 
 @contextmanager
@@ -120,3 +126,21 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     stored = read_parquet(frame.sparkSession, path, frame.schema)
     return stored.select(*frame.columns) if partition_by else stored
+
+
+def swap_in_parquet(frame: DataFrame, path: str) -> DataFrame:
+    """Replace a table that others may be reading. It is written beside ``path`` and takes its place when it is whole."""
+    write_parquet(frame, f"{path}.next")
+    finish_swap(frame.sparkSession, path)
+    return read_parquet(frame.sparkSession, path, frame.schema)
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Move a whole successor into place, if there is one. The table it replaces is kept as ``<path>.old-<number>``."""
+    if not is_finished(spark, f"{path}.next"):
+        return
+    kept = next(old for number in count() if not exists(spark, old := f"{path}.old-{number}"))
+    for source, target in [(path, kept), (f"{path}.next", path)]:
+        filesystem, location = locate(spark, source)
+        if filesystem.exists(location) and not filesystem.rename(location, locate(spark, target)[1]):
+            raise OSError(f"Could not move {source} to {target}")

@@ -1,12 +1,45 @@
 """The tables of an input folder, by name, in whichever form they were delivered."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import storage
-from tillroll.sources.csv import KEEP_EMPTY_TEXT, read_csv, read_csv_by_name
+from tillroll.sources.csv import DOUBLED_QUOTE, KEEP_EMPTY_TEXT, read_csv, read_csv_by_name
 from tillroll.sources.files import list_files
-from tillroll.sources.schemas import GROCERY_TABLES, TABLES
+from tillroll.sources.schemas import FREE_TEXT_TABLES, GROCERY_TABLES, TABLES
+
+
+class Inputs(str):
+    """An input folder with exceptions for single tables. Every job takes one as its ``input_dir``.
+
+    ``paths`` says where a table lies instead: Parquet if the name ends in ``.parquet``, and otherwise CSV or a folder
+    tree. ``escapes`` gives the character before inner quotes in a CSV table that does not double them. ``multiline``
+    names the CSV tables, besides the catalogues, whose fields may hold line breaks.
+    """
+
+    def __new__(
+        cls,
+        folder: str,
+        paths: Mapping[str, str] | None = None,
+        escapes: Mapping[str, str] | None = None,
+        multiline: Iterable[str] = (),
+    ) -> "Inputs":
+        inputs = super().__new__(cls, folder)
+        inputs.paths, inputs.escapes, inputs.multiline = paths or {}, escapes or {}, FREE_TEXT_TABLES.union(multiline)
+        if unknown := sorted({*inputs.paths, *inputs.escapes, *inputs.multiline} - set(TABLES)):
+            raise ValueError(f"There is no table named {', '.join(unknown)}")
+        return inputs
+
+    @classmethod
+    def of(cls, input_dir: str) -> "Inputs":
+        """``input_dir`` itself, or the plain folder that it names."""
+        return input_dir if isinstance(input_dir, cls) else cls(input_dir)
+
+    def csv_options(self, name: str) -> dict[str, str | bool]:
+        """How to read a table's CSV files."""
+        return {"escape": self.escapes.get(name, DOUBLED_QUOTE), "multiline": name in self.multiline, **KEEP_EMPTY_TEXT}
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -17,9 +50,8 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     path, schema = find_table(spark, input_dir, name, ".parquet", ".csv"), TABLES[name]
     if path.endswith(".parquet"):
         return storage.read_parquet(spark, path, schema)
-    if name in GROCERY_TABLES:
-        return read_csv(spark, path, schema, **KEEP_EMPTY_TEXT)
-    return read_csv_by_name(spark, path, schema)
+    read = read_csv if name in GROCERY_TABLES else read_csv_by_name
+    return read(spark, path, schema, **Inputs.of(input_dir).csv_options(name))
 
 
 def read_file_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -35,8 +67,9 @@ def read_file_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame
 
 
 def find_table(spark: SparkSession, input_dir: str, name: str, *endings: str) -> str:
-    """The path of a table, with the first of the ``endings`` that exists."""
-    paths = [f"{input_dir}/{name}{ending}" for ending in endings]
+    """The path of a table: its own if it has one, or else in the folder with the first of the ``endings`` that exists."""
+    own_path = Inputs.of(input_dir).paths.get(name)
+    paths = [own_path.rstrip("/")] if own_path else [f"{input_dir}/{name}{ending}" for ending in endings]
     for path in paths:
         if storage.exists(spark, path):
             return path

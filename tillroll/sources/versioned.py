@@ -17,6 +17,8 @@ from tillroll.sources.schemas import BIGINT, columns
 from tillroll.workspace import rereadable
 
 VERSION, SNAPSHOT, LAYOUT = "version=", "snapshot=", "_layout.json"
+# A table of distinct keys that rows must match, or several such tables.
+Keys = DataFrame | Sequence[DataFrame]
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class _VersionedTable:
 class AppendTable(_VersionedTable):
     """A table to which each version adds rows."""
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: Keys = ()) -> DataFrame:
         """The rows of all finished versions, or of those ``before`` one; all, or those with a key in ``only``."""
         before = self.next_version() if before is None else before
         if not before:
@@ -75,7 +77,7 @@ class UpsertTable(_VersionedTable):
         layout = storage.read_json(spark, f"{path}/{LAYOUT}")
         return cls(spark, path, StructType.fromJson(layout["schema"]), layout["keys"])
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: Keys = ()) -> DataFrame:
         """The current rows, or those as they stood ``before`` a version; all, or those with a key in ``only``."""
         layers = self._layers(self.next_version() if before is None else before)
         if not layers:
@@ -109,13 +111,10 @@ class UpsertTable(_VersionedTable):
         return layers
 
 
-def _narrowed(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The rows that match a table of distinct keys.
-
-    Days and order ids grow with time, so the range of the first key column lets Parquet skip most old files.
-    """
-    if keys is None:
-        return rows
-    keys, first = rereadable(keys), keys.columns[0]
-    lowest, highest = keys.agg(F.min(first), F.max(first)).first()
-    return rows.where(F.col(first).between(F.lit(lowest), F.lit(highest))).join(keys, keys.columns, "left_semi")
+def _narrowed(rows: DataFrame, only: Keys) -> DataFrame:
+    """Days and order ids grow with time, so the range of a first key column lets Parquet skip most old files."""
+    for keys in map(rereadable, [only] if isinstance(only, DataFrame) else only):
+        first = keys.columns[0]
+        lowest, highest = keys.agg(F.min(first), F.max(first)).first()
+        rows = rows.where(F.col(first).between(F.lit(lowest), F.lit(highest))).join(keys, keys.columns, "left_semi")
+    return rows

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.sources.csv import DIALECT, KEEP_EMPTY_TEXT
+from tillroll.sources.csv import DIALECT
 from tillroll.sources.schemas import FILE_TABLES, TABLES
 from tillroll.sources.storage import full_path
-from tillroll.sources.tables import find_table
+from tillroll.sources.tables import Inputs, find_table
 from tillroll.workspace import scratch_scope
 
 BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,8 +42,9 @@ def read_stream(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> D
     reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=MAX_FILE_AGE)
     if folder.endswith(".parquet"):
         return reader.schema(TABLES[name]).parquet(folder)
-    if folder.endswith(".csv"):
-        return reader.csv(folder, TABLES[name], multiLine=True, enforceSchema=False, **DIALECT, **KEEP_EMPTY_TEXT)
+    if name not in FILE_TABLES:
+        options = DIALECT | Inputs.of(input_dir).csv_options(name)
+        return reader.options(**options).csv(folder, TABLES[name], enforceSchema=False)
 
     files = reader.load(folder, "binaryFile", BINARY_FILE_COLUMNS, recursiveFileLookup=True)
     file_path = F.substr("path", F.lit(len(full_path(spark, folder)) + 2))
