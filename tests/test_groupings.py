@@ -82,16 +82,21 @@ def test_segment_counts_are_measured_on_their_own_centres(spark, sample_dir, fig
         assert trial["silhouette"] == pytest.approx(plain_silhouette(between_points, distances.argmin(axis=1)))
 
 
-def test_shopper_segments_are_compact(spark, sample_dir):
+def test_shopper_segments_are_compact_and_follow_from_the_saved_centres(spark, sample_dir, tmp_path):
     lines = sql_frame(sample_dir, DEPARTMENT_LINES_SQL)
     counts = lines.pivot_table("n_lines", "user_id", "department_id", fill_value=0)
-    found = shopper_segments(spark, sample_dir).toPandas().set_index("user_id").sort_index()
+    found = shopper_segments(spark, sample_dir, str(tmp_path)).toPandas().set_index("user_id").sort_index()
     assert found.n_lines.to_dict() == counts.sum(axis=1).to_dict()
     assert found.top_department_id.to_dict() == counts.idxmax(axis=1).to_dict()
-    assert_compact(counts.div(counts.sum(axis=1), axis=0), found.segment, k=5, unexplained=0.75)
+    shares = counts.div(counts.sum(axis=1), axis=0)
+    assert_compact(shares, found.segment, k=5, unexplained=0.75)
 
+    model = json.loads((tmp_path / "shopper_segment_model.json").read_text())
+    profiles = shares.reindex(columns=model["departments"], fill_value=0)
+    assert (squared_distances(profiles, model["centres"]).argmin(axis=1) == found.segment).all()
 
-def test_communities_have_high_modularity(spark, shop_dir):
+
+def test_communities_are_connected_and_have_high_modularity(spark, shop_dir):
     links = sql_frame(shop_dir, STRONG_LINKS_SQL)
     found = product_communities(spark, shop_dir).toPandas().set_index("article_id", drop=False)
     members = found.groupby("community_id").article_id
@@ -99,6 +104,12 @@ def test_communities_have_high_modularity(spark, shop_dir):
     assert (found.community_id == members.transform("min")).all()
     assert (found.community_size == members.transform("size")).all()
 
-    inside = links.n[links.node.map(found.community_id) == links.neighbour.map(found.community_id)].sum()
+    inner = links[links.node.map(found.community_id) == links.neighbour.map(found.community_id)]
+    reached = set(found.community_id)
+    while further := set(inner.neighbour[inner.node.isin(reached)]) - reached:
+        reached |= further
+    assert reached == set(found.index)
+
+    inside = inner.n.sum()
     by_chance = ((found.groupby("community_id").strength.sum() / links.n.sum()) ** 2).sum()
     assert inside / links.n.sum() - by_chance >= 0.7

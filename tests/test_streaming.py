@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.support.tables import add_files, add_rows, assert_rows
+from tillroll.sources.versioned import UpsertTable
 from tillroll.streaming import orders, pairs, photos, transactions
 from tillroll.streaming.runner import Pace
 
@@ -85,7 +86,7 @@ def test_an_order_counts_once_per_pair(deliver):
     assert_rows(deliver(pairs.stream_pair_counts, deliveries, min_orders=2), [(10, 11, 2), (10, 12, 2), (11, 12, 2)])
 
 
-def test_orders_that_grow_long_still_count_once_per_pair(deliver, small_limits):
+def test_orders_that_grow_long_still_count_once_per_pair(spark, deliver, small_limits, tmp_path):
     arrivals = [
         {1: range(4), 2: range(9), 3: range(2)},
         {1: range(3, 7), 2: range(8, 12), 3: [6], 4: [6, 11]},
@@ -97,6 +98,17 @@ def test_orders_that_grow_long_still_count_once_per_pair(deliver, small_limits):
     deliveries = [{"order_products_prior": rows, "order_products_train": []} for rows in lines]
     found = deliver(pairs.stream_pair_counts, deliveries, min_orders=2)
     assert_rows(found, [(*pair, n) for pair, n in counts.items() if n >= 2])
+    assert_rows(UpsertTable.open(spark, f"{tmp_path}/out/pair_counts").read(), found.collect())
+
+
+def test_a_batch_publishes_complete_counts_of_just_the_pairs_it_changes(spark, deliver, tmp_path):
+    small = [(order, product) for order in range(10) for product in ((1, 2) if order < 5 else (900, 901))]
+    deliveries = [{"order_products_prior": small, "order_products_train": []}]
+    deliveries.append({"order_products_prior": [(99, product) for product in range(513)]})
+    assert_rows(deliver(pairs.stream_pair_counts, deliveries), [(1, 2, 6), (900, 901, 5)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/pair_counts/version=1"), [(1, 2, 6)])
+    with pytest.raises(ValueError, match="at least 5 orders"):
+        pairs.stream_pair_counts(spark, f"{tmp_path}/inbox", f"{tmp_path}/out", min_orders=2)
 
 
 def test_an_older_photo_never_replaces_a_newer_one(deliver):

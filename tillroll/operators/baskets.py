@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.limits import BASKET_ROWS
-from tillroll.operators.joins import by_heat, lookup_join, tiled_join
-from tillroll.workspace import fits_broadcast, materialize, spread
+from tillroll.operators.joins import by_heat, lookup_join
+from tillroll.operators.ordering import top_k
+from tillroll.workspace import fits_broadcast, materialize, spread, spread_by
 
 PAIR = ["item_a", "item_b"]
 
@@ -119,31 +120,44 @@ def _with_both_ends(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame
 def add_long_baskets(short_counts: DataFrame, long: DataFrame, min_count: int) -> DataFrame:
     """Add the ``long`` baskets to the counts ``n`` from short ones, for every pair that can reach ``min_count``.
 
-    An item in fewer than ``min_count`` long baskets gets there only with a partner it has met in a short basket, so
-    those pairs are looked up in its few long baskets. Only items that are frequent among the long baskets themselves
-    are paired there, tile by tile. A few huge baskets therefore cost no more than their rows.
+    Each item is spared its ``min_count - 1`` longest baskets and paired only in the others. Two items that share
+    ``min_count`` long baskets still meet in the shortest of those, and any other pair needs a short basket. The pairs
+    that have met are then looked up in the spared baskets. A few huge baskets therefore cost no more than their rows.
     """
     keys = long.drop("item").columns
-    reach = materialize(long.groupBy("item").agg(F.count("*").alias("reach")))
-
-    a_is_rarer, fewer = F.col("reach_a") <= F.col("reach_b"), F.least("reach_a", "reach_b")
-    open_pairs = (
-        _with_both_ends(short_counts, reach, "reach")
-        .where((fewer < min_count) & (F.col("n") + fewer >= min_count))
-        .withColumn("rarer", F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b")))
-        .withColumn("item", F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a")))
-    )
-    rare = lookup_join(long, reach.where(F.col("reach") < min_count), "item", "left_semi")
-    probes = lookup_join(open_pairs, rare.withColumnRenamed("item", "rarer"), "rarer")
-    looked_up = probes.join(long, [*keys, "item"], "left_semi").select(*PAIR)
-
-    common = materialize(lookup_join(long, reach.where(F.col("reach") >= min_count), "item", "left_semi"))
-    meetings = looked_up
-    if not common.isEmpty():
-        left, right = (common.withColumnRenamed("item", end) for end in PAIR)
-        meetings = meetings.union(tiled_join(left, right, keys).where("item_a < item_b").select(*PAIR))
-
-    return short_counts.union(meetings.withColumn("n", F.lit(1))).groupBy(*PAIR).agg(F.sum("n").alias("n"))
+    lengths = long.groupBy(keys).agg(F.count("*").alias("length"))
+    members = materialize(lookup_join(long, lengths, keys).select("item", F.struct("length", *keys).alias("basket")))
+    longest = top_k(members, min_count - 1, [F.desc("basket")], per=["item"]).drop("rank")
+    spared = materialize(longest.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("spared")))
+    is_paired = F.isnull("spared") | (F.col("basket") < F.col("spared")[0])
+    paired = materialize(lookup_join(members, spared, "item", "left").where(is_paired).select("basket", "item"))
+
+    def added_to(counts: DataFrame, meetings: DataFrame) -> DataFrame:
+        return counts.union(meetings.select(*PAIR, F.lit(1))).groupBy(*PAIR).agg(F.sum("n").alias("n"))
+
+    met = short_counts if paired.isEmpty() else materialize(added_to(short_counts, _pairs_in_tiles(paired)))
+    # Every meeting that is still uncounted lies in a spared basket of the item whose spared baskets reach further down.
+    a_reaches_further = F.col("spared_a")[0] <= F.col("spared_b")[0]
+    unsearched = F.when(a_reaches_further, F.col("spared_a")).otherwise(F.col("spared_b"))
+    partner = F.when(a_reaches_further, F.col("item_b")).otherwise(F.col("item_a")).alias("item")
+    n_possible = F.col("n") + F.least(F.size("spared_a"), F.size("spared_b"))
+    open_pairs = _with_both_ends(met, spared, "spared").where(n_possible >= min_count)
+    probes = open_pairs.select(*PAIR, partner, F.explode(unsearched).alias("basket"))
+    return added_to(met, probes.join(members, ["item", "basket"], "left_semi"))
+
+
+def _pairs_in_tiles(members: DataFrame) -> DataFrame:
+    """The pairs in each ``basket``. Its items are dealt into short parts, and each two parts meet in one task."""
+    n_parts = members.groupBy("basket").agg(F.ceil(F.count("*") / BASKET_ROWS.of(members)).alias("n_parts"))
+    dealt = lookup_join(members, n_parts, "basket").withColumn("part", F.pmod(F.xxhash64("item"), "n_parts"))
+    parts = dealt.groupBy("basket", "n_parts", "part").agg(F.collect_list("item").alias("items"))
+    sent = parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    tiles = spread_by(sent.withColumn("tile", F.sort_array(F.array("part", "other"))), "basket", "tile")
+    sides = tiles.groupBy("basket", "tile").agg(F.collect_list("items").alias("sides"))
+    sides = sides.where("size(sides) = size(array_distinct(tile))")
+    firsts = sides.selectExpr("sides[0] AS items", "get(sides, 1) AS others", "posexplode(sides[0]) AS (place, item)")
+    pairs = firsts.select("item", F.explode(F.coalesce("others", items_after("items", "place"))).alias("partner"))
+    return pairs.select(F.least("item", "partner"), F.greatest("item", "partner")).toDF(*PAIR)
 
 
 def lift(n_baskets: int) -> Column:

@@ -1,6 +1,11 @@
-"""Pairs of similar sets, found by banded MinHash (Broder, 1997) and then measured exactly."""
+"""Pairs of similar sets, found by banded MinHash (Broder, 1997) and then measured exactly.
+
+Whether two sets meet depends on those two sets alone: not on their size, nor on how many other sets there are.
+"""
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,90 +17,117 @@ from tillroll.limits import SET_ITEMS
 from tillroll.operators.arrays import to_lists
 from tillroll.operators.baskets import gather_baskets, pair_counts
 from tillroll.operators.joins import lookup_join, tiled_join
-from tillroll.workspace import materialize, spread
+from tillroll.workspace import materialize, release, spread
 
-MIN_HASHES_PER_BAND = 3
-# The Jaccard index to expect of two unrelated sets. It decides only the cost of a search, not what is found.
-UNRELATED_JACCARD = 0.06
+# All buckets of this many bands are on disk at a time. Only those with several sets are kept.
+BANDS_PER_PASS = 128
 
 
-def similar_pairs(members: DataFrame, min_jaccard: float, miss_rate: float = 0.01) -> DataFrame:
+def similar_pairs(
+    members: DataFrame, min_jaccard: float, miss_rate: float = 0.02, hashes_per_band: int = 5
+) -> DataFrame:
     """The pairs of sets with a Jaccard index of at least ``min_jaccard``, from distinct rows of set id and item.
 
     Columns: ``id_a`` below ``id_b``, ``n_shared`` and ``jaccard``, both exact. A pair right at the threshold is
-    missed with a chance of ``miss_rate``, a closer one far less often, and a pair of equal sets never.
-    """
-    members, limit = materialize(members.toDF("id", "item")), SET_ITEMS.of(members)
-    sizes = members.groupBy("id").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > min_jaccard * limit))
-    oversized = large.where(F.col("size") > limit)
-    if oversized.isEmpty():
-        return _hashed_pairs(members, min_jaccard, miss_rate)
-    ordinary = _hashed_pairs(lookup_join(members, oversized, "id", "left_anti"), min_jaccard, miss_rate)
-    return ordinary.union(_oversized_pairs(lookup_join(members, large, "id"), limit, min_jaccard))
-
-
-def _oversized_pairs(large: DataFrame, limit: int, min_jaccard: float) -> DataFrame:
-    """A set too big for an array can resemble only the few others that are large, and meets them as rows."""
-    ours = large.where(F.col("size") > limit).toDF("a", "item", "size_a")
-    met = tiled_join(ours, large.toDF("b", "item", "size_b"), ["item"]).where(f"a < b OR size_b <= {limit}")
-    shared = met.groupBy("a", "b", "size_a", "size_b").count()
-    pairs = shared.selectExpr("least(a, b)", "greatest(a, b)", "count", "count / (size_a + size_b - count) AS jaccard")
-    return pairs.where(F.col("jaccard") >= min_jaccard)
-
-
-def _hashed_pairs(members: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
-    """Measure the sets that share a band's bucket. Equal sets are searched as one, so copies cannot crowd a bucket."""
-    sets = members.groupBy("id").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    distinct = materialize(sets.groupBy("items").agg(F.min("id").alias("set"), F.count("*").alias("copies")))
-    keys = _band_keys(*band_shape(distinct.count(), min_jaccard, miss_rate))
-    buckets = materialize(spread(distinct).select("set", F.explode(keys).alias("bucket")))
-    candidates = pair_counts(gather_baskets(buckets, ["bucket"], "set"), min_count=1)
-
-    pairs = candidates.select("item_a", "item_b").toDF("id_a", "id_b")
-    for end in "ab":
-        pairs = lookup_join(pairs, distinct.select("set", "items").toDF(f"id_{end}", f"items_{end}"), f"id_{end}")
-    shared = pairs.withColumn("n_shared", F.size(F.array_intersect("items_a", "items_b")).cast("bigint"))
-    jaccard = F.col("n_shared") / (F.size("items_a") + F.size("items_b") - F.col("n_shared"))
-    similar = shared.select("id_a", "id_b", "n_shared", jaccard.alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
-    return similar if distinct.where("copies > 1").isEmpty() else _for_every_copy(similar, sets, distinct)
-
-
-def _for_every_copy(similar: DataFrame, sets: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Turn pairs of distinct sets into the pairs of their owners, and add the pairs that own the same set."""
-    owners = materialize(lookup_join(sets, distinct, "items").select("set", "id"))
-    with_itself = distinct.where("copies > 1").select("set", "set", F.size("items"), F.lit(1.0))
-    pairs = similar.union(with_itself).toDF("set_a", "set_b", "n_shared", "jaccard")
-    for end in "ab":
-        pairs = tiled_join(pairs, owners.toDF(f"set_{end}", end), [f"set_{end}"])
-    once = pairs.where("set_a != set_b OR a < b")
-    return once.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "n_shared", "jaccard")
-
-
-def band_shape(n_sets: int, min_jaccard: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands and of hashes in each.
-
-    Bands get longer as the sets get more, so that a set meets about one unrelated set per band however many there are.
+    missed with a chance of ``miss_rate``, a closer one far less often, and a pair of equal sets never. More
+    ``hashes_per_band`` take more bands, and let fewer unrelated sets meet.
     """
-    n_hashes = max(MIN_HASHES_PER_BAND, math.ceil(math.log(n_sets + 1, 1 / UNRELATED_JACCARD)))
-    meets_in_band = min(min_jaccard**n_hashes, 1 - miss_rate)
-    return math.ceil(math.log(miss_rate) / math.log1p(-meets_in_band)), n_hashes
+    sets = _Sets(materialize(members.toDF("id", "item")))
+    measured = sets.measure(sets.candidates(n_bands(min_jaccard, miss_rate, hashes_per_band), hashes_per_band))
+    similar = measured.selectExpr("id_a", "id_b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS jaccard")
+    return sets.for_every_copy(similar.where(F.col("jaccard") >= min_jaccard))
+
+
+def n_bands(min_jaccard: float, miss_rate: float, hashes_per_band: int) -> int:
+    """The number of bands in all of which a pair at the threshold fails to meet with a chance of ``miss_rate``."""
+    return math.ceil(math.log(miss_rate) / math.log1p(-min(min_jaccard**hashes_per_band, 1 - miss_rate)))
+
+
+class _Sets:
+    """Ordinary sets as arrays, of which ``distinct`` has equal ones once, and ``oversized`` sets as rows."""
+
+    def __init__(self, members: DataFrame) -> None:
+        self.members, self.limit = members, SET_ITEMS.of(members)
+        sizes = members.groupBy("id").agg(F.count("*").alias("size"))
+        self.oversized = materialize(sizes.where(F.col("size") > self.limit))
+        self.has_oversized = not self.oversized.isEmpty()
+        ordinary = lookup_join(members, self.oversized, "id", "left_anti")
+        self.arrays = ordinary.groupBy("id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+        self.distinct = materialize(self.arrays.groupBy("items").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+
+    def candidates(self, n_bands: int, n_hashes: int) -> DataFrame:
+        """The ids of the sets that agree in all hashes of some band."""
+        shared = []
+        for first in range(0, n_bands, BANDS_PER_PASS):
+            buckets = materialize(self._buckets(range(first, min(first + BANDS_PER_PASS, n_bands)), n_hashes))
+            crowded = materialize(buckets.groupBy("bucket").count().where("count > 1").drop("count"))
+            shared.append(materialize(lookup_join(buckets, crowded, "bucket", "left_semi")))
+            release(buckets, crowded)
+        baskets = gather_baskets(reduce(DataFrame.union, shared), ["bucket"], "id")
+        release(*shared)
+        return pair_counts(baskets, min_count=1).select("item_a", "item_b").toDF("id_a", "id_b")
+
+    def measure(self, pairs: DataFrame) -> DataFrame:
+        """Add the sizes of both sets and ``n_shared``. The smaller set of an oversized pair is looked up item by item."""
+        described = self.distinct.select("id", F.size("items").cast("bigint").alias("size"), "items")
+        described = described.unionByName(self.oversized, allowMissingColumns=True)
+        for end in "ab":
+            pairs = lookup_join(pairs, described.toDF(f"id_{end}", f"size_{end}", f"items_{end}"), f"id_{end}")
+        ends = ["id_a", "id_b", "size_a", "size_b"]
+        of_arrays = pairs.dropna().select(*ends, F.size(F.array_intersect("items_a", "items_b")).cast("bigint"))
+        if not self.has_oversized:
+            return of_arrays.toDF(*ends, "n_shared")
+        others = pairs.where("items_a IS NULL OR items_b IS NULL")
+        smaller = tiled_join(others.selectExpr(*ends, "if(size_a < size_b, id_a, id_b) AS id"), self.members, ["id"])
+        probes = smaller.withColumn("id", F.expr("if(id = id_a, id_b, id_a)"))
+        of_rows = probes.join(self.members, ["id", "item"], "left_semi").groupBy(ends).count()
+        return of_arrays.union(of_rows).toDF(*ends, "n_shared")
+
+    def for_every_copy(self, similar: DataFrame) -> DataFrame:
+        """Turn pairs of distinct sets into the pairs of their owners, and add the pairs that own the same set."""
+        if self.distinct.where("copies > 1").isEmpty():
+            return similar
+        owners = lookup_join(self.arrays, self.distinct.withColumnRenamed("id", "set"), "items").select("set", "id")
+        owners = materialize(owners.union(self.oversized.select("id", "id")))
+        with_itself = self.distinct.where("copies > 1").select("id", "id", F.size("items"), F.lit(1.0))
+        pairs = similar.union(with_itself).toDF("set_a", "set_b", "n_shared", "jaccard")
+        for end in "ab":
+            pairs = tiled_join(pairs, owners.toDF(f"set_{end}", end), [f"set_{end}"])
+        once = pairs.where("set_a != set_b OR a < b")
+        return once.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "n_shared", "jaccard")
+
+    def _buckets(self, bands: range, n_hashes: int) -> DataFrame:
+        """Each set's ``bucket`` in each of ``bands``. An oversized set is hashed in parts, whose minima are merged."""
+        minima = _minima(range(bands.start * n_hashes, bands.stop * n_hashes))
+        hashed = spread(self.distinct).select("id", minima.alias("minima"))
+        if self.has_oversized:
+            part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / self.limit))
+            parts = lookup_join(self.members, self.oversized, "id").groupBy("id", part)
+            values = parts.agg(F.collect_list("item").alias("items")).select("id", F.posexplode(minima))
+            merged = values.groupBy("id", "pos").agg(F.min("col").alias("col")).groupBy("id")
+            hashed = hashed.union(merged.agg(F.sort_array(F.collect_list(F.struct("pos", "col")))["col"]))
+        return hashed.select("id", F.explode(_band_keys(len(bands), n_hashes)).alias("bucket"))
+
+
+def _minima(hash_numbers: Sequence[int]) -> Column:
+    """For each of the numbered hash functions, its smallest value on a row's ``items``."""
+    multipliers = np.random.default_rng(0).integers(2**63, size=max(hash_numbers) + 1)[hash_numbers] | 1
+
+    @F.arrow_udf("array<bigint>")
+    def minima(digests: pa.Array) -> pa.Array:
+        values, sizes = pc.list_flatten(digests).to_numpy(), pc.list_value_length(digests).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        return to_lists(np.column_stack([np.minimum.reduceat(values * factor, starts) for factor in multipliers]))
+
+    return minima(F.transform("items", lambda item: F.xxhash64(item)))
 
 
 def _band_keys(n_bands: int, n_hashes: int) -> Column:
-    """One key per band for a row's ``items``. Two sets share a key if they agree in all of that band's hashes."""
-    draw = np.random.default_rng(0).integers
-    multipliers, mixers = (draw(2**64, size=(n_bands, n_hashes, 1), dtype=np.uint64) | 1 for _ in range(2))
+    """One key for each run of ``n_hashes`` of a row's ``minima``."""
+    mixers = np.random.default_rng(1).integers(2**63, size=n_hashes) | 1
 
     @F.arrow_udf("array<bigint>")
-    def band_keys(digests: pa.Array) -> pa.Array:
-        values = pc.list_flatten(digests).to_numpy().view(np.uint64)
-        sizes = pc.list_value_length(digests).to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        keys = [
-            (np.minimum.reduceat(values * multiplier, starts, axis=1) * mixer).sum(axis=0)
-            for multiplier, mixer in zip(multipliers, mixers)
-        ]
-        return to_lists(np.stack(keys, axis=1).view(np.int64))
+    def band_keys(minima: pa.Array) -> pa.Array:
+        return to_lists(pc.list_flatten(minima).to_numpy().reshape(-1, n_bands, n_hashes) @ mixers)
 
-    return band_keys(F.transform("items", lambda item: F.xxhash64(item)))
+    return band_keys("minima")

@@ -48,7 +48,7 @@ def shopper_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def similar_shoppers(spark: SparkSession, input_dir: str, min_jaccard: float = 0.4) -> DataFrame:
     """Find pairs of shoppers who buy largely the same products, without comparing all shoppers with each other.
 
-    Every pair returned is measured exactly. Of the pairs right at ``min_jaccard``, about one in a hundred is missed.
+    Every pair returned is measured exactly. Of the pairs right at ``min_jaccard``, about one in fifty is missed.
     """
     pairs = similar_pairs(shopper_products(spark, input_dir), min_jaccard)
     return pairs.toDF("user_a", "user_b", "n_shared", "jaccard")

@@ -7,12 +7,14 @@ from tillroll.limits import BASKET_ROWS
 from tillroll.operators.baskets import PAIR, add_long_baskets, items_after
 from tillroll.operators.joins import lookup_join
 from tillroll.registry import job
+from tillroll.sources import storage
 from tillroll.sources.schemas import BIGINT, columns
 from tillroll.sources.versioned import AppendTable, UpsertTable
 from tillroll.streaming.orders import LINES, line_stream
 from tillroll.streaming.runner import CATCH_UP, Pace, run_batches
 from tillroll.workspace import materialize, spread_by
 
+PRODUCTS = ["product_a", "product_b"]
 PAIR_COUNTS = columns(product_a=BIGINT, product_b=BIGINT, n_orders=BIGINT)
 
 
@@ -20,48 +22,61 @@ PAIR_COUNTS = columns(product_a=BIGINT, product_b=BIGINT, n_orders=BIGINT)
 def stream_pair_counts(
     spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP, min_orders: int = 5
 ) -> DataFrame:
-    """Keep the number of orders that hold each pair of products current, and return the pairs with ``min_orders``.
+    """Keep the table ``pair_counts`` current: the pairs of products that ``min_orders`` orders hold, with their number.
 
     An order counts once per pair, however its lines are repeated or spread over batches.
     """
-    counts = LivePairCounts(spark, output_dir)
+    counts = LivePairCounts(spark, output_dir, min_orders)
     run_batches(line_stream(spark, input_dir, pace).dropna(), counts.add, "pair_counts", output_dir, pace)
-    return counts.read(min_orders)
+    return counts.published.read()
 
 
 class LivePairCounts:
-    """Stored pair counts to which order lines can be added. Rare pairs are kept too, as they may yet become common.
+    """Complete, ``published`` counts of the frequent pairs, and the private state that keeps them current.
 
-    A product is paired once, when it first enters an order. An order that outgrows a short basket has its pairs taken
-    back out, and is counted in again by lookup on reading, so the pairs of a huge order are never listed.
+    The state counts every pair of the short orders, as a rare pair may yet become common. A product is paired once,
+    when it first enters an order. An order that outgrows a short basket has its pairs taken out of the state and is
+    from then on counted in by lookup, so the pairs of a huge order are never listed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.seen = AppendTable(spark, f"{folder}/seen_lines", LINES)
-        self.long_orders = AppendTable(spark, f"{folder}/long_orders", columns(order_id=BIGINT))
-        self.counts = UpsertTable(spark, f"{folder}/pair_counts", PAIR_COUNTS, ["product_a", "product_b"])
+    def __init__(self, spark: SparkSession, folder: str, min_orders: int) -> None:
+        state, self.min_orders = f"{folder}/pair_state", min_orders
+        self.seen = AppendTable(spark, f"{state}/seen_lines", LINES)
+        self.long_orders = AppendTable(spark, f"{state}/long_orders", columns(order_id=BIGINT))
+        self.short_counts = UpsertTable(spark, f"{state}/short_counts", PAIR_COUNTS, PRODUCTS)
+        self.published = UpsertTable(spark, f"{folder}/pair_counts", PAIR_COUNTS, PRODUCTS)
+        if self.published.next_version() == 0:
+            storage.write_json(spark, {"min_orders": min_orders}, f"{state}/threshold.json")
+        elif (before := storage.read_json(spark, f"{state}/threshold.json")["min_orders"]) != min_orders:
+            raise ValueError(f"{folder} holds the pairs of at least {before} orders; use a new folder for {min_orders}.")
 
     def add(self, lines: DataFrame, version: int) -> None:
-        """Count a batch of lines in. The counts are written last, so a version is whole once they are."""
-        known = self.seen.read(before=version, only=lines.select("order_id").distinct())
+        """Count a batch of lines in. The published table is written last, so a version is whole once it is."""
+        known = materialize(self.seen.read(before=version, only=lines.select("order_id").distinct()))
         entering = self.seen.append(lines.distinct().join(known, LINES.names, "left_anti"), version)
         touched = entering.withColumn("enters", F.lit(True)).union(known.withColumn("enters", F.lit(False)))
         members = lookup_join(touched, self.long_orders.read(before=version), "order_id", "left_anti")
         sizes = members.groupBy("order_id").count()
         outgrown = self.long_orders.append(sizes.where(F.col("count") > BASKET_ROWS.of(lines)), version)
 
-        changes = _pair_changes(members, outgrown).toDF(*self.counts.keys, "change")
-        changed = changes.join(self.counts.read(before=version), self.counts.keys, "left")
-        self.counts.upsert(changed.withColumn("n_orders", F.zeroifnull("n_orders") + F.col("change")), version)
-
-    def read(self, min_orders: int) -> DataFrame:
-        """The pairs that at least ``min_orders`` orders hold."""
-        finished = self.counts.next_version()
-        totals, set_aside = self.counts.read(finished).toDF(*PAIR, "n"), self.long_orders.read(finished)
-        if not set_aside.isEmpty():
-            long = materialize(self.seen.read(finished, only=set_aside).toDF("order_id", "item"))
-            totals = add_long_baskets(materialize(totals), long, min_orders)
-        return totals.where(F.col("n") >= min_orders).toDF(*PAIR_COUNTS.names)
+        changes = materialize(_pair_changes(members, outgrown).toDF(*PRODUCTS, "change"))
+        changed = changes.join(self.short_counts.read(before=version, only=changes.select(PRODUCTS)), PRODUCTS, "left")
+        n_orders = F.zeroifnull("n_orders") + F.col("change")
+        totals = self.short_counts.upsert(changed.withColumn("n_orders", n_orders), version)
+        if not self.long_orders.read(before=version + 1).isEmpty():
+            totals = self._changed_totals(materialize(touched.select("product_id").distinct()), version)
+        self.published.upsert(totals.where(F.col("n_orders") >= self.min_orders), version)
+
+    def _changed_totals(self, products: DataFrame, version: int) -> DataFrame:
+        """The counts, long orders included, that ``version`` has changed. Their pairs all lie among ``products``."""
+
+        def among_products(table: UpsertTable, before: int) -> DataFrame:
+            return table.read(before, only=[products.toDF(end) for end in PRODUCTS])
+
+        long = self.seen.read(version + 1, only=[self.long_orders.read(version + 1), products]).toDF("order_id", "item")
+        short = materialize(among_products(self.short_counts, version + 1).toDF(*PAIR, "n"))
+        totals = add_long_baskets(short, materialize(long), self.min_orders).toDF(*PAIR_COUNTS.names)
+        return totals.join(among_products(self.published, version), PAIR_COUNTS.names, "left_anti")
 
 
 def _pair_changes(members: DataFrame, outgrown: DataFrame) -> DataFrame:
