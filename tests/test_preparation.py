@@ -1,6 +1,7 @@
 """The jobs that start from raw CSV files."""
 
 import logging
+import zlib
 from datetime import date
 
 import pytest
@@ -9,10 +10,13 @@ from tests.support.tables import add_files, add_rows, assert_rows, file_stamps
 from tillroll.plans.preparation.articles import prepare_articles
 from tillroll.plans.preparation.customers import approx_median_age, prepare_customers
 from tillroll.plans.preparation.fashion_tables import prepare_fashion_tables
+from tillroll.plans.preparation.ingestion import EXPORTS, ingest_raw_exports
 from tillroll.plans.preparation.order_lines import clean_order_lines
 from tillroll.plans.preparation.transactions import prepare_transactions
 from tillroll.plans.reports.order_report import order_report
+from tillroll.sources.schemas import TABLES
 from tillroll.sources.storage import MissingInputError
+from tillroll.sources.tables import Inputs, read_table
 
 LINE_HEADER = "order_id,product_id,add_to_cart_order,reordered\n"
 GROCERY_FILES = {
@@ -108,3 +112,20 @@ def test_the_median_age_is_one_of_the_buyers_valid_ages(spark, tmp_path, ages, e
     sales = [(None, str(key)) for key in range(len(ages))] + [(None, "1")] * 20
     shop = add_rows(tmp_path, fashion_customers=customers, fashion_transactions=sales)
     assert_rows(approx_median_age(spark, shop), [expected])
+
+
+def test_ingested_exports_replace_the_tables_that_other_jobs_read(spark, tmp_path):
+    headers = {f"raw/{name}.csv": ",".join(TABLES[name].names) + "\n" for name in EXPORTS[1:]}
+    add_files(tmp_path, headers)
+    inputs = Inputs(f"{tmp_path}/raw", {"grocery_orders": f"{tmp_path}/o.txt"}, {"grocery_orders": "\\"})
+    with pytest.raises(MissingInputError, match="grocery_orders not found"):
+        ingest_raw_exports(spark, inputs, f"{tmp_path}/shop")
+    assert not (tmp_path / "shop").exists()
+
+    add_files(tmp_path, {"o.txt": 'a,b,c,d,e,f,g\n1,,"\\"",,,,Infinity\n2,,"",,,,1.5\n'})
+    for _ in range(2):
+        account = {row[:2]: row[2:] for row in ingest_raw_exports(spark, inputs, f"{tmp_path}/shop").collect()}
+    assert account["grocery_orders", "eval_set"] == (2, 1, zlib.crc32(b'"'), None)
+    assert account["grocery_orders", "days_since_prior_order"] == (2, 0, None, 1.5)
+    assert account["fashion_articles", "prod_name"] == (0, 0, 0, None)
+    assert_rows(read_table(spark, f"{tmp_path}/shop", "grocery_orders").select("eval_set"), [('"',), (None,)])

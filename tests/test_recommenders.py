@@ -7,11 +7,14 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from tests.support.pictures import solid
-from tests.support.tables import add_rows, assert_matches_sql, file_stamps, run_sql, sql_frame
+from tests.support.tables import add_rows, assert_matches_sql, assert_rows, file_stamps, run_sql, sql_frame
+from tillroll.operators.factorization import ITEM, USER, AlsSettings
 from tillroll.operators.recommender import Recommender
 from tillroll.plans.recommend import datasets, serving, training
+from tillroll.plans.recommend.adoption import SUPPLIED_MODEL, adopt_supplied_recommender
 from tillroll.plans.recommend.comparison import compare_recommenders
 from tillroll.plans.recommend.multimodal import multimodal_recommender
 from tillroll.plans.recommend.reorders import predict_reorders
@@ -83,7 +86,7 @@ def test_training_scores_the_validation_purchases_that_it_knows(spark, trained,
 def test_evaluation_equals_plain_metrics_and_nears_the_bestsellers(spark, trained, bought, tmp_path):
     folder, _ = trained
     scores, truths = all_scores(spark, f"{folder}/{training.MODEL}"), returning_truths(bought)
-    unrated = datasets.read_set(spark, folder, "val").select("user_id_int", "item_id_int")
+    unrated = datasets.RatingSets.load(spark, folder).validation.select("user_id_int", "item_id_int")
     unrated.write.parquet(f"{tmp_path}/{datasets.SET_FOLDERS['val']}")
 
     metrics = training.evaluate_saved_model(spark, str(tmp_path), f"{folder}/{training.MODEL}")
@@ -94,6 +97,43 @@ def test_evaluation_equals_plain_metrics_and_nears_the_bestsellers(spark, traine
     assert means[1] >= bestseller_map(bought) / 2
 
 
+def test_a_saved_model_scores_as_before_after_a_split_that_renumbers_everything(spark, sample_dir, trained, tmp_path):
+    sales = run_sql(sample_dir, "FROM fashion_transactions").fetchall()
+    datasets.temporal_split(spark, add_rows(tmp_path, fashion_transactions=[*sales, ("2023-06-01", "0", 1)]), str(tmp_path))
+    after = training.evaluate_saved_model(spark, str(tmp_path), f"{trained[0]}/{training.MODEL}")
+    assert_rows(after, training.evaluate_saved_model(spark, trained[0]).collect())
+
+
+@pytest.fixture
+def bare_sets(tmp_path):
+    """Single Parquet files with sparse 64-bit ids and a null. Even users buy even items and odd users odd ones."""
+    random = Random(3)
+    for name, n_items in zip(datasets.SET_FOLDERS.values(), (6, 1)):
+        rows = [(7 * user, 5 * item) for user in range(30) for item in random.sample(range(user % 2, 16, 2), n_items)]
+        pd.DataFrame([*rows, (None, 5)], columns=[USER, ITEM], dtype="Int64").to_parquet(tmp_path / name)
+    return str(tmp_path)
+
+
+def test_sets_made_elsewhere_train_and_evaluate(spark, bare_sets, caplog):
+    caplog.set_level("INFO", "tillroll")
+    scored = training.train_on_stored_sets(spark, bare_sets, bare_sets, AlsSettings(n_factors=2))
+    assert scored.columns == [USER, ITEM, "rating", "prediction"] and scored.count() == 30
+    assert "Training on 180 purchases and validating on 30" in caplog.text
+    metrics = training.evaluate_saved_model(spark, bare_sets, k=8).first()
+    assert metrics[:2] == (30, 0) and metrics["map_at_8"] >= 1 / 8
+
+
+def test_a_model_saved_by_spark_ml_is_adopted(spark, bare_sets):
+    with pytest.raises(MissingInputError, match=SUPPLIED_MODEL):
+        adopt_supplied_recommender(spark, bare_sets)
+    supplied = ALS(userCol=USER, itemCol=ITEM, rank=3, maxIter=2).fit(datasets.RatingSets.load(spark, bare_sets).training)
+    supplied.save(f"{bare_sets}/{SUPPLIED_MODEL}")
+    compared = adopt_supplied_recommender(spark, bare_sets, f"{bare_sets}/out", k=4).toPandas().set_index(USER)
+    for name, folder in {"supplied": SUPPLIED_MODEL, "retrained": f"out/{training.MODEL}"}.items():
+        scores = all_scores(spark, f"{bare_sets}/{folder}", USER, ITEM).sort_index(axis=1)
+        assert compared[name].map(list).to_dict() == {user: list(row.nlargest(4).index) for user, row in scores.iterrows()}
+
+
 def test_evaluation_needs_a_model_and_a_validation_set(spark, trained, tmp_path):
     with pytest.raises(MissingInputError, match="run temporal_split first"):
         training.evaluate_saved_model(spark, str(tmp_path))
@@ -125,6 +165,12 @@ def test_each_customer_is_scored_on_their_own_lists(spark, awkward_dir):
         assert len(set(recommended)) == 12 and metrics == pytest.approx(plain_metrics(recommended, truth))
 
 
+def test_the_lists_hit_far_more_often_than_random_ones(spark, sample_dir, bought):
+    rows, known = training.recommender_customer_scores(spark, sample_dir).collect(), set(bought[~bought.held_out].article_id)
+    by_chance = sum(12 * len(known.intersection(row["truth"])) / len(known) for row in rows)
+    assert sum(len(set(row["recommended"]).intersection(row["truth"])) for row in rows) > 1.5 * by_chance
+
+
 def test_tuning_saves_the_best_model(spark, sample_dir, bought, tmp_path):
     trials = training.tune_recommender(spark, sample_dir, str(tmp_path)).collect()
     (best,) = [trial for trial in trials if trial["best"]]
@@ -169,12 +215,17 @@ def test_exposure_accounts_for_every_place_in_every_list(spark, sample_dir, boug
     assert exposure.n_lists.corr(exposure.n_buyers) > 0
 
 
-def test_similar_articles_are_the_nearest_by_cosine(spark, sample_dir, tmp_path):
+def test_similar_articles_are_the_nearest_by_cosine(spark, sample_dir, bought, tmp_path):
     lists = serving.similar_articles(spark, sample_dir, str(tmp_path)).toPandas()
     vectors = saved_vectors(spark, f"{tmp_path}/{serving.SERVING_MODEL}", "article_id")
     directions = vectors.div(np.linalg.norm(vectors, axis=1), axis=0).fillna(0)
     assert_best_lists(lists, directions @ directions.T - 2 * np.eye(len(vectors)), 10)
 
+    buyers = pd.crosstab(bought.article_id, bought.customer_id).astype(float)
+    share_a_buyer = (buyers @ buyers.T) > 0
+    listed = scores_of(share_a_buyer, lists.article_id, lists.similar_article_id)
+    assert listed.mean() > share_a_buyer.to_numpy().mean()
+
 
 def test_a_refresh_serves_new_buyers_from_the_saved_model(spark, tmp_path):
     """Customers 0 to 19 buy either even or odd articles. "twin" comes later and buys just what customer 3 did."""

@@ -64,3 +64,11 @@ WITH {SHOPPER_PRODUCTS}, members AS (SELECT product_id AS basket, user_id AS ite
 SELECT item_a AS user_a, item_b AS user_b, n AS n_shared, n / (n_a + n_b - n) AS jaccard
 FROM pairs WHERE 5 * n >= 2 * (n_a + n_b - n)
 """
+
+CHURN_LABELS_SQL = f"""
+WITH {DATED},
+visits AS (SELECT customer_id, day FROM dated WHERE customer_id IS NOT NULL),
+dates AS (SELECT max(day) AS as_of, false AS is_backtest FROM visits UNION ALL SELECT max(day) - 84, true FROM visits)
+SELECT as_of, customer_id, CASE WHEN is_backtest THEN max(day) <= as_of END AS churned
+FROM visits, dates GROUP BY as_of, is_backtest, customer_id HAVING min(day) <= as_of
+"""

@@ -1,12 +1,10 @@
 """Which of their past products grocery shoppers will order next time."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.vectors import dot
 from tillroll.operators.joins import lookup_join
+from tillroll.operators.regression import fitted_probability
 from tillroll.plans.grocery import shopper_lines
 from tillroll.registry import job
 from tillroll.sources.tables import read_table
@@ -53,7 +51,7 @@ def predict_reorders(spark: SparkSession, input_dir: str, n_folds: int = 4) -> D
 
     def fold_probability(fold: int) -> Column:
         others = examples.where((F.col("fold") != fold) & F.isnotnull("label"))
-        return F.when(F.col("fold") == fold, _fitted_probability(others))
+        return F.when(F.col("fold") == fold, fitted_probability(others))
 
     probability = F.coalesce(*map_concurrently(spark, fold_probability, range(n_folds)))
     return examples.select(*PAIR, "n_orders", "label", probability.alias("probability"))
@@ -75,13 +73,3 @@ def _histories(lines: DataFrame) -> DataFrame:
         F.count("*").alias("product_buyers"), F.count_if(F.col("n_orders") > 1).alias("product_repeaters")
     )
     return lookup_join(lookup_join(pairs, users, "user_id"), products, "product_id")
-
-
-def _fitted_probability(examples: DataFrame) -> Column:
-    """The chance of label 1 as an expression over ``features``. Without both labels, it is their smoothed share."""
-    n_examples, n_bought = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if n_bought in (0, n_examples):
-        return F.lit((n_bought + 1) / (n_examples + 2))
-    vectors = examples.select("label", array_to_vector(F.col("features")).alias("features"))
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(vectors)
-    return 1 / (1 + F.exp(-dot("features", F.lit(model.coefficients.toArray().tolist())) - model.intercept))

@@ -111,3 +111,13 @@ SELECT date_trunc('month', day)::DATE AS month, coalesce(product_type_name, 'Unk
     list_sort(list(price)) AS prices
 FROM dated LEFT JOIN catalogue USING (article_id) WHERE price > 0 AND isfinite(price) GROUP BY ALL
 """
+
+WEEKLY_DEMAND_SQL = f"""
+WITH {DATED},
+sales AS (SELECT article_id, day FROM dated WHERE article_id IS NOT NULL),
+dates AS (SELECT max(day) AS as_of, false AS is_backtest FROM sales UNION ALL SELECT max(day) - 28, true FROM sales)
+SELECT as_of, article_id, weeks_ahead, count(*) FILTER (as_of - day BETWEEN 0 AND 6) AS last_week,
+    CASE WHEN is_backtest THEN count(*) FILTER (ceil((day - as_of) / 7) = weeks_ahead) END AS actual
+FROM sales, dates, (VALUES (1), (2), (3), (4)) weeks(weeks_ahead)
+GROUP BY as_of, is_backtest, article_id, weeks_ahead HAVING min(day) <= as_of
+"""
