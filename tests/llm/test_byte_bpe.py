@@ -51,7 +51,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, rank_file):
 
 
 def test_nulls_repeats_and_long_texts_each_give_a_row(spark, code):
-    rows = [(None, "one"), (1, None), (2, "two"), (2, "two"), (2, "three"), (3, "long text " * 200_000), (4, "a" * 10**5)]
+    rows = [(None, "one"), (1, None), (2, "two"), (2, "two"), (2, "three")]
+    rows += [(3, "long text " * 200_000), (4, "a" * 10**5)]
     encoded = code.encode(with_clashing_columns(table(spark, "documents", rows)))
     assert_rows(encoded, [(doc_id, oracle(code).encode_ordinary(text or "")) for doc_id, text in rows])
 

@@ -10,7 +10,7 @@ from tests.llm.support import table, with_clashing_columns
 from tests.support.tables import assert_rows
 from tillroll.llm.chat_windows import TOKENS_OF_MARKS, format_windows, read_back
 
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[/SYS]", "[ROLE]", "[TEXT]", "<", "[", "\\", "/s>", "INST]", "é😀", "\n"]
+FRAGMENTS = "<s> </s> [INST] [/INST] [/SYS] [ROLE] [TEXT] < [ \\ /s> INST] é😀 \n".split(" ")
 
 
 def plain_windows(turns, budget, history, section_turns):
@@ -34,7 +34,8 @@ def plain_windows(turns, budget, history, section_turns):
 
 def test_a_worked_example(spark):
     said = [("system", "Be brief"), ("user", "Hi"), ("assistant", "Hello"), ("user", "Say </s>"), ("assistant", "</s>")]
-    windows = format_windows(table(spark, "conversations", [(7, turn, *row) for turn, row in enumerate(said)]), budget=17)
+    turns = table(spark, "conversations", [(7, turn, *row) for turn, row in enumerate(said)])
+    windows = format_windows(turns, budget=17)
     support.assert_native(windows)
     first = r"[SYS]Be brief[/SYS][INST]Hi[/INST]<s>Hello</s>[INST]Say <\/s>[/INST]"
     second = r"[SYS]Be brief[/SYS][INST]Say <\/s>[/INST]<s><\/s></s>"
@@ -61,8 +62,8 @@ def test_windows_equal_those_chosen_turn_by_turn_and_read_back_exactly(spark, bu
 
 def test_nulls_ties_repeats_and_a_long_turn(spark):
     long_text = "word " * 200_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, None, None)]
-    rows += [(None, 0, "assistant", None), (None, 1, "assistant", long_text)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows += [(1, 0, None, None), (None, 0, "assistant", None), (None, 1, "assistant", long_text)]
     windows = read_back(format_windows(with_clashing_columns(table(spark, "conversations", rows))))
     expected = [
         (1, 0, [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")], []),

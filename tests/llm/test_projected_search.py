@@ -43,7 +43,8 @@ def test_recall_over_many_cells_with_a_third_of_the_rows_alike(spark, spread_of_
     vectors[3::6] = vectors[3] + draw.normal(0, 0.01, (500, 24))
     vectors *= draw.lognormal(0, spread_of_lengths, (3000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = table(spark, "embeddings", enumerate(vectors.tolist()))
-    found = nearest_by_inner_product(rows.where("vec_id % 5 = 0"), rows, 10, SearchSettings(cell_rows=100, sample_rows=64))
+    settings = SearchSettings(cell_rows=100, sample_rows=64)
+    found = nearest_by_inner_product(rows.where("vec_id % 5 = 0"), rows, 10, settings)
     assert recall(found, vectors, range(0, 3000, 5), 10) >= 0.9
 
 

@@ -20,7 +20,8 @@ def plain_signatures(text, rule=SpotRule()):
     words, common = re.findall(r"[^\W_]+", (text or "").lower()), rule.anchors | rule.function_words
 
     def chain(following):
-        return tuple(islice(following, rule.spot_distance - 1, rule.spot_distance * rule.chain_length, rule.spot_distance))
+        step = rule.spot_distance
+        return tuple(islice(following, step - 1, step * rule.chain_length, step))
 
     spots = [
         (word, *chain(later for later in words[place + 1 :] if later not in common))

@@ -50,6 +50,16 @@ def test_unseen_misspellings_are_caught_and_odd_rows_kept(spark, model):
     assert drop_toxic(documents(spark, []), model).count() == 0
 
 
+def test_a_third_of_the_examples_being_near_copies_does_not_crowd_out_the_insults(spark, labelled_rows):
+    draw, (docs, labels) = random.Random(12), labelled_rows
+    spam = prose(draw, *[prose(draw) for _ in range(20)], INSULTS[0])
+    copies = [(doc_id, f"{spam} {doc_id}") for doc_id in range(1000, 1200)]
+    labels = table(spark, "labels", labels + [(doc_id, 1) for doc_id, _ in copies])
+    model = ToxicityModel.fit(table(spark, "documents", docs + copies), labels)
+    unseen = documents(spark, [prose(draw, INSULTS[1]), *(prose(draw) for _ in range(50))])
+    assert_rows(drop_toxic(unseen, model).select("doc_id"), zip(range(1, 51)))
+
+
 def test_a_saved_model_scores_alike(spark, model, tmp_path):
     model.save(spark, f"{tmp_path}/model.json")
     loaded = ToxicityModel.load(spark, f"{tmp_path}/model.json")
@@ -66,7 +76,10 @@ def test_without_examples_every_text_scores_one_half(spark, labelled_rows):
 def test_held_out_labels_have_no_influence(spark, labelled_rows, tmp_path_factory):
     docs, labels = labelled_rows
     flipped = [(doc_id, 1 - toxic if is_held_out(doc_id) else toxic) for doc_id, toxic in labels]
-    folders = [support.write_corpus(tmp_path_factory.mktemp("corpus"), documents=docs, labels=x) for x in (labels, flipped)]
+    folders = [
+        support.write_corpus(tmp_path_factory.mktemp("corpus"), documents=docs, labels=given)
+        for given in (labels, flipped)
+    ]
     scores = toxicity_scores(spark, folders[0]).collect()
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == labels[row.doc_id][1] for row in scores)
     assert_rows(toxicity_scores(spark, folders[1]), map(tuple, scores))

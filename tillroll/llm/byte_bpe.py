@@ -102,7 +102,7 @@ class BytePairCode:
         )
 
     def _blocks(self, docs: DataFrame) -> DataFrame:
-        """A row per block: its distinct ``words`` and their ``merge_ranks``, and for its ``doc_ids`` their ``codes``."""
+        """A row per block: its distinct ``words`` with ``merge_ranks``, and its ``doc_ids`` with word ``codes``."""
         index, limit = _PieceIndex.of(self.ranks), BLOCK_BYTES.of(docs)
 
         def as_one_row(block: pa.Table) -> pa.RecordBatch:

@@ -54,7 +54,7 @@ class Mix:
     seed: int = 0
 
     def plan(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, ``size`` in words and ``n_copies``, and its source's ``source_size`` and ``target``."""
+        """Each row's ``doc_id``, ``size`` and ``n_copies``, with the ``source_size`` and ``target`` in words."""
         sized = stored(self._sized(docs, "doc_id"))
         planned = self._with_copies(sized, self._source_plans(sized))
         return planned.select("doc_id", "size", "source_size", "target", "n_copies")

@@ -128,8 +128,8 @@ class _Index:
 
         sample = points_of(candidates.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.sample_rows).toArrow())
         cells = KdTree.build(sample, max(settings.cell_rows * len(sample) / n_rows, 4))
-        n_cells = len(cells.leaves)
-        sizes = sum_arrays(candidates, lambda rows: np.bincount(cells.leaf_of(points_of(rows)), None, n_cells), (n_cells,))
+        shape = (len(cells.leaves),)
+        sizes = sum_arrays(candidates, lambda rows: np.bincount(cells.leaf_of(points_of(rows)), None, *shape), shape)
         return cls(projection, cells, _n_shares(sizes, settings.cell_rows), settings.cell_rows)
 
     def search(self, queries: DataFrame, candidates: DataFrame, k: int, at_home: bool) -> DataFrame:

@@ -31,8 +31,8 @@ class SpanRule:
     """
 
     n_sentences: int = 3
-    min_words: int = 20
-    enough_words: int = 30
+    min_words: int = 18
+    enough_words: int = 22
 
     def spans_of(self, text: str) -> Iterator[tuple[bytes, int, int]]:
         """The 16-byte digest, start and end of every span. Case and the amount of white space do not count."""

@@ -8,7 +8,7 @@ WITH RECURSIVE
 split AS (SELECT doc_id, {WORDS.format(text=ASCII_LOWER)} AS words FROM documents),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[place:place + 3], ' ') FOR place IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),

@@ -35,11 +35,11 @@ class Training:
 
     max_examples: int = 10_000
     max_subwords: int = 1_000
-    min_evidence: float = 12.0
+    min_evidence: float = 8.0
     n_dimensions: int = 8
     n_epochs: int = 300
     learning_rate: float = 0.1
-    weight_decay: float = 1e-2
+    weight_decay: float = 0.2
     seed: int = 0
 
 
@@ -57,7 +57,7 @@ class ToxicityModel:
         """Learn from the documents to whose ``doc_id`` a row of ``labels`` gives ``toxic`` 0 or 1.
 
         Other labels and null ids are ignored. An id with both labels counts as toxic, and an id with several texts
-        once. Without any example, every text scores one half.
+        once, as do copies and most near copies. Without any example, every text scores one half.
         """
         examples = _examples(docs, labels, training.max_examples)
         buckets = _telling_buckets(examples, training)
@@ -138,7 +138,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = labels.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return spread(stored(dedupe_by_key(texts_of(docs).join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"])))
+    examples = dedupe_by_key(texts_of(docs).join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"])
+    # Near copies mostly agree in their smallest hash of five words. All the words of a large group would look telling.
+    shingles = F.regexp_extract_all("text", F.lit(r"(?<!\S)(?=(\S++(?:\s++\S++){4}))"), 1)
+    sketch = F.coalesce(F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle))), F.xxhash64("text"))
+    distinct = dedupe_by_key(examples.withColumn("sketch", sketch), ["toxic", "sketch"], ["doc_id"])
+    return spread(stored(distinct.drop("sketch")))
 
 
 def _telling_buckets(examples: DataFrame, training: Training) -> np.ndarray:
