@@ -201,7 +201,8 @@ def test_the_shops_own_network_gets_the_full_sized_pixels(spark, sample_dir, tmp
     (network,) = run_sql(sample_dir, "FROM image_networks").fetchall()
     photos = [np.roll(NOISE, shift, axis=1) // (1 + shift % 3) for shift in range(40)]
     files = [(f"{number:02}.jpg", None, png(photo)) for number, photo in enumerate(photos)]
-    rows = sorted(article_image_embeddings(spark, add_rows(tmp_path, article_images=files, image_networks=[network])).collect())
+    shop = add_rows(tmp_path, article_images=files, image_networks=[network])
+    rows = sorted(article_image_embeddings(spark, shop).collect())
 
     pixels = np.float32([resize(photo, 224, 224) for photo in photos]).transpose(0, 3, 1, 2) / 255
     (expected,) = onnxruntime.InferenceSession(network[2]).run(None, {"pixels": pixels})

@@ -10,6 +10,7 @@ from tillroll.plans.customers.churn import predict_churn
 from tillroll.plans.customers.sql import CHURN_LABELS_SQL
 from tillroll.plans.reports.forecast import forecast_article_demand
 from tillroll.plans.reports.sql import WEEKLY_DEMAND_SQL
+from tillroll.sources.tables import Inputs
 
 
 def test_churn_probabilities_rank_well_and_are_calibrated(spark, shop_dir):
@@ -35,11 +36,13 @@ def test_the_forecast_beats_repeating_last_week(spark, shop_dir):
 
 @pytest.mark.parametrize("job", [predict_churn, forecast_article_demand])
 def test_later_sales_do_not_move_a_backtest(spark, sample_dir, tmp_path, job):
-    tables = {name: run_sql(sample_dir, f"FROM {name}").fetchall() for name in ("fashion_transactions", "fashion_customers")}
+    sales = run_sql(sample_dir, "FROM fashion_transactions").fetchall()
     before = job(spark, sample_dir).toPandas()
     latest, as_of = str(before.as_of.max()), str(before.as_of.min())
-    earlier = [sale for sale in tables["fashion_transactions"] if (sale[0] or "") <= as_of]
-    after = job(spark, add_rows(tmp_path, **tables | {"fashion_transactions": [*earlier, (latest, "new", 1)]})).toPandas()
+    earlier = [sale for sale in sales if (sale[0] or "") <= as_of]
+    add_rows(tmp_path, fashion_transactions=[*earlier, (latest, "new", 1)])
+    shop = Inputs(sample_dir, {"fashion_transactions": f"{tmp_path}/fashion_transactions.parquet"})
+    after = job(spark, shop).toPandas()
     before, after = (rows.dropna().sort_values(list(rows.columns[1:-2])).iloc[:, -1] for rows in (before, after))
     np.testing.assert_allclose(after, before, rtol=1e-4)
 

@@ -99,8 +99,9 @@ def test_evaluation_equals_plain_metrics_and_nears_the_bestsellers(spark, traine
 
 def test_a_saved_model_scores_as_before_after_a_split_that_renumbers_everything(spark, sample_dir, trained, tmp_path):
     sales = run_sql(sample_dir, "FROM fashion_transactions").fetchall()
-    datasets.temporal_split(spark, add_rows(tmp_path, fashion_transactions=[*sales, ("2023-06-01", "0", 1)]), str(tmp_path))
-    after = training.evaluate_saved_model(spark, str(tmp_path), f"{trained[0]}/{training.MODEL}")
+    shop = add_rows(tmp_path, fashion_transactions=[*sales, ("2023-06-01", "0", 1)])
+    datasets.temporal_split(spark, shop, shop)
+    after = training.evaluate_saved_model(spark, shop, f"{trained[0]}/{training.MODEL}")
     assert_rows(after, training.evaluate_saved_model(spark, trained[0]).collect())
 
 
@@ -126,12 +127,13 @@ def test_sets_made_elsewhere_train_and_evaluate(spark, bare_sets, caplog):
 def test_a_model_saved_by_spark_ml_is_adopted(spark, bare_sets):
     with pytest.raises(MissingInputError, match=SUPPLIED_MODEL):
         adopt_supplied_recommender(spark, bare_sets)
-    supplied = ALS(userCol=USER, itemCol=ITEM, rank=3, maxIter=2).fit(datasets.RatingSets.load(spark, bare_sets).training)
-    supplied.save(f"{bare_sets}/{SUPPLIED_MODEL}")
+    ratings = datasets.RatingSets.load(spark, bare_sets).training
+    ALS(userCol=USER, itemCol=ITEM, rank=3, maxIter=2).fit(ratings).save(f"{bare_sets}/{SUPPLIED_MODEL}")
     compared = adopt_supplied_recommender(spark, bare_sets, f"{bare_sets}/out", k=4).toPandas().set_index(USER)
     for name, folder in {"supplied": SUPPLIED_MODEL, "retrained": f"out/{training.MODEL}"}.items():
         scores = all_scores(spark, f"{bare_sets}/{folder}", USER, ITEM).sort_index(axis=1)
-        assert compared[name].map(list).to_dict() == {user: list(row.nlargest(4).index) for user, row in scores.iterrows()}
+        best = {user: list(row.nlargest(4).index) for user, row in scores.iterrows()}
+        assert compared[name].map(list).to_dict() == best
 
 
 def test_evaluation_needs_a_model_and_a_validation_set(spark, trained, tmp_path):
@@ -166,7 +168,8 @@ def test_each_customer_is_scored_on_their_own_lists(spark, awkward_dir):
 
 
 def test_the_lists_hit_far_more_often_than_random_ones(spark, sample_dir, bought):
-    rows, known = training.recommender_customer_scores(spark, sample_dir).collect(), set(bought[~bought.held_out].article_id)
+    rows = training.recommender_customer_scores(spark, sample_dir).collect()
+    known = set(bought[~bought.held_out].article_id)
     by_chance = sum(12 * len(known.intersection(row["truth"])) / len(known) for row in rows)
     assert sum(len(set(row["recommended"]).intersection(row["truth"])) for row in rows) > 1.5 * by_chance
 

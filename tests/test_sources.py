@@ -57,8 +57,8 @@ def test_line_ends_may_be_mixed_and_blank_lines_are_skipped(spark, tmp_path, mul
 
 
 def test_each_table_may_have_its_own_path_and_escape(spark, tmp_path):
-    add_files(tmp_path, {"elsewhere/export": 'id,name\n1,"9\\" \\\\"\n', "grocery_departments.csv": 'a,b\n1,"9"" \\"\n'})
-    inputs = Inputs(str(tmp_path), {"grocery_aisles": f"{tmp_path}/elsewhere"}, {"grocery_aisles": "\\"})
+    add_files(tmp_path, {"other/export": 'id,name\n1,"9\\" \\\\"\n', "grocery_departments.csv": 'a,b\n1,"9"" \\"\n'})
+    inputs = Inputs(str(tmp_path), {"grocery_aisles": f"{tmp_path}/other"}, {"grocery_aisles": "\\"})
     for name in ("grocery_aisles", "grocery_departments"):
         assert_rows(read_table(spark, inputs, name), [(1, '9" \\')])
     with pytest.raises(ValueError, match="no table named aisles"):

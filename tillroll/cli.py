@@ -23,9 +23,9 @@ NAMED_VALUES = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run the job that the command line names, show some of its rows, and return the exit status."""
-    options = build_parser().parse_args(arguments)
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     spark = build_session(f"tillroll {options.job.__name__}", options.master, dict(options.conf))
@@ -48,13 +48,13 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_parquet(options.job(spark, inputs, **values), f"{options.output}/{options.job.__name__}")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A command per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
+def build_parser(name: str = "tillroll", purpose: str = __doc__, jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    """A command for each of ``jobs``, by default the registered ones, with an option for each of its parameters."""
+    parser = argparse.ArgumentParser(prog=name, description=purpose)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for job in jobs or all_jobs().values():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder for the job's tables and models")

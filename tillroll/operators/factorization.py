@@ -49,7 +49,8 @@ DEFAULT_SETTINGS = AlsSettings()
 def fit_factors(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
     """The ``features`` of the numbered users and items in ``ratings``, whose repeated rows all count."""
     spark, totals = ratings.sparkSession, materialize(rating_totals(ratings, USER, ITEM))
-    by_user, by_item = map_concurrently(spark, lambda ids: _Side.of(totals, *ids, settings), [(USER, ITEM), (ITEM, USER)])
+    sides = [(USER, ITEM), (ITEM, USER)]
+    by_user, by_item = map_concurrently(spark, lambda ids: _Side.of(totals, *ids, settings), sides)
     release(totals)
 
     users, items = by_user.drawn(), None
@@ -163,7 +164,7 @@ class _Equations:
     settings: AlsSettings
 
     def solve_block(self, ratings: pa.RecordBatch, fixed: pa.Table) -> Batches:
-        """A row for each id of a block: its vector, or if it ``is_hot`` the sums that this block adds to its equations."""
+        """A row for each id of a block: its vector, or if it ``is_hot`` what the block adds to its equations."""
         vectors, partners = to_matrix(fixed["features"]), pc.index_in(ratings["other"], value_set=fixed["id"])
         edges = np.append(0, pc.run_end_encode(ratings["id"]).run_ends)
         for first in range(0, len(edges) - 1, IDS_PER_STEP):

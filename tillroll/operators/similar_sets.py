@@ -53,7 +53,8 @@ class _Sets:
         self.has_oversized = not self.oversized.isEmpty()
         ordinary = lookup_join(members, self.oversized, "id", "left_anti")
         self.arrays = ordinary.groupBy("id").agg(F.sort_array(F.collect_list("item")).alias("items"))
-        self.distinct = materialize(self.arrays.groupBy("items").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+        equal = self.arrays.groupBy("items")
+        self.distinct = materialize(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
     def candidates(self, n_bands: int, n_hashes: int) -> DataFrame:
         """The ids of the sets that agree in all hashes of some band."""
@@ -68,7 +69,7 @@ class _Sets:
         return pair_counts(baskets, min_count=1).select("item_a", "item_b").toDF("id_a", "id_b")
 
     def measure(self, pairs: DataFrame) -> DataFrame:
-        """Add the sizes of both sets and ``n_shared``. The smaller set of an oversized pair is looked up item by item."""
+        """Add both sizes and ``n_shared``. The smaller set of an oversized pair is looked up item by item."""
         described = self.distinct.select("id", F.size("items").cast("bigint").alias("size"), "items")
         described = described.unionByName(self.oversized, allowMissingColumns=True)
         for end in "ab":

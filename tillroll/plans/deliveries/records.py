@@ -13,7 +13,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 
 def delivered_files(spark: SparkSession, input_dir: str, folder: str | None = None) -> DataFrame:
-    """``file_path``, ``delivered_at`` and ``content`` of the delivered files, whatever their names; all or one folder's."""
+    """``file_path``, ``delivered_at`` and ``content`` of all delivered files, or of those in one folder."""
     files = read_file_table(spark, input_dir, DELIVERIES)
     if folder:
         files = files.where(F.col("file_path").startswith(f"{folder}/"))
@@ -24,7 +24,8 @@ def split_files(files: DataFrame) -> DataFrame:
     """A row per ``record`` in place of each ``content``, with its ``fields`` and its ``place``, 0 for the header."""
     kept = [name for name in files.columns if name != "content"]
     records = split_records(F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", ""))
-    return files.select(*kept, F.posexplode(records).alias("place", "record")).withColumn("fields", split_fields("record"))
+    numbered = files.select(*kept, F.posexplode(records).alias("place", "record"))
+    return numbered.withColumn("fields", split_fields("record"))
 
 
 def text_records(files: DataFrame, schema: StructType) -> DataFrame:

@@ -33,8 +33,8 @@ def csv_scan_inferred(spark: SparkSession, input_dir: str) -> DataFrame:
 
     ``n_leading_zero`` warns of ids that a numeric type would change. A folder's first file names its columns.
     """
-    records = split_files(delivered_files(spark, input_dir)).withColumn("folder", F.substring_index("file_path", "/", 1))
-    fields = records.select("folder", "file_path", "place", F.posexplode("fields").alias("position", "field"))
+    records, folder = split_files(delivered_files(spark, input_dir)), F.substring_index("file_path", "/", 1)
+    fields = records.select("file_path", "place", F.posexplode("fields").alias("position", "field"))
     is_header = F.col("place") == 0
     value = F.when(~is_header, F.col("field"))
     fits = {
@@ -42,24 +42,24 @@ def csv_scan_inferred(spark: SparkSession, input_dir: str) -> DataFrame:
         "double": value.rlike(DECIMAL_PATTERN),
         "date": F.when(value.isNotNull(), parse_date(value).isNotNull()),
     }
-    profiles = fields.groupBy("folder", "position").agg(
+    profiles = fields.groupBy(folder.alias("folder"), "position").agg(
         F.min(F.when(is_header, F.struct("file_path", "field"))).alias("header"),
-        F.coalesce(*(F.when(F.every(test), name) for name, test in fits.items()), F.lit("string")).alias("inferred_type"),
+        F.coalesce(*(F.when(F.every(test), name) for name, test in fits.items())).alias("fitting_type"),
         F.count(value).alias("n_values"),
         F.count_if(~is_header).alias("n_fields"),
         F.count_if(value.rlike(LEADING_ZERO_PATTERN)).alias("n_leading_zero"),
     )
     profiles = materialize(profiles)
     # Every header and every record has a first field.
-    folders = profiles.where("position = 0").selectExpr("folder", "header.file_path AS first_file", "n_fields AS n_records")
+    folders = profiles.where("position = 0").select("folder", "header.file_path", "n_fields")
     return (
-        profiles.join(folders, "folder")
+        profiles.join(folders.toDF("folder", "first_file", "n_records"), "folder")
         .where("header.file_path = first_file")
         .selectExpr(
             "folder",
             "position + 1 AS position",
             "header.field AS column_name",
-            "inferred_type",
+            "coalesce(fitting_type, 'string') AS inferred_type",
             "n_values",
             "n_records - n_values AS n_missing",
             "n_leading_zero",

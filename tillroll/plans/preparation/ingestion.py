@@ -21,7 +21,7 @@ def ingest_raw_exports(spark: SparkSession, input_dir: str, output_dir: str | No
 
     Give ``input_dir`` as ``Inputs``, or use ``--table`` and ``--escape``, to say where each export lies and how it
     escapes quotes. Nothing is written unless all are there. Rows and values stay as they are, but empty text becomes
-    null. A text column's ``checksum`` adds up the CRC-32 of its values, and a number column's ``total`` its finite ones.
+    null. A text column's ``checksum`` sums the CRC-32 of its values, and a number column's ``total`` its finite ones.
     """
     folder = output_folder(spark, output_dir)
     exports = dict(zip(EXPORTS, map_concurrently(spark, lambda name: read_table(spark, input_dir, name), EXPORTS)))

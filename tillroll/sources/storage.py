@@ -129,7 +129,7 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def swap_in_parquet(frame: DataFrame, path: str) -> DataFrame:
-    """Replace a table that others may be reading. It is written beside ``path`` and takes its place when it is whole."""
+    """Replace a table that others may be reading. It is written beside ``path`` and takes its place once whole."""
     write_parquet(frame, f"{path}.next")
     finish_swap(frame.sparkSession, path)
     return read_parquet(frame.sparkSession, path, frame.schema)

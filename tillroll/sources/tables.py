@@ -67,7 +67,7 @@ def read_file_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame
 
 
 def find_table(spark: SparkSession, input_dir: str, name: str, *endings: str) -> str:
-    """The path of a table: its own if it has one, or else in the folder with the first of the ``endings`` that exists."""
+    """The path of a table: its own, or else that in the folder with the first of the ``endings`` that exists."""
     own_path = Inputs.of(input_dir).paths.get(name)
     paths = [own_path.rstrip("/")] if own_path else [f"{input_dir}/{name}{ending}" for ending in endings]
     for path in paths:

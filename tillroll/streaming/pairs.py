@@ -48,7 +48,7 @@ class LivePairCounts:
         if self.published.next_version() == 0:
             storage.write_json(spark, {"min_orders": min_orders}, f"{state}/threshold.json")
         elif (before := storage.read_json(spark, f"{state}/threshold.json")["min_orders"]) != min_orders:
-            raise ValueError(f"{folder} holds the pairs of at least {before} orders; use a new folder for {min_orders}.")
+            raise ValueError(f"{folder} holds the pairs of at least {before} orders; use a new folder.")
 
     def add(self, lines: DataFrame, version: int) -> None:
         """Count a batch of lines in. The published table is written last, so a version is whole once it is."""
