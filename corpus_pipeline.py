@@ -5,9 +5,12 @@ as Parquet to shared storage and read again, so a lost executor costs no finishe
 the columns that they were given. Null and empty texts are clean documents, and an empty table stays empty.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import cli
 from tillroll.llm.byte_bpe import BytePairCode
 from tillroll.llm.corpus import read_corpus_table, stored
 from tillroll.llm.jaccard_join import drop_near_copies
@@ -57,3 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(parser=cli.build_parser("corpus_pipeline.py", __doc__, [run])))

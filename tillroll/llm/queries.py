@@ -1,9 +1,12 @@
-"""The operators applied to the tables of a corpus folder: ``documents``, ``labels`` and ``embeddings``."""
+"""The operators applied to a corpus folder: ``documents``, ``labels``, ``conversations``, ``embeddings``."""
+
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import BytePairCode
+from tillroll.llm.chat_windows import format_windows
 from tillroll.llm.corpus import read_corpus_table
 from tillroll.llm.expressions import sha256
 from tillroll.llm.jaccard_join import near_copy_groups
@@ -12,8 +15,11 @@ from tillroll.llm.projected_search import nearest_by_inner_product
 from tillroll.llm.pseudonyms import pseudonymize
 from tillroll.llm.secret_scan import SHAPES, find_secrets
 from tillroll.llm.sentence_dedup import remove_repeated_spans
+from tillroll.llm.spot_signatures import match_fingerprints
 from tillroll.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel
 
+log = logging.getLogger(__name__)
+
 # A mix as large as the corpus, in which the sources weigh 1, 2 and 3 in turn.
 CORPUS_MIX = Mix(weights_in_turn([1, 2, 3]))
 PSEUDONYM_KEY_SETTING = "spark.tillroll.pseudonymSecret"
@@ -21,6 +27,11 @@ PSEUDONYM_KEY_SETTING = "spark.tillroll.pseudonymSecret"
 TRIAL_KEY = "public trial key"
 
 
+def document_fingerprints(spark: SparkSession, input_dir: str, similarity: float = 0.8) -> DataFrame:
+    """Fingerprint every document, and group those whose fingerprints match."""
+    return match_fingerprints(read_corpus_table(spark, input_dir, "documents"), similarity)
+
+
 def near_copy_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents that have 85% of their four-word shingles in common."""
     return near_copy_groups(read_corpus_table(spark, input_dir, "documents"), n_words=4, similarity=0.85)
@@ -29,7 +40,10 @@ def near_copy_components(spark: SparkSession, input_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every text with pseudonyms for its personal data, under the key in ``spark.tillroll.pseudonymSecret``."""
     docs = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
-    rewritten = pseudonymize(docs, spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY))
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    rewritten = pseudonymize(docs, key)
     n_replaced, kinds = F.size("replaced").cast("bigint"), F.array_join("replaced.kind", ",")
     return rewritten.select("doc_id", "text", n_replaced.alias("n_replaced"), kinds.alias("kinds"))
 
@@ -45,6 +59,11 @@ def token_round_trip(spark: SparkSession, input_dir: str, rank_file: str | None
     )
 
 
+def chat_training_windows(spark: SparkSession, input_dir: str, budget: int = 512, history: int = 2) -> DataFrame:
+    """Format every conversation as windows of at most ``budget`` tokens, with the spans to learn from."""
+    return format_windows(read_corpus_table(spark, input_dir, "conversations"), budget, history)
+
+
 def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each document: its strong findings by kind, a digest of them, and all its findings as ``kind:start:end``."""
 
