@@ -17,6 +17,7 @@ from tillroll.llm.expressions import or_empty
 from tillroll.llm.spans import DOCUMENT_KEY, document_key, replace_spans, with_spans
 from tillroll.operators.arrays import Batches, in_steps
 from tillroll.operators.joins import lookup_join
+from tillroll.workspace import release
 
 # A sentence ends with a line, or with closing punctuation before white space. That white space belongs to it.
 SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:["'”’»)\]]*\s+|(?<=[。！？\n]))""")
@@ -66,8 +67,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     firsts = spans.groupBy(digest).agg(F.min(place).alias("first"), F.count("*").alias("n_places"))
     repeated = stored(firsts.where("n_places > 1").drop("n_places"))
     later = lookup_join(spans, repeated, digest).where(place != F.col("first"))
-
     marked = with_spans(docs, stored(later.select("document", "start", "end")))
+    release(spans, repeated)
+
     kept = replace_spans(F.col("row.text"), F.col("spans"), "")
     n_removed = F.coalesce(F.length("row.text") - F.length("kept"), F.lit(0)).cast("bigint")
     result = F.col("row").withField("text", F.col("kept")).withField("n_removed_chars", n_removed)
