@@ -13,17 +13,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillroll.limits import Limit
 from tillroll.llm.blocks import Words, lengths_of, offsets_of, owners_of, values_of
 from tillroll.llm.expressions import or_empty, text_key
 from tillroll.operators.arrays import Batches
-from tillroll.workspace import spread_by
 
-BLOCK_BYTES = 4_000_000
+# Blocks grow with the root of the corpus up to this size, so that one still has several keys for each bucket.
+MAX_BLOCK_BYTES = Limit("spark.tillroll.shingleBlockBytes", 32_000_000)
+MIN_BLOCK_BYTES, TEXT_BYTES_PER_ARRAY = 4_000_000, 1000
+BLOCKS_PER_TASK = 4
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-COUNTS = "bucket long, block long, keys array<int>, counts array<int>"
+COUNTS = "bucket int, block int, keys array<int>, counts array<int>"
 RANKED_SETS = "text_key binary, set_id long, size long, shared array<long>, novelty double"
 
 
@@ -49,18 +53,24 @@ def ranked_shingle_sets(docs: DataFrame, n_bytes: int, n_words: int, percent: in
 
     ``shared`` is null for a set that has too few recurring shingles to reach ``percent`` with any other.
     """
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    census = _Census(max(math.ceil(n_bytes / BLOCK_BYTES), n_tasks), n_words, percent)
+    block_bytes = min(max(math.isqrt(n_bytes * TEXT_BYTES_PER_ARRAY), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES.of(docs))
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    census = _Census(max(math.ceil(n_bytes / block_bytes), n_partitions), n_words, percent)
+    n_tasks = max(math.ceil(census.n_blocks / BLOCKS_PER_TASK), n_partitions)
     texts = docs.select(text_key("text").alias("text_key"), or_empty("text").alias("text"))
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("text_key"), F.lit(census.n_blocks)))
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("text_key"), F.lit(census.n_blocks)).cast("int"))
 
     def drop_local_copies(batches: Batches) -> Batches:
         return map(_without_copies, batches)
 
-    blocks = spread_by(texts.mapInArrow(drop_local_copies, "text_key binary, text string, block long"), "block")
-    counts = blocks.groupBy("block").applyInArrow(lambda rows: census.count_block(rows), COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(lambda rows: census.total_bucket(rows), COUNTS)
-    answered = blocks.groupBy("block").cogroup(totals.groupBy("block"))
+    def grouped(rows: DataFrame, number: str) -> GroupedData:
+        """Groups are few and equally large, so they are dealt out in turn: hashing would pile some up."""
+        return rows.repartitionById(n_tasks, number).groupBy(number)
+
+    blocks = grouped(texts.mapInArrow(drop_local_copies, "text_key binary, text string, block int"), "block")
+    counts = blocks.applyInArrow(lambda rows: census.count_block(rows), COUNTS)
+    totals = grouped(counts, "bucket").applyInArrow(lambda rows: census.total_bucket(rows), COUNTS)
+    answered = blocks.cogroup(grouped(totals, "block"))
     return answered.applyInArrow(lambda rows, answers: census.rank_block(rows, answers), RANKED_SETS)
 
 
@@ -68,11 +78,14 @@ def _without_copies(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Tabl
     return rows.take(pc.index_in(pc.unique(rows["text_key"]), value_set=rows["text_key"]))
 
 
-def _count_rows(buckets: object, blocks: object, lengths: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _count_rows(
+    buckets: ArrayLike, blocks: ArrayLike, lengths: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.Table:
     """Rows of ``COUNTS``. A count stops at the largest 32-bit number, by which it is ranked last in any case."""
     counts = np.minimum(counts, np.iinfo(np.int32).max)
     lists = [pa.ListArray.from_arrays(offsets_of(lengths), values.astype(np.int32)) for values in (keys, counts)]
-    return pa.table([buckets, blocks, *lists], ["bucket", "block", "keys", "counts"]).filter(lengths > 0)
+    numbers = [np.asarray(values, np.int32) for values in (buckets, blocks)]
+    return pa.table([*numbers, *lists], ["bucket", "block", "keys", "counts"]).filter(lengths > 0)
 
 
 @dataclass(frozen=True)
@@ -118,7 +131,7 @@ class _Census:
         return ((shingles >> 32) % self.n_blocks) << 32 | (shingles & 0xFFFFFFFF)
 
     def _frequencies(self, shingles: np.ndarray, totals: pa.Table) -> np.ndarray:
-        buckets = np.repeat(totals["bucket"].to_numpy(), lengths_of(totals["keys"]))
+        buckets = np.repeat(totals["bucket"].to_numpy().astype(np.int64), lengths_of(totals["keys"]))
         recurring = pa.array(buckets << 32 | values_of(totals["keys"]).view(np.uint32))
         places = pc.index_in(self._short_keys(shingles), value_set=recurring)
         return pa.array(values_of(totals["counts"])).take(places).fill_null(1).to_numpy()
