@@ -11,11 +11,12 @@ from tests.llm import support
 from tests.llm.support import documents, table, with_clashing_columns
 from tests.support.tables import SMALL_LIMITS, assert_rows, session_settings
 from tillroll.llm import jaccard_join
-from tillroll.llm.jaccard_join import PART_SETS, drop_near_copies, near_copy_groups, similar_texts
+from tillroll.llm.jaccard_join import drop_near_copies, near_copy_groups, similar_texts
 from tillroll.llm.queries import near_copy_components
-from tillroll.llm.set_families import is_link
+from tillroll.llm.set_families import PART_SETS, is_link, with_bases
 from tillroll.llm.set_skipping import scan_list, spanning_links
 from tillroll.llm.sql import NEAR_COPY_COMPONENTS_SQL
+from tillroll.sources.storage import small_table
 
 ODD_ROWS = [
     (1, None),
@@ -106,6 +107,12 @@ def test_a_large_group_of_near_copies_is_not_paired(spark):
     assert join._candidate_units().count() == 0
 
 
+def test_many_sets_that_only_resemble_their_base_find_one_among_themselves(spark):
+    sets = [(0, 12, list(range(12)), 0.0), *((set_id, 21, list(range(20)), 0.1) for set_id in range(1, 600))]
+    families = with_bases(small_table(spark, sets, "set_id long, size long, shared array<long>, novelty double"), 80)
+    assert_rows(families.groupBy("base_id", "is_core").count(), [(0, True, 1), (1, True, 599)])
+
+
 @given(st.lists(st.tuples(st.integers(8, 14), st.integers(0, 3), st.integers(0, 9)), max_size=20))
 def test_skipping_blocks_loses_no_candidate(entries):
     expected = {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import support
 from tests.llm.support import documents, table, with_clashing_columns
 from tests.support.tables import SMALL_LIMITS, assert_rows, session_settings
+from tillroll.llm.set_families import PART_SETS
 from tillroll.llm.spot_signatures import SpotRule, compare_versions, match_fingerprints
 from tillroll.sources.storage import small_table
 
@@ -60,7 +61,7 @@ def test_likeness_ignores_case_punctuation_and_menus(spark):
 
 @pytest.mark.parametrize(
     ("similarity", "rule", "settings"),
-    [(0.8, SpotRule(), {}), (0.6, SpotRule(spot_distance=2, chain_length=2), SMALL_LIMITS)],
+    [(0.8, SpotRule(), {}), (0.6, SpotRule(spot_distance=2, chain_length=2), SMALL_LIMITS | {PART_SETS.setting: "3"})],
     ids=["defaults", "small limits"],
 )
 def test_classes_equal_those_of_brute_force(spark, similarity, rule, settings):

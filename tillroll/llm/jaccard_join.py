@@ -18,18 +18,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.limits import Limit
 from tillroll.llm.corpus import stored
 from tillroll.llm.expressions import nulls_last, or_empty, text_key
-from tillroll.llm.set_families import as_percent, core_links, first_of_components, is_link, prefix_postings, with_bases
+from tillroll.llm.set_families import (
+    PART_SETS,
+    as_percent,
+    core_links,
+    first_of_components,
+    is_link,
+    prefix_postings,
+    with_bases,
+)
 from tillroll.llm.set_skipping import Variants, scan_list, spanning_links
 from tillroll.llm.shingles import ranked_shingle_sets
 from tillroll.operators.arrays import Batches, in_steps
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import dedupe_by_key
+from tillroll.workspace import release
 
-# Entries of one inverted list, and members of one unit, that form a part. A task compares two parts.
-PART_SETS = Limit("spark.tillroll.partSets", 512)
 # A member with this many changes takes the room of two in its chunk.
 CHANGES_PER_MEMBER = 256
 BYTES_PER_EMPTY_ROW = 64
@@ -99,14 +105,9 @@ class _Join:
         ranked = stored(ranked_shingle_sets(docs, rows.agg(F.sum("n_bytes")).first()[0] or 0, n_words, percent))
         firsts = rows.groupBy("text_key").agg(F.min("identity").alias("first"))
         sets = stored(ranked.select("text_key", "set_id", "size").join(firsts, "text_key"))
-        members = with_bases(ranked.where("shared IS NOT NULL").drop("text_key"), percent).withColumns(
-            {
-                "unit": F.col("base_id") * 2 + F.col("is_core").cast("bigint"),
-                "added": F.array_except("shared", "base_shared"),
-                "removed": F.array_except("base_shared", "shared"),
-            }
-        )
-        return cls(rows, sets, stored(members.drop("base_shared")), percent)
+        members = with_bases(ranked.where("shared IS NOT NULL").drop("text_key"), percent)
+        release(ranked)
+        return cls(rows, sets, members.withColumn("unit", F.expr("2 * base_id + int(is_core)")), percent)
 
     def grouped_rows(self) -> DataFrame:
         """Each row's ``identity`` and ``size``, and the identity of the ``first`` row of its component."""

@@ -5,12 +5,15 @@ some other set has too, rarest in the corpus first; the remaining tokens cannot
 mean over all tokens of one over their frequency, and is lowest for the text that a group of near copies was made from.
 """
 
+import math
+from functools import reduce
 from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.limits import Limit
 from tillroll.llm.corpus import stored
 from tillroll.operators.graph import connected_components, undirected
 from tillroll.operators.joins import lookup_join
@@ -19,6 +22,9 @@ Counts = TypeVar("Counts", Column, np.ndarray, int)
 
 # Below this similarity, a set's differences from another are longer than what the two have in common.
 FAMILY_PERCENT = 50
+MIN_SETTLED_SHARE = 0.25
+# Sets, or entries of an inverted list, that form a part. A task compares two parts.
+PART_SETS = Limit("spark.tillroll.partSets", 512)
 
 
 def as_percent(similarity: float) -> int:
@@ -50,12 +56,26 @@ def prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def with_bases(sets: DataFrame, percent: int) -> DataFrame:
-    """Add ``base_id`` and ``base_shared``, those of a highly similar set or else its own, and whether the two link.
+    """Store each set with the ``base_id`` of a highly similar set, or else its own, and the tokens ``added`` to and
+    ``removed`` from that base.
 
-    Each set is compared with just one other, the least novel of those that share a prefix token with it. So the
-    members of a group of near copies find the same base without ever being paired with each other. The sets that are
-    linked to one base, marked ``is_core``, are thereby known to be connected.
+    The sets that are linked to one base, marked ``is_core``, are thereby known to be connected. So a group of near
+    copies is joined up without ever being paired. Where many sets only resemble their base, they may be near copies of
+    something else, and look for a base among themselves for as long as that settles a good share of them.
     """
+    settled, families, n_tried = [], stored(_with_pivots(sets, percent)), math.inf
+    while True:
+        loose = families.where("NOT is_core")
+        sizes = loose.groupBy("base_id").count()
+        n_loose, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        if largest <= PART_SETS.of(sets) or n_loose > (1 - MIN_SETTLED_SHARE) * n_tried:
+            return reduce(DataFrame.union, settled, families)
+        settled.append(families.where("is_core"))
+        families, n_tried = stored(_with_pivots(loose.select(sets.columns), percent)), n_loose
+
+
+def _with_pivots(sets: DataFrame, percent: int) -> DataFrame:
+    """Compare each set with just one other: the least novel of those that share a prefix token with it."""
     postings = prefix_postings(sets, percent)
     pivots = postings.groupBy("token").agg(F.min(F.struct("novelty", "set_id", "size")).alias("pivot"))
     in_reach = is_link(F.least("size", "pivot.size"), F.col("size"), F.col("pivot.size"), FAMILY_PERCENT)
@@ -70,11 +90,10 @@ def with_bases(sets: DataFrame, percent: int) -> DataFrame:
 
     is_adopted = pivot_is_within(min(FAMILY_PERCENT, percent)) & (F.col("pivot_id") != F.col("set_id"))
     return paired.withColumn("overlap", overlap_of("shared", "pivot_shared")).select(
-        "set_id",
-        "size",
-        "shared",
+        *sets.columns,
         F.when(is_adopted, F.col("pivot_id")).otherwise(F.col("set_id")).alias("base_id"),
-        F.when(is_adopted, F.col("pivot_shared")).otherwise(F.col("shared")).alias("base_shared"),
+        F.when(is_adopted, F.array_except("shared", "pivot_shared")).otherwise(F.array()).alias("added"),
+        F.when(is_adopted, F.array_except("pivot_shared", "shared")).otherwise(F.array()).alias("removed"),
         F.when(is_adopted, pivot_is_within(percent)).otherwise(True).alias("is_core"),
     )
 

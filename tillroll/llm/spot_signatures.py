@@ -16,9 +16,10 @@ from tillroll.functions import ColumnOrName
 from tillroll.llm import set_families
 from tillroll.llm.corpus import stored, texts_of
 from tillroll.llm.expressions import let, or_empty, sha256
-from tillroll.llm.set_families import is_link, overlap_of
+from tillroll.llm.set_families import PART_SETS, is_link, overlap_of
 from tillroll.operators.joins import lookup_join, tiled_join
-from tillroll.operators.ordering import dedupe_by_key
+from tillroll.operators.ordering import dedupe_by_key, top_k
+from tillroll.workspace import release
 
 # Articles and forms of "to be" in English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -34,6 +35,8 @@ FUNCTION_WORDS = frozenset(
     "de et en que pour par qui dans avec sur pas au "
     "y se por con no su para al lo".split()
 )
+LIST = ["token", "partition"]
+N_CENTRAL_SETS = 32
 
 
 @dataclass(frozen=True)
@@ -120,10 +123,10 @@ def match_fingerprints(docs: DataFrame, similarity: float = 0.8, rule: SpotRule
     distinct = dedupe_by_key(signed, ["fingerprint"], [F.asc_nulls_last("doc_id")]).withColumnRenamed("doc_id", "first")
     sets = stored(distinct.withColumn("set_id", F.monotonically_increasing_id()))
 
-    families = stored(set_families.with_bases(_ranked_sets(sets, percent), percent).drop("base_shared"))
-    links = set_families.core_links(families).union(_further_links(families, percent))
-    classes = set_families.first_of_components(sets.drop("signatures"), links)
+    families = set_families.with_bases(_ranked_sets(sets, percent), percent)
+    classes = set_families.first_of_components(sets.drop("signatures"), _spanning_links(families, percent))
     classes = stored(classes.select("fingerprint", F.col("first").alias("class_id")))
+    release(sets)
     return lookup_join(signed, classes, "fingerprint").select("doc_id", "signatures", "fingerprint", "class_id")
 
 
@@ -140,30 +143,54 @@ def _ranked_sets(sets: DataFrame, percent: int) -> DataFrame:
     return stored(ranked.where(F.size("shared").cast("bigint") * 100 >= F.col("size") * percent))
 
 
-def _further_links(families: DataFrame, percent: int) -> DataFrame:
-    """The matches between sets that are not yet known to be connected.
+def _spanning_links(families: DataFrame, percent: int) -> DataFrame:
+    """Enough matches to connect all that matches connect. A ``core`` is a group that is known to be connected.
 
-    Length partitions grow so fast that matching sets lie in the same or in adjacent ones, and each partition has its
-    own inverted lists. In a list, the members of its largest core meet only the other sets, never each other. A pair
-    is pruned unless the signatures from their common one onwards could still make a match.
+    Where a list has many sets outside its largest core, they first meet a few central sets only. That draws most of
+    them into the core, and leaves few for the full search.
     """
-    core = F.when(F.col("is_core"), F.col("base_id")).otherwise(F.col("set_id")).alias("core")
-    home = F.floor(F.log("size") / math.log(101 / percent))
-    postings = set_families.prefix_postings(families.select("set_id", core, "size", "shared"), percent)
-    postings = postings.withColumn("partition", F.explode(F.array(home, home + 1)))
-    entry = F.struct("set_id", "core", "size", (F.col("size") - F.col("position")).alias("rest"), home.alias("home"))
-
-    key = ["token", "partition"]
-    lists = postings.groupBy(*key, "core").count().groupBy(key)
-    lists = lists.agg(F.max_by("core", "count").alias("largest"), F.count("*").alias("n_cores")).where("n_cores > 1")
-    entries = stored(lookup_join(postings, stored(lists), key).select(*key, "largest", entry.alias("a")))
-    probes = entries.where("a.core != largest").select(*key, F.col("a").alias("b"))
-    could_match = is_link(F.least("a.rest", "b.rest"), F.col("a.size"), F.col("b.size"), percent)
-    is_new = F.expr("(a.core = largest OR a.core < b.core) AND greatest(a.home, b.home) = partition")
-    pairs = tiled_join(entries, probes, key).where(is_new & could_match)
-    pairs = stored(pairs.selectExpr("a.set_id", "b.set_id AS other_id").distinct())
-
-    sets = families.select("set_id", "size", "shared")
-    pairs = pairs.join(sets, "set_id").join(sets.toDF("other_id", "other_size", "other_shared"), "other_id")
+    links = set_families.core_links(families)
+    entries = _list_entries(families.withColumn("core", F.expr("if(is_core, base_id, set_id)")), percent)
+    if not entries.where(F.col("n_outsiders") > PART_SETS.of(families)).isEmpty():
+        central = top_k(entries, N_CENTRAL_SETS, ["entry.novelty", "entry.set_id"], per=LIST).drop("rank")
+        links = stored(links.union(_matches(entries, stored(central), families, percent)))
+        merged = set_families.first_of_components(families.withColumn("first", F.col("set_id")), links)
+        entries = _list_entries(stored(merged.withColumnRenamed("first", "core")), percent)
+    return links.union(_matches(entries, entries, families, percent))
+
+
+def _list_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``entry`` of the inverted lists that hold several cores, with the ``largest`` of those.
+
+    Length partitions grow so fast that matching sets lie in the same or in adjacent ones. Each partition has its own
+    lists, and a set enters those of its ``home`` partition and of the next.
+    """
+    home = F.floor(F.log("size") / math.log(101 / percent)).alias("home")
+    parity = F.expr("aggregate(shared, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) AS parity")
+    sets = sets.select("set_id", "core", "size", "novelty", F.size("shared").alias("n_shared"), home, parity, "shared")
+    postings = set_families.prefix_postings(sets, percent)
+    postings = postings.selectExpr("*", "explode(array(home, home + 1)) AS partition")
+    lists = postings.groupBy(*LIST, "core").count().groupBy(LIST)
+    lists = lists.agg(F.max_by("core", "count").alias("largest"), F.expr("sum(count) - max(count) AS n_outsiders"))
+    entry = F.struct(*sets.drop("shared").columns, "position").alias("entry")
+    return stored(lookup_join(postings, stored(lists.where("n_outsiders > 0")), LIST).select(*lists.columns, entry))
+
+
+def _matches(entries: DataFrame, targets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The matches of the ``entries`` outside a list's largest core with its ``targets`` in other cores.
+
+    A pair is pruned if too few signatures follow their common one, or if their ``parity`` differs in too many bits:
+    each signature flips one of these 64, so two sets differ in at least as many signatures as bits.
+    """
+    outsiders = entries.where("entry.core != largest").selectExpr(*LIST, "entry AS a")
+    met = tiled_join(outsiders, targets.selectExpr(*LIST, "entry AS b"), LIST)
+    by_parity = "(a.n_shared + b.n_shared - bit_count(a.parity ^ b.parity)) div 2"
+    most_in_common = F.expr(f"least(a.size - a.position, b.size - b.position, {by_parity})")
+    met = met.where("a.core != b.core AND greatest(a.home, b.home) = partition")
+    met = met.where(is_link(most_in_common, F.col("a.size"), F.col("b.size"), percent))
+    pairs = met.selectExpr("least(a.set_id, b.set_id) AS set_id", "greatest(a.set_id, b.set_id) AS other_id")
+
+    sets = sets.select("set_id", "size", "shared")
+    others = sets.toDF("other_id", "other_size", "other_shared")
     matches = is_link(overlap_of("shared", "other_shared"), F.col("size"), F.col("other_size"), percent)
-    return pairs.where(matches).select("set_id", "other_id")
+    return stored(pairs.distinct()).join(sets, "set_id").join(others, "other_id").where(matches).select(pairs.columns)
