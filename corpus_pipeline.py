@@ -17,6 +17,7 @@ from tillroll.llm.jaccard_join import drop_near_copies
 from tillroll.llm.queries import CORPUS_MIX, training_labels
 from tillroll.llm.secret_scan import redact_secrets
 from tillroll.llm.toxicity import ToxicityModel, drop_toxic
+from tillroll.workspace import release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a corpus folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        superseded, docs = docs, stored(stage(spark, docs, sf_dir))
+        release(superseded)
     return docs
 
 
