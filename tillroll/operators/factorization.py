@@ -143,6 +143,8 @@ class _Side:
             results = parts.where("NOT is_hot").union(added_up)
         factors = _kept(results.select("id", F.col("features").cast("array<float>")), self.n_ids, self.settings)
         release(parts)
+        if everyone:
+            everyone.destroy()
         return factors
 
     def as_table(self, factors: Factors, id_column: str) -> DataFrame:
