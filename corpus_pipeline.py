@@ -64,5 +64,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def prepare_corpus(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store the token ids of the cleaned and mixed documents."""
+    return run(spark, input_dir)
+
+
 if __name__ == "__main__":
-    sys.exit(cli.main(parser=cli.build_parser("corpus_pipeline.py", __doc__, [run])))
+    sys.exit(cli.main(parser=cli.build_parser("corpus_pipeline.py", __doc__, [prepare_corpus])))

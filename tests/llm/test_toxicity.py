@@ -1,5 +1,6 @@
 """The toxicity model is accurate on held-out texts and knows misspelt words. The insults here are made up."""
 
+import os
 import random
 import zlib
 
@@ -85,8 +86,8 @@ def test_held_out_labels_have_no_influence(spark, labelled_rows, tmp_path_factor
     assert_rows(toxicity_scores(spark, folders[1]), map(tuple, scores))
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    corpus = sample_dir.replace("sf0.01", "sf0.1")
+def test_held_out_accuracy_on_the_sample(spark):
+    corpus = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{corpus}/labels.parquet").to_pylist()}
     scores = toxicity_scores(spark, corpus).where(F.col("held_out")).collect()
     outcomes = [(labels[row.doc_id], row.predicted) for row in scores if row.doc_id in labels]

@@ -57,7 +57,8 @@ class BytePairCode:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` with the ``token_ids`` of its text, without special tokens.
 
-        Null and empty texts have no tokens. Every input row gives one row, also if its id is null or repeated.
+        Null and empty texts have no tokens. Every input row gives one row, also if its id is null or repeated. Java's
+        version of Unicode decides what the pattern takes for a letter or a digit.
         """
 
         def encoded_texts(ids_by_word: Column) -> Column:

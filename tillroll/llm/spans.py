@@ -18,11 +18,12 @@ def document_key() -> Column:
     return nulls_last(F.col("doc_id").cast("bigint").alias("doc_id"), checksum).alias("document")
 
 
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each input ``row`` as a struct, with its sorted ``spans`` or null. Spans name documents by ``document_key``."""
+def with_spans(docs: DataFrame, spans: DataFrame, carried: str = "*") -> DataFrame:
+    """The ``carried`` columns of each input ``row`` as a struct, with the sorted ``spans`` of its document or null."""
     details = [name for name in spans.columns if name != "document"]
     gathered = spans.groupBy("document").agg(F.sort_array(F.collect_set(F.struct(*details))).alias("spans"))
-    return docs.select(document_key(), F.struct("*").alias("row")).join(gathered, "document", "left").drop("document")
+    rows = docs.select(document_key(), F.struct(carried).alias("row"))
+    return rows.join(gathered, "document", "left").drop("document")
 
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
