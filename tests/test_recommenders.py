@@ -117,10 +117,11 @@ def bare_sets(tmp_path):
 
 def test_sets_made_elsewhere_train_and_evaluate(spark, bare_sets, caplog):
     caplog.set_level("INFO", "tillroll")
-    scored = training.train_on_stored_sets(spark, bare_sets, bare_sets, AlsSettings(n_factors=2))
+    paths = [shutil.copy(datasets.set_path(bare_sets, split), f"{bare_sets}/{split}.pq") for split in ("train", "val")]
+    scored = training.train_on_stored_sets(spark, "nowhere", f"{bare_sets}/out", AlsSettings(n_factors=2), *paths)
     assert scored.columns == [USER, ITEM, "rating", "prediction"] and scored.count() == 30
     assert "Training on 180 purchases and validating on 30" in caplog.text
-    metrics = training.evaluate_saved_model(spark, bare_sets, k=8).first()
+    metrics = training.evaluate_saved_model(spark, f"{bare_sets}/out", k=8, validation_dir=paths[1]).first()
     assert metrics[:2] == (30, 0) and metrics["map_at_8"] >= 1 / 8
 
 

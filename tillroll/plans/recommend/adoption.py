@@ -9,7 +9,7 @@ from tillroll.operators.evaluation import ranked_array, score_ranks
 from tillroll.operators.factorization import DEFAULT_SETTINGS, ITEM, USER, AlsSettings
 from tillroll.operators.recommender import Recommender
 from tillroll.plans.recommend import LIST_LENGTH
-from tillroll.plans.recommend.datasets import SET_FOLDERS, read_ratings
+from tillroll.plans.recommend.datasets import RatingSets
 from tillroll.plans.recommend.training import MODEL
 from tillroll.registry import job
 from tillroll.workspace import map_concurrently, materialize, output_folder
@@ -36,11 +36,11 @@ def adopt_supplied_recommender(
     library saved. Each of the three may lie anywhere, and otherwise lies in ``input_dir`` under its usual name. The
     successor is saved under the same ids.
     """
-    training = read_ratings(spark, training_dir or f"{input_dir}/{SET_FOLDERS['train']}")
-    validation = read_ratings(spark, validation_dir or f"{input_dir}/{SET_FOLDERS['val']}")
-    models = {"supplied": Recommender.load(spark, model_dir or f"{input_dir}/{SUPPLIED_MODEL}")}
+    sets = RatingSets.load(spark, input_dir, training_dir, validation_dir)
+    training, validation = sets.training, sets.validation
+    models = {"supplied": Recommender.load(spark, model_dir or f"{input_dir}/{SUPPLIED_MODEL}").renumbered(sets.maps)}
     log.info("Training on %d purchases and validating on %d", training.count(), validation.count())
-    models["retrained"] = Recommender.fit(training, None, settings, f"{output_folder(spark, output_dir)}/{MODEL}")
+    models["retrained"] = Recommender.fit(training, sets.maps, settings, f"{output_folder(spark, output_dir)}/{MODEL}")
 
     relevant = validation.select(USER, ITEM).distinct()
     relevant = materialize(relevant.join(models["retrained"].vectors(USER), USER, "left_semi"))
