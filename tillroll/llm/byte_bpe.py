@@ -25,7 +25,7 @@ from tillroll.llm.expressions import constant, let
 from tillroll.operators.arrays import Batches
 
 # Bytes of text whose distinct words are merged together. Larger blocks repeat less work and take more memory.
-BLOCK_BYTES = Limit("spark.tillroll.encodingBlockBytes", 8_000_000)
+BLOCK_BYTES = Limit("spark.tillroll.encodingBlockBytes", 4_000_000)
 BYTES_PER_EMPTY_ROW = 64
 WORDS_PER_STEP = 8192
 # The split pattern that the public byte-level vocabularies were made with.
@@ -120,7 +120,10 @@ class BytePairCode:
             return pa.record_batch(row, list(columns))
 
         def gather(batches: Batches) -> Batches:
-            return map(as_one_row, in_blocks(batches, "n_bytes", limit))
+            for block in in_blocks(batches, "n_bytes", limit):
+                # Workers are reused, and Arrow would keep what earlier tasks freed while the JVM needs its whole heap.
+                pa.default_memory_pool().release_unused()
+                yield as_one_row(block)
 
         split = texts_of(docs).select(
             "doc_id",
