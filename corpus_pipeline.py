@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll import cli
 from tillroll.llm.byte_bpe import BytePairCode
-from tillroll.llm.corpus import read_corpus_table, stored
+from tillroll.llm.corpus import prefer_small_batches, read_corpus_table, stored
 from tillroll.llm.jaccard_join import drop_near_copies
 from tillroll.llm.queries import CORPUS_MIX, training_labels
 from tillroll.llm.secret_scan import redact_secrets
@@ -43,6 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row of ``doc_id``, ``token_ids`` and ``n_tokens`` for each row of the mix."""
+    prefer_small_batches(spark)
     return BytePairCode.load().encode(docs).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 

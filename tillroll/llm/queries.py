@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import BytePairCode
 from tillroll.llm.chat_windows import format_windows
-from tillroll.llm.corpus import read_corpus_table
+from tillroll.llm.corpus import prefer_small_batches, read_corpus_table
 from tillroll.llm.expressions import sha256
 from tillroll.llm.jaccard_join import near_copy_groups
 from tillroll.llm.mixing import Mix, weights_in_turn
@@ -50,6 +50,7 @@ def pseudonymized_documents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, input_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every text, and give digests of the ids and of the decoded bytes to check them by."""
+    prefer_small_batches(spark)
     code = BytePairCode.load(rank_file)
     return code.encode(read_corpus_table(spark, input_dir, "documents")).select(
         "doc_id",
