@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm import support
 from tests.llm.support import table, with_clashing_columns
 from tests.support.tables import assert_rows
-from tillroll.llm.chat_windows import TOKENS_OF_MARKS, format_windows, read_back
+from tillroll.llm.chat_windows import TOKENS_OF_MARKS, format_sections, format_windows, read_back
 
 FRAGMENTS = "<s> </s> [INST] [/INST] [/SYS] [ROLE] [TEXT] < [ \\ /s> INST] é😀 \n".split(" ")
 
@@ -73,6 +73,15 @@ def test_nulls_ties_repeats_and_a_long_turn(spark):
     assert_rows(windows.select("conv_id", "first_turn", "new_turns", "targets"), expected)
 
 
+def test_only_long_conversations_are_cut_into_sections_also_without_an_id_or_turn_numbers(spark):
+    rows = [(1, turn, "user", "a") for turn in range(3)] + [(2, turn, "user", "a") for turn in range(4)]
+    rows += [(None, None, "user", "a")] * 7
+    sections = format_sections(table(spark, "conversations", rows), section_turns=3)
+    expected = [(1, 0, True, [0]), (2, 0, False, [0]), (2, 1, False, [3])]
+    expected += [(None, section, False, [3 * section]) for section in range(3)]
+    assert_rows(sections.select("conv_id", "section", "is_whole", "windows.first_turn"), expected)
+
+
 def test_an_empty_table_and_too_much_history(spark):
     assert format_windows(table(spark, "conversations", [])).count() == 0
     with pytest.raises(ValueError, match="shorter than a section"):

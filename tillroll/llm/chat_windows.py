@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import chat_template
 from tillroll.llm.chat_template import ASSISTANT, SYSTEM
+from tillroll.llm.corpus import stored
 from tillroll.llm.expressions import let, nulls_last, or_empty
+from tillroll.operators.joins import lookup_join
 
 TOKENS_OF_MARKS = 2
 
@@ -38,68 +40,104 @@ def format_windows(
     Null roles and texts are empty, and null ids form one conversation. Rows are ordered by turn (null last), role and
     text, and repeated rows are repeated turns.
     """
+    sections = format_sections(turns, budget, history, count_tokens, section_turns)
+    return sections.select("conv_id", F.inline_outer("windows"))
+
+
+def format_sections(
+    turns: DataFrame,
+    budget: int = 512,
+    history: int = 2,
+    count_tokens: Callable[[Column], Column] = estimate_tokens,
+    section_turns: int = 256,
+) -> DataFrame:
+    """The ``windows`` of ``format_windows``, in order, in a row for each ``section`` of a conversation's turns.
+
+    ``is_whole`` says that the section is its conversation's only one. The texts of those are shuffled just once.
+    """
     if not 0 <= history < section_turns:
         raise ValueError("The history must be shorter than a section, and not negative.")
-    sections = _sections(_numbered(turns, section_turns), history, count_tokens, section_turns)
+    sections = _sections(_dealt_to_sections(turns, history, section_turns), count_tokens)
     prefix_sums = F.aggregate(
         "turns.n_tokens",
         F.array(F.lit(0).cast("bigint")),
         lambda sums, n_tokens: F.array_append(sums, F.element_at(sums, -1) + n_tokens),
     )
     spans = let(prefix_sums, lambda sums: _choose_spans(sums, budget, history))
-    return sections.select(F.col("conversation.conv_id"), F.inline_outer(F.transform(spans, _window)))
+    return sections.select("conversation.conv_id", "section", "is_whole", F.transform(spans, _window).alias("windows"))
 
 
 def read_back(windows: DataFrame) -> DataFrame:
     """Parse formatted windows: add the ``new_turns`` of each, and its ``targets``, the texts under its loss spans."""
+    window = F.struct("formatted", "n_repeated", "loss_spans")
+    return windows.withColumns({"new_turns": new_turns_of(window), "targets": targets_of(window)})
+
+
+def new_turns_of(window: Column) -> Column:
+    """The ``role`` and ``text`` of the turns that a window does not repeat, parsed from its formatted text."""
+    return F.filter(chat_template.parse_turns(window["formatted"]), lambda _, place: place >= window["n_repeated"])
+
+
+def targets_of(window: Column) -> Column:
+    """The unescaped texts under a window's loss spans."""
 
     def target(span: Column) -> Column:
-        return chat_template.unescape(F.substring("formatted", span["start"] + 1, span["end"] - span["start"]))
+        return chat_template.unescape(F.substring(window["formatted"], span["start"] + 1, span["end"] - span["start"]))
 
-    new_turns = F.filter(chat_template.parse_turns("formatted"), lambda _, place: place >= F.col("n_repeated"))
-    return windows.withColumns({"new_turns": new_turns, "targets": F.transform("loss_spans", target)})
+    return F.transform(window["loss_spans"], target)
 
 
-def _numbered(turns: DataFrame, block_turns: int) -> DataFrame:
-    """Each turn's ``place`` in its ``conversation``, and that one's ``n_turns``. Blocks of turns are counted apart."""
+def _dealt_to_sections(turns: DataFrame, history: int, section_turns: int) -> DataFrame:
+    """A row for each turn and each ``section`` that needs it. Only the turns of long conversations get a ``place``."""
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
-        nulls_last(F.floor(F.col("turn") / block_turns).alias("number")).alias("block"),
-        "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
+        nulls_last("turn", or_empty("role").alias("role"), or_empty("text").alias("text")).alias("said"),
+    )
+    long = stored(rows.groupBy("conversation").count().where(F.col("count") > section_turns).drop("count"))
+    whole = lookup_join(rows, long, "conversation", "left_anti").selectExpr(
+        "conversation", "said", "bigint(NULL) AS place", "true AS is_whole", "0L AS home", "0L AS section"
     )
+    place, last_place = F.col("place"), F.col("n_turns") - 1
+    is_retained = (place == 0) & (F.col("said.role") == SYSTEM)
+    last_use = F.when(is_retained, last_place).otherwise(F.least(place + history, last_place))
+    home, last_section = F.floor(place / section_turns), F.floor(last_use / section_turns)
+    cut = _numbered(lookup_join(rows, long, "conversation", "left_semi"), section_turns).select(
+        "conversation", "said", place, F.lit(False), home, F.explode(F.sequence(home, last_section))
+    )
+    return whole.union(cut)
+
+
+def _numbered(rows: DataFrame, block_turns: int) -> DataFrame:
+    """Each turn's ``place`` in its ``conversation``, and that one's ``n_turns``. Blocks of turns are counted apart."""
+    rows = rows.withColumn("block", nulls_last(F.floor(F.col("said.turn") / block_turns).alias("number")))
     key, whole = ["conversation", "block"], Window.partitionBy("conversation")
     n_before = (F.sum("count").over(whole.orderBy("block")) - F.col("count")).alias("n_before")
     blocks = rows.groupBy(key).count().select(*key, n_before, F.sum("count").over(whole).alias("n_turns"))
-    within = F.row_number().over(Window.partitionBy(key).orderBy(F.asc_nulls_last("turn"), "role", "text"))
+    within = F.row_number().over(Window.partitionBy(key).orderBy("said"))
     return rows.withColumn("within", within).join(blocks, key).withColumn("place", F.expr("n_before + within - 1"))
 
 
-def _sections(rows: DataFrame, history: int, count_tokens: Callable[[Column], Column], section_turns: int) -> DataFrame:
+def _sections(rows: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     """A row per section with its ``turns`` in order, of which the first ``n_borrowed`` belong to earlier sections."""
-    place, role = F.col("place"), F.col("role")
-    is_retained = (place == 0) & (role == SYSTEM)
-    last_place = F.col("n_turns") - 1
-    last_use = F.when(is_retained, last_place).otherwise(F.least(place + history, last_place))
-    home, last_section = F.floor(place / section_turns), F.floor(last_use / section_turns)
-    turn = F.struct(
-        place,
-        (count_tokens(F.col("text")) + TOKENS_OF_MARKS).cast("bigint").alias("n_tokens"),
-        (role == ASSISTANT).alias("is_target"),
-        chat_template.opening(role).alias("opening"),
-        chat_template.escape("text").alias("text"),
-        chat_template.closing(role).alias("closing"),
-    )
-    return (
-        rows.withColumn("section", F.explode(F.sequence(home, last_section)))
-        .groupBy("conversation", "section")
-        .agg(
-            F.sort_array(F.collect_list(turn)).alias("turns"),
-            F.count_if(home < F.col("section")).cast("int").alias("n_borrowed"),
-            F.count_if(is_retained).cast("int").alias("n_retained"),
+
+    def described(turn: Column, index: Column) -> Column:
+        role, text = turn["said"]["role"], turn["said"]["text"]
+        return F.struct(
+            F.coalesce(turn["place"], index).alias("place"),
+            (count_tokens(text) + TOKENS_OF_MARKS).cast("bigint").alias("n_tokens"),
+            (role == ASSISTANT).alias("is_target"),
+            chat_template.opening(role).alias("opening"),
+            chat_template.escape(text).alias("text"),
+            chat_template.closing(role).alias("closing"),
         )
+
+    gathered = rows.groupBy("conversation", "section", "is_whole").agg(
+        F.sort_array(F.collect_list(F.struct("place", "said"))).alias("turns"),
+        F.count_if(F.col("home") < F.col("section")).cast("int").alias("n_borrowed"),
     )
+    first = F.col("turns")[0]
+    is_retained = (F.coalesce(first["place"], F.lit(0)) == 0) & (first["said"]["role"] == SYSTEM)
+    return gathered.withColumns({"turns": F.transform("turns", described), "n_retained": is_retained.cast("int")})
 
 
 def _choose_spans(sums: Column, budget: int, history: int) -> Column:
