@@ -26,11 +26,18 @@ from tillroll.operators.ordering import dedupe_by_key, top_k
 from tillroll.sources.storage import small_table
 from tillroll.workspace import spread_by
 
+# Queries, candidates and their scores.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+NO_PAIRS = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 LEAF_ROWS = 64
-QUERIES_PER_STEP = 64
+QUERIES_ROUTED_PER_STEP = 64
+QUERIES_SEARCHED_PER_STEP = 1024
 # Rounding must not make the stopping test reject a copy of the k-th best vector.
 DISTANCE_SLACK = 1e-9
+# A bound on the rounding error of an inner product, relative to the lengths of its vectors.
+SCORE_SLACK = 1e-11
 
 
 @dataclass(frozen=True)
@@ -154,7 +161,7 @@ class _Index:
             return pa.record_batch({**dict(zip(batch.schema.names, batch.columns)), **added})
 
         def route_queries(batches: Batches) -> Batches:
-            for batch in in_steps(batches, QUERIES_PER_STEP):
+            for batch in in_steps(batches, QUERIES_ROUTED_PER_STEP):
                 rows, cells, homes = visits(batch)
                 yield with_cells(batch.take(rows), cells, homes)
 
@@ -185,10 +192,10 @@ def _n_shares(n_rows: np.ndarray, rows_per_share: int) -> np.ndarray:
 
 def _search_part(asked: pa.Table, indexed: pa.Table, projection: _Projection, k: int) -> pa.Table:
     """Up to ``k`` rows of ``indexed`` for each query, none of which scores below the query's ``to_beat``."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    found = [NO_PAIRS]
     if asked.num_rows and indexed.num_rows:
         part = _Part(indexed.sort_by("vec_id"), projection)
-        found += [part.search(batch, k) for batch in in_steps(asked.to_batches(), QUERIES_PER_STEP)]
+        found += [part.search(batch, k) for batch in in_steps(asked.to_batches(), QUERIES_SEARCHED_PER_STEP)]
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
@@ -197,37 +204,49 @@ class _Part:
 
     def __init__(self, rows: pa.Table, projection: _Projection) -> None:
         self.projection, self.ids, self.vectors = projection, rows["vec_id"].to_numpy(), to_matrix(rows["embedding"])
-        points = projection.of_candidates(self.vectors)
-        self.tree = KdTree.build(points, LEAF_ROWS)
-        self.leaf_rows = np.full((len(self.tree.leaves), max(map(len, self.tree.leaves))), -1)
-        for padded, leaf in zip(self.leaf_rows, self.tree.leaves):
-            padded[: len(leaf)] = leaf
-        self.leaf_points = points[self.leaf_rows]
-
-    def search(self, asked: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """In each step, every query that has not stopped opens its nearest unopened leaf."""
-        ids, queries, to_beat = asked["vec_id"].to_numpy(), to_matrix(asked["embedding"]), asked["to_beat"].to_numpy()
-        points = self.projection.of_queries(queries)
+        self.points = projection.of_candidates(self.vectors)
+        self.tree = KdTree.build(self.points, LEAF_ROWS)
+
+    def search(self, asked: pa.RecordBatch, k: int) -> Pairs:
+        """Queries open their leaves nearest first, as many again in each step, until the stopping test holds."""
+        ids, queries = asked["vec_id"].to_numpy(), to_matrix(asked["embedding"])
+        points, bars = self.projection.of_queries(queries), asked["to_beat"].to_numpy().copy()
+        squares = (points**2).sum(axis=1)
+        slack = SCORE_SLACK * self.projection.longest * np.linalg.norm(queries, axis=1)
+
+        def verified(askers: np.ndarray, rows: np.ndarray, reach: np.ndarray) -> Pairs:
+            """The pairs of these queries and rows that lie within reach and do not score below the bar."""
+            projected = self.points[rows]
+            is_near = (projected**2).sum(axis=1) - 2 * points[askers] @ projected.T <= (reach - squares)[askers, None]
+            may_count = is_near & (queries[askers] @ self.vectors[rows].T >= (bars - slack)[askers, None])
+            asker_places, row_places = np.divmod(np.flatnonzero(may_count), len(rows))
+            askers, rows = askers[asker_places], rows[row_places]
+            # A matrix product rounds by position. Pair by pair, equal vectors get equal scores.
+            scores = np.einsum("pd,pd->p", queries[askers], self.vectors[rows])
+            counts = (scores >= bars[askers]) & (self.ids[rows] != ids[askers])
+            return askers[counts], rows[counts], scores[counts]
+
         gaps = self.tree.gaps(points)
-        best_scores, best_rows = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
-        for leaves, leaf_gaps in zip(np.argsort(gaps, axis=1, kind="stable").T, np.sort(gaps, axis=1).T):
-            bars = np.maximum(to_beat, best_scores[:, -1])
+        steps = np.ceil(np.log2(1 + np.argsort(np.argsort(gaps, axis=1, kind="stable"), axis=1)))
+        best = NO_PAIRS
+        for step in range(int(steps.max()) + 1):
             reach = self.projection.reach(queries, bars)
-            going = np.flatnonzero(leaf_gaps <= reach)
-            if not len(going):
+            opens = ((steps == step) & (gaps <= reach[:, None])).T
+            leaves = np.flatnonzero(opens.any(axis=1))
+            if not len(leaves):
                 break
-            rows, offsets = self.leaf_rows[leaves[going]], self.leaf_points[leaves[going]] - points[going, None]
-            is_near = np.einsum("qrm,qrm->qr", offsets, offsets) <= reach[going, None]
-            is_near &= (rows >= 0) & (self.ids[rows] != ids[going, None])
-            scores = np.full(rows.shape, -np.inf)
-            askers = np.repeat(queries[going], is_near.sum(axis=1), axis=0)
-            scores[is_near] = np.einsum("pd,pd->p", askers, self.vectors[rows[is_near]])
-
-            gains = (scores >= bars[going, None]).any(axis=1)
-            going = going[gains]
-            scores, rows = np.hstack([best_scores[going], scores[gains]]), np.hstack([best_rows[going], rows[gains]])
-            best = np.lexsort((rows, -scores))[:, :k]
-            best_scores[going] = np.take_along_axis(scores, best, axis=1)
-            best_rows[going] = np.take_along_axis(rows, best, axis=1)
-        is_answer = (best_scores > -np.inf) & (best_scores >= to_beat[:, None])
-        return np.repeat(ids, is_answer.sum(axis=1)), self.ids[best_rows[is_answer]], best_scores[is_answer]
+            found = (verified(np.flatnonzero(opens[leaf]), self.tree.leaves[leaf], reach) for leaf in leaves)
+            best, ranks = _best_of([best, *found], k)
+            askers, _, scores = best
+            bars[askers[ranks == k]] = scores[ranks == k]
+        askers, rows, scores = best
+        return ids[askers], self.ids[rows], scores
+
+
+def _best_of(found: list[Pairs], k: int) -> tuple[Pairs, np.ndarray]:
+    """The ``k`` best pairs of each query, with ties to the earlier row, and their ranks from 1."""
+    askers, rows, scores = map(np.concatenate, zip(*found))
+    order = np.lexsort((rows, -scores, askers))
+    ranks = np.arange(1, len(order) + 1) - np.searchsorted(askers[order], askers[order])
+    kept = order[ranks <= k]
+    return (askers[kept], rows[kept], scores[kept]), ranks[ranks <= k]
