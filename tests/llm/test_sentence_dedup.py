@@ -1,5 +1,9 @@
 """Repeated spans of sentences go, except where they first occur."""
 
+import random
+
+import pytest
+
 from tests.llm import support
 from tests.llm.support import documents, table, with_clashing_columns
 from tests.support.tables import assert_rows
@@ -14,7 +18,7 @@ def plainly_deduplicated(texts):
     seen = set()
     for doc_id, text in sorted(texts.items()):
         removed = set()
-        for _, start, end in SpanRule().spans_of(text):
+        for start, end in sorted(span[1:] for span in SpanRule().spans_of(text)):
             words = tuple(text[start:end].lower().split())
             removed.update(range(start, end) if words in seen else ())
             seen.add(words)
@@ -52,6 +56,47 @@ def test_only_sentences_in_later_spans_go(spark, any_limits):
     assert_rows(found.select("doc_id", "text", "n_removed_chars"), expected)
 
 
+@pytest.mark.parametrize("mean_sentence_words", [2, 12, 30, 1000])
+def test_every_passage_of_51_words_has_the_same_span_wherever_it_stands(mean_sentence_words):
+    draw = random.Random(mean_sentence_words)
+
+    def prose(n_words):
+        gaps = draw.choices([" ", ". ", "\n"], [2 * mean_sentence_words - 2, 1, 1], k=n_words)
+        return "".join(word + gap for word, gap in zip(support.random_words(draw, n_words), gaps))
+
+    def digests_inside(passage):
+        before = prose(draw.randrange(60))
+        spans = SpanRule().spans_of(before + passage + draw.choice(" \n") + prose(draw.randrange(60)))
+        return {digest for digest, start, end in spans if len(before) <= start and end <= len(before + passage) + 1}
+
+    for _ in range(500):
+        passage = prose(51).rstrip()
+        assert digests_inside(passage) & digests_inside(passage)
+
+
+def test_a_passage_inside_a_run_on_sentence_goes_and_the_words_around_it_stay(spark):
+    passage = " ".join(support.random_words(random.Random(3), 200))
+    texts = [f"mine before {passage} mine after", f"yours before it {passage} yours after it"]
+    first, later = remove_repeated_spans(documents(spark, texts)).orderBy("doc_id").collect()
+    assert first.text == texts[0]
+    assert later.text.startswith("yours before it ") and later.text.endswith(" yours after it")
+    assert len(later.text.split()) <= 6 + 2 * (SpanRule.passage_words - SpanRule.run_words)
+    with pytest.raises(ValueError, match="fit into a passage"):
+        SpanRule(passage_words=30)
+
+
+def test_a_run_that_is_also_a_sentence_is_no_repeat_of_itself():
+    text = "  " + " ".join(f"w{number:03}" + "." * (number == 39) for number in range(120))
+    digests = [digest for digest, _, _ in SpanRule().spans_of(text)]
+    assert len(digests) == len(set(digests)) > 2
+
+
+def test_a_word_said_over_and_over_gives_few_runs():
+    spans = list(SpanRule().spans_of("again " * 4000))
+    assert len(spans) <= 4000 / SpanRule.run_words
+    assert sum(end - start for _, start, end in spans) >= len("again ") * (4000 - SpanRule.passage_words)
+
+
 def test_odd_rows(spark):
     passage = A + B + C
     rows = [(1, None, None), (2, "", ""), (3, passage, passage), (3, passage, passage), (3, X, X), (None, passage, "")]

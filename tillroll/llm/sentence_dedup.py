@@ -1,9 +1,10 @@
 """Removing passages that repeat anywhere in a corpus, by sliding spans of sentences."""
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,32 @@ from tillroll.workspace import release
 
 # A sentence ends with a line, or with closing punctuation before white space. That white space belongs to it.
 SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:["'”’»)\]]*\s+|(?<=[。！？\n]))""")
+WORD = re.compile(r"\S+")
+
+
+class _Sentences:
+    """A text's ``words`` in lower case. Sentence i begins at character ``edges[i]`` and at word ``n_before[i]``."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+        self.edges = [0, *(found.end() for found in SENTENCE_END.finditer(text, len(text) - len(text.lstrip())))]
+        if self.edges[-1] < len(text):
+            self.edges.append(len(text))
+        per_sentence = [text[start:end].lower().split() for start, end in pairwise(self.edges)]
+        self.words = list(chain.from_iterable(per_sentence))
+        self.n_before = [0, *accumulate(map(len, per_sentence))]
+        self._word_starts = {len(per_sentence): [len(text)]}
+
+    def digest(self, first_word: int, stop_word: int) -> bytes:
+        return xxhash.xxh3_128_digest(" ".join(self.words[first_word:stop_word]).encode())
+
+    def start_of(self, word: int) -> int:
+        """The character at which a word begins; after the last word, the end of the text."""
+        sentence = bisect_right(self.n_before, word) - 1
+        if sentence not in self._word_starts:
+            found = WORD.finditer(self.text, self.edges[sentence], self.edges[sentence + 1])
+            self._word_starts[sentence] = [match.start() for match in found]
+        return self._word_starts[sentence][word - self.n_before[sentence]]
 
 
 @dataclass(frozen=True)
@@ -29,27 +56,60 @@ class SpanRule:
 
     Short sentences recur by chance, hence the least number of words. Long ones do not, so a run of ``enough_words``
     is a span even if it has fewer sentences.
+
+    Where sentences run on for so long that ``passage_words`` consecutive words hold no such span, ``run_words`` of
+    them stand in for one. The passage's own words decide which, so a passage of that length is caught wherever it
+    is pasted, even without any punctuation.
     """
 
     n_sentences: int = 3
     min_words: int = 18
     enough_words: int = 22
+    passage_words: int = 51
+    run_words: int = 40
+
+    def __post_init__(self) -> None:
+        if not 0 < self.run_words <= self.passage_words:
+            raise ValueError("A run needs at least one word, and must fit into a passage.")
 
     def spans_of(self, text: str) -> Iterator[tuple[bytes, int, int]]:
         """The 16-byte digest, start and end of every span. Case and the amount of white space do not count."""
-        edges = [0, *(found.end() for found in SENTENCE_END.finditer(text, len(text) - len(text.lstrip())))]
-        if edges[-1] < len(text):
-            edges.append(len(text))
-        words = [text[start:end].lower().split() for start, end in zip(edges, edges[1:])]
-        sentences = [" ".join(sentence) for sentence in words]
-        n_before = [0, *accumulate(map(len, words))]
+        sentences = _Sentences(text)
+        edges, n_before = sentences.edges, sentences.n_before
+        stops = list(self._stops(n_before))
+        for first, stop in enumerate(stops):
+            yield sentences.digest(n_before[first], n_before[stop]), edges[first], edges[stop]
+        given = {n_before[at] for at, stop in enumerate(stops) if n_before[stop] - n_before[at] == self.run_words}
+        run_ends: dict[bytes, int] = {}
+        for first in sorted(set(self._run_starts(sentences, stops)) - given):
+            stop = first + self.run_words
+            digest = sentences.digest(first, stop)
+            # Equal runs do not overlap, or a word that is said over and over would give a run each time.
+            if first >= run_ends.get(digest, 0):
+                run_ends[digest] = stop
+                yield digest, sentences.start_of(first), sentences.start_of(stop)
+
+    def _stops(self, n_before: list[int]) -> Iterator[int]:
+        """For each sentence that begins a span, the number of the first sentence after that span."""
         stop = 0
-        for first in range(len(sentences)):
+        for first in range(len(n_before) - 1):
             while not self._is_span(stop - first, n_before[stop] - n_before[first]):
                 stop += 1
-                if stop > len(sentences):
+                if stop == len(n_before):
                     return
-            yield xxhash.xxh3_128_digest(" ".join(sentences[first:stop]).encode()), edges[first], edges[stop]
+            yield stop
+
+    def _run_starts(self, sentences: _Sentences, stops: list[int]) -> Iterator[int]:
+        """For each passage without a span inside it, the last of the smallest words at which a run can begin."""
+        words, n_before, leeway = sentences.words, sentences.n_before, self.passage_words - self.run_words
+        for following, (first_word, stop_word) in enumerate(pairwise(n_before), 1):
+            chosen, next_span_end = -1, n_before[stops[following] if following < len(stops) else -1]
+            for passage in range(first_word, min(stop_word, next_span_end - self.passage_words + 1)):
+                if chosen < passage:
+                    chosen = min(range(passage + leeway, passage - 1, -1), key=words.__getitem__)
+                elif words[passage + leeway] <= words[chosen]:
+                    chosen = passage + leeway
+                yield chosen
 
     def _is_span(self, n_sentences: int, n_words: int) -> bool:
         return n_words >= self.enough_words or (n_sentences >= self.n_sentences and n_words >= self.min_words)
