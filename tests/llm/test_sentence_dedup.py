@@ -1,6 +1,7 @@
 """Repeated spans of sentences go, except where they first occur."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -14,6 +15,11 @@ from tillroll.llm.sentence_dedup import SpanRule, remove_repeated_spans
 A, B, C, D, X, Y = (f"Sentence {name} has exactly seven plain words. " for name in "ABCDXY")
 
 
+def sentences_of(name, lengths):
+    """Made-up sentences with the given numbers of words, no two of which are equal."""
+    return [" ".join(f"{name}{at}x{word}" for word in range(length)) + ". " for at, length in enumerate(lengths)]
+
+
 def plainly_deduplicated(texts):
     seen = set()
     for doc_id, text in sorted(texts.items()):
@@ -34,9 +40,29 @@ def test_spans_are_the_shortest_runs_that_are_long_enough():
         '"Three?" Four\n\nfive five five five five five。',
         "Four\n\nfive five five five five five。",
         "five five five five five five。",
+        'Two 2.5 two! "Three?" Four\n\n',
+        "five five five five five five。Six",
     ]
 
 
+def test_a_repeat_goes_with_its_short_closing_sentences(spark):
+    copied, passage = "".join(sentences_of("a", [9, 27, 18, 2])), "".join(sentences_of("b", [27, 2, 2, 2, 1]))
+    found = remove_repeated_spans(documents(spark, [copied, copied, A + passage + B, X + passage + Y]))
+    assert_rows(found.select("doc_id", "text"), enumerate([copied, "", A + passage + B, X + Y]))
+
+
+def test_every_run_that_is_long_enough_is_covered_by_spans_that_it_has_anywhere():
+    draw, rule = random.Random(5), SpanRule()
+    for _ in range(100):
+        sentences = sentences_of("w", draw.choices([1, 2, 5, 9, 18, 27, 45], k=8))
+        known = {digest for digest, _, _ in rule.spans_of("".join(sentences))}
+        for first, stop in combinations(range(len(sentences) + 1), 2):
+            run = "".join(sentences[first:stop])
+            if len(run.split()) >= (rule.min_words if stop - first >= rule.n_sentences else rule.enough_words):
+                repeated = [range(start, end) for digest, start, end in rule.spans_of(run) if digest in known]
+                assert len(set().union(*repeated)) == len(run)
+
+
 def test_only_sentences_in_later_spans_go(spark, any_limits):
     unpunctuated = " ".join(f"w{number}" for number in range(60)) + "\n"
     cases = [

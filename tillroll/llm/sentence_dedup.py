@@ -57,6 +57,9 @@ class SpanRule:
     Short sentences recur by chance, hence the least number of words. Long ones do not, so a run of ``enough_words``
     is a span even if it has fewer sentences.
 
+    The shortest such run that ends with a sentence is a span too. So every run that is long enough, however many
+    sentences it has, is covered by the spans inside it, and a repeat of it goes up to its last sentence.
+
     Where sentences run on for so long that ``passage_words`` consecutive words hold no such span, ``run_words`` of
     them stand in for one. The passage's own words decide which, so a passage of that length is caught wherever it
     is pasted, even without any punctuation.
@@ -77,9 +80,10 @@ class SpanRule:
         sentences = _Sentences(text)
         edges, n_before = sentences.edges, sentences.n_before
         stops = list(self._stops(n_before))
-        for first, stop in enumerate(stops):
+        bounds = [*enumerate(stops), *self._closing_spans(stops, len(n_before))]
+        for first, stop in bounds:
             yield sentences.digest(n_before[first], n_before[stop]), edges[first], edges[stop]
-        given = {n_before[at] for at, stop in enumerate(stops) if n_before[stop] - n_before[at] == self.run_words}
+        given = {n_before[at] for at, stop in bounds if n_before[stop] - n_before[at] == self.run_words}
         run_ends: dict[bytes, int] = {}
         for first in sorted(set(self._run_starts(sentences, stops)) - given):
             stop = first + self.run_words
@@ -99,6 +103,13 @@ class SpanRule:
                     return
             yield stop
 
+    @staticmethod
+    def _closing_spans(stops: list[int], n_edges: int) -> Iterator[tuple[int, int]]:
+        """First sentence and stop of the shortest span that ends at each edge which is not among ``stops``."""
+        for first, (stop, next_stop) in enumerate(pairwise([*stops, n_edges])):
+            for later_stop in range(stop + 1, next_stop):
+                yield first, later_stop
+
     def _run_starts(self, sentences: _Sentences, stops: list[int]) -> Iterator[int]:
         """For each passage without a span inside it, the last of the smallest words at which a run can begin."""
         words, n_before, leeway = sentences.words, sentences.n_before, self.passage_words - self.run_words
