@@ -61,6 +61,17 @@ def test_a_third_of_the_examples_being_near_copies_does_not_crowd_out_the_insult
     assert_rows(drop_toxic(unseen, model).select("doc_id"), zip(range(1, 51)))
 
 
+def test_every_insult_of_a_wide_vocabulary_is_learnt(spark):
+    draw = random.Random(13)
+    insults = ["".join(draw.choices("bcdfghjkmpqvwxyz", k=9)) for _ in range(120)]
+    common_and_rare = insults[:60] * 12 + insults[60:] * 6
+    texts = [*(prose(draw, insult) for insult in common_and_rare), *(prose(draw) for _ in range(2000))]
+    labels = [(doc_id, int(doc_id < len(common_and_rare))) for doc_id in range(len(texts))]
+    model = ToxicityModel.fit(documents(spark, texts), table(spark, "labels", labels))
+    unseen = documents(spark, [*(prose(draw) for _ in range(50)), *(prose(draw, insult) for insult in insults)])
+    assert_rows(drop_toxic(unseen, model).select("doc_id"), zip(range(50)))
+
+
 def test_a_saved_model_scores_alike(spark, model, tmp_path):
     model.save(spark, f"{tmp_path}/model.json")
     loaded = ToxicityModel.load(spark, f"{tmp_path}/model.json")

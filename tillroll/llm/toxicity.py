@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName
+from tillroll.llm.blocks import lengths_of, offsets_of, values_of
 from tillroll.llm.corpus import stored, texts_of
 from tillroll.llm.subwords import BUCKET_BITS, SubwordBags
 from tillroll.operators.arrays import Batches
@@ -28,13 +29,13 @@ BLANK_SUBWORDS = 1000
 class Training:
     """How a model is fitted, and the bounds on what that holds in memory.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Of their subwords, the at most
-    ``max_subwords`` whose presence says most about the label get a vector, provided that their G-statistic reaches
-    ``min_evidence``. All others keep the zero vector, so that the many harmless words cannot be learnt by heart.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Every subword that is commoner
+    in the toxic ones gets a vector, provided that its G-statistic reaches ``min_evidence``. All others keep the zero
+    vector, so that the many harmless words cannot be learnt by heart. An example is held as a sparse bag, of eight
+    bytes for each of its distinct subwords that has a vector.
     """
 
     max_examples: int = 10_000
-    max_subwords: int = 1_000
     min_evidence: float = 8.0
     n_dimensions: int = 8
     n_epochs: int = 300
@@ -43,6 +44,27 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix without its zeros: the ``columns`` and ``values`` of all rows end to end, and the rows' ``lengths``."""
+
+    lengths: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    n_columns: int
+
+    def times(self, per_column: np.ndarray) -> np.ndarray:
+        """The product of the matrix and a vector."""
+        sums, is_filled = np.zeros(len(self.lengths)), self.lengths > 0
+        starts = np.cumsum(self.lengths) - self.lengths
+        sums[is_filled] = np.add.reduceat(per_column[self.columns] * self.values, starts[is_filled])
+        return sums
+
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+        """The product of the transposed matrix and a vector."""
+        return np.bincount(self.columns, np.repeat(per_row, self.lengths) * self.values, self.n_columns)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The ``vectors`` of the subwords in ``buckets``, and the ``weights`` and ``bias`` of the two labels."""
@@ -97,28 +119,29 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT
     return docs.where(model.score("text") < threshold)
 
 
-def train_jointly(shares: np.ndarray, is_toxic: np.ndarray, training: Training) -> list[np.ndarray]:
+def train_jointly(shares: SparseRows, is_toxic: np.ndarray, training: Training) -> list[np.ndarray]:
     """Vectors, weights and bias that minimise the cross-entropy, by Adam over all examples at once.
 
     ``shares`` has a row for each example, with the share that each subword has in its bag.
     """
     random = np.random.default_rng(training.seed)
     # Shares are tiny. They are brought to a typical size of 1 for training, and the vectors are scaled up after it.
-    scale = 1 / np.median(shares[shares > 0]) if shares.any() else 1.0
-    shares, truth = shares * np.float32(scale), np.eye(2)[is_toxic]
-    vectors = random.normal(0, 0.01, (shares.shape[1], training.n_dimensions))
+    scale = 1 / float(np.median(shares.values)) if len(shares.values) else 1.0
+    # A softmax of two labels depends only on the difference of their logits, and their errors are opposite.
+    signs = np.array([-1.0, 1.0])
+    vectors = random.normal(0, 0.01, (shares.n_columns, training.n_dimensions))
     weights, bias = random.normal(0, 0.1, (training.n_dimensions, 2)), np.zeros(2)
     parameters = [vectors, weights, bias]
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
     for epoch in range(1, training.n_epochs + 1):
-        hidden = shares @ vectors.astype(np.float32)
-        logits = hidden @ weights + bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        errors = odds / odds.sum(axis=1, keepdims=True) - truth
+        direction = weights @ signs
+        margins = scale * shares.times(vectors @ direction) + bias @ signs
+        errors = (1 + np.tanh(margins / 2)) / 2 - is_toxic
+        subword_errors = scale * shares.transposed_times(errors)
         gradients = [
-            shares.T @ np.round(errors @ weights.T, 12).astype(np.float32) + training.weight_decay * vectors,
-            hidden.T @ errors + training.weight_decay * weights,
-            errors.sum(axis=0),
+            np.outer(subword_errors, direction) + training.weight_decay * vectors,
+            np.outer(subword_errors @ vectors, signs) + training.weight_decay * weights,
+            errors.sum() * signs,
         ]
         rate = training.learning_rate * (1 - (epoch - 1) / training.n_epochs)
         for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
@@ -147,7 +170,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _telling_buckets(examples: DataFrame, training: Training) -> np.ndarray:
-    """The subwords that are most surely commoner in toxic examples than in the others, by the G-test."""
+    """All subwords that are surely commoner in toxic examples than in the others, by the G-test."""
 
     def count_texts(batches: Batches) -> Batches:
         n_texts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
@@ -169,22 +192,26 @@ def _telling_buckets(examples: DataFrame, training: Training) -> np.ndarray:
     evidence = F.when(toxic * n_clean > clean * n_toxic, 2 * (apart - log_likelihood(n_clean, n_toxic)))
     counts = examples.mapInArrow(count_texts, "bucket long, clean int, toxic int")
     telling = counts.groupBy("bucket").agg(evidence.alias("evidence")).where(F.col("evidence") >= training.min_evidence)
-    return np.sort(telling.orderBy(F.desc("evidence"), "bucket").limit(training.max_subwords).toArrow()["bucket"])
+    return np.sort(telling.select("bucket").toArrow()["bucket"])
 
 
-def _share_matrix(examples: DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _share_matrix(examples: DataFrame, buckets: np.ndarray) -> tuple[SparseRows, np.ndarray]:
     """The share of each of ``buckets`` in the bag of each example, and the labels, in the order of the ids."""
 
-    @F.arrow_udf("array<float>")
-    def shares_of(texts: pa.Array) -> pa.Array:
-        rows = [np.empty(0, np.float32)]
-        for bags in SubwordBags.in_steps(texts):
-            owners, found, counts = bags.counts(np.isin(bags.buckets, buckets))
-            shares = np.zeros((bags.n_texts, len(buckets)), np.float32)
-            shares[owners, np.searchsorted(buckets, found)] = counts / _sizes(bags)[owners]
-            rows.append(shares.ravel())
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(buckets), np.concatenate(rows))
-
-    table = examples.select("doc_id", "toxic", shares_of("text").alias("shares")).toArrow().sort_by("doc_id")
-    shares = table["shares"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, len(buckets))
-    return shares, table["toxic"].to_numpy()
+    def list_shares(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = batch.select(["doc_id", "toxic"])
+            for bags in SubwordBags.in_steps(batch["text"]):
+                owners, found, counts = bags.counts(np.isin(bags.buckets, buckets))
+                offsets = offsets_of(np.bincount(owners, minlength=bags.n_texts))
+                columns = pa.ListArray.from_arrays(offsets, np.searchsorted(buckets, found).astype(np.int32))
+                shares = pa.ListArray.from_arrays(offsets, (counts / _sizes(bags)[owners]).astype(np.float32))
+                yield rows.slice(0, bags.n_texts).append_column("columns", columns).append_column("shares", shares)
+                rows = rows.slice(bags.n_texts)
+
+    id_type = examples.schema["doc_id"].dataType.simpleString()
+    listed = examples.mapInArrow(list_shares, f"doc_id {id_type}, toxic int, columns array<int>, shares array<float>")
+    table = listed.toArrow().sort_by("doc_id")
+    columns, shares = table["columns"], table["shares"]
+    matrix = SparseRows(lengths_of(columns), values_of(columns), values_of(shares), len(buckets))
+    return matrix, table["toxic"].to_numpy()
