@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import islice
+from itertools import groupby, islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +31,10 @@ def plain_signatures(text, rule=SpotRule()):
     ]
     if len(set(spots)) < rule.min_spots:
         spots = [(word, *chain(words[place + 1 :])) for place, word in enumerate(words)]
+    for is_anchor, stretch in groupby(enumerate(words), lambda entry: entry[1] in rule.anchors):
+        stretch = list(stretch)
+        if not is_anchor and (len(stretch) >= rule.stretch_words or len(stretch) > len(words) / 2):
+            spots += [(word, *chain(words[place + 1 :])) for place, word in stretch]
     return set(spots) or ({text} if text else set())
 
 
@@ -59,6 +63,17 @@ def test_likeness_ignores_case_punctuation_and_menus(spark):
     assert_rows(found, [(name, likeness, likeness == 1) for name, _, _, likeness in versions])
 
 
+def test_a_shared_header_and_footer_do_not_hide_bodies_without_anchors(spark):
+    def page(name, n_words, frame):
+        return f"{frame}\n{' | '.join(f'{name}{number}' for number in range(n_words))}\n{frame}"
+
+    texts = [page(name, 50, STORY) for name in ("left", "right")]
+    texts += [page(name, 70, f"{STORY} " * 4) for name in ("upper", "lower")]
+    found = match_fingerprints(documents(spark, [*texts, texts[0].replace("left20", "edited")])).collect()
+    assert {row.doc_id: row.class_id for row in found} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 0}
+    assert len({row.fingerprint for row in found}) == 5
+
+
 @pytest.mark.parametrize(
     ("similarity", "rule", "settings"),
     [(0.8, SpotRule(), {}), (0.6, SpotRule(spot_distance=2, chain_length=2), SMALL_LIMITS | {PART_SETS.setting: "3"})],

@@ -44,6 +44,8 @@ class SpotRule:
     """A chain takes every ``spot_distance``-th content word after an anchor, ``chain_length`` times or to the end.
 
     A text with fewer than ``min_spots`` distinct chains has too little prose to go by, so all its words anchor.
+    So do the words of any stretch without an anchor that has ``stretch_words`` or is more than half of its text.
+    Short menus thus do not count, but a header and a footer cannot stand for a body without prose.
     """
 
     anchors: frozenset[str] = ANCHORS
@@ -51,6 +53,7 @@ class SpotRule:
     spot_distance: int = 1
     chain_length: int = 3
     min_spots: int = 4
+    stretch_words: int = 64
 
     def signatures(self, text: ColumnOrName) -> Column:
         """The sorted, distinct 64-bit signatures of a text. Case and punctuation do not count.
@@ -70,17 +73,35 @@ class SpotRule:
         def chain(anchor: Column, following: Column, start: Column) -> Column:
             return F.xxhash64(anchor, *(F.get(following, start + step) for step in steps))
 
+        def places_of(wanted: list[str]) -> Column:
+            return F.filter(F.transform(words, lambda word, place: F.when(word.isin(wanted), place)), F.isnotnull)
+
         def spots(content: Column) -> Column:
             """The n-th common word, standing at some place, has place - n content words before it."""
-            places = F.filter(F.transform(words, lambda word, place: F.when(word.isin(common), place)), F.isnotnull)
+            places = places_of(common)
             found = F.transform(
                 places, lambda place, n: F.when(words[place].isin(anchors), chain(words[place], content, place - n))
             )
             return F.array_distinct(F.filter(found, F.isnotnull))
 
+        def from_each_word(first: Column, last: Column) -> Column:
+            return F.transform(F.sequence(first, last), lambda place: chain(words[place], words, place + 1))
+
+        def long_stretches(edges: Column) -> Column:
+            def after(edge: Column, n: Column) -> Column:
+                length = F.get(edges, n + 1) - edge - 1
+                is_long = (length >= self.stretch_words) | (2 * length > F.size(words))
+                return F.when(is_long, from_each_word(edge + 1, edge + length))
+
+            return F.flatten(F.filter(F.transform(edges, after), F.isnotnull))
+
         from_anchors = let(F.filter(words, lambda word: ~word.isin(common)), spots)
-        from_all_words = F.transform(words, lambda word, place: chain(word, words, place + 1))
-        return let(from_anchors, lambda found: F.when(F.size(found) >= self.min_spots, found).otherwise(from_all_words))
+        from_stretches = let(F.concat(F.array(F.lit(-1)), places_of(anchors), F.array(F.size(words))), long_stretches)
+        from_all = from_each_word(F.lit(0), F.size(words) - 1)
+        return let(
+            from_anchors,
+            lambda found: F.when(F.size(found) >= self.min_spots, F.concat(found, from_stretches)).otherwise(from_all),
+        )
 
 
 def fingerprint(signatures: str) -> Column:
