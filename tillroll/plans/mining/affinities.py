@@ -1,6 +1,6 @@
 """What goes with what: in one order, and from one shopping day to the next."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import gather_baskets, lift, pair_counts
@@ -11,6 +11,7 @@ from tillroll.plans.grocery import order_baskets, order_lines
 from tillroll.plans.mining.rules import MIN_BASKETS
 from tillroll.registry import job
 from tillroll.sources.tables import read_table
+from tillroll.workspace import materialize, spread
 
 
 @job
@@ -46,26 +47,34 @@ def next_purchase_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     ``probability`` is a share of all steps that start with ``from_type``. As a step can end in several types, these
     may add up to more than 1.
     A visit holds each type once and a customer has one visit a day, so neither grows with the units bought.
+    A customer's transitions are made distinct within their own row, so counting customers needs no table of their ids.
     """
     types = article_labels(spark, input_dir, "product_type_name", "type")
     typed = lookup_join(purchases(spark, input_dir), types, "article_id")
     visits = typed.groupBy(*CUSTOMER_DAY).agg(F.collect_set("type").alias("types"))
-    in_order = Window.partitionBy("customer_id").orderBy("t_dat_date")
-    steps = visits.select(
-        "customer_id",
-        "types",
-        F.lead("types").over(in_order).alias("next_types"),
-        F.datediff(F.lead("t_dat_date").over(in_order), "t_dat_date").alias("gap"),
-    ).where("gap IS NOT NULL")
+    histories = visits.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("t_dat_date", "types"))).alias("visits")
+    )
+
+    def step_to(visit: Column, place: Column) -> Column:
+        before = F.col("visits")[place]
+        gap = F.datediff(visit["t_dat_date"], before["t_dat_date"])
+        return F.struct(before["types"].alias("types"), visit["types"].alias("next_types"), gap.alias("gap"))
+
+    steps = F.transform(F.slice("visits", 2, F.size("visits")), step_to)
+    journeys = spread(materialize(histories.where("size(visits) > 1").select(steps.alias("steps"))))
 
     # Every step also leads to the null type, whose row then counts all steps that start with a type.
     ends = F.explode(F.concat("next_types", F.array(F.lit(None)))).alias("to_type")
-    moves = steps.withColumn("from_type", F.explode("types")).select("customer_id", "gap", "from_type", ends)
-    counted = moves.groupBy("from_type", "to_type").agg(
-        F.count("*").alias("n_steps"),
-        F.count_distinct("customer_id").alias("n_customers"),
-        F.avg("gap").alias("mean_gap_days"),
-    )
-    probability = (F.col("n_steps") / F.max("n_steps").over(Window.partitionBy("from_type"))).alias("probability")
-    transitions = counted.select("from_type", "to_type", "n_steps", "n_customers", probability, "mean_gap_days")
-    return transitions.where("to_type IS NOT NULL")
+    starts = journeys.select(F.inline("steps")).withColumn("from_type", F.explode("types"))
+    moves = starts.select("gap", "from_type", ends).groupBy("from_type", "to_type")
+    counted = moves.agg(F.count("*").alias("n_steps"), F.avg("gap").alias("mean_gap_days"))
+    probability = F.col("n_steps") / F.max("n_steps").over(Window.partitionBy("from_type"))
+
+    onward = F.filter("steps", lambda step: F.array_contains(step["types"], F.col("from_type")))
+    reached = F.explode(F.array_distinct(F.flatten(onward["next_types"]))).alias("to_type")
+    origins = journeys.withColumn("from_type", F.explode(F.array_distinct(F.flatten("steps.types"))))
+    made = origins.select("from_type", reached).groupBy("from_type", "to_type").agg(F.count("*").alias("n_customers"))
+
+    transitions = counted.withColumn("probability", probability).join(made, ["from_type", "to_type"])
+    return transitions.select("from_type", "to_type", "n_steps", "n_customers", "probability", "mean_gap_days")
