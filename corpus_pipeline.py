@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tillroll import cli
 from tillroll.llm.byte_bpe import BytePairCode
-from tillroll.llm.corpus import prefer_small_batches, read_corpus_table, stored
+from tillroll.llm.corpus import read_corpus_table, stored
 from tillroll.llm.jaccard_join import drop_near_copies
 from tillroll.llm.queries import CORPUS_MIX, training_labels
 from tillroll.llm.secret_scan import redact_secrets
 from tillroll.llm.toxicity import ToxicityModel, drop_toxic
-from tillroll.workspace import release
+from tillroll.workspace import prefer_small_batches, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from tillroll.sources.tables import find_table
 from tillroll.workspace import materialize, spread
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -16,12 +15,6 @@ def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFra
     return spread(spark.read.parquet(find_table(spark, input_dir, name, ".parquet")))
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Have the session pass rows to Python 4 MB at a time, unless it names a size. Batches lie outside the heap."""
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, "4m")
-
-
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with a null text made empty."""
     return docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import BytePairCode
 from tillroll.llm.chat_windows import format_windows
-from tillroll.llm.corpus import prefer_small_batches, read_corpus_table
+from tillroll.llm.corpus import read_corpus_table
 from tillroll.llm.expressions import sha256
 from tillroll.llm.jaccard_join import near_copy_groups
 from tillroll.llm.mixing import Mix, weights_in_turn
@@ -17,6 +17,7 @@ from tillroll.llm.secret_scan import SHAPES, find_secrets
 from tillroll.llm.sentence_dedup import remove_repeated_spans
 from tillroll.llm.spot_signatures import match_fingerprints
 from tillroll.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel
+from tillroll.workspace import prefer_small_batches
 
 log = logging.getLogger(__name__)
 

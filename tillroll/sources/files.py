@@ -8,21 +8,24 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tillroll.sources import storage
-from tillroll.workspace import materialize, rereadable, spread_by
+from tillroll.workspace import materialize, prefer_small_batches, rereadable, spread_by
 
 Batches = Iterator[pa.RecordBatch]
 
 ENTRY_COLUMNS = "file_path string, is_folder boolean, n_bytes bigint, modified_at timestamp_ntz"
 BYTES_PER_TASK = 128 * 1024 * 1024
 FILES_PER_TASK = 5000
+# A task hands on the files that it reads in portions of about this size.
+BYTES_PER_STEP = 2 * 1024 * 1024
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -90,30 +93,31 @@ def with_content(files: DataFrame) -> DataFrame:
 
     The rows are dealt out by the size of their files first, so only names are shuffled. A null path gives null.
     """
+    prefer_small_batches(files.sparkSession)
     if "content" in files.columns:
         return files
     files = rereadable(files)
     n_files, n_bytes = files.agg(F.count("*"), F.sum("n_bytes")).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(cores, n_files // FILES_PER_TASK, (n_bytes or 0) // BYTES_PER_TASK)
-    return files.repartition(n_tasks).withColumn("content", _content())
+    schema = StructType([*files.schema.toNullable(), StructField("content", BinaryType())])
+    return files.repartition(n_tasks).mapInArrow(_read_files, schema)
 
 
-def _content() -> Column:
-    @F.arrow_udf("binary")
-    def read_files(roots: pa.Array, paths: pa.Array) -> pa.Array:
-        opened = {root: _open(root) for root in roots.drop_null().unique().to_pylist()}
+def _read_files(batches: Batches) -> Batches:
+    for batch in batches:
+        opened = {root: _open(root) for root in batch["root"].drop_null().unique().to_pylist()}
+        sizes = batch["n_bytes"].fill_null(0).to_numpy()
+        steps = (np.cumsum(sizes) - sizes) // BYTES_PER_STEP
+        for step in map(batch.slice, *np.unique(steps, return_index=True, return_counts=True)[1:]):
+            files = zip(step["root"].to_pylist(), step["file_path"].to_pylist())
+            contents = [path and _read_file(*opened[root], path) for root, path in files]
+            yield step.append_column("content", pa.array(contents, pa.binary()))
 
-        def read_file(root: str, path: str) -> bytes:
-            filesystem, folder = opened[root]
-            with filesystem.open_input_file(posixpath.join(folder, path)) as stream:
-                return stream.read()
 
-        files = zip(roots.to_pylist(), paths.to_pylist())
-        return pa.array([path and read_file(root, path) for root, path in files], pa.binary())
-
-    # Otherwise Spark would copy the call into every filter on its result, and read each file again.
-    return read_files.asNondeterministic()("root", "file_path")
+def _read_file(filesystem: fs.FileSystem, folder: str, path: str) -> bytes:
+    with filesystem.open_input_file(posixpath.join(folder, path)) as stream:
+        return stream.read()
 
 
 def write_files(files: DataFrame, root: str) -> int:
@@ -122,6 +126,7 @@ def write_files(files: DataFrame, root: str) -> int:
     A file is moved into place only when it is complete, so a lost executor or a stopped job leaves no part files.
     """
     spark = files.sparkSession
+    prefer_small_batches(spark)
     uri, staging = storage.full_uri(spark, root), f".unfinished-{uuid.uuid4().hex}"
 
     def write(batches: Batches) -> Batches:
