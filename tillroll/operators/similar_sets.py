@@ -4,23 +4,27 @@ Whether two sets meet depends on those two sets alone: not on their size, nor on
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.limits import SET_ITEMS
-from tillroll.operators.arrays import to_lists
+from tillroll.operators.arrays import Batches, in_steps, to_lists
 from tillroll.operators.baskets import gather_baskets, pair_counts
 from tillroll.operators.joins import lookup_join, tiled_join
 from tillroll.workspace import materialize, release, spread
 
 # All buckets of this many bands are on disk at a time. Only those with several sets are kept.
 BANDS_PER_PASS = 128
+# A set has hundreds of minima, so a task holds those of only this many sets at a time.
+SETS_PER_STEP = 512
+
+ListFunction = Callable[[pa.Array], pa.Array]
 
 
 def similar_pairs(
@@ -100,35 +104,46 @@ class _Sets:
     def _buckets(self, bands: range, n_hashes: int) -> DataFrame:
         """Each set's ``bucket`` in each of ``bands``. An oversized set is hashed in parts, whose minima are merged."""
         minima = _minima(range(bands.start * n_hashes, bands.stop * n_hashes))
-        hashed = spread(self.distinct).select("id", minima.alias("minima"))
+        band_keys = _band_keys(len(bands), n_hashes)
+        digests = F.transform("items", lambda item: F.xxhash64(item))
+        keyed = _map_lists(spread(self.distinct).select("id", digests), lambda values: band_keys(minima(values)))
         if self.has_oversized:
             part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / self.limit))
             parts = lookup_join(self.members, self.oversized, "id").groupBy("id", part)
-            values = parts.agg(F.collect_list("item").alias("items")).select("id", F.posexplode(minima))
-            merged = values.groupBy("id", "pos").agg(F.min("col").alias("col")).groupBy("id")
-            hashed = hashed.union(merged.agg(F.sort_array(F.collect_list(F.struct("pos", "col")))["col"]))
-        return hashed.select("id", F.explode(_band_keys(len(bands), n_hashes)).alias("bucket"))
+            hashed = _map_lists(parts.agg(F.collect_list("item").alias("items")).select("id", digests), minima)
+            least = hashed.select("id", F.posexplode("values")).groupBy("id", "pos").agg(F.min("col").alias("col"))
+            merged = least.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "col")))["col"])
+            keyed = keyed.union(_map_lists(merged, band_keys))
+        return keyed.select("id", F.explode("values").alias("bucket"))
+
+
+def _map_lists(rows: DataFrame, function: ListFunction) -> DataFrame:
+    """``id`` and the ``values`` that ``function`` makes of its list, for rows of an id and a list of numbers."""
+
+    def apply(batches: Batches) -> Batches:
+        for step in in_steps(batches, SETS_PER_STEP):
+            yield pa.record_batch({"id": step["id"], "values": function(step["values"])})
+
+    return rows.toDF("id", "values").mapInArrow(apply, f"id {rows.dtypes[0][1]}, values array<bigint>")
 
 
-def _minima(hash_numbers: Sequence[int]) -> Column:
-    """For each of the numbered hash functions, its smallest value on a row's ``items``."""
+def _minima(hash_numbers: Sequence[int]) -> ListFunction:
+    """For each of the numbered hash functions, its smallest value on a list of digests."""
     multipliers = np.random.default_rng(0).integers(2**63, size=max(hash_numbers) + 1)[hash_numbers] | 1
 
-    @F.arrow_udf("array<bigint>")
     def minima(digests: pa.Array) -> pa.Array:
         values, sizes = pc.list_flatten(digests).to_numpy(), pc.list_value_length(digests).to_numpy()
         starts = np.cumsum(sizes) - sizes
         return to_lists(np.column_stack([np.minimum.reduceat(values * factor, starts) for factor in multipliers]))
 
-    return minima(F.transform("items", lambda item: F.xxhash64(item)))
+    return minima
 
 
-def _band_keys(n_bands: int, n_hashes: int) -> Column:
-    """One key for each run of ``n_hashes`` of a row's ``minima``."""
+def _band_keys(n_bands: int, n_hashes: int) -> ListFunction:
+    """One key for each run of ``n_hashes`` in a list of minima."""
     mixers = np.random.default_rng(1).integers(2**63, size=n_hashes) | 1
 
-    @F.arrow_udf("array<bigint>")
     def band_keys(minima: pa.Array) -> pa.Array:
         return to_lists(pc.list_flatten(minima).to_numpy().reshape(-1, n_bands, n_hashes) @ mixers)
 
-    return band_keys("minima")
+    return band_keys
