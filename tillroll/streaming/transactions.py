@@ -7,13 +7,13 @@ from pyspark.sql import types as T
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.functions.parsing import parse_date
 from tillroll.operators.baskets import gather_bags
-from tillroll.plans.fashion import CUSTOMER_DAY, article_labels, clean_columns, with_dates, with_label
+from tillroll.plans.fashion import article_labels, clean_columns, with_dates, with_label
 from tillroll.registry import job
 from tillroll.sources.schemas import BIGINT, DOUBLE, STRING, columns
 from tillroll.sources.storage import read_parquet
 from tillroll.sources.versioned import UpsertTable
 from tillroll.streaming.runner import CATCH_UP, Pace, read_stream, run_batches, run_queries
-from tillroll.workspace import materialize
+from tillroll.workspace import fits_broadcast, materialize
 
 BASKETS = columns(customer_id=STRING, t_dat_date=T.DateType(), items=T.ArrayType(STRING))
 SALES_WINDOWS = columns(window_start=T.DateType(), product_group=STRING, units=BIGINT, revenue=DOUBLE)
@@ -55,8 +55,10 @@ def stream_baskets(spark: SparkSession, input_dir: str, output_dir: str, pace: P
     table = UpsertTable(spark, f"{output_dir}/baskets", BASKETS, ["t_dat_date", "customer_id"])
 
     def reopen(batch: DataFrame, version: int) -> None:
-        arrived = materialize(gather_bags(batch, CUSTOMER_DAY, "article_id"))
-        reopened = table.read(before=version, only=arrived.select(*table.keys))
+        arrived = gather_bags(batch, table.keys, "article_id")
+        # Keys that are too many to broadcast would be shuffled only to do what the join does anyway.
+        touched = batch.select(*table.keys) if fits_broadcast(batch) else batch.select("t_dat_date")
+        reopened = table.read(before=version, only=touched.distinct())
         both = arrived.join(reopened.withColumnRenamed("items", "earlier"), table.keys, "left")
         items = F.sort_array(F.concat("items", F.coalesce("earlier", F.array())))
         table.upsert(both.withColumn("items", items), version)
