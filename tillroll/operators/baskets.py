@@ -102,18 +102,21 @@ def pair_counts(baskets: Baskets, min_count: int) -> DataFrame:
 
     firsts = spread(baskets.short).select("items", F.posexplode("items").alias("place", "item_a"))
     pairs = pruned(firsts, "item_a").select("item_a", F.explode(items_after("items", "place")).alias("item_b"))
-    counts = pruned(pairs, "item_b").groupBy(*PAIR).agg(F.count("*").alias("n"))
-    if baskets.long is not None:
-        counts = add_long_baskets(materialize(counts), baskets.long, min_count)
+    pairs = pruned(pairs, "item_b").select(*PAIR, F.lit(1).alias("n"))
+    counts = _summed(pairs) if baskets.long is None else add_long_baskets(pairs, baskets.long, min_count)
 
     counts = counts.where(F.col("n") >= min_count)
     return _with_both_ends(counts, frequent, "n").select(*PAIR, "n", "n_a", "n_b")
 
 
-def _with_both_ends(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Add ``<name>_a`` and ``<name>_b`` from a table of item and value, dropping pairs with an unlisted item."""
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*PAIR).agg(F.sum("n").alias("n"))
+
+
+def _with_both_ends(pairs: DataFrame, values: DataFrame, name: str, how: str = "inner") -> DataFrame:
+    """Add ``<name>_a`` and ``<name>_b`` from a table of item and value; ``inner`` drops pairs with an unlisted item."""
     for end in "ab":
-        pairs = lookup_join(pairs, values.toDF(f"item_{end}", f"{name}_{end}"), f"item_{end}")
+        pairs = lookup_join(pairs, values.toDF(f"item_{end}", f"{name}_{end}"), f"item_{end}", how)
     return pairs
 
 
@@ -123,6 +126,8 @@ def add_long_baskets(short_counts: DataFrame, long: DataFrame, min_count: int) -
     Each item is spared its ``min_count - 1`` longest baskets and paired only in the others. Two items that share
     ``min_count`` long baskets still meet in the shortest of those, and any other pair needs a short basket. The pairs
     that have met are then looked up in the spared baskets. A few huge baskets therefore cost no more than their rows.
+
+    ``short_counts`` may list a pair many times. It is shuffled once, and only pairs within reach are stored.
     """
     keys = long.drop("item").columns
     lengths = long.groupBy(keys).agg(F.count("*").alias("length"))
@@ -133,16 +138,17 @@ def add_long_baskets(short_counts: DataFrame, long: DataFrame, min_count: int) -
     paired = materialize(lookup_join(members, spared, "item", "left").where(is_paired).select("basket", "item"))
 
     def added_to(counts: DataFrame, meetings: DataFrame) -> DataFrame:
-        return counts.union(meetings.select(*PAIR, F.lit(1))).groupBy(*PAIR).agg(F.sum("n").alias("n"))
+        return _summed(counts.union(meetings.select(*PAIR, F.lit(1))))
 
-    met = short_counts if paired.isEmpty() else materialize(added_to(short_counts, _pairs_in_tiles(paired)))
+    met = _summed(short_counts) if paired.isEmpty() else added_to(short_counts, _pairs_in_tiles(paired))
+    met = _with_both_ends(met, spared.select("item", F.size("spared")), "n_spared", "left")
+    n_possible = F.expr("n + least(coalesce(n_spared_a, 0), coalesce(n_spared_b, 0))")
+    met = materialize(met.where(n_possible >= min_count).select(*PAIR, "n"))
     # Every meeting that is still uncounted lies in a spared basket of the item whose spared baskets reach further down.
     a_reaches_further = F.col("spared_a")[0] <= F.col("spared_b")[0]
     unsearched = F.when(a_reaches_further, F.col("spared_a")).otherwise(F.col("spared_b"))
     partner = F.when(a_reaches_further, F.col("item_b")).otherwise(F.col("item_a")).alias("item")
-    n_possible = F.col("n") + F.least(F.size("spared_a"), F.size("spared_b"))
-    open_pairs = _with_both_ends(met, spared, "spared").where(n_possible >= min_count)
-    probes = open_pairs.select(*PAIR, partner, F.explode(unsearched).alias("basket"))
+    probes = _with_both_ends(met, spared, "spared").select(*PAIR, partner, F.explode(unsearched).alias("basket"))
     return added_to(met, probes.join(members, ["item", "basket"], "left_semi"))
 
 
