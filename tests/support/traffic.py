@@ -15,7 +15,9 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
     yield moved
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    for number in {number for job in jobs for number in job.stageIds}:
+    # In a long session Spark forgets stages, beginning with the skipped ones, which moved nothing.
+    stages = {number for job in jobs for number in job.stageIds}
+    for number in filter(spark.sparkContext.statusTracker().getStageInfo, stages):
         stage = context.statusStore().lastStageAttempt(number)
         moved["shuffled_rows"] += stage.shuffleWriteRecords()
         moved["shuffled_bytes"] += stage.shuffleWriteBytes()

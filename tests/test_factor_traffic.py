@@ -3,17 +3,17 @@
 from tests.support.tables import session_settings
 from tests.support.traffic import traffic
 from tillroll.limits import FACTOR_VALUES
-from tillroll.operators.factorization import ITEM, USER, AlsSettings, fit_factors
+from tillroll.operators.factorization import ITEM, USER, AlsSettings, fit_factors, tiled
 
 
 def test_a_further_iteration_moves_one_row_per_two_blocks_and_no_ratings(spark):
     n_pairs, n_blocks = 200_000, spark.sparkContext.defaultParallelism
     ids = f"int(id % 500) AS {USER}", f"int(id / 500) AS {ITEM}"
     ratings = spark.range(n_pairs).selectExpr(*ids, "rand(1) AS rating")
-    with session_settings(spark, {FACTOR_VALUES.setting: "50"}):
+    with session_settings(spark, {FACTOR_VALUES.setting: "50"}), tiled(ratings) as laid_out:
         with traffic(spark) as once:
-            fit_factors(ratings, AlsSettings(n_factors=2, iterations=1))
+            fit_factors(laid_out, AlsSettings(n_factors=2, iterations=1))
         with traffic(spark) as twice:
-            fit_factors(ratings, AlsSettings(n_factors=2, iterations=2))
+            fit_factors(laid_out, AlsSettings(n_factors=2, iterations=2))
     assert 0 < (twice - once)["shuffled_rows"] <= 2 * n_blocks**2
     assert (twice - once)["shuffled_bytes"] < 900 * 8 * n_blocks + 1000 * n_blocks**2
