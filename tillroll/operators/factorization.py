@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tillroll.limits import FACTOR_VALUES
 from tillroll.operators.arrays import Batches, sum_arrays, to_lists, to_matrix
 from tillroll.operators.joins import by_heat, lookup_join
-from tillroll.workspace import materialize, release, spread_by
+from tillroll.workspace import materialize, release, rereadable, spread_by
 
 USER, ITEM = "user_id_int", "item_id_int"
 
@@ -39,6 +39,7 @@ FULL_EXCHANGES = 8
 TOLERANCE = 1e-10
 # The address of a parcel that is meant for no block but for the result.
 RESULT = -1
+BLOCKS, PAIR = ["first_block", "second_block"], ["first", "second", "first_is_hot", "second_is_hot"]
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def tiled(ratings: DataFrame | TiledRatings) -> Iterator[TiledRatings]:
     if isinstance(ratings, TiledRatings):
         yield ratings
         return
-    tiles, n_blocks = _tiles(rating_totals(ratings, USER, ITEM), USER, ITEM)
+    tiles, n_blocks = _tiles(ratings.withColumn("n", F.lit(1)), USER, ITEM)
     sides = [_Side.of(tiles, n_blocks, *ends) for ends in (("first", "second"), ("second", "first"))]
     try:
         for side in sides:
@@ -113,13 +114,15 @@ def solve_side(totals: DataFrame, side: str, fixed: DataFrame, settings: AlsSett
 
 
 def _tiles(totals: DataFrame, first: str, second: str) -> tuple[DataFrame, int]:
-    """A stored row for each tile of ``rating_totals``, and the number of blocks on either side.
+    """A stored row for each tile of ``rating_totals``, and the number of blocks on either side. Pairs may repeat.
 
     A tile has for its ``first`` and its ``second`` side: the ``block``, the distinct ``ids``, the ``hot_ids`` among
     them, and each pair's id in ``places``. Likewise ``total_places`` point to the distinct totals ``n`` and ``rating``.
     """
-    totals = materialize(totals.select(F.col(first).alias("first"), F.col(second).alias("second"), "n", "rating"))
-    n_pairs, cores = totals.count(), totals.sparkSession.sparkContext.defaultParallelism
+    typed = totals.select(first, second, F.col("n").cast("bigint"), F.col("rating").cast("double"))
+    totals = rereadable(typed.toDF("first", "second", "n", "rating"))
+    n_pairs = totals.agg(F.approx_count_distinct(F.xxhash64("first", "second"))).first()[0]
+    cores = totals.sparkSession.sparkContext.defaultParallelism
     n_blocks = math.ceil(max(cores, n_pairs / PAIRS_PER_BLOCK, math.sqrt(n_pairs / PAIRS_PER_TILE)))
 
     def in_blocks(pairs: DataFrame, end: str) -> DataFrame:
@@ -134,19 +137,49 @@ def _tiles(totals: DataFrame, first: str, second: str) -> tuple[DataFrame, int]:
         for end, kind in totals.dtypes[:2]
     )
     schema = f"{', '.join(sides)}, n array<bigint>, rating array<double>, total_places array<int>"
-    pairs = in_blocks(in_blocks(totals, "first"), "second").withColumn("rating", F.col("rating").cast("double"))
-    by_tile = spread_by(pairs, "first_block", "second_block").groupBy("first_block", "second_block")
-    tiles = materialize(by_tile.applyInArrow(_tile, schema))
+    pairs = in_blocks(in_blocks(totals, "first"), "second")
+    arrays = (f"{name} array<{dict(pairs.dtypes)[name]}>" for name in (*PAIR, "n", "rating"))
+    pieces = pairs.mapInArrow(_pieces, f"first_block int, second_block int, {', '.join(arrays)}")
+    tiles = materialize(spread_by(pieces, *BLOCKS).groupBy(*BLOCKS).applyInArrow(_tile, schema))
     release(totals)
     return tiles, n_blocks
 
 
-def _tile(pairs: pa.Table) -> pa.Table:
-    pairs = pairs.sort_by([("first", "ascending"), ("second", "ascending")]).combine_chunks().to_batches()[0]
+def _pieces(batches: Batches) -> Batches:
+    """Add up about a tile's worth of pairs at a time, and pack them into one row of arrays for each tile."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += batch.num_rows
+        if n_held >= PAIRS_PER_TILE:
+            yield _packed_by_tile(pa.Table.from_batches(held))
+            held, n_held = [], 0
+    if n_held:
+        yield _packed_by_tile(pa.Table.from_batches(held))
+
+
+def _packed_by_tile(pairs: pa.Table) -> pa.RecordBatch:
+    pairs = _added_up(pairs, [*BLOCKS, *PAIR], order=BLOCKS)
+    starts = np.flatnonzero(np.diff([pairs[name].to_numpy() for name in BLOCKS], prepend=-1).any(axis=0))
+    offsets = np.int32(np.append(starts, pairs.num_rows))
+    arrays = {name: pa.ListArray.from_arrays(offsets, pairs[name]) for name in (*PAIR, "n", "rating")}
+    return pa.record_batch({name: pairs[name].take(starts) for name in BLOCKS} | arrays)
+
+
+def _added_up(pairs: pa.Table, keys: list[str], order: list[str]) -> pa.RecordBatch:
+    sums = pairs.group_by(keys, use_threads=False).aggregate([("n", "sum"), ("rating", "sum")])
+    totals = sums.select([*keys, "n_sum", "rating_sum"]).rename_columns([*keys, "n", "rating"]).combine_chunks()
+    return totals.sort_by([(name, "ascending") for name in order]).combine_chunks().to_batches()[0]
+
+
+def _tile(pieces: pa.Table) -> pa.Table:
+    unpacked = pa.table({name: pc.list_flatten(pieces[name]) for name in (*PAIR, "n", "rating")})
+    pairs = _added_up(unpacked, PAIR, order=["first", "second"])
 
     def side(end: str) -> pa.Array:
         coded, hot_ids = pairs[end].dictionary_encode(), pairs[end].filter(pairs[f"{end}_is_hot"]).unique()
-        fields = [pairs[f"{end}_block"][:1], *map(_as_one_row, (coded.dictionary, hot_ids, coded.indices))]
+        block = pieces[f"{end}_block"][:1].combine_chunks()
+        fields = [block, *map(_as_one_row, (coded.dictionary, hot_ids, coded.indices))]
         return pa.StructArray.from_arrays(fields, ["block", "ids", "hot_ids", "places"])
 
     counts, ratings = pairs["n"].dictionary_encode(), pairs["rating"].dictionary_encode()
