@@ -1,7 +1,9 @@
 """A successor is trained without moving the supplied ratings row by row."""
 
+from tests.support.tables import session_settings
 from tests.support.traffic import traffic
-from tillroll.operators.factorization import ITEM, USER, AlsSettings
+from tillroll.operators.factorization import ITEM, USER, AlsSettings, fit_factors, tiled
+from tillroll.operators.ordering import number_rows
 from tillroll.operators.recommender import Recommender
 from tillroll.plans.recommend.adoption import SUPPLIED_MODEL, adopt_supplied_recommender
 from tillroll.plans.recommend.datasets import set_path
@@ -17,3 +19,35 @@ def test_far_fewer_rows_move_than_were_supplied(spark, tmp_path):
     with traffic(spark) as moved:
         assert adopt_supplied_recommender(spark, folder, settings=settings).count() == 10
     assert moved["shuffled_rows"] + moved["written_rows"] < n_ratings / 2
+
+
+def test_a_list_is_scored_as_one_row_however_long_it_is(spark, tmp_path):
+    folder, n_users, k, settings = str(tmp_path), 200, 100, AlsSettings(n_factors=1, iterations=1)
+    for split in ("train", "val"):
+        ratings = spark.range(n_users).selectExpr(f"int(id) AS {USER}", f"int(id) AS {ITEM}")
+        ratings.write.parquet(set_path(folder, split))
+    vectors = spark.range(1, n_users).selectExpr("int(id)", "array(float(id))")
+    Recommender(*(vectors.toDF(key, "features") for key in (USER, ITEM)), settings).save(f"{folder}/{SUPPLIED_MODEL}")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), traffic(spark) as moved:
+        rows = sorted(adopt_supplied_recommender(spark, folder, k=k, settings=settings).collect())
+    assert [row.supplied for row in rows] == [[], *[list(range(199, 99, -1))] * 199]
+    assert [row.supplied_ap for row in rows] == [0] * 100 + [1 / rank for rank in range(100, 0, -1)]
+    assert moved["shuffled_rows"] + moved["written_rows"] < n_users * k
+
+
+def test_an_id_is_not_shuffled_once_for_each_block_that_it_meets(spark):
+    n_users = 5000
+    ratings = spark.range(n_users * 20).selectExpr(f"int(id / 20) AS {USER}", f"int(id % 20) AS {ITEM}", "1d AS rating")
+    with tiled(ratings) as sides, traffic(spark) as moved:
+        users, _ = fit_factors(sides, AlsSettings(n_factors=1, iterations=1))
+        assert users.count() == n_users
+    assert moved["shuffled_rows"] < n_users
+
+
+def test_ids_are_numbered_in_one_shuffle(spark):
+    n_ids = 5000
+    ids = spark.range(n_ids).selectExpr("sha2(string(id), 256) AS id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), traffic(spark) as moved:
+        rows = sorted(number_rows(ids, "id", "number", start=7).collect())
+    assert [row.number for row in rows] == list(range(7, 7 + n_ids))
+    assert moved["shuffled_rows"] < 1.5 * n_ids

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.evaluation import ranked_array, score_ranks
+from tillroll.operators.evaluation import score_ranks, with_ranks
 from tillroll.operators.factorization import DEFAULT_SETTINGS, ITEM, USER, AlsSettings
 from tillroll.operators.recommender import Recommender
 from tillroll.plans.recommend import LIST_LENGTH
@@ -46,10 +46,9 @@ def adopt_supplied_recommender(
     relevant = materialize(relevant.join(models["retrained"].vectors(USER), USER, "left_semi"))
 
     def scored_lists(name: str) -> DataFrame:
-        lists = materialize(models[name].recommend(USER, ITEM, k, among=relevant))
-        scores = score_ranks(relevant.join(lists, [USER, ITEM], "left"), [USER], k)
-        scores = scores.join(lists.groupBy(USER).agg(ranked_array(ITEM).alias("items")), USER, "left")
-        scored = materialize(scores.select(USER, F.coalesce("items", F.array()), "ap").toDF(USER, name, f"{name}_ap"))
+        lists = materialize(models[name].recommend(USER, ITEM, k, among=relevant, as_lists=True))
+        scores = score_ranks(with_ranks(relevant, lists, USER, ITEM), [USER, "recommended"], k)
+        scored = materialize(scores.select(USER, "recommended", "ap").toDF(USER, name, f"{name}_ap"))
         log.info("Mean average precision of the %s model: %s", name, scored.agg(F.avg(f"{name}_ap")).first()[0])
         return scored
 
